@@ -1,0 +1,49 @@
+"""Intermediate results that outlive the executor that computed them."""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, with checkpointing switched on.
+
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwise-"))
+    return configured or context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, unused path inside the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows cached for the length of a block. Lost blocks are recomputed from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
