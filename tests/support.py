@@ -1,16 +1,21 @@
 """Helpers for building small frames and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.sources import stored
+
 FIRST_DAY = date(2024, 1, 1)
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -70,6 +75,47 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert _is_close(got, wanted), f"{got} differs from {wanted}"
 
 
+def roc_auc(positive: Sequence[bool], scores: Sequence[float]) -> float:
+    """The share of positive-negative pairs in which the positive scores higher, ties counting half."""
+    positive, scores = np.asarray(positive, bool), np.asarray(scores)
+    negatives = np.sort(scores[~positive])
+    beaten = sum(np.searchsorted(negatives, scores[positive], side) for side in ("left", "right")) / 2
+    return beaten.mean() / len(negatives)
+
+
+def average_precision(positive: Sequence[bool], scores: Sequence[float]) -> float:
+    """The mean, over the positives, of the precision among all rows that score at least as high."""
+    positive, scores = np.asarray(positive, bool), np.asarray(scores)
+    hits, seen = (len(pool) - np.searchsorted(np.sort(pool), scores[positive]) for pool in (scores[positive], scores))
+    return (hits / seen).mean()
+
+
+def write_text(folder: str, name: str, text: str, encoding: str = "utf-8") -> str:
+    """Write a file byte for byte and return its path."""
+    path = Path(folder, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode(encoding))
+    return str(path)
+
+
+class Crash(Exception):
+    """Stands in for a process that dies."""
+
+
+@contextmanager
+def crash_before_commit(table: str = "") -> Iterator[None]:
+    """Let writes to the table whose path ends in ``table`` store their files and then die uncommitted."""
+    commit = stored._StoredTable._mark_committed
+
+    def commit_or_crash(self, name: str) -> None:
+        if self.path.endswith(table):
+            raise Crash
+        commit(self, name)
+
+    with patch.object(stored._StoredTable, "_mark_committed", commit_or_crash):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would start to execute."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,11 +1,11 @@
 """Train the churn, lifetime value and uplift models on stored clean tables, and score with them."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.accuracy import mae
 from tillwise.jobs.runs import JobResult, finished, store_output
-from tillwise.models.churn import CHURN_BOOSTING, ChurnModel, churn_trainer
+from tillwise.models.churn import CHURN_BOOSTING, churn_trainer, load_churn_model
 from tillwise.models.lifetime_value import VALUE_FOREST, ValueModel, with_value_label
 from tillwise.models.training import Boosting, Forest
 from tillwise.models.uplift import CONVERSION_FOREST, UpliftModel
@@ -14,7 +14,7 @@ from tillwise.operators.experiment import EXPOSURE_KEY, OUTCOMES
 from tillwise.operators.ranking import Ranking
 from tillwise.operators.sampling import TEST, random_split, stratified_split
 from tillwise.operators.subscribers import CUSTOMER_KEY, labelled
-from tillwise.session import concurrently
+from tillwise.session import concurrently, use_all_cores
 from tillwise.sources.scratch import materialize
 
 
@@ -45,7 +45,7 @@ def train_churn(
 def score_churn(spark: SparkSession, subscribers_path: str, model_path: str, scores_path: str) -> JobResult:
     """Store every subscriber's churn probability, with a ``row_index`` that follows the customer key."""
     model, ranking = concurrently(
-        lambda: ChurnModel.load(spark, model_path),
+        lambda: load_churn_model(spark, model_path),
         lambda: Ranking(spark.read.parquet(subscribers_path), [CUSTOMER_KEY]),
     )
     scored = model.score(ranking.numbered("row_index", start=0))
@@ -56,7 +56,7 @@ def train_lifetime_value(
     spark: SparkSession, rfm_path: str, model_path: str, value: str = "monetary", settings: Forest = VALUE_FOREST
 ) -> JobResult:
     """Fit and save the forest that predicts the column ``value``; report its held-out error in log space."""
-    split = random_split(with_value_label(spark.read.parquet(rfm_path), value), CUSTOMER_KEY)
+    split = random_split(with_value_label(_read_for_forest(spark, rfm_path), value), CUSTOMER_KEY)
     model = ValueModel.fit(split.train, split.sizes["train_rows"], settings)
     _, (error,) = concurrently(
         lambda: model.save(model_path), model.predict(split.test).agg(mae("label", "prediction")).first
@@ -66,7 +66,7 @@ def train_lifetime_value(
 
 def score_lifetime_value(spark: SparkSession, rfm_path: str, model_path: str, scores_path: str) -> JobResult:
     """Store every customer's RFM row with its predicted lifetime value."""
-    scored = ValueModel.load(model_path).score(spark.read.parquet(rfm_path))
+    scored = ValueModel.load(model_path).score(_read_for_forest(spark, rfm_path))
     return store_output("score_lifetime_value", scored, scores_path)
 
 
@@ -74,7 +74,7 @@ def train_uplift(
     spark: SparkSession, exposures_path: str, model_path: str, settings: Forest = CONVERSION_FOREST
 ) -> JobResult:
     """Fit and save a conversion forest per arm; return the exposures with a usable outcome, scored."""
-    split = stratified_split(spark.read.parquet(exposures_path), EXPOSURE_KEY, "conversion", OUTCOMES)
+    split = stratified_split(_read_for_forest(spark, exposures_path), EXPOSURE_KEY, "conversion", OUTCOMES)
     model = UpliftModel.fit(split.train, settings)
     model.save(spark, model_path)
     return finished("train_uplift", model.score(split.rows), **split.sizes)
@@ -82,5 +82,10 @@ def train_uplift(
 
 def score_uplift(spark: SparkSession, exposures_path: str, model_path: str, scores_path: str) -> JobResult:
     """Store every clean exposure with both conversion probabilities, its uplift and its segment."""
-    scored = UpliftModel.load(spark, model_path).score(spark.read.parquet(exposures_path))
+    scored = UpliftModel.load(spark, model_path).score(_read_for_forest(spark, exposures_path))
     return store_output("score_uplift", scored, scores_path)
+
+
+def _read_for_forest(spark: SparkSession, path: str) -> DataFrame:
+    """Each row walks down hundreds of trees, so even a table of a few megabytes is worth spreading."""
+    return use_all_cores(spark.read.parquet(path))

@@ -15,6 +15,7 @@ from tillwise.jobs.forecasting import Store, monitor_drift, publish_forecasts
 from tillwise.jobs.runs import JobResult, Run, finished
 from tillwise.models.pooled import SALES_BOOSTING, PooledForecaster
 from tillwise.models.training import Boosting
+from tillwise.operators.forecasts import HORIZON
 from tillwise.operators.merging import union_all
 from tillwise.sources import files
 from tillwise.sources.scratch import materialize
@@ -56,6 +57,7 @@ def latest_decision(spark: SparkSession, store_path: str) -> Decision | None:
 def retrain_if_due(
     spark: SparkSession,
     store_path: str,
+    horizon: int = HORIZON,
     policy: RetrainingPolicy = DEFAULT_POLICY,
     settings: Boosting = SALES_BOOSTING,
 ) -> JobResult:
@@ -69,7 +71,8 @@ def retrain_if_due(
     if decision is None or date.fromisoformat(decision.data_until) < last_day:
         decision = _decide(spark, store, decision, last_day, policy, settings, run)
         files.publish_record(spark, f"{store.models}/decisions/{last_day}.json", asdict(decision))
-    published = publish_forecasts(spark, store.features, store.forecasts, store.models, decision.serving_version, run=run)
+    version = decision.serving_version
+    published = publish_forecasts(spark, store.features, store.forecasts, store.models, version, horizon, run)
     return finished("retrain_if_due", published.rows, **asdict(decision))
 
 

@@ -1,68 +1,89 @@
 """Churn probability, by class-balanced logistic regression or by boosted trees."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-)
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.models.encoding import Encoder
-from tillwise.models.training import Boosting, fit_classifier, training_set, with_probability
+from tillwise.models.training import Boosting, training_set
 from tillwise.operators.subscribers import CUSTOMER_KEY, class_weights
 from tillwise.session import concurrently
 from tillwise.sources import files
 
-# The short names by which reports and saved models know the two learners.
-LOGISTIC = "logit"
-BOOSTED = "xgb"
-
 CHURN_BOOSTING = Boosting(trees=300, depth=5, rate=0.05, row_sampling=0.8, feature_sampling=0.8)
 LOGISTIC_ITERATIONS = 1_000
 
-_CLASSIFIERS = {LOGISTIC: LogisticRegressionModel, BOOSTED: GBTClassificationModel}
+_NO_VARIANCE = 1e-13
 
 
 @dataclass(frozen=True)
-class ChurnModel:
-    """A classifier together with the preprocessing that it was trained behind."""
+class LogisticChurnModel:
+    """A coefficient for each input of the preprocessing that it was trained behind."""
 
-    name: str
+    name: ClassVar[str] = "logit"
     encoder: Encoder
-    classifier: LogisticRegressionModel | GBTClassificationModel
+    coefficients: Sequence[float]
+    intercept: float
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
-        """Load a saved model of either kind."""
-        name = files.read_record(spark, f"{path}/model.json")["name"]
-        return cls(name, Encoder.load(spark, f"{path}/encoder.json"), _CLASSIFIERS[name].load(f"{path}/classifier"))
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the model with its preprocessing, replacing an earlier churn model."""
+        self.encoder.save(spark, f"{path}/encoder.json")
+        record = {"name": self.name, "coefficients": self.coefficients, "intercept": self.intercept}
+        files.write_record(spark, f"{path}/model.json", record)
+
+    def score(self, subscribers: DataFrame, name: str = "p_churn") -> DataFrame:
+        """Add each subscriber's churn probability. No label is needed."""
+        terms = [entry.value() * weight for entry, weight in zip(self.encoder.inputs, self.coefficients, strict=True)]
+        return subscribers.withColumn(name, 1 / (1 + F.exp(-(_total(terms) + self.intercept))))
+
+
+@dataclass(frozen=True)
+class BoostedChurnModel:
+    """Boosted trees together with the preprocessing that they were trained behind."""
+
+    name: ClassVar[str] = "xgb"
+    encoder: Encoder
+    trees: GBTClassificationModel
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save the classifier with its preprocessing, replacing an earlier model."""
-        self.classifier.write().overwrite().save(f"{path}/classifier")
+        """Save the model with its preprocessing, replacing an earlier churn model."""
+        self.trees.write().overwrite().save(f"{path}/trees")
         self.encoder.save(spark, f"{path}/encoder.json")
         files.write_record(spark, f"{path}/model.json", {"name": self.name})
 
     def score(self, subscribers: DataFrame, name: str = "p_churn") -> DataFrame:
         """Add each subscriber's churn probability. No label is needed."""
-        encoded = subscribers.withColumn("features", array_to_vector(self.encoder.encode()))
-        return with_probability(encoded, self.classifier, name).drop("features")
+        scored = self.trees.transform(subscribers.withColumn("features", array_to_vector(self.encoder.encode())))
+        scored = scored.withColumn(name, vector_to_array(F.col("probability"))[1])
+        return scored.drop("features", "rawPrediction", "probability", "prediction")
 
     def importances(self) -> dict[str, float]:
-        """For boosted trees: each source column's share of the total split gain."""
+        """Each source column's share of the total split gain, its categories added together."""
         shares = {}
-        for entry, share in zip(self.encoder.inputs, self.classifier.featureImportances.toArray(), strict=True):
+        for entry, share in zip(self.encoder.inputs, self.trees.featureImportances.toArray(), strict=True):
             shares[entry.column_name] = shares.get(entry.column_name, 0.0) + float(share)
         return shares
 
 
+ChurnModel = LogisticChurnModel | BoostedChurnModel
+
+
+def load_churn_model(spark: SparkSession, path: str) -> ChurnModel:
+    """Load a saved model of either kind."""
+    record, encoder = files.read_record(spark, f"{path}/model.json"), Encoder.load(spark, f"{path}/encoder.json")
+    if record["name"] == LogisticChurnModel.name:
+        return LogisticChurnModel(encoder, record["coefficients"], record["intercept"])
+    return BoostedChurnModel(encoder, GBTClassificationModel.load(f"{path}/trees"))
+
+
 @dataclass(frozen=True)
 class ChurnTrainer:
     """Fits either learner on the same encoded, weighted and cached rows."""
@@ -71,24 +92,33 @@ class ChurnTrainer:
     rows: DataFrame
     row_count: int
 
-    def fit_logistic(self) -> ChurnModel:
+    def fit_logistic(self) -> LogisticChurnModel:
         """Minimise the weighted log loss plus half the squared coefficients.
 
-        MLlib averages the loss over the rows, so the penalty is divided by their number to match.
+        One-hot blocks are collinear with the intercept, which costs the solver over a hundred passes. It
+        needs about a tenth of that on the inputs' principal axes. A rotation leaves the penalty as it is
+        and an axis without variance has no use, so the optimum is the same.
         """
+        rotation = PCA(k=len(self.encoder.inputs), inputCol="features", outputCol="rotated").fit(self.rows)
+        axes = max(1, np.count_nonzero(rotation.explainedVariance.toArray() > _NO_VARIANCE))
+        slicer = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(axes)))
+        # MLlib averages the loss over the rows, so the penalty is divided by their number to match.
         learner = LogisticRegression(
+            featuresCol="axes",
             weightCol="balanced_weight",
             regParam=1 / self.row_count,
             standardization=False,
             maxIter=LOGISTIC_ITERATIONS,
-            tol=1e-10,
+            tol=1e-9,
         )
-        return ChurnModel(LOGISTIC, self.encoder, fit_classifier(learner, self.rows))
+        fitted = learner.fit(slicer.transform(rotation.transform(self.rows)))
+        coefficients = rotation.pc.toArray()[:, :axes] @ fitted.coefficients.toArray()
+        return LogisticChurnModel(self.encoder, coefficients.tolist(), fitted.intercept)
 
-    def fit_boosted(self, settings: Boosting = CHURN_BOOSTING) -> ChurnModel:
+    def fit_boosted(self, settings: Boosting = CHURN_BOOSTING) -> BoostedChurnModel:
         """Boost trees, the churners weighing as much in total as the others."""
         learner = GBTClassifier(weightCol="boosted_weight", **settings.mllib_params())
-        return ChurnModel(BOOSTED, self.encoder, fit_classifier(learner, self.rows))
+        return BoostedChurnModel(self.encoder, learner.fit(self.rows))
 
 
 @contextmanager
@@ -104,3 +134,9 @@ def churn_trainer(labelled: DataFrame) -> Iterator[ChurnTrainer]:
     weights = class_weights(negatives, positives)
     with training_set(labelled, [CUSTOMER_KEY], negatives + positives, **columns, **weights) as rows:
         yield ChurnTrainer(encoder, rows, negatives + positives)
+
+
+def _total(terms: Sequence[Column]) -> Column:
+    """Add by halves, which keeps the expression shallow however many terms there are."""
+    half = len(terms) // 2
+    return _total(terms[:half]) + _total(terms[half:]) if half else terms[0]

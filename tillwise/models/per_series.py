@@ -19,7 +19,7 @@ from tillwise.operators.sampling import TRAIN
 
 MODELS = "series_id string, train_rows bigint, valid_rows bigint, settings string, model binary"
 # Series are hashed into bundles of about this many rows, which keeps a task's arrays in the CPU cache.
-BUNDLE_ROWS = 2_000
+BUNDLE_ROWS = 5_000
 _MAX_TASKS = 50_000
 
 # Tasks carry this code with them, so executors need only NumPy and pandas, not the library.
@@ -45,7 +45,8 @@ def fit_per_series(features: DataFrame, settings: Boosting = SALES_BOOSTING) ->
             records.append((series_id, train_rows, len(sides) - train_rows, described, model))
         return pd.DataFrame(records)
 
-    bundles = max(1, math.ceil(features.count() / BUNDLE_ROWS))
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    bundles = cores * max(1, math.ceil(features.count() / BUNDLE_ROWS / cores))
     bundled = features.select(
         "series_id", "ds", "split", "y", *FEATURE_NAMES, F.pmod(F.hash("series_id"), bundles).alias("bundle")
     )

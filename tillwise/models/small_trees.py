@@ -8,12 +8,13 @@ row goes right if its own code for that feature is greater.
 """
 
 import io
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
 L2_PENALTY = 1.0
-_MIN_RELATIVE_GAIN = 1e-9
+_MIN_RELATIVE_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -103,10 +104,12 @@ def _best_splits(
     # Nodes with a single row share slot 0, which is never looked at.
     slot = (np.cumsum(is_open) * is_open)[node]
     cell = ((row_bins * len(features) + np.arange(len(features))[:, None]) * slots + slot).ravel()
-    sums, counts = (
-        np.bincount(cell, weights, bins * len(features) * slots).reshape(bins, -1, slots).cumsum(axis=0)
-        for weights in (np.tile(residual, len(features)), None)
-    )
+    shape = (bins, len(features), slots)
+    sums = np.bincount(cell, np.tile(residual, len(features)), math.prod(shape)).astype(np.float32).reshape(shape)
+    counts = np.bincount(cell, minlength=math.prod(shape)).astype(np.float32).reshape(shape)
+    for number in range(1, bins):
+        sums[number] += sums[number - 1]
+        counts[number] += counts[number - 1]
     fit = sums**2 / (counts + L2_PENALTY) + (sums[-1] - sums) ** 2 / (counts[-1] + L2_PENALTY - counts)
     unsplit, candidates = fit[-1].max(axis=0), fit.reshape(-1, slots)
     best = candidates.argmax(axis=0)

@@ -6,9 +6,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import HasTrainingSummary
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ from tillwise.functions.values import ColumnOrName
 from tillwise.operators.sampling import SEED
 from tillwise.sources.scratch import cached, shared_folder
 
-_MIN_PARTITION_ROWS = 4_000
-_MAX_PARTITION_ROWS = 500_000
+_MIN_PARTITION_ROWS = 100
+_MAX_PARTITION_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -62,6 +60,7 @@ class Forest:
             "maxDepth": self.depth,
             "maxBins": self.bins,
             "minInstancesPerNode": self.min_leaf_rows,
+            "cacheNodeIds": True,
             "seed": self.seed,
         }
 
@@ -84,21 +83,3 @@ def training_set(
     partitions = max(1, min(cores, row_count // _MIN_PARTITION_ROWS), math.ceil(row_count / _MAX_PARTITION_ROWS))
     prepared = rows.select(*keys, *[value.alias(name) for name, value in columns.items()])
     return cached(prepared.repartition(partitions, *keys).sortWithinPartitions(*keys).select(*columns))
-
-
-def fit_classifier(learner: ProbabilisticClassifier, rows: DataFrame) -> ProbabilisticClassificationModel:
-    """Fit a classifier and drop its training summary.
-
-    The summary refers to the session and is shipped with every scoring task. In Spark 4.1 that fails as
-    soon as anything in the session has used an ``Observation``.
-    """
-    classifier = learner.fit(rows)
-    if isinstance(classifier, HasTrainingSummary):
-        classifier._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
-    return classifier
-
-
-def with_probability(rows: DataFrame, classifier: ProbabilisticClassificationModel, name: str) -> DataFrame:
-    """Add a binary classifier's probability of the positive class, from the rows' ``features``."""
-    scored = classifier.transform(rows).withColumn(name, vector_to_array(F.col("probability"))[1])
-    return scored.drop("rawPrediction", "probability", "prediction")

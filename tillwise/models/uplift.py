@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.targeting import uplift_segment
 from tillwise.functions.values import quoted
-from tillwise.models.training import Forest, feature_vector, fit_classifier, training_set, with_probability
+from tillwise.models.training import Forest, feature_vector, training_set
 from tillwise.operators.columns import require_columns
 from tillwise.operators.experiment import ARMS, EXPOSURE_KEY, feature_names, in_arm
 from tillwise.session import map_concurrently
@@ -20,10 +20,14 @@ CONVERSION_FOREST = Forest(trees=200, depth=6, bins=32, min_leaf_rows=5)
 
 @dataclass(frozen=True)
 class UpliftModel:
-    """One forest per experiment arm, and the features that both read."""
+    """One forest per experiment arm, and the features that both read.
+
+    On a 0/1 label, variance picks the same splits as Gini impurity and a leaf's mean is its conversion
+    rate. A regression forest thus gives a classifier's probabilities, and is cheaper to score with.
+    """
 
     features: Sequence[str]
-    forests: Mapping[str, RandomForestClassificationModel]
+    forests: Mapping[str, RandomForestRegressionModel]
 
     @classmethod
     def fit(cls, exposures: DataFrame, settings: Forest = CONVERSION_FOREST) -> "UpliftModel":
@@ -32,10 +36,10 @@ class UpliftModel:
         sizes = _checked_arm_sizes(exposures)
         columns = {"features": feature_vector(map(quoted, features)), "label": F.col("conversion")}
 
-        def fit_arm(arm: str) -> RandomForestClassificationModel:
-            learner = RandomForestClassifier(featureSubsetStrategy="sqrt", **settings.mllib_params())
+        def fit_arm(arm: str) -> RandomForestRegressionModel:
+            learner = RandomForestRegressor(featureSubsetStrategy="sqrt", **settings.mllib_params())
             with training_set(exposures.where(in_arm(arm)), [EXPOSURE_KEY], sizes[arm], **columns) as rows:
-                return fit_classifier(learner, rows)
+                return learner.fit(rows)
 
         return cls(features, dict(zip(ARMS, map_concurrently(fit_arm, ARMS))))
 
@@ -43,7 +47,7 @@ class UpliftModel:
     def load(cls, spark: SparkSession, path: str) -> "UpliftModel":
         """Load both saved forests."""
         features = files.read_record(spark, f"{path}/model.json")["features"]
-        forests = map_concurrently(lambda arm: RandomForestClassificationModel.load(f"{path}/{arm}"), ARMS)
+        forests = map_concurrently(lambda arm: RandomForestRegressionModel.load(f"{path}/{arm}"), ARMS)
         return cls(features, dict(zip(ARMS, forests)))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -56,7 +60,7 @@ class UpliftModel:
         require_columns(exposures, self.features, "exposures")
         scored = exposures.withColumn("features", feature_vector(map(quoted, self.features)))
         for arm, forest in self.forests.items():
-            scored = with_probability(scored, forest, f"p_{arm}")
+            scored = forest.transform(scored).withColumnRenamed("prediction", f"p_{arm}")
         scored = scored.drop("features").withColumn("uplift", F.expr("p_treated - p_control"))
         return scored.withColumn("uplift_segment", uplift_segment())
 
