@@ -105,14 +105,14 @@ class Crash(Exception):
 @contextmanager
 def crash_before_commit(table: str = "") -> Iterator[None]:
     """Let writes to the table whose path ends in ``table`` store their files and then die uncommitted."""
-    commit = stored._StoredTable._mark_committed
+    commit = stored.StoredTable._mark_committed
 
     def commit_or_crash(self, name: str) -> None:
         if self.path.endswith(table):
             raise Crash
         commit(self, name)
 
-    with patch.object(stored._StoredTable, "_mark_committed", commit_or_crash):
+    with patch.object(stored.StoredTable, "_mark_committed", commit_or_crash):
         yield
 
 

@@ -1,7 +1,5 @@
 """Campaign figures on a few users, and the error of the sketched cutoffs."""
 
-import pytest
-
 from tests.support import assert_same_rows, frame, run_sql
 from tillwise.operators import campaigns
 from tillwise.operators.customers import normalize_master

@@ -23,6 +23,11 @@ INVOICES = (
 )
 
 
+def exported_users(folder):
+    files = [csv.DictReader(path.read_text().splitlines()) for path in sorted(folder.glob("*.csv"))]
+    return [int(row["user_id"]) for rows in files for row in rows]
+
+
 def test_latin_1_invoices_are_cleaned_and_unreadable_dates_reported(spark, folder):
     path, rename = write_text(folder, "in.csv", INVOICES, "latin-1"), {"Invoice": "invoice"}
     clean = customer_data.store_clean_purchases(spark, path, f"{folder}/clean", rename)
@@ -58,10 +63,7 @@ def test_the_exported_list_is_in_order_and_the_preview_is_its_head(spark, data_d
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     users = table_path(data_dir, "scored_users")
     targeting.export_targets(spark, users, f"{folder}/list", f"{folder}/preview", 50, ["Persuadable", "Lost Cause"])
-    listed, preview = (
-        [int(row["user_id"]) for path in sorted(Path(folder, name).glob("*.csv")) for row in csv.DictReader(path.open())]
-        for name in ("list", "preview")
-    )
+    listed, preview = (exported_users(Path(folder, name)) for name in ("list", "preview"))
     audience = f"FROM {shared_sql.RANKED_USERS} WHERE uplift_segment IN ('Persuadable', 'Lost Cause') ORDER BY place"
     expected = run_sql(data_dir, audience).df().user_id.tolist()
     assert listed == expected[: (len(expected) + 1) // 2]

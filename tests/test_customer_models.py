@@ -1,4 +1,4 @@
-"""Preprocessing and the three customer models, judged on held-out rows."""
+"""Preprocessing and the three customer models, measured on held-out rows."""
 
 import math
 from dataclasses import replace
@@ -133,7 +133,8 @@ def test_uplift_forests_find_the_persuadable(spark, data_dir, folder):
 
 
 def test_observed_lift_falls_over_the_held_out_deciles(spark, data_dir):
-    deciles = customer_trials.uplift_holdout_deciles(spark, data_dir, SMALL_CONVERSION_FOREST).orderBy("decile").toPandas()
+    unsorted = customer_trials.uplift_holdout_deciles(spark, data_dir, SMALL_CONVERSION_FOREST)
+    deciles = unsorted.orderBy("decile").toPandas()
     assert deciles.decile.tolist() == list(range(1, 11))
     assert (deciles.treated_rows + deciles.control_rows == deciles.row_count).all()
     assert deciles.mean_uplift.is_monotonic_decreasing

@@ -13,7 +13,7 @@ LINES = "invoice string, invoice_date string, quantity bigint, price double, cus
 
 
 def test_accounts_without_readable_charges_are_dropped(spark):
-    raw = frame(spark, "total_charges string, plan string", [(" 29.85", ""), (" ", "a"), (None, "b"), ("NaN", "c")])
+    raw = frame(spark, "total_charges string, fee double", [(" 29.85", math.nan), (" ", 1), (None, 1), ("NaN", 1)])
     assert subscribers.clean_subscribers(raw).collect() == [(29.85, None)]
     assert subscribers.clean_subscribers(raw.drop("total_charges")).count() == 4
 
@@ -73,9 +73,10 @@ def test_sketched_frequency_is_close_for_large_accounts_and_ignores_repeats(spar
 
 
 def test_features_are_found_by_prefix_and_unreadable_ones_are_zero(spark):
-    schema = "exposure_id bigint, f0 string, f1 string, flag string, Fee string, visit int, treatment int, conversion int"
+    schema = "exposure_id int, f0 string, f1 string, flag string, Fee string, visit int, treatment int, conversion int"
     clean = experiment.clean_exposures(frame(spark, schema, [(1, "x", None, "2", "3", 1, -1, None)]))
-    assert clean.first().asDict() == {"exposure_id": 1, "f0": 0, "f1": 0, "flag": 2, "treatment": -1, "conversion": None}
+    assert clean.columns == ["exposure_id", "f0", "f1", "flag", "treatment", "conversion"]
+    assert clean.collect() == [(1, 0.0, 0.0, 2.0, -1, None)]
     with pytest.raises(ValueError, match="conversion"):
         experiment.clean_exposures(clean.drop("conversion"))
 
@@ -86,7 +87,7 @@ def test_an_empty_arm_has_no_lift(spark):
 
 
 def test_quantiles_of_uplift_follow_the_rank(spark):
-    scored = spark.range(7).selectExpr("id AS exposure_id", "id % 2 AS treatment", "id % 2 AS conversion", "0D AS uplift")
+    scored = spark.range(7).selectExpr("id exposure_id", "id % 2 treatment", "id % 2 conversion", "0D uplift")
     parts = experiment.lift_by_quantile(scored, 3).select("decile", "row_count", "treated_rows", "observed_lift")
     assert_same_rows(parts, [(1, 2, 1, 1.0), (2, 2, 1, 1.0), (3, 3, 1, 1.0)])
 
@@ -101,8 +102,9 @@ def test_normalizing_adds_each_absent_column_with_a_warning(spark):
 
 def test_normalizing_never_recomputes_or_fills(spark):
     schema = "user_id bigint, p_churn double, clv double, uplift double, target_score double"
-    master, _ = customers.normalize_master(frame(spark, schema, [(1, 0.5, 2.0, math.nan, -7.0), (2, 0.5, 2.0, 1.0, None)]))
-    assert master.select("uplift", "uplift_positive", "target_score").collect() == [(None, None, -7.0), (1.0, 1.0, None)]
+    scores = frame(spark, schema, [(1, 0.5, 2.0, math.nan, -7.0), (2, 0.5, 2.0, 1.0, None)])
+    master, _ = customers.normalize_master(scores)
+    assert_same_rows(master.select("uplift", "uplift_positive", "target_score"), [(None, None, -7.0), (1.0, 1.0, None)])
     with pytest.raises(ValueError, match="p_churn, clv"):
         customers.normalize_master(master.select("user_id"))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import Crash, assert_same_rows, crash_before_commit, day, write_text
 from tillwise.jobs import forecasting, sales
-from tillwise.jobs.forecasting import Store
 from tillwise.jobs.runs import JobResult, RunJournal, StepFailed
+from tillwise.jobs.store import Store, import_tables, query_store
 from tillwise.models.pooled import SALES_BOOSTING
 from tillwise.operators.features import drop_warmup, series_features
 from tillwise.operators.sales import daily_sales
@@ -52,11 +52,12 @@ def test_ingest_exports_the_first_200_days_in_order(spark, folder):
 
 def test_ingest_reports_lines_even_if_none_counts(spark, folder):
     path = write_text(folder, "in.csv", "order_date,sales_amount\nx,1\n01-01-2024,x\n")
-    assert sales.ingest_daily_sales(spark, path, f"{folder}/a", f"{folder}/b").report == {"raw_rows": 2, "daily_rows": 0}
+    result = sales.ingest_daily_sales(spark, path, f"{folder}/daily", f"{folder}/export")
+    assert result.report == {"raw_rows": 2, "daily_rows": 0}
 
 
 def test_a_refresh_keeps_updates_and_inserts_and_a_rerun_changes_only_the_time(spark, folder):
-    store = Store(f"{folder}/store")
+    store = Store.at(f"{folder}/store")
     table = feature_table(spark, store.features)
     sales.refresh_features(spark, sales_file(folder, range(20)), store.features, store.staging)
     later = sales_file(folder, range(10, 25))
@@ -76,13 +77,23 @@ def test_a_refresh_keeps_updates_and_inserts_and_a_rerun_changes_only_the_time(s
 def test_deliveries_add_up_to_a_full_rebuild_despite_a_crash_and_a_repeat(spark, tiny_dir, folder):
     lines = read_table(spark, tiny_dir, "order_lines")
     is_late = F.expr("dayofmonth(loaded_at) = 3 AND month(loaded_at) IN (6, 10)")
-    sales.apply_delivery(lines.where(~is_late), folder, 0)
+    sales.apply_delivery(lines.where(~is_late), folder, "history")
     with crash_before_commit("features"), pytest.raises(Crash):
-        sales.apply_delivery(lines.where(is_late), folder, 1)
-    restated = [sales.apply_delivery(lines.where(is_late), folder, 1).report["restated_rows"] for _ in range(2)]
+        sales.apply_delivery(lines.where(is_late), folder, "late")
+    restated = [sales.apply_delivery(lines.where(is_late), folder, "late").report["restated_rows"] for _ in range(2)]
     rebuilt = drop_warmup(series_features(daily_sales(lines))).collect()
     assert 0 == restated[1] < restated[0] < len(rebuilt)
-    assert_same_rows(feature_table(spark, Store(folder).features).read().drop("updated_at"), rebuilt)
+    assert_same_rows(feature_table(spark, Store.at(folder).features).read().drop("updated_at"), rebuilt)
+
+
+def test_csv_deliveries_can_be_queried_by_table_name(spark, folder):
+    store = f"{folder}/store"
+    import_tables(spark, store)
+    for delivery, days in (("monday", range(5)), ("friday", range(5, 9))):
+        sales.refresh_features_incrementally(spark, sales_file(folder, days), store, delivery)
+    statement = "SELECT ds, lag_7 FROM features ANTI JOIN forecasts USING (ds) WHERE series_id = :series"
+    found = query_store(spark, store, statement, {"series": "GLOBAL"})
+    assert_same_rows(found, [(day(7), 100.5), (day(8), 110.5)])
 
 
 def test_a_journal_names_the_failed_step_and_skips_finished_ones(spark, folder):
@@ -116,9 +127,10 @@ def test_a_run_that_dies_inside_an_append_ends_like_an_unbroken_one(spark, tiny_
 
 
 def test_a_first_full_run_stores_everything_but_has_nothing_to_monitor(spark, folder):
-    store = Store(f"{folder}/store")
+    store = Store.at(f"{folder}/store")
     settings = replace(SALES_BOOSTING, trees=2, depth=3)
-    result = forecasting.run_forecasting(spark, sales_file(folder, range(137)), store.root, horizon=7, settings=settings)
+    delivery = sales_file(folder, range(137))
+    result = forecasting.run_forecasting(spark, delivery, store.root, horizon=7, settings=settings)
     assert len(result.report["steps"]) == 7
     (audit,) = result.rows.collect()
     assert (audit.series_id, audit.feature_rows, audit.last_ds) == ("GLOBAL", 130, day(136))

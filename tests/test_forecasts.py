@@ -52,7 +52,8 @@ def test_the_baseline_starts_after_each_series_own_last_day(spark):
 
 
 def test_a_short_history_falls_back_on_its_mean(spark):
-    assert forecasts.next_step_features(series(spark, A=ramp(3))).collect() == [("A", day(3), 3.0, 2.0, 2.0, 2.0, 5, False)]
+    features = forecasts.next_step_features(series(spark, A=ramp(3)))
+    assert features.collect() == [("A", day(3), 3.0, 2.0, 2.0, 2.0, 5, False)]
 
 
 def test_predictions_become_history(spark):

@@ -19,7 +19,8 @@ def evaluate(spark, kind, expression, cases):
 
 def test_only_finite_decimal_text_is_a_number(spark):
     readable = {"1": 1.0, " -2.5 ": -2.5, "+.5": 0.5, "5.": 5.0, "1000e-2": 10.0, "1E+3": 1000.0, "1e-999": 0.0}
-    unreadable = ["", " ", None, "NaN", "Infinity", "1e999", "7,95", "$18.00", "7d", "0x10", "1\n", "\t1", "١", ".", "1e"]
+    unreadable = ["", " ", None, "NaN", "Infinity", "1e999", "7,95", "$18.00", "7d", "0x10", "1\n", "\t1", "١"]
+    unreadable += [".", "1e", "e1", "+-1", "1 2", "- 1", "1.2.3", "1e1.5"]
     cases = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, "string", parsing.parse_number("x"), cases) == cases
 

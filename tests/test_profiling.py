@@ -12,7 +12,8 @@ from tillwise.plans import experiment_reports, shared_sql
 
 
 def test_nulls_include_nan_and_blanks_are_only_spaces(spark):
-    rows = frame(spark, "`a.b` string, x double", [("", math.nan), ("  ", None), ("\t", 1.0), ("NaN", 2.0), (None, 2.0)])
+    values = [("", math.nan), ("  ", None), ("\t", 1.0), ("NaN", 2.0), (None, 2.0)]
+    rows = frame(spark, "`a.b` string, x double", values)
     assert_same_rows(profiling.table_profile(rows), [("a.b", 5, 2, 1, 2), ("x", 5, 2, 2, 0)])
 
 

@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql
 from tillwise.plans import (
     accuracy_reports,
@@ -37,12 +38,17 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_dir, tmp_path_factory):
+    return write_odd_tables(data_dir, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(spark, odd_dir, query, statement):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
 
 
-def test_the_baseline_backtest_matches_apart_from_its_run_id(spark, data_dir):
-    folds = forecast_trials.baseline_backtest(spark, data_dir)
+def test_the_baseline_backtest_matches_apart_from_its_run_id(spark, odd_dir):
+    folds = forecast_trials.baseline_backtest(spark, odd_dir)
     assert folds.select("run_id").distinct().dropna().count() == 1
-    assert_matches_sql(folds.drop("run_id"), data_dir, forecast_trials_sql.BASELINE_BACKTEST_WITHOUT_RUN_ID)
+    assert_matches_sql(folds.drop("run_id"), odd_dir, forecast_trials_sql.BASELINE_BACKTEST_WITHOUT_RUN_ID)

@@ -14,10 +14,10 @@ from tillwise.operators.ranking import KeyRanges, Ranking, best_first, find_cut,
 pytestmark = pytest.mark.usefixtures("many_ranges")
 
 SCHEMA = "id bigint, score double, kind string"
-_random = random.Random(1)
+_draw = random.Random(1)
 ODD_SCORES = [0.0, 0.0, 0.0, -0.0, None, math.nan, 1e-300, -1e300]
 USERS = [
-    (2**62 - index, _random.choice([*ODD_SCORES, _random.random(), -_random.random()]), _random.choice(["a", "b", None]))
+    (2**62 - index, _draw.choice([*ODD_SCORES, _draw.random(), -_draw.random()]), _draw.choice(["a", "b", None]))
     for index in range(600)
 ]
 
@@ -70,9 +70,8 @@ def test_cuts_of_overlapping_empty_and_exhausted_groups(spark):
 def test_text_and_microsecond_keys_are_cut_exactly(spark):
     start = datetime(2024, 1, 1)
     names = ['"quoted"', "back\\slash", "é", "🎁", "", None, "line\nbreak"]
-    rows = frame(
-        spark, "at timestamp_ntz, name string", [(start + timedelta(microseconds=n), x) for n in range(9) for x in names]
-    )
+    keys = [(start + timedelta(microseconds=number), name) for number in range(9) for name in names]
+    rows = frame(spark, "at timestamp_ntz, name string", keys)
     for count in (8, 10, 35):
         cut = find_cut(rows, ["at", "name"], lambda _, count=count: count)
         assert_same_rows(rows.where(cut.selected), rows.orderBy("at", "name").limit(count))

@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from tests.support import day, series
-from tillwise.jobs.forecasting import Store, import_tables
 from tillwise.jobs.retraining import RetrainingPolicy, latest_decision, retrain_if_due
+from tillwise.jobs.store import Store, import_tables
 from tillwise.models.pooled import SALES_BOOSTING
 from tillwise.operators.features import drop_warmup, series_features
 from tillwise.sources.stored import feature_table, forecast_log
@@ -16,7 +16,7 @@ WEAK = replace(SALES_BOOSTING, trees=1, depth=0)
 
 
 def test_models_are_retrained_when_due_and_served_only_if_better(spark, folder):
-    store = Store(folder)
+    store = Store.at(folder)
     import_tables(spark, folder)
     # Weekends are the busy days until day 84; from then on Wednesdays are.
     sales = [100 + 80 * (n % 7 > 4 if n < 84 else n % 7 == 2) + n % 3 for n in range(400)]

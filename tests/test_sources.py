@@ -28,11 +28,17 @@ def test_columns_are_matched_by_trimmed_and_renamed_header(spark, folder):
 
 
 def test_undeclared_columns_can_be_inferred(spark, folder):
-    rows = read_csv(spark, write_text(folder, "in.csv", "a,b,c,d,e\n1,1,true,1,1\n2,2.5,,x,2\n"), "e string", infer=True)
+    path = write_text(folder, "in.csv", "a,b,c,d,e\n1,1,true,1,1\n2,2.5,,x,2\n")
+    rows = read_csv(spark, path, "e string", infer=True)
     assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert rows.collect() == [(1, 1.0, True, "1", "1"), (2, 2.5, None, "x", "2")]
 
 
+def test_chosen_words_count_as_missing_before_types_are_inferred(spark, folder):
+    rows = read_csv(spark, write_text(folder, "in.csv", "a,b\n1,NA\nNA,na\n"), infer=True, null_words=["NA"])
+    assert rows.collect() == [(1, None), (None, "na")]
+
+
 def test_files_that_disagree_on_their_columns_are_refused(spark, folder):
     write_text(folder, "one.csv", "a,b\n1,2\n")
     write_text(folder, "two.csv", "b,a\n2,1\n")

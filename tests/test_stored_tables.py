@@ -52,14 +52,18 @@ def test_a_stopped_upsert_is_invisible_and_leaves_nothing_to_the_next(spark, tab
     assert_same_rows(table.read(), MERGED)
 
 
-def test_a_numbered_version_is_applied_once_and_only_in_order(spark, table):
-    table.upsert(frame(spark, SCHEMA, STAGED), version=5)
-    table.upsert(frame(spark, SCHEMA, [(1, 99)]), version=5)
-    with pytest.raises(ValueError, match="too late"):
-        table.upsert(frame(spark, SCHEMA, [(1, 99)]), version=3)
+def test_a_named_batch_is_applied_once_whatever_came_between(spark, table):
+    table.upsert(frame(spark, SCHEMA, STAGED[:1]), "z.a")
+    table.upsert(frame(spark, SCHEMA, STAGED[1:]), "a")
+    table.upsert(frame(spark, SCHEMA, [(1, 99)]), "z.a")
     assert_same_rows(table.read(), MERGED)
 
 
+def test_loading_into_a_filled_table_loses_nothing(spark, table):
+    table.load(frame(spark, SCHEMA, [(2, 5)]), "imported")
+    assert_same_rows(table.read(), [*FIRST, (2, 5)])
+
+
 def test_a_batch_is_neither_lost_nor_doubled(spark, folder):
     log, rows = AppendLog(spark, folder, SCHEMA), frame(spark, SCHEMA, FIRST)
     assert log.append(rows, "earlier") == 2

@@ -16,7 +16,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.jobs import customer_data, customer_models, forecasting, retraining, sales, targeting
+from tillwise.jobs import customer_data, customer_models, forecasting, retraining, sales, store, targeting
 from tillwise.jobs.runs import JobResult, Run, StepFailed
 from tillwise.plans import (
     accuracy_reports,
@@ -35,7 +35,7 @@ from tillwise.streaming import sales as sales_streams
 
 # A module's commands are its public functions that take a session first and return this type.
 _MODULES = {
-    JobResult: (sales, forecasting, retraining, customer_data, customer_models, targeting),
+    JobResult: (store, sales, forecasting, retraining, customer_data, customer_models, targeting),
     StreamingQuery: (sales_streams, customer_streams),
     DataFrame: (
         sales_reports,
@@ -47,6 +47,7 @@ _MODULES = {
         classifier_reports,
         forecast_trials,
         customer_trials,
+        store,
         sales_streams,
         customer_streams,
     ),
@@ -69,9 +70,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif arguments["output"]:
-        result.write.parquet(arguments["output"])
+        result.where(arguments["where"]).write.parquet(arguments["output"])
     else:
-        result.show(arguments["show"], truncate=False)
+        result.where(arguments["where"]).show(arguments["show"], truncate=False)
     return 0
 
 
@@ -89,6 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
             for parameter in _parameters(command):
                 _add_parameter(subparser, parameter)
             if result_type is DataFrame:
+                subparser.add_argument("--where", default="true", help="keep the rows that meet this SQL condition")
                 subparser.add_argument("--output", help="write all rows to this new Parquet folder")
                 subparser.add_argument("--show", type=int, default=20, help="otherwise, the rows to print")
     return parser

@@ -1,7 +1,7 @@
 """Read numbers, dates and times out of raw text. Unreadable values become null, also in ANSI mode.
 
-Spark's casts are lenient (``7d``, ``Infinity`` and ``2024-1-1`` all pass), so each is guarded by the
-exact shape that the text must have.
+Spark's casts are lenient (``7d``, ``Infinity`` and ``2024-1-1`` all pass), so each is guarded by a
+look at the text first.
 """
 
 import math
@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.functions.values import ColumnOrName, column
+from tillwise.functions.values import ColumnOrName, column, nan_to_null
 
 SALES_DATE_FORMAT = "dd-MM-yyyy"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -20,6 +20,8 @@ DECIMAL_TEXT = rf"\A *{_MANTISSA}(?:[eE][+-]?[0-9]+)? *\z"
 INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 BOOLEAN_TEXT = r"(?i)\A(?:true|false)\z"
 
+# Among the other characters, the cast accepts exactly DECIMAL_TEXT, and this test is much cheaper.
+_FOREIGN_CHARACTER = "[^0-9+.eE -]"
 # Expanding a long exponent into digits could stall a task, so those amounts never reach the decimal cast.
 _SHORT_EXPONENT_TEXT = rf"\A *{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,2}})? *\z"
 MONEY_TYPE = "decimal(30,15)"
@@ -28,8 +30,10 @@ MONEY_TYPE = "decimal(30,15)"
 def parse_number(value: ColumnOrName, default: float | None = None) -> Column:
     """The value as a double if it is a finite decimal number (outer spaces ignored), else ``default``."""
     text = column(value).cast("string")
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < math.inf), number).otherwise(default)
+    number = F.when(~text.rlike(_FOREIGN_CHARACTER), text).try_cast("double")
+    # The remainder leaves a finite number as it is and turns an overflow into NaN, with a single cast.
+    finite = nan_to_null(number % math.inf)
+    return finite if default is None else F.coalesce(finite, F.lit(default))
 
 
 def parse_money(value: ColumnOrName) -> Column:

@@ -20,7 +20,9 @@ from tillwise.sources.tables import write_table
 EXTRACT_ROWS = 8_000_000
 
 
-def inspect_subscribers(spark: SparkSession, subscribers_csv: str, rename: Mapping[str, str] | None = None) -> JobResult:
+def inspect_subscribers(
+    spark: SparkSession, subscribers_csv: str, rename: Mapping[str, str] | None = None
+) -> JobResult:
     """Tell each column's kind and modelling role from all rows of a file whose layout is unknown."""
     roles = materialize(subscribers.column_roles(read_csv(spark, subscribers_csv, rename=rename)))
     return finished("inspect_subscribers", roles, columns=[row.asDict() for row in roles.collect()])
@@ -31,10 +33,11 @@ def store_clean_subscribers(
     subscribers_csv: str,
     clean_path: str,
     schema: str = schemas.SUBSCRIBERS,
+    null_words: Sequence[str] = (),
     rename: Mapping[str, str] | None = None,
 ) -> JobResult:
     """Clean the account list for churn modelling. Columns that ``schema`` lacks get an inferred type."""
-    raw = read_csv(spark, subscribers_csv, schema, rename=rename, infer=True)
+    raw = read_csv(spark, subscribers_csv, schema, rename=rename, infer=True, null_words=null_words)
     return store_output("store_clean_subscribers", subscribers.clean_subscribers(raw), clean_path)
 
 

@@ -4,7 +4,7 @@ Tables that a job only reads may be stored tables or ordinary Parquet.
 """
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.jobs.runs import JobResult, Run, RunJournal, Steps, finished, named_steps, store_output
 from tillwise.jobs.sales import ingest_daily_sales, refresh_features
+from tillwise.jobs.store import Store
 from tillwise.models.per_series import fit_per_series, predict_per_series
 from tillwise.models.pooled import SALES_BOOSTING, PooledForecaster
 from tillwise.models.training import Boosting
@@ -21,93 +22,12 @@ from tillwise.operators.forecasts import BASELINE_VERSION, HORIZON, LEARNED_VERS
 from tillwise.operators.merging import union_all
 from tillwise.operators.profiling import describe_approximately
 from tillwise.operators.sampling import TRAIN
-from tillwise.session import concurrently, map_concurrently
-from tillwise.sources import catalog, files
+from tillwise.session import concurrently
+from tillwise.sources import files
 from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import feature_table, forecast_log, metric_log
 from tillwise.sources.tables import write_json_records, write_table
 
-IMPORT_BATCH = "imported"
-
-
-@dataclass(frozen=True)
-class Store:
-    """Where the tables, models and records of forecasting lie under one root."""
-
-    root: str
-
-    @property
-    def features(self) -> str:
-        return f"{self.root}/features"
-
-    @property
-    def forecasts(self) -> str:
-        return f"{self.root}/forecasts"
-
-    @property
-    def metrics(self) -> str:
-        return f"{self.root}/metrics"
-
-    @property
-    def models(self) -> str:
-        return f"{self.root}/models"
-
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/staging"
-
-    @property
-    def runs(self) -> str:
-        return f"{self.root}/runs"
-
-
-def import_tables(
-    spark: SparkSession,
-    store_path: str,
-    features_from: str | None = None,
-    forecasts_from: str | None = None,
-    metrics_from: str | None = None,
-) -> JobResult:
-    """Start a store, copying in any tables that exist already. Importing again changes nothing."""
-    store = Store(store_path)
-    features = feature_table(spark, store.features)
-    features.create()
-    copies = []
-    if features_from:
-        copies.append(partial(features.replace, feature_table(spark, features_from).read(), version=0))
-    for log, target, source in (
-        (forecast_log, store.forecasts, forecasts_from),
-        (metric_log, store.metrics, metrics_from),
-    ):
-        log(spark, target).create()
-        if source:
-            copies.append(partial(log(spark, target).append, log(spark, source).read(), IMPORT_BATCH))
-    concurrently(*copies)
-    return finished("import_tables", features.read(), tables=len(copies))
-
-
-def set_up_catalog(
-    spark: SparkSession,
-    namespace: str,
-    location: str,
-    features_from: str | None = None,
-    forecasts_from: str | None = None,
-    metrics_from: str | None = None,
-) -> JobResult:
-    """Create the three SQL tables where absent and append any given rows, stamped with the time of writing.
-
-    Returns the shape of each table as read back.
-    """
-    catalog.create_tables(spark, namespace, location)
-    readers = zip((feature_table, forecast_log, metric_log), (features_from, forecasts_from, metrics_from))
-    sources = {name: table(spark, path).read() for name, (table, path) in zip(catalog.TABLES, readers) if path}
-
-    def load(name: str) -> int:
-        return catalog.append_rows(sources[name].drop(*catalog.TIMESTAMPS), namespace, name)
-
-    appended = dict(zip(sources, map_concurrently(load, sources)))
-    return finished("set_up_catalog", catalog.table_shapes(spark, namespace), appended_rows=appended)
-
 
 def backtest_baseline(
     spark: SparkSession,
@@ -122,8 +42,8 @@ def backtest_baseline(
     errors = backtests.baseline_fold_errors(feature_table(spark, features_path).read(), [horizon])
     folds = run.stamp(materialize(errors.drop("horizon")), BASELINE_VERSION)
     folder = f"{models_path}/{BASELINE_VERSION}"
-    description = {"model_version": BASELINE_VERSION, "method": "mean of the last rows", "rows": forecasts.BASELINE_ROWS}
-    files.write_record(spark, f"{folder}/model.json", description)
+    record = {"model_version": BASELINE_VERSION, "method": "mean of the last rows", "rows": forecasts.BASELINE_ROWS}
+    files.write_record(spark, f"{folder}/model.json", record)
     logged, _ = concurrently(
         lambda: metric_log(spark, metrics_path).append(folds, run.batch(f"backtest.{BASELINE_VERSION}")),
         lambda: write_json_records(metric_views.run_summaries(folds), f"{folder}/backtest_summary"),
@@ -138,15 +58,14 @@ def train_forecaster(
     version: str = LEARNED_VERSION,
     settings: Boosting = SALES_BOOSTING,
 ) -> JobResult:
-    """Fit and save the pooled model on the earliest part of every series; return all rows predicted."""
+    """Fit and save the pooled model on the earliest part of every series; predict all rows as saved."""
     rows = backtests.time_split(feature_table(spark, features_path).read())
     is_train = F.col("split") == TRAIN
     sizes = rows.agg(F.count_if(is_train).alias("train_rows"), F.count_if(~is_train).alias("valid_rows")).first()
-    model = PooledForecaster.fit(rows.where(is_train), settings, sizes.train_rows)
-    model.save(models_path, version)
+    PooledForecaster.fit(rows.where(is_train), settings, sizes.train_rows).save(models_path, version)
     record = {"model_version": version, "features": FEATURE_NAMES, "settings": asdict(settings), **sizes.asDict()}
     files.write_record(spark, f"{models_path}/{version}/model.json", record)
-    return finished("train_forecaster", model.predict(rows), **record)
+    return finished("train_forecaster", PooledForecaster.load(models_path, version).predict(rows), **record)
 
 
 def train_per_series(
@@ -242,7 +161,7 @@ def baseline_steps(spark: SparkSession, features_path: str, store: Store, run: R
 
 def run_baseline(spark: SparkSession, features_path: str, store_path: str, run_id: str | None = None) -> JobResult:
     """Backtest, forecast and monitor without training. Pass the id of a stopped run to resume it."""
-    store = Store(store_path)
+    store = Store.at(store_path)
     journal = RunJournal(spark, store.runs, run_id)
     reports = journal.execute(baseline_steps(spark, features_path, store, journal.run))
     return _audited("run_baseline", spark, features_path, store, journal.run, reports)
@@ -258,7 +177,7 @@ def run_forecasting(
     rename: Mapping[str, str] | None = None,
 ) -> JobResult:
     """Run all seven steps from raw sales files to monitoring. Pass the id of a stopped run to resume it."""
-    store = Store(store_path)
+    store = Store.at(store_path)
     features, metrics, models = store.features, store.metrics, store.models
     daily, export = f"{store_path}/daily_sales", f"{store_path}/daily_sales_export"
     journal = RunJournal(spark, store.runs, run_id)

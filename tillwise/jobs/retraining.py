@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.accuracy import mae, mape
-from tillwise.jobs.forecasting import Store, monitor_drift, publish_forecasts
+from tillwise.jobs.forecasting import monitor_drift, publish_forecasts
 from tillwise.jobs.runs import JobResult, Run, finished
+from tillwise.jobs.store import Store
 from tillwise.models.pooled import SALES_BOOSTING, PooledForecaster
 from tillwise.models.training import Boosting
 from tillwise.operators.forecasts import HORIZON
@@ -50,7 +51,7 @@ DEFAULT_POLICY = RetrainingPolicy()
 
 def latest_decision(spark: SparkSession, store_path: str) -> Decision | None:
     """The newest decision, which names the version in service."""
-    paths = files.glob(spark, f"{Store(store_path).models}/decisions/*.json")
+    paths = files.glob(spark, f"{Store.at(store_path).models}/decisions/*.json")
     return Decision(**files.read_record(spark, paths[-1])) if paths else None
 
 
@@ -62,7 +63,7 @@ def retrain_if_due(
     settings: Boosting = SALES_BOOSTING,
 ) -> JobResult:
     """Decide on the current data and forecast with the winning version. Without new days nothing changes."""
-    store = Store(store_path)
+    store = Store.at(store_path)
     (last_day,) = feature_table(spark, store.features).read().agg(F.max("ds")).first()
     if last_day is None:
         raise ValueError(f"There are no features in {store.features}")

@@ -87,6 +87,7 @@ class RunJournal:
         self._folder = f"{runs_path}/{files.plain_name(fresh.run_id)}"
         start = self._once("start", lambda: {"started_at": fresh.started_at.isoformat()})
         self.run = Run(fresh.run_id, datetime.fromisoformat(start["started_at"]))
+        _log.info("run %s, first started at %s", self.run.run_id, self.run.started_at)
 
     def execute(self, steps: Steps) -> dict[str, dict[str, Any]]:
         """Run the unfinished steps in order and return the reports of all. The first failure stops them.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
 from tillwise.functions.parsing import parse_number
-from tillwise.functions.values import empty_to_null, nan_to_null, quoted
+from tillwise.functions.values import nan_to_null, quoted
 
 
 def trim_headers(rows: DataFrame) -> DataFrame:
@@ -24,15 +24,9 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> DataFr
 
 
 def normalize_missing(rows: DataFrame) -> DataFrame:
-    """Make null the only way to say "missing": NaN and empty text become null."""
-    cleaners = {DoubleType: nan_to_null, FloatType: nan_to_null, StringType: empty_to_null}
-    return rows.withColumns(
-        {
-            field.name: cleaners[type(field.dataType)](quoted(field.name))
-            for field in rows.schema
-            if type(field.dataType) in cleaners
-        }
-    )
+    """Make null the only way to say that a number is missing."""
+    floating = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]
+    return rows.withColumns({name: nan_to_null(quoted(name)) for name in floating})
 
 
 def coerce_numeric(rows: DataFrame, names: Iterable[str], default: float | None = None) -> DataFrame:

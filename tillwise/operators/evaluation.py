@@ -1,4 +1,4 @@
-"""Judge binary classifiers by their scores on held-out rows.
+"""Rate binary classifiers by their scores on held-out rows.
 
 Spark's evaluator interpolates the precision-recall curve, which is not average precision, so the
 measures are derived here from running counts per distinct score. ``scores`` maps each model's name to
@@ -20,8 +20,16 @@ TOP_PERCENT = 20
 ESTIMATE_BINS = 2_048
 
 # Each negative is outscored by the positives above it and by half of those tied with it.
-_ROC_AUC = "sum(try_divide(negatives, negatives_total) * try_divide(positives_upto - positives / 2, positives_total))"
-_AVERAGE_PRECISION = "sum(try_divide(positives, positives_total) * positives_upto / (positives_upto + negatives_upto))"
+_ROC_AUC = """sum(
+    try_divide(negatives, negatives_total) * try_divide(positives_upto - positives / 2, positives_total)
+) AS roc_auc"""
+_AVERAGE_PRECISION = """sum(
+    try_divide(positives, positives_total) * positives_upto / (positives_upto + negatives_upto)
+) AS average_precision"""
+# The first model that is as good as the best. The margin keeps summation noise from breaking a tie.
+_WINNER = """filter(
+    models, model -> coalesce(model.average_precision >= array_max(models.average_precision) - 1e-12, true)
+)[0].model_name"""
 
 
 def threshold_curve(rows: DataFrame, is_positive: Column, scores: Mapping[str, str]) -> DataFrame:
@@ -42,9 +50,7 @@ def curve_areas(
 ) -> DataFrame:
     """Each model's exact ``roc_auc`` (null without both classes) and ``average_precision``."""
     counts = _running_counts(_by_model(rows, is_positive, scores), ranges)
-    return counts.groupBy("model_name").agg(
-        F.expr(f"{_ROC_AUC} AS roc_auc"), F.expr(f"{_AVERAGE_PRECISION} AS average_precision")
-    )
+    return counts.groupBy("model_name").agg(F.expr(_ROC_AUC), F.expr(_AVERAGE_PRECISION))
 
 
 def evaluate_classifiers(
@@ -54,7 +60,7 @@ def evaluate_classifiers(
 
     The highest average precision wins; a tie goes to the model that ``scores`` names first.
     """
-    stacked = _by_model(rows, is_positive, scores, key)
+    stacked, at_top = _by_model(rows, is_positive, scores, key), f"precision_at_{top_pct}"
     ranges = KeyRanges.sampled(stacked, ["doubt", key])
     cuts = find_cuts(
         stacked,
@@ -62,13 +68,20 @@ def evaluate_classifiers(
         [F.col("model_name") == name for name in scores],
         lambda totals: [percent_to_count(total, top_pct) for total in totals],
     )
-    precision = (
-        stacked.where(F.array_contains(F.array(*[cut.selected for cut in cuts]), True))
-        .groupBy("model_name")
-        .agg(F.expr(f"avg(int(is_positive)) AS precision_at_{top_pct}"))
+    precision = stacked.groupBy("model_name").agg(
+        F.avg(F.coalesce(*[F.when(cut.selected, F.expr("int(is_positive)")) for cut in cuts])).alias(at_top)
     )
     areas = curve_areas(rows, is_positive, scores, ranges.prefix(1))
-    return _with_choice(areas.join(precision, "model_name"), list(scores))
+    measures = areas.unionByName(precision, allowMissingColumns=True)
+
+    def figures(model: str) -> Column:
+        is_own = F.col("model_name") == model
+        own = {name: F.max(F.when(is_own, F.col(name))) for name in ("roc_auc", "average_precision", at_top)}
+        return record(model_name=F.lit(model), **own)
+
+    models = measures.agg(F.array(*map(figures, scores)).alias("models"))
+    listed = models.selectExpr("inline(models)", f"{_WINNER} AS winner")
+    return listed.withColumn("chosen", F.expr("model_name = winner")).drop("winner")
 
 
 def estimated_curve_areas(
@@ -98,8 +111,23 @@ def estimated_curve_areas(
     return running.groupBy("model_name").agg(
         F.sum("positives").alias("positive_count"),
         F.sum("negatives").alias("negative_count"),
-        F.expr(f"{_ROC_AUC} AS roc_auc"),
-        F.expr(f"{_AVERAGE_PRECISION} AS average_precision"),
+        F.expr(_ROC_AUC),
+        F.expr(_AVERAGE_PRECISION),
+    )
+
+
+def calibration(rows: DataFrame, is_positive: Column, scores: Mapping[str, str], bands: int = 10) -> DataFrame:
+    """Per model and equally wide band of probability: what was predicted, what happened, the Brier score."""
+    band = F.expr(f"int(greatest(1, least({bands}, floor(-doubt * {bands}) + 1))) AS band")
+    return (
+        _by_model(rows, is_positive, scores)
+        .groupBy("model_name", band)
+        .agg(
+            F.expr("count(*) AS user_count"),
+            F.expr("avg(-doubt) AS mean_score"),
+            F.expr("avg(int(is_positive)) AS observed_rate"),
+            F.expr("avg(pow(int(is_positive) + doubt, 2)) AS brier_score"),
+        )
     )
 
 
@@ -115,14 +143,3 @@ def _class_counts() -> dict[str, Column]:
 
 def _running_counts(stacked: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
     return running_totals(stacked, ["model_name"], ["doubt"], _class_counts(), ranges)
-
-
-def _with_choice(metrics: DataFrame, preference: list[str]) -> DataFrame:
-    """Mark the winner among the handful of rows, one per model. Summation noise must not break a tie."""
-    merit = F.struct(
-        F.bround("average_precision", 13),
-        F.negative(F.array_position(F.lit(preference), F.col("model_name"))),
-    )
-    together = metrics.agg(F.collect_list(F.struct("*")).alias("models"), F.max_by("model_name", merit).alias("winner"))
-    listed = together.select(F.inline("models"), "winner")
-    return listed.withColumn("chosen", F.expr("model_name = winner")).drop("winner")

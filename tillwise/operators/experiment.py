@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.values import quoted
 from tillwise.operators.columns import coerce_numeric, require_columns
+from tillwise.operators.profiling import per_column
 from tillwise.operators.ranking import Ranking, best_first
 
 EXPOSURE_KEY = "exposure_id"
@@ -56,6 +57,24 @@ def arm_lift(exposures: DataFrame) -> DataFrame:
     )
 
 
+def arm_balance(exposures: DataFrame) -> DataFrame:
+    """Per feature of the clean log, the gap between the arms' means in pooled standard deviations.
+
+    Uplift is only causal if the offer was assigned at random, which keeps every gap well below 0.1.
+    """
+
+    def figures(name: str) -> dict[str, Column]:
+        treated, control = (F.when(in_arm(arm), F.col(quoted(name))) for arm in ARMS)
+        spread = F.sqrt((F.var_samp(treated) + F.var_samp(control)) / 2)
+        return {
+            "treated_mean": F.avg(treated),
+            "control_mean": F.avg(control),
+            "standardized_gap": F.try_divide(F.avg(treated) - F.avg(control), spread),
+        }
+
+    return per_column(exposures, feature_names(exposures), "feature_name", figures)
+
+
 def lift_by_quantile(scored: DataFrame, parts: int = 10, name: str = "decile") -> DataFrame:
     """Cut exposures into equal parts by falling predicted ``uplift`` and observe the lift in each."""
     ranking = Ranking(scored, best_first("uplift", EXPOSURE_KEY))

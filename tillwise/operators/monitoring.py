@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.accuracy import absolute_error, drift_ratio, mae, mape, percentage_error
 from tillwise.functions.values import sum_or_zero
 from tillwise.operators.features import by_date
-from tillwise.operators.forecast_views import forecasts_side_by_side
-from tillwise.operators.forecasts import BASELINE_VERSION, LEARNED_VERSION
+from tillwise.operators.forecast_views import forecasts_side_by_side, horizon_window
+from tillwise.operators.forecasts import BASELINE_VERSION, HORIZON, LEARNED_VERSION, newest_forecasts
 from tillwise.operators.ranking import top_per_group
 
 MONITOR_VERSION = "monitor_v1"
@@ -57,6 +57,56 @@ def better_model(
     return errors.withColumn("best_model", winner)
 
 
+def bias(actuals: DataFrame, log: DataFrame) -> DataFrame:
+    """Per series and model, whether the newest forecasts run high or low, which MAE and MAPE cannot tell.
+
+    ``tracking_signal`` is the summed error in units of the MAE; beyond about 4 either way, chance is unlikely.
+    """
+    pairs = pair_with_actuals(actuals, newest_forecasts(log))
+    return pairs.groupBy("series_id", "model_version").agg(
+        F.expr("count(*) AS pair_count"),
+        F.expr("avg(yhat - y) AS mean_error"),
+        F.expr("avg(int(yhat > y)) AS over_share"),
+        F.expr("try_divide(sum(yhat - y), avg(abs_error)) AS tracking_signal"),
+    )
+
+
+def with_intervals(actuals: DataFrame, log: DataFrame, coverage: float = 0.8, days: int = HORIZON) -> DataFrame:
+    """The coming forecasts with the range that held ``coverage`` of their model's past errors on that series.
+
+    Only forecasts made by their day count as past errors, one per day; under ``RECENT_PAIRS`` give no range.
+    """
+    keys = ["series_id", "model_version"]
+    past = pair_with_actuals(actuals, newest_forecasts(log.where("to_date(created_at) <= ds")))
+    margins = past.groupBy(*keys).agg(
+        F.count("*").alias("pair_count"),
+        F.percentile(F.expr("y - yhat"), [(1 - coverage) / 2, (1 + coverage) / 2]).alias("margins"),
+    )
+    coming = horizon_window(newest_forecasts(log), actuals, days)
+    return coming.join(margins.where(F.col("pair_count") >= RECENT_PAIRS), keys, "left").selectExpr(
+        *keys, "ds", "yhat", "yhat + margins[0] AS yhat_lower", "yhat + margins[1] AS yhat_upper"
+    )
+
+
+def level_shifts(actuals: DataFrame, recent: int = RECENT_PAIRS, earlier: int = 4 * RECENT_PAIRS) -> DataFrame:
+    """Compare each series' latest rows with those just before, for series that have all of them.
+
+    This sees a change in demand without any forecast. ``shift_score`` is Welch's t statistic.
+    """
+    rows = top_per_group(actuals.select("series_id", "ds", "y"), ["series_id"], [F.desc("ds")], recent + earlier)
+    new, old = f"if(row_no <= {recent}, y, NULL)", f"if(row_no > {recent}, y, NULL)"
+    sides = rows.groupBy("series_id").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("max(ds) AS last_ds"),
+        F.expr(f"avg({new}) AS recent_mean"),
+        F.expr(f"avg({old}) AS earlier_mean"),
+        F.expr(f"sqrt(var_samp({new}) / {recent} + var_samp({old}) / {earlier}) AS standard_error"),
+    )
+    score = F.expr("try_divide(recent_mean - earlier_mean, standard_error)")
+    complete = sides.where(F.col("row_count") == recent + earlier)
+    return complete.withColumn("shift_score", score).drop("row_count", "standard_error")
+
+
 def drift(actuals: DataFrame, forecasts: DataFrame, recent: int = RECENT_PAIRS) -> DataFrame:
     """Per series, the errors of one model's latest pairs against its older ones, repeats included.
 

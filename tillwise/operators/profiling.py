@@ -15,6 +15,14 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 SKETCH_ACCURACY = 5_000
 
 
+def per_column(
+    rows: DataFrame, names: Sequence[str], label: str, figures: Callable[[str], Mapping[str, Column]]
+) -> DataFrame:
+    """Aggregate all columns in one pass, then turn the single wide result into a row per column."""
+    records = [record(**{label: F.lit(name)}, **figures(name)) for name in names]
+    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
+
+
 def table_profile(rows: DataFrame) -> DataFrame:
     """Per column: the table's shape, its nulls (NaN included) and its empty or all-space text."""
     types = dict(rows.dtypes)
@@ -30,7 +38,7 @@ def table_profile(rows: DataFrame) -> DataFrame:
             "blank_count": F.count_if(is_blank),
         }
 
-    return _per_column(rows, rows.columns, "column_name", figures)
+    return per_column(rows, rows.columns, "column_name", figures)
 
 
 def column_kinds(text_rows: DataFrame) -> DataFrame:
@@ -47,7 +55,7 @@ def column_kinds(text_rows: DataFrame) -> DataFrame:
             "kind": F.coalesce(*fitting, F.lit("text")),
         }
 
-    return _per_column(text_rows, names, "column_name", figures)
+    return per_column(text_rows, names, "column_name", figures)
 
 
 def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -91,7 +99,7 @@ def describe_approximately(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         return {**_moments(value), "quartiles": F.percentile_approx(value, shares, SKETCH_ACCURACY)}
 
     quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
-    return _per_column(rows, names, "measure", figures).selectExpr(
+    return per_column(rows, names, "measure", figures).selectExpr(
         "measure", "value_count", "mean", "std", "min_value", *quartiles, "max_value"
     )
 
@@ -113,11 +121,3 @@ def _interpolated_quantile(share: float) -> Column:
         F.min(F.when(F.col("rows_upto") > whole(position), F.col("value"))) for whole in (F.floor, F.ceil)
     )
     return below + (above - below) * F.max(position % 1)
-
-
-def _per_column(
-    rows: DataFrame, names: Sequence[str], label: str, figures: Callable[[str], Mapping[str, Column]]
-) -> DataFrame:
-    """Aggregate all columns in one pass, then turn the single wide result into a row per column."""
-    records = [record(**{label: F.lit(name)}, **figures(name)) for name in names]
-    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))

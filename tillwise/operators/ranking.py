@@ -9,17 +9,19 @@ repeatable and spreads a heavily tied score over many ranges.
 """
 
 import json
+import math
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tillwise.functions.targeting import fraction_to_count
-from tillwise.functions.values import ColumnOrName, column, nan_to_null, record
+from tillwise.functions.values import ColumnOrName, column, record
 
 # These bound everything that is collected here: at most MAX_RANGES * SAMPLES_PER_RANGE * 2 keys.
 MAX_RANGES = 16_384
@@ -39,9 +41,8 @@ Order = Sequence[ColumnOrName]
 
 
 def best_first(score: ColumnOrName, *ties: ColumnOrName) -> Order:
-    """The order from the highest score to the lowest, missing scores last, ties by ``ties`` ascending."""
-    score = nan_to_null(score)
-    return [F.isnull(score), F.negative(score), *ties]
+    """From the highest score to the lowest, ties by ``ties``. Missing scores become NaN, which sorts last."""
+    return [F.when(F.isnull(score), math.nan).otherwise(F.negative(score)), *ties]
 
 
 @dataclass(frozen=True)
@@ -53,12 +54,10 @@ class KeyRanges:
     boundaries: Sequence[str] = ()
 
     @classmethod
-    def sampled(cls, rows: DataFrame, order: Order, row_count: int | None = None) -> "KeyRanges":
-        """Ranges of about equal size, judged from a sample. The sample affects balance, never results."""
-        whole = cls._undivided(rows, order)
-        row_count = rows.count() if row_count is None else row_count
-        wanted = max(_ranges_for_all_cores(rows), row_count // TARGET_RANGE_ROWS)
-        sample_size = min(wanted, row_count // MIN_RANGE_ROWS, MAX_RANGES) * SAMPLES_PER_RANGE
+    def sampled(cls, rows: DataFrame, order: Order) -> "KeyRanges":
+        """Ranges of about equal size, estimated from a sample. The sample affects balance, never results."""
+        whole, row_count = cls._undivided(rows, order), rows.count()
+        sample_size = _range_count(rows, row_count) * SAMPLES_PER_RANGE
         if sample_size <= SAMPLES_PER_RANGE:
             return whole
         sample = rows.sample(min(1.0, sample_size / row_count), seed=0).select(whole.key.alias("key"))
@@ -67,20 +66,20 @@ class KeyRanges:
 
     @classmethod
     def hashed(cls, rows: DataFrame, order: Order) -> "KeyRanges":
-        """Equal ranges of an order that starts with a 64-bit hash. These need no look at the data."""
-        count = min(_ranges_for_all_cores(rows), MAX_RANGES)
+        """Equal ranges of an order that starts with a 64-bit hash. These need no sample."""
+        count = _range_count(rows, rows.count())
         starts = [number * 2**64 // count - 2**63 for number in range(1, count)]
         return replace(cls._undivided(rows, order), boundaries=[json.dumps({"k0": at}) for at in starts])
 
     @classmethod
     def _undivided(cls, rows: DataFrame, order: Order) -> "KeyRanges":
-        order = [column(part) for part in order]
-        return cls(order, rows.select(_key_of(order)).schema[0].dataType)
+        parts = rows.select(*order).schema
+        return cls(order, StructType([StructField(f"k{index}", part.dataType) for index, part in enumerate(parts)]))
 
     @property
     def key(self) -> Column:
         """The whole order as one comparable value."""
-        return _key_of(self.order)
+        return record(**dict(zip(self.key_type.names, map(column, self.order)))).cast(self.key_type)
 
     def literal(self, key_json: str) -> Column:
         """A collected key as a constant to compare rows with."""
@@ -155,12 +154,11 @@ def find_cuts(
     taken = [min(quota, total) for quota, total in zip(quotas(totals), totals, strict=True)]
 
     borders = {}
-    for index, group in enumerate(groups):
+    for index, group_starts in enumerate(starts):
         if 0 < taken[index] < totals[index]:
-            number = bisect_left(starts[index], taken[index]) - 1
-            in_border_range = group & ~ranges.before(number) & ranges.before(number + 1)
-            borders[index] = (in_border_range, taken[index] - starts[index][number])
-    last_keys = _nth_keys(rows, ranges, borders)
+            number = bisect_left(group_starts, taken[index]) - 1
+            borders[index] = (number, taken[index] - group_starts[number])
+    last_keys = _keys_at(rows, ranges, groups, borders)
 
     def selected(index: int) -> Column:
         in_head = ranges.key <= last_keys[index] if index in borders else F.lit(taken[index] > 0)
@@ -226,16 +224,14 @@ def running_totals(
     return levels.join(offsets, ["_group", _RANGE]).withColumns(sums).drop("_group", _RANGE)
 
 
-def _key_of(order: Order) -> Column:
-    return record(**{f"k{index}": part for index, part in enumerate(order)})
-
-
 def _as_ranges(rows: DataFrame, order: Order | KeyRanges) -> KeyRanges:
     return order if isinstance(order, KeyRanges) else KeyRanges.sampled(rows, order)
 
 
-def _ranges_for_all_cores(rows: DataFrame) -> int:
-    return RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+def _range_count(rows: DataFrame, row_count: int) -> int:
+    """Enough ranges to keep all cores busy and every sort small, but no tiny ones."""
+    wanted = max(RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, row_count // TARGET_RANGE_ROWS)
+    return min(wanted, row_count // MIN_RANGE_ROWS, MAX_RANGES)
 
 
 def _range_starts(rows: DataFrame, ranges: KeyRanges, groups: Sequence[Column]) -> list[list[int]]:
@@ -246,22 +242,26 @@ def _range_starts(rows: DataFrame, ranges: KeyRanges, groups: Sequence[Column])
     return [list(accumulate(group_sizes, initial=0)) for group_sizes in zip(*by_range)]
 
 
-def _nth_keys(
-    rows: DataFrame, ranges: KeyRanges, wanted: Mapping[int, tuple[Column, int]]
+def _keys_at(
+    rows: DataFrame, ranges: KeyRanges, groups: Sequence[Column], places: Mapping[int, tuple[int, int]]
 ) -> dict[int, Column]:
-    """For each ``(condition, n)``, the n-th key among the rows that meet the condition, in one scan."""
-    if not wanted:
+    """Look up one key per group in a single scan; ``places`` maps a group to a range and a place in it."""
+    if not places:
         return {}
-    tags = [
-        F.when(condition, F.expr(f"named_struct('id', {index}, 'nth', {nth})"))
-        for index, (condition, nth) in wanted.items()
-    ]
+    by_range = defaultdict(list)
+    for group, (number, place) in places.items():
+        by_range[number].append(f"named_struct('group_no', {group}, 'wanted', {place})")
+    lookups = " ".join(f"WHEN {number} THEN array({', '.join(wanted)})" for number, wanted in by_range.items())
     found = (
-        rows.where(F.coalesce(*tags).isNotNull())
-        .select(ranges.key.alias("key"), F.inline(F.array(*tags)))
-        .where("id IS NOT NULL")
-        .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("key")))
-        .where("place = nth")
-        .select("id", F.to_json("key", _EXACT_JSON))
+        ranges.assign(rows)
+        .select(
+            ranges.key.alias("key"),
+            F.array(*groups).alias("is_member"),
+            F.expr(f"inline(CASE {_RANGE} {lookups} END)"),
+        )
+        .where("is_member[group_no]")
+        .withColumn("place", F.row_number().over(Window.partitionBy("group_no").orderBy("key")))
+        .where("place = wanted")
+        .select("group_no", F.to_json("key", _EXACT_JSON))
     )
-    return {index: ranges.literal(key) for index, key in found.collect()}
+    return {group: ranges.literal(key) for group, key in found.collect()}

@@ -36,6 +36,21 @@ def drift_monitor_backfill(spark: SparkSession, data_dir: str, version: str = LE
     return monitoring.drift_history(monitoring.pair_with_actuals(actuals, newest))
 
 
+def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and model, whether its forecasts run steadily too high or too low."""
+    return monitoring.bias(*_actuals_and_log(spark, data_dir))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
+    """The coming two weeks of forecasts, each with a range drawn from its model's past errors."""
+    return monitoring.with_intervals(*_actuals_and_log(spark, data_dir), coverage)
+
+
+def sales_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each series' last 14 rows lie from the 56 before them, in standard errors."""
+    return monitoring.level_shifts(read_table(spark, data_dir, "feature_store"))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str, versions: Sequence[str] = STANDARD_VERSIONS) -> DataFrame:
     """The models' mean backtest errors per series, over all logged runs."""
     return metric_views.leaderboard(read_table(spark, data_dir, "metric_log"), versions)

@@ -4,6 +4,7 @@ from tillwise.plans.shared_sql import (
     ABSOLUTE_ERROR,
     BOTH_MODELS,
     DESCRIPTION,
+    HISTORIES,
     MAE,
     MAPE,
     NEWEST_FORECASTS,
@@ -38,6 +39,28 @@ DRIFT_MONITOR_BACKFILL = f"""
     FROM (SELECT series_id, ds, list({ABSOLUTE_ERROR}) OVER (PARTITION BY series_id ORDER BY ds) AS errors
         FROM {NEWEST_FORECASTS} JOIN feature_store USING (series_id, ds) WHERE model_version = 'xgb_v1')"""
 
+FORECAST_BIAS = f"""
+    SELECT series_id, model_version, count(*) AS pair_count, avg(yhat - y) AS mean_error,
+        count(*) FILTER (yhat > y) / count(*) AS over_share, sum(yhat - y) / nullif({MAE}, 0) AS tracking_signal
+    FROM {NEWEST_FORECASTS} JOIN feature_store USING (series_id, ds) GROUP BY 1, 2"""
+
+FORECAST_INTERVALS = f"""
+    WITH past AS (
+        FROM forecast_log JOIN feature_store USING (series_id, ds) WHERE created_at::DATE <= ds
+        QUALIFY row_number() OVER (PARTITION BY series_id, ds, model_version ORDER BY created_at DESC, yhat DESC) = 1),
+    margins AS (
+        SELECT series_id, model_version, quantile_cont(y - yhat, 0.1) AS low, quantile_cont(y - yhat, 0.9) AS high
+        FROM past GROUP BY 1, 2 HAVING count(*) >= 14)
+    SELECT series_id, model_version, ds, yhat, yhat + low AS yhat_lower, yhat + high AS yhat_upper
+    FROM {NEWEST_FORECASTS} JOIN {HISTORIES} USING (series_id) LEFT JOIN margins USING (series_id, model_version)
+    WHERE ds BETWEEN last_ds + 1 AND last_ds + 14"""
+
+SALES_LEVEL_SHIFTS = f"""
+    SELECT series_id, last_ds, list_avg(history[-14:]) AS recent_mean, list_avg(history[-70:-15]) AS earlier_mean,
+        (recent_mean - earlier_mean)
+            / nullif(sqrt(list_var_samp(history[-14:]) / 14 + list_var_samp(history[-70:-15]) / 56), 0) AS shift_score
+    FROM {HISTORIES} WHERE len(history) >= 70"""
+
 MODEL_LEADERBOARD = f"""
     SELECT series_id, model_version, count(*) AS metric_rows, avg({known("mae")}) AS avg_mae,
         avg({known("mape")}) AS avg_mape

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.targeting import DO_NOT_DISTURB, LOST_CAUSE, PERSUADABLE, SURE_THING
-from tillwise.operators import campaigns
+from tillwise.operators import campaigns, profiling
 from tillwise.operators.campaigns import MAX_PERCENT, TOP_PERCENT
 from tillwise.operators.customers import normalize_master
 from tillwise.sources.tables import read_table
@@ -30,6 +30,16 @@ def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.portfolio(_master(spark, data_dir))
 
 
+def segment_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uplift segments that a campaign can be limited to, sorted."""
+    return profiling.distinct_values(_master(spark, data_dir), "uplift_segment")
+
+
+def segment_score_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of churn risk, lifetime value and target score in each uplift segment."""
+    return profiling.describe(_master(spark, data_dir), ["p_churn", "clv", "target_score"], by=["uplift_segment"])
+
+
 def campaign_outcome(spark: SparkSession, data_dir: str, top_pct: float = TOP_PERCENT) -> DataFrame:
     """The expected extra revenue and the segment counts of targeting the best users."""
     master = _master(spark, data_dir)

@@ -1,6 +1,6 @@
 """The exact campaign reports in DuckDB SQL."""
 
-from tillwise.plans.shared_sql import IS_TARGETED, RANKED_USERS
+from tillwise.plans.shared_sql import DESCRIPTION, IS_TARGETED, RANKED_USERS
 
 _REVENUE = "coalesce(sum(clv * uplift_positive), 0) AS expected_extra_revenue"
 _MEANS = "coalesce(avg(clv), 0) AS avg_clv, coalesce(avg(p_churn), 0) AS avg_p_churn"
@@ -14,6 +14,14 @@ PORTFOLIO_OVERVIEW = f"""
         count(DISTINCT uplift_segment) AS segment_count
     FROM {RANKED_USERS}"""
 
+SEGMENT_CHOICES = f"SELECT DISTINCT uplift_segment FROM {RANKED_USERS} ORDER BY 1"
+
+SEGMENT_SCORE_DESCRIBE = f"""
+    SELECT uplift_segment, measure, {DESCRIPTION}
+    FROM (SELECT *, unnest(['p_churn', 'clv', 'target_score']) AS measure, unnest([p_churn, clv, target_score]) AS v
+        FROM {RANKED_USERS})
+    GROUP BY 1, 2"""
+
 CAMPAIGN_OUTCOME = f"""
     SELECT coalesce(max(n), 0) AS n_total, count(*) AS n_targeted, {_REVENUE}, {_SEGMENT_COUNTS}
     FROM {RANKED_USERS} WHERE {IS_TARGETED}"""

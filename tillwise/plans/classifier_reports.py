@@ -24,3 +24,8 @@ def approx_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC AUC and average precision, estimated without shuffling the users."""
     holdout = read_table(spark, data_dir, "holdout_scores")
     return evaluation.estimated_curve_areas(holdout, F.col("churned"), SCORES)
+
+
+def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the models' scores hold as probabilities, which they must to be multiplied with money."""
+    return evaluation.calibration(read_table(spark, data_dir, "holdout_scores"), F.col("churned"), SCORES)

@@ -28,3 +28,8 @@ CLASSIFIER_THRESHOLD_CURVE = f"""
         false_positives / nullif(count(*) FILTER (NOT churned) OVER model, 0) AS false_positive_rate
     FROM {_SCORES}
     WINDOW model AS (PARTITION BY model_name), above AS (PARTITION BY model_name ORDER BY score DESC)"""
+
+CHURN_CALIBRATION = f"""
+    SELECT model_name, (least(9, greatest(0, floor(score * 10))) + 1)::INT AS band, count(*) AS user_count,
+        avg(score) AS mean_score, avg(churned::INT) AS observed_rate, avg((score - churned::INT) ** 2) AS brier_score
+    FROM {_SCORES} GROUP BY 1, 2"""

@@ -1,6 +1,6 @@
 """The exact customer reports in DuckDB SQL."""
 
-from tillwise.plans.shared_sql import CLEAN_SUBSCRIBERS, DESCRIPTION, RFM, known
+from tillwise.plans.shared_sql import CLEAN_SUBSCRIBERS, DESCRIPTION, PURCHASES, RFM, known
 from tillwise.sources import schemas
 
 _RAW_COLUMNS = {
@@ -21,6 +21,12 @@ _CATEGORICAL_INPUTS = [
     f"SELECT {position}, '{name}', {name}::VARCHAR, count(*), NULL, NULL FROM fitted GROUP BY {name}"
     for position, name in enumerate(["plan_type", "internet_service", "payment_method", "paperless"], start=4)
 ]
+_GRADES = [
+    f"""CASE WHEN {name} IS NOT NULL THEN
+        ((rank() OVER (ORDER BY {worst_first} NULLS LAST) - 1) * 5 // count({name}) OVER () + 1)::INT
+    END AS {name}_grade"""
+    for name, worst_first in (("recency", "-recency"), ("frequency", "frequency"), ("monetary", "round(monetary, 2)"))
+]
 
 RAW_TABLES_PROFILE = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
@@ -35,6 +41,19 @@ RFM_DESCRIBE = " UNION ALL ".join(
     for measure in ("recency", "frequency", "monetary")
 )
 
+CUSTOMER_RFM_GRADES = f"SELECT *, {', '.join(_GRADES)} FROM {RFM}"
+
+BUYER_COHORT_RETENTION = f"""
+    WITH dated AS (
+        SELECT *, date_trunc('month', min(invoice_time) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+        FROM {PURCHASES} WHERE invoice_time IS NOT NULL)
+    SELECT cohort_month, date_diff('month', cohort_month, invoice_time)::INT AS months_since,
+        count(DISTINCT customer_id) AS active_buyers, coalesce(sum(total_price), 0) AS spend,
+        active_buyers / any_value(size) AS retention
+    FROM dated
+    JOIN (SELECT cohort_month, count(DISTINCT customer_id) AS size FROM dated GROUP BY 1) USING (cohort_month)
+    GROUP BY 1, 2"""
+
 CUSTOMER_FEATURE_TABLE = f"""
     SELECT customer_id, label, total_charges, recency, frequency, monetary, count(exposure_id) AS exposure_count,
         count(*) FILTER (treatment = 1) AS treated_count, count(*) FILTER (conversion = 1) AS converted_count

@@ -20,6 +20,11 @@ def experiment_arm_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.arm_lift(read_table(spark, data_dir, "exposures"))
 
 
+def experiment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the two arms look alike in every feature, as they should after random assignment."""
+    return experiment.arm_balance(read_exposures(spark, data_dir))
+
+
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and sketched quartiles of every experiment feature, in a single pass."""
     exposures = read_exposures(spark, data_dir)

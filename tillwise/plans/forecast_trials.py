@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import wall_clock
 from tillwise.jobs import forecasting, retraining, sales
-from tillwise.jobs.forecasting import Store
 from tillwise.jobs.runs import JobResult, RunJournal, StepFailed
+from tillwise.jobs.store import set_up_catalog
 from tillwise.models.pooled import SALES_BOOSTING, walk_forward
 from tillwise.models.training import Boosting
 from tillwise.operators.forecast_views import forecasts_side_by_side
@@ -34,8 +34,8 @@ def forecast_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     namespace = folder.rpartition("/")[2].replace("-", "_")
     sources = [table_path(data_dir, name) for name in STORED_TABLES]
-    forecasting.set_up_catalog(spark, namespace, folder, *sources)
-    return forecasting.set_up_catalog(spark, namespace, folder).rows
+    set_up_catalog(spark, namespace, folder, *sources)
+    return set_up_catalog(spark, namespace, folder).rows
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, new_from: str = "2024-12-30") -> DataFrame:
@@ -43,8 +43,8 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, new_from: st
     lines = read_table(spark, data_dir, "order_lines")
     is_new = F.col("loaded_at") >= wall_clock(datetime.fromisoformat(new_from))
     folder = scratch_folder(spark)
-    sales.apply_delivery(lines.where(~is_new), folder, delivery=0, total=False)
-    return sales.apply_delivery(lines.where(is_new), folder, delivery=1, total=False).rows.drop("updated_at")
+    sales.apply_delivery(lines.where(~is_new), folder, "earlier", total=False)
+    return sales.apply_delivery(lines.where(is_new), folder, "new", total=False).rows.drop("updated_at")
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.forecasting import Store, import_tables
+from tillwise.jobs.store import Store, import_tables
 from tillwise.operators.experiment import clean_exposures
 from tillwise.operators.purchases import clean_purchases
 from tillwise.operators.subscribers import clean_subscribers
@@ -36,7 +36,7 @@ def stored(rows: DataFrame) -> str:
 
 def trial_store(spark: SparkSession, data_dir: str, *copied: str) -> Store:
     """A new forecasting store with copies of those ``STORED_TABLES`` that are named."""
-    store = Store(scratch_folder(spark))
+    store = Store.at(scratch_folder(spark))
     sources = [table_path(data_dir, name) if name in copied else None for name in STORED_TABLES]
     import_tables(spark, store.root, *sources)
     return store

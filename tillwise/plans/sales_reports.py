@@ -21,3 +21,8 @@ def region_category_forecast(spark: SparkSession, data_dir: str, horizon: int =
     """The baseline forecast in total, by region, by category and by both; the levels are not reconciled."""
     daily = sales.daily_sales_by_grain(read_table(spark, data_dir, "order_lines"))
     return forecasts.baseline_forecast(daily, horizon, sales.GRAIN_KEYS)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's sales were after every number of days."""
+    return sales.arrival_delays(read_table(spark, data_dir, "order_lines"))

@@ -19,3 +19,9 @@ REGION_CATEGORY_FORECAST = f"""
         QUALIFY row_number() OVER (PARTITION BY grain, sales_region, category ORDER BY ds DESC) <= 7)
     SELECT grain, sales_region, category, max(ds) + unnest(range(1, 15))::INT AS ds, avg(y) AS yhat
     FROM last_days GROUP BY 1, 2, 3"""
+
+LATE_ARRIVAL_PROFILE = f"""
+    SELECT DISTINCT order_month, delay_days, count(*) OVER (PARTITION BY order_month, delay_days) AS line_count,
+        cume_dist() OVER (PARTITION BY order_month ORDER BY delay_days) AS arrived_share
+    FROM (SELECT date_trunc('month', ds)::DATE AS order_month, (loaded_at::DATE - ds)::INT AS delay_days
+        FROM {COUNTED_LINES})"""

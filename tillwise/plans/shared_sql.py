@@ -83,12 +83,9 @@ BOTH_MODELS = f"""(
 HISTORIES = "(SELECT series_id, max(ds) AS last_ds, list(y ORDER BY ds) AS history FROM feature_store GROUP BY 1)"
 
 CLEAN_SUBSCRIBERS = f"""(
-    FROM (SELECT customer_id, tenure, support_calls, {known("monthly_charges")} AS monthly_charges,
-            {number("total_charges")} AS total_charges, nullif(plan_type, '') AS plan_type,
-            nullif(internet_service, '') AS internet_service, nullif(payment_method, '') AS payment_method,
-            paperless, nullif(churn, '') AS churn, CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS label
-        FROM subscribers)
-    WHERE total_charges IS NOT NULL)"""
+    SELECT * REPLACE ({known("monthly_charges")} AS monthly_charges, {number("total_charges")} AS total_charges),
+        CASE churn WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS label
+    FROM subscribers WHERE {number("subscribers.total_charges")} IS NOT NULL)"""
 PURCHASES = f"""(
     SELECT nullif(invoice, '') AS invoice, nullif(stock_code, '') AS stock_code,
         nullif(description, '') AS description, quantity,

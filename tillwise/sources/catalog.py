@@ -1,7 +1,8 @@
 """The forecasting tables by name, for analysts and dashboards that speak SQL."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ _SERIES_HISTORY = """
     SELECT 'forecast', ds, yhat, created_at
     FROM IDENTIFIER(:forecasts) WHERE series_id = :series_id AND model_version = :model_version
 """
+# View names belong to the whole session, so callers on different threads take turns.
+_views_lock = threading.RLock()
 
 
 def create_tables(spark: SparkSession, namespace: str, location: str) -> None:
@@ -66,15 +69,11 @@ def qualified(namespace: str, table: str) -> str:
 @contextmanager
 def named_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
     """Let SQL refer to the tables by name inside a block. Queries built there stay usable afterwards."""
-    created = []
-    try:
+    with _views_lock, ExitStack() as cleanup:
         for name, rows in tables.items():
             rows.createTempView(name)
-            created.append(name)
+            cleanup.callback(spark.catalog.dropTempView, name)
         yield
-    finally:
-        for name in created:
-            spark.catalog.dropTempView(name)
 
 
 def series_history(

@@ -3,7 +3,7 @@
 Fields may hold line breaks, so Spark reads one file per task: deliver large extracts as many files.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +34,9 @@ def read_csv(
     encoding: str = UTF_8,
     rename: Mapping[str, str] | None = None,
     infer: bool = False,
+    null_words: Sequence[str] = (),
 ) -> DataFrame:
-    """Read CSV files with a header. Empty fields are null; words such as ``NA`` stay text.
+    """Read CSV files with a header. Empty fields are null; words such as ``NA`` only if in ``null_words``.
 
     Header names are trimmed, then mapped through ``rename``, and take their type from ``schema`` by
     name, in whatever order they come. Other columns are text, or with ``infer`` get the type that all
@@ -49,6 +50,8 @@ def read_csv(
         [StructField(raw, declared.get(name, StringType())) for raw, name in zip(header.columns, names)]
     )
     rows = spark.read.csv(path, layout, enforceSchema=False, **options).toDF(*names)
+    if null_words:
+        rows = rows.replace(list(null_words), None)
     undeclared = [name for name in names if name not in declared]
     return _with_inferred_types(rows, undeclared) if infer and undeclared else rows
 

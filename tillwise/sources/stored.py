@@ -1,9 +1,11 @@
 """Parquet tables that a stopped job cannot damage and a repeated job cannot double.
 
 Every write goes to a folder of its own and counts only once its marker file exists. Committed files
-never change, so readers need no lock. Each table expects one writer at a time.
+never change, so readers need no lock. A write that names its ``batch`` is skipped if that batch is
+committed already, which makes it safe to replay.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +19,10 @@ from tillwise.sources.tables import write_table
 _COMMIT = "commit-"
 _MARKER = "_COMMITTED"
 _SLICE = "slice"
+_VERSION_DIGITS = 10
 
 
-class _StoredTable:
+class StoredTable(ABC):
     """Committed folders under one path. A path that holds ordinary Parquet files is read-only."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -39,11 +42,16 @@ class _StoredTable:
             raise FileNotFoundError(f"No table at {self.path}")
         return self._scan([self.path] if self._holds_ordinary_files() else self._live_folders())
 
+    @abstractmethod
+    def load(self, rows: DataFrame, batch: str) -> None:
+        """Take over the rows of an existing table of the same kind."""
+
+    @abstractmethod
     def _live_folders(self) -> list[str]:
-        return self._committed_folders()
+        """The folders that make up the table now."""
 
-    def _committed_folders(self) -> list[str]:
-        markers = files.glob(self.spark, f"{self.path}/{_COMMIT}*/{_MARKER}")
+    def _committed_folders(self, pattern: str = "*") -> list[str]:
+        markers = files.glob(self.spark, f"{self.path}/{_COMMIT}{pattern}/{_MARKER}")
         return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
     def _holds_ordinary_files(self) -> bool:
@@ -52,9 +60,6 @@ class _StoredTable:
     def _folder(self, commit: str) -> str:
         return f"{self.path}/{_COMMIT}{files.plain_name(commit)}"
 
-    def _is_committed(self, commit: str) -> bool:
-        return files.exists(self.spark, f"{self._folder(commit)}/{_MARKER}")
-
     def _mark_committed(self, commit: str) -> None:
         files.write_record(self.spark, f"{self._folder(commit)}/{_MARKER}", {})
 
@@ -65,29 +70,34 @@ class _StoredTable:
         return rows.select(*self.schema.names).to(self.schema)
 
 
-class AppendLog(_StoredTable):
-    """A table that grows by named batches, each of which is stored exactly once."""
+class AppendLog(StoredTable):
+    """A table that only grows, by one folder per batch."""
 
     def append(self, rows: DataFrame, batch: str) -> int:
         """Store a batch and return how many rows were added: 0 if it was stored before."""
-        if self._is_committed(batch):
+        if self._committed_folders(files.plain_name(batch)):
             return 0
         self.create()
         written = write_table(self._conform(rows), self._folder(batch))
         self._mark_committed(batch)
         return written.count()
 
+    def load(self, rows: DataFrame, batch: str) -> None:
+        self.append(rows, batch)
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch; none if it is not committed."""
-        return self._scan([self._folder(batch)] if self._is_committed(batch) else [])
+        return self._scan(self._committed_folders(files.plain_name(batch)))
+
+    def _live_folders(self) -> list[str]:
+        return self._committed_folders()
 
 
-class KeyedTable(_StoredTable):
+class KeyedTable(StoredTable):
     """A table with one row per key, cut into slices so that a change rewrites only the slices it touches.
 
-    ``slice_by`` derives a date or a small number from the key. Each slice is read from the newest
-    version that holds it. A write with an explicit ``version`` is skipped if that version exists,
-    which makes it safe to replay.
+    ``slice_by`` derives a date or a small number from the key. Commits are numbered, and each slice is
+    read from the newest one that holds it. The table expects one writer at a time.
     """
 
     def __init__(
@@ -97,48 +107,47 @@ class KeyedTable(_StoredTable):
         self.keys = list(keys)
         self._slice = F.lit("all") if slice_by is None else slice_by.cast("string")
 
-    def upsert(self, staged: DataFrame, version: int | None = None) -> None:
+    def upsert(self, staged: DataFrame, batch: str | None = None) -> None:
         """Replace the rows whose keys are staged and add the new ones. Nothing is deleted."""
-        self.merge(staged, lambda stored, rows: upsert_rows(stored, self._conform(rows), self.keys), version)
+        self.merge(staged, lambda stored, rows: upsert_rows(stored, self._conform(rows), self.keys), batch)
 
     def merge(
-        self,
-        staged: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        version: int | None = None,
+        self, staged: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None
     ) -> None:
-        """Rewrite the slices that ``staged`` touches as ``combine(their rows, staged)``."""
-        if not self.has_version(version):
-            self.replace(combine(self._read_slices(self._touched_slices(staged)), staged), version)
+        """Rewrite the slices that ``staged`` touches as ``combine(their rows, staged)``; new ones as staged."""
+        if self.has_batch(batch):
+            return
+        touched = self._touched_slices(staged)
+        folders = [folder for folder in self._live_folders() if _slice_name(folder) in touched]
+        self.replace(combine(self._scan(folders), staged) if folders else staged, batch)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole content of the slices that they fall in."""
-        if self.has_version(version):
+        if self.has_batch(batch):
             return
         self.create()
-        following = self.next_version()
-        if version is not None and version < following:
-            raise ValueError(f"Version {version} comes too late: {self.path} is at version {following - 1}")
-        commit = _version_name(following if version is None else version)
+        commit = f"{self._next_version():0{_VERSION_DIGITS}d}" + (f".{batch}" if batch else "")
         sliced = self._conform(rows).withColumn(_SLICE, self._slice).hint("rebalance", _SLICE)
         writer = sliced.sortWithinPartitions(_SLICE, *self.keys).write.partitionBy(_SLICE)
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(commit), mode="overwrite")
         self._mark_committed(commit)
 
-    def has_version(self, version: int | None) -> bool:
-        """Whether that version is committed."""
-        return version is not None and self._is_committed(_version_name(version))
+    def load(self, rows: DataFrame, batch: str) -> None:
+        (self.upsert if self._live_folders() else self.replace)(rows, batch)
 
-    def next_version(self) -> int:
-        """The number after the newest committed version; 0 for a table that was never written."""
-        commits = self._committed_folders()
-        return int(commits[-1].rpartition(_COMMIT)[2]) + 1 if commits else 0
+    def has_batch(self, batch: str | None) -> bool:
+        """Whether a batch of that name is committed."""
+        return bool(batch and self._committed_folders(f"{'?' * _VERSION_DIGITS}.{files.plain_name(batch)}"))
 
     def superseded_folders(self) -> list[str]:
         """Slice folders that new readers no longer use, for a retention policy to expire."""
         return sorted(set(self._slice_folders()) - set(self._live_folders()))
 
-    def _touched_slices(self, staged: DataFrame) -> set[str]:
+    def _next_version(self) -> int:
+        names = [folder.rpartition(f"/{_COMMIT}")[2] for folder in self._committed_folders()]
+        return int(names[-1][:_VERSION_DIGITS]) + 1 if names else 0
+
+    def _touched_slices(self, staged: DataFrame) -> Collection[str]:
         """One pass finds the slices to rewrite and refuses keys that are missing or staged twice."""
         is_faulty = F.expr(" OR ".join(["copies > 1", *[f"{key} IS NULL" for key in self.keys]]))
         slices = (
@@ -152,14 +161,11 @@ class KeyedTable(_StoredTable):
             raise ValueError(f"{faulty} staged value(s) of the key {self.keys} are repeated or null")
         return {row[_SLICE] for row in slices}
 
-    def _read_slices(self, names: Collection[str]) -> DataFrame:
-        return self._scan([folder for folder in self._live_folders() if _slice_name(folder) in names])
-
     def _live_folders(self) -> list[str]:
         return list({_slice_name(folder): folder for folder in self._slice_folders()}.values())
 
     def _slice_folders(self) -> list[str]:
-        """All committed slice folders, oldest version first."""
+        """All committed slice folders, oldest commit first."""
         committed = set(self._committed_folders())
         folders = files.glob(self.spark, f"{self.path}/{_COMMIT}*/{_SLICE}=*")
         return [folder for folder in folders if folder.rpartition("/")[0] in committed]
@@ -185,9 +191,5 @@ def metric_log(spark: SparkSession, path: str) -> AppendLog:
     return AppendLog(spark, path, schemas.METRICS)
 
 
-def _version_name(version: int) -> str:
-    return f"{version:012d}"
-
-
 def _slice_name(folder: str) -> str:
     return folder.rpartition(f"/{_SLICE}=")[2]

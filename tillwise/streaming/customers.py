@@ -28,7 +28,7 @@ def follow_rfm(spark: SparkSession, inbox_path: str, store_path: str, pace: Pace
     ages every customer, so each batch writes the customer table anew.
     """
 
-    def update(lines: DataFrame, batch: int) -> None:
+    def update(lines: DataFrame, batch: str) -> None:
         seen, customers = _rfm_tables(lines.sparkSession, store_path)
         with cached(purchases.invoice_totals(purchases.clean_purchases(lines))) as arrived:
             known = seen.read().join(arrived, _INVOICE_KEY, "left_semi")
@@ -36,7 +36,7 @@ def follow_rfm(spark: SparkSession, inbox_path: str, store_path: str, pace: Pace
             activity = customers.read().unionByName(arrived, True).unionByName(counted_before, True)
             # The log is written last, so that a replayed batch never takes its own invoices for old ones.
             customers.replace(purchases.with_recency(purchases.add_activity(activity)), batch)
-            seen.append(arrived.where("invoice IS NOT NULL").join(known, _INVOICE_KEY, "left_anti"), str(batch))
+            seen.append(arrived.where("invoice IS NOT NULL").join(known, _INVOICE_KEY, "left_anti"), batch)
 
     for table in _rfm_tables(spark, store_path):
         table.create()
