@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, frame, write_text
-from tillwise.sources import catalog, files, schemas, scratch
+from tillwise import scratch
+from tillwise.sources import catalog, files, schemas
 from tillwise.sources.csv_files import LATIN_1, read_csv, write_csv
 from tillwise.sources.tables import write_json_records
 

@@ -26,6 +26,11 @@ def nan_to_null(number: ColumnOrName) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+def known_number(name: str) -> Column:
+    """A numeric column of any name and type as a double, NaN being null."""
+    return F.expr(f"nanvl(double({quoted(name)}), NULL)")
+
+
 def empty_to_null(text: ColumnOrName) -> Column:
     """Treat empty text as missing; text made of spaces stays."""
     return F.nullif(text, F.lit(""))

@@ -11,10 +11,10 @@ from tillwise.operators.experiment import EXPOSURE_KEY, clean_exposures, summari
 from tillwise.operators.merging import union_all
 from tillwise.operators.ranking import find_cuts
 from tillwise.operators.sampling import with_row_ids
+from tillwise.scratch import materialize
 from tillwise.session import concurrently
 from tillwise.sources import schemas
 from tillwise.sources.csv_files import LATIN_1, read_csv
-from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import write_table
 
 EXTRACT_ROWS = 8_000_000

@@ -14,8 +14,8 @@ from tillwise.operators.experiment import EXPOSURE_KEY, OUTCOMES
 from tillwise.operators.ranking import Ranking
 from tillwise.operators.sampling import TEST, random_split, stratified_split
 from tillwise.operators.subscribers import CUSTOMER_KEY, labelled
+from tillwise.scratch import materialize
 from tillwise.session import concurrently, use_all_cores
-from tillwise.sources.scratch import materialize
 
 
 def train_churn(

@@ -22,9 +22,9 @@ from tillwise.operators.forecasts import BASELINE_VERSION, HORIZON, LEARNED_VERS
 from tillwise.operators.merging import union_all
 from tillwise.operators.profiling import describe_approximately
 from tillwise.operators.sampling import TRAIN
+from tillwise.scratch import materialize
 from tillwise.session import concurrently
 from tillwise.sources import files
-from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import feature_table, forecast_log, metric_log
 from tillwise.sources.tables import write_json_records, write_table
 

@@ -18,8 +18,8 @@ from tillwise.models.pooled import SALES_BOOSTING, PooledForecaster
 from tillwise.models.training import Boosting
 from tillwise.operators.forecasts import HORIZON
 from tillwise.operators.merging import union_all
+from tillwise.scratch import materialize
 from tillwise.sources import files
-from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import feature_table, metric_log
 
 

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.values import nan_to_null, quoted, record
+from tillwise.functions.values import known_number, quoted, record
 from tillwise.operators.columns import select_features
 from tillwise.operators.merging import union_all
 from tillwise.operators.ranking import Order
@@ -31,7 +31,7 @@ def input_statistics(rows: DataFrame, exclude: Collection[str]) -> DataFrame:
         return record(column_no=position, column_name=F.lit(name), category=category.cast("string"), **figures)
 
     def moments(name: str) -> Column:
-        value = _number(name)
+        value = known_number(name)
         return described(name, F.lit(None), row_count=F.count(value), mean=F.avg(value), std=F.stddev_pop(value))
 
     parts = []
@@ -66,7 +66,7 @@ class Input:
             return F.equal_null(F.col(quoted(self.column_name)).cast("string"), F.lit(self.category)).cast("double")
         if self.mean is None:
             return F.lit(0.0)
-        return F.zeroifnull((_number(self.column_name) - self.mean) / (self.std or 1.0))
+        return F.zeroifnull((known_number(self.column_name) - self.mean) / (self.std or 1.0))
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,3 @@ class Encoder:
     def encode(self) -> Column:
         """A row's inputs as an array of doubles."""
         return F.array(*[entry.value() for entry in self.inputs])
-
-
-def _number(name: str) -> Column:
-    return nan_to_null(F.col(quoted(name)).cast("double"))

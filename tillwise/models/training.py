@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.values import ColumnOrName
 from tillwise.operators.sampling import SEED
-from tillwise.sources.scratch import cached, shared_folder
+from tillwise.scratch import cached, shared_folder
 
 _MIN_PARTITION_ROWS = 100
 _MAX_PARTITION_ROWS = 200_000

@@ -11,8 +11,8 @@ from tillwise.operators.columns import require_columns
 from tillwise.operators.experiment import exposure_history
 from tillwise.operators.ranking import Order, Ranking, best_first
 from tillwise.operators.sampling import SEED, random_order, with_row_ids
+from tillwise.scratch import materialize
 from tillwise.session import map_concurrently
-from tillwise.sources.scratch import materialize
 
 USER_KEY = "user_id"
 # The score that each feed contributes to the master table.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import future_dates
 from tillwise.operators.features import LOOKBACK, features_after
 from tillwise.operators.ranking import top_per_group
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 # The names under which the two standard models are logged.
 BASELINE_VERSION = "baseline_v1"

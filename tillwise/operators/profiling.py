@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.parsing import BOOLEAN_TEXT, DECIMAL_TEXT, INTEGER_TEXT
-from tillwise.functions.values import empty_to_null, nan_to_null, quoted, record
+from tillwise.functions.values import empty_to_null, known_number, quoted, record
 from tillwise.operators.ranking import running_totals
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # A sketched quantile is off by at most one position in this many.
@@ -16,26 +16,29 @@ SKETCH_ACCURACY = 5_000
 
 
 def per_column(
-    rows: DataFrame, names: Sequence[str], label: str, figures: Callable[[str], Mapping[str, Column]]
+    rows: DataFrame,
+    names: Sequence[str],
+    label: str,
+    figures: Callable[[str], Mapping[str, Column]],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate all columns in one pass, then turn the single wide result into a row per column."""
+    """Aggregate all columns in one pass, then turn each group's wide result into a row per column."""
     records = [record(**{label: F.lit(name)}, **figures(name)) for name in names]
-    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
+    return rows.groupBy(*by).agg(F.array(*records).alias("records")).select(*by, F.inline("records"))
 
 
 def table_profile(rows: DataFrame) -> DataFrame:
     """Per column: the table's shape, its nulls (NaN included) and its empty or all-space text."""
     types = dict(rows.dtypes)
+    shape = {"row_count": F.count("*"), "column_count": F.lit(len(types))}
 
     def figures(name: str) -> dict[str, Column]:
-        value = F.col(quoted(name))
-        is_missing = F.isnull(nan_to_null(value) if types[name] in ("double", "float") else value)
-        is_blank = F.trim(value) == "" if types[name] == "string" else F.lit(False)
+        is_nan = f"isnan({quoted(name)})" if types[name] in ("double", "float") else "false"
+        is_blank = f"trim({quoted(name)}) = ''" if types[name] == "string" else "false"
         return {
-            "row_count": F.count("*"),
-            "column_count": F.lit(len(types)),
-            "null_count": F.count_if(is_missing),
-            "blank_count": F.count_if(is_blank),
+            **shape,
+            "null_count": F.expr(f"count_if({quoted(name)} IS NULL OR {is_nan})"),
+            "blank_count": F.expr(f"count_if({is_blank})"),
         }
 
     return per_column(rows, rows.columns, "column_name", figures)
@@ -78,11 +81,10 @@ def describe(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> D
     Spark's exact ``percentile`` gathers a group's values in one task; running totals spread them out.
     """
     keys = [*by, "measure"]
-    numbers = [nan_to_null(F.col(quoted(name)).cast("double")).alias(name) for name in names]
-    values = rows.select(*by, *numbers).unpivot(list(by), None, "measure", "value")
-    moments = values.groupBy(*keys).agg(*[value.alias(name) for name, value in _moments("value").items()])
-
-    levels = running_totals(values.dropna(subset="value"), keys, ["value"], {"rows": F.count("*")})
+    moments = per_column(rows, names, "measure", lambda name: _moments(known_number(name)), by)
+    numbers = rows.select(*by, *[known_number(name).alias(name) for name in names])
+    values = numbers.unpivot(list(by), None, "measure", "value").where("value IS NOT NULL")
+    levels = running_totals(values, keys, ["value"], {"rows": F.count("*")})
     quartiles = levels.groupBy(F.struct(*keys).alias("group")).agg(
         *[_interpolated_quantile(share).alias(name) for name, share in QUARTILES.items()]
     )
@@ -95,7 +97,7 @@ def describe_approximately(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     shares = F.lit(list(QUARTILES.values()))
 
     def figures(name: str) -> dict[str, Column]:
-        value = nan_to_null(F.col(quoted(name)).cast("double"))
+        value = known_number(name)
         return {**_moments(value), "quartiles": F.percentile_approx(value, shares, SKETCH_ACCURACY)}
 
     quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
@@ -104,7 +106,7 @@ def describe_approximately(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _moments(value: Column | str) -> dict[str, Column]:
+def _moments(value: Column) -> dict[str, Column]:
     return {
         "value_count": F.count(value),
         "mean": F.avg(value),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.targeting import fraction_to_count
 from tillwise.operators.ranking import Cut, KeyRanges, Ranking, find_cuts, top_fraction
-from tillwise.sources.scratch import materialize
+from tillwise.scratch import materialize
 
 SEED = 42
 TEST_FRACTION = 0.2

@@ -18,7 +18,7 @@ from tillwise.operators.campaigns import TOP_PERCENT
 from tillwise.operators.experiment import EXPOSURE_KEY
 from tillwise.operators.subscribers import CUSTOMER_KEY
 from tillwise.plans.inputs import read_exposures, read_purchases, read_subscribers, stored
-from tillwise.sources.scratch import materialize, scratch_folder
+from tillwise.scratch import materialize, scratch_folder
 from tillwise.sources.tables import table_path
 
 # Boosted trees grow one after another, each a chain of Spark jobs, so the 300 that the jobs grow by

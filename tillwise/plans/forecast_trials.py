@@ -15,7 +15,7 @@ from tillwise.models.training import Boosting
 from tillwise.operators.forecast_views import forecasts_side_by_side
 from tillwise.operators.forecasts import HORIZON, LEARNED_VERSION
 from tillwise.plans.inputs import STORED_TABLES, trial_store
-from tillwise.sources.scratch import scratch_folder
+from tillwise.scratch import scratch_folder
 from tillwise.sources.tables import read_table, table_path
 
 # MLlib runs one Spark job per tree level, one after another, so the 800 trees that the jobs grow by

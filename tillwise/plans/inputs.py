@@ -6,7 +6,7 @@ from tillwise.jobs.store import Store, import_tables
 from tillwise.operators.experiment import clean_exposures
 from tillwise.operators.purchases import clean_purchases
 from tillwise.operators.subscribers import clean_subscribers
-from tillwise.sources.scratch import scratch_folder
+from tillwise.scratch import scratch_folder
 from tillwise.sources.tables import read_table, table_path
 
 STORED_TABLES = ("feature_store", "forecast_log", "metric_log")

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.models.uplift import UpliftModel
 from tillwise.operators import purchases
 from tillwise.operators.experiment import EXPOSURE_KEY, clean_exposures
+from tillwise.scratch import cached
 from tillwise.sources import schemas
-from tillwise.sources.scratch import cached
 from tillwise.sources.stored import AppendLog, KeyedTable
 from tillwise.streaming.arrivals import CATCH_UP, Pace, arriving_files, for_each_batch, resumable
 
