@@ -55,5 +55,10 @@ class ValueModel:
 
 
 def _inputs() -> Column:
-    """A customer without any dated purchase counts as having bought longest ago."""
-    return feature_vector([F.coalesce("recency", F.lit(math.inf)), "frequency", "monetary"])
+    """The three measures. A customer without any dated purchase counts as having bought longest ago.
+
+    MLlib splits only at quantiles, which would give all top spenders one value. Spend is therefore
+    offered a second time in a few logarithmic classes, each of which keeps a split of its own.
+    """
+    spend_class = F.expr("floor(3 * log1p(greatest(monetary, 0)))")
+    return feature_vector([F.coalesce("recency", F.lit(math.inf)), "frequency", "monetary", spend_class])
