@@ -58,6 +58,16 @@ def test_recursive_forecasts_keep_the_level_and_the_weekend(spark, data_dir, tra
     assert np.mean(holds) > 0.8
 
 
+def test_the_model_beats_the_baseline_on_equal_terms(spark, data_dir, trained):
+    actuals = read_table(spark, data_dir, "feature_store")
+    compared = backtests.fair_comparison(actuals, trained[1]).join(actuals.groupBy("series_id").count(), "series_id")
+    rows = compared.collect()
+    for row in rows:
+        fold_starts = range(60 if row["count"] > 120 else 30, row["count"] - 13, 14)
+        assert row.n_windows == sum(start >= int(0.8 * row["count"]) for start in fold_starts)
+    assert np.mean([row.model_mae < row.baseline_mae for row in rows]) > 0.8
+
+
 def test_series_of_zeros_and_refunds_get_finite_predictions(spark, trained):
     features = drop_warmup(series_features(series(spark, zero=[0] * 40, mixed=[50, -50] * 20, refunds=[-9] * 40)))
     assert np.isfinite(trained[1].predict(features).toPandas().yhat).all()

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import physical_plan
+from tillwise.operators.monitoring import pair_with_actuals
 from tillwise.plans import (
     accuracy_reports,
     campaign_reports,
@@ -54,6 +55,18 @@ def test_per_group_limits_apply_before_the_shuffle(spark, data_dir, query):
     assert re.search(r"(?s)Exchange.*WindowGroupLimit[^\n]*Partial", physical_plan(query(spark, data_dir)))
 
 
+def test_a_forecast_that_was_logged_very_often_is_joined_in_several_tasks(spark, setting):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    setting("spark.sql.shuffle.partitions", "32")
+    key = ["string(if(id % 3 = 0, 0, id % 1000)) AS series_id", "DATE '2024-01-01' AS ds"]
+    log = spark.range(60_000, numPartitions=8).selectExpr(*key, "rand(1) AS yhat")
+    actuals = spark.range(1_000).selectExpr("string(id) AS series_id", "DATE '2024-01-01' AS ds", "rand(2) AS y")
+    pairs = pair_with_actuals(actuals, log)
+    assert pairs.toArrow().num_rows == 60_000
+    assert "skew=true" in physical_plan(pairs)
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir, setting):
     setting("spark.sql.maxMetadataStringLength", "1000")
     assert "EqualTo(series_id,GLOBAL)" in physical_plan(forecast_reports.series_history_lookup(spark, data_dir))

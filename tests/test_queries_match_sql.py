@@ -17,6 +17,7 @@ from tillwise.plans import (
     forecast_trials,
     forecast_trials_sql,
     sales_reports,
+    shared_sql,
 )
 
 MODULES = (
@@ -34,7 +35,7 @@ CASES = [
     pytest.param(getattr(module, name.lower()), statement, id=name.lower())
     for module in MODULES
     for name, statement in vars(import_module(f"{module.__name__}_sql")).items()
-    if name.isupper() and hasattr(module, name.lower())
+    if name.isupper() and hasattr(module, name.lower()) and not hasattr(shared_sql, name)
 ]
 
 

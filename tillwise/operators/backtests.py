@@ -74,29 +74,47 @@ def model_fold_errors(features: DataFrame, model: Forecaster, horizon: int = HOR
     """Backtest a model on each row's true features, marking folds inside ``time_split``'s training part.
 
     The model sees yesterday's actual and has seen ``in_sample`` folds, so its errors flatter it next
-    to the baseline's. ``recursive_fold_errors`` is the fair comparison.
+    to the baseline's. ``fair_comparison`` takes both advantages away.
     """
     folds = with_folds(time_split(features), [horizon])
     return fold_errors(model.predict(folds), F.every(F.col("split") == TRAIN).alias("in_sample"))
 
 
-def recursive_fold_errors(actuals: DataFrame, model: Forecaster, horizon: int = HORIZON) -> DataFrame:
-    """Backtest a model that sees no actual of a fold and builds on its own predictions instead."""
+def recursive_fold_errors(
+    actuals: DataFrame, model: Forecaster, horizon: int = HORIZON, trained_fraction: float = 0.0
+) -> DataFrame:
+    """Backtest a model that sees no actual of a fold and builds on its own predictions instead.
+
+    Folds that reach into the earliest ``trained_fraction`` of their series are left out.
+    """
     blocks = (
-        with_folds(actuals, [horizon])
+        with_folds(time_split(actuals, trained_fraction), [horizon])
         .groupBy("series_id", "horizon", "fold")
-        .agg(F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("rows"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("rows"),
+            F.every(F.col("split") == VALID).alias("is_unseen"),
+        )
     )
     earlier = Window.partitionBy("series_id").orderBy("fold").rowsBetween(-math.ceil(LOOKBACK / horizon), -1)
     starts = blocks.withColumns(
         {"history": F.flatten(F.collect_list("rows.y").over(earlier)), "days": F.col("rows.ds")}
-    ).where("fold >= 0")
+    ).where("fold >= 0 AND is_unseen")
     predictions = model.roll_forward(starts, horizon).selectExpr(
         "series_id", "horizon", "fold", "inline(arrays_zip(days, rows.y, predictions)) AS (ds, y, yhat)"
     )
     return fold_errors(predictions)
 
 
+def fair_comparison(actuals: DataFrame, model: Forecaster, horizon: int = HORIZON) -> DataFrame:
+    """Per series, the baseline's and a trained model's MAE on the folds after ``time_split``'s training part."""
+    keys = ["series_id", "fold"]
+    learned = recursive_fold_errors(actuals, model, horizon, TRAIN_FRACTION).selectExpr(*keys, "mae AS model_mae")
+    folds = baseline_fold_errors(actuals, [horizon]).join(learned, keys)
+    return folds.groupBy("series_id").agg(
+        F.count("*").alias("n_windows"), F.avg("mae").alias("baseline_mae"), F.avg("model_mae").alias("model_mae")
+    )
+
+
 def _position_and_length() -> tuple[Column, Column]:
     whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return F.row_number().over(by_date()) - 1, F.count("*").over(whole_series)

@@ -61,7 +61,7 @@ class KeyRanges:
         if sample_size <= SAMPLES_PER_RANGE:
             return whole
         sample = rows.sample(min(1.0, sample_size / row_count), seed=0).select(whole.key.alias("key"))
-        keys = sample.orderBy("key").select(F.to_json("key", _EXACT_JSON)).take(2 * sample_size)
+        keys = sample.limit(2 * sample_size).sortWithinPartitions("key").select(F.to_json("key", _EXACT_JSON)).collect()
         return replace(whole, boundaries=[key for (key,) in keys[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]])
 
     @classmethod

@@ -10,10 +10,12 @@ from tillwise.functions.dates import wall_clock
 from tillwise.jobs import forecasting, retraining, sales
 from tillwise.jobs.runs import JobResult, RunJournal, StepFailed
 from tillwise.jobs.store import set_up_catalog
-from tillwise.models.pooled import SALES_BOOSTING, walk_forward
+from tillwise.models.pooled import SALES_BOOSTING, PooledForecaster, walk_forward
 from tillwise.models.training import Boosting
+from tillwise.operators import backtests
 from tillwise.operators.forecast_views import forecasts_side_by_side
 from tillwise.operators.forecasts import HORIZON, LEARNED_VERSION
+from tillwise.operators.sampling import TRAIN
 from tillwise.plans.inputs import STORED_TABLES, trial_store
 from tillwise.scratch import scratch_folder
 from tillwise.sources.tables import read_table, table_path
@@ -74,6 +76,15 @@ def forecaster_backtest(spark: SparkSession, data_dir: str, settings: Boosting =
     return folds.rows.drop("run_id", "created_at")
 
 
+def forecaster_fair_backtest(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, settings: Boosting = TRIAL_BOOSTING
+) -> DataFrame:
+    """The learned forecaster against the baseline on equal terms: unseen folds, and no peeking inside them."""
+    features = read_table(spark, data_dir, "feature_store")
+    model = PooledForecaster.fit(backtests.time_split(features).where(F.col("split") == TRAIN), settings)
+    return backtests.fair_comparison(features, model, horizon)
+
+
 def walk_forward_backtest(
     spark: SparkSession,
     data_dir: str,

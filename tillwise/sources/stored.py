@@ -105,7 +105,8 @@ class KeyedTable(StoredTable):
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self._slice = F.lit("all") if slice_by is None else slice_by.cast("string")
+        self._is_sliced = slice_by is not None
+        self._slice = slice_by.cast("string") if self._is_sliced else F.lit("all")
 
     def upsert(self, staged: DataFrame, batch: str | None = None) -> None:
         """Replace the rows whose keys are staged and add the new ones. Nothing is deleted."""
@@ -127,7 +128,10 @@ class KeyedTable(StoredTable):
             return
         self.create()
         commit = f"{self._next_version():0{_VERSION_DIGITS}d}" + (f".{batch}" if batch else "")
-        sliced = self._conform(rows).withColumn(_SLICE, self._slice).hint("rebalance", _SLICE)
+        sliced = self._conform(rows).withColumn(_SLICE, self._slice)
+        if self._is_sliced:
+            # Gathers each slice into few files, while a large slice is still split over many tasks.
+            sliced = sliced.hint("rebalance", _SLICE)
         writer = sliced.sortWithinPartitions(_SLICE, *self.keys).write.partitionBy(_SLICE)
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(commit), mode="overwrite")
         self._mark_committed(commit)
