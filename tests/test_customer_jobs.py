@@ -9,8 +9,7 @@ import pytest
 from tests.support import assert_same_rows, run_sql, write_text
 from tillwise.jobs import customer_data, targeting
 from tillwise.jobs.runs import StepFailed
-from tillwise.models.churn import CHURN_BOOSTING
-from tillwise.models.training import Forest
+from tillwise.models.training import CHURN_BOOSTING, Forest
 from tillwise.plans import shared_sql
 from tillwise.sources.csv_files import LATIN_1, write_csv
 from tillwise.sources.tables import read_table, table_path

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, average_precision, frame, roc_auc
 from tillwise.jobs import customer_models
-from tillwise.models.churn import CHURN_BOOSTING, churn_trainer, load_churn_model
+from tillwise.models.churn import churn_trainer, load_churn_model
 from tillwise.models.encoding import Encoder
-from tillwise.models.lifetime_value import VALUE_FOREST
-from tillwise.models.uplift import CONVERSION_FOREST, UpliftModel
+from tillwise.models.training import CHURN_BOOSTING, CONVERSION_FOREST, VALUE_FOREST
+from tillwise.models.uplift import UpliftModel
 from tillwise.operators import purchases, subscribers
 from tillwise.plans import customer_trials
 from tillwise.plans.inputs import read_exposures, read_purchases, read_subscribers, stored

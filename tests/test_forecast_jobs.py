@@ -11,7 +11,7 @@ from tests.support import Crash, assert_same_rows, crash_before_commit, day, wri
 from tillwise.jobs import forecasting, sales
 from tillwise.jobs.runs import JobResult, RunJournal, StepFailed
 from tillwise.jobs.store import Store, import_tables, query_store
-from tillwise.models.pooled import SALES_BOOSTING
+from tillwise.models.training import SALES_BOOSTING
 from tillwise.operators.features import drop_warmup, series_features
 from tillwise.operators.sales import daily_sales
 from tillwise.plans.inputs import trial_store
@@ -126,11 +126,12 @@ def test_a_run_that_dies_inside_an_append_ends_like_an_unbroken_one(spark, tiny_
     assert_same_rows(*[metric_log(spark, s.metrics).read().drop("created_at") for s in (broken, unbroken)])
 
 
-def test_a_first_full_run_stores_everything_but_has_nothing_to_monitor(spark, folder):
+@pytest.mark.parametrize("kind", ["pooled", "per_series"])
+def test_a_first_full_run_stores_everything_but_has_nothing_to_monitor(spark, folder, kind):
     store = Store.at(f"{folder}/store")
     settings = replace(SALES_BOOSTING, trees=2, depth=3)
     delivery = sales_file(folder, range(137))
-    result = forecasting.run_forecasting(spark, delivery, store.root, horizon=7, settings=settings)
+    result = forecasting.run_forecasting(spark, delivery, store.root, horizon=7, kind=kind, settings=settings)
     assert len(result.report["steps"]) == 7
     (audit,) = result.rows.collect()
     assert (audit.series_id, audit.feature_rows, audit.last_ds) == ("GLOBAL", 130, day(136))

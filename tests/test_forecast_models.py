@@ -8,9 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, series
+from tillwise.functions.dates import future_dates
 from tillwise.jobs import forecasting
-from tillwise.models.pooled import SALES_BOOSTING, PooledForecaster, walk_forward
+from tillwise.models.per_series import PerSeriesForecaster
+from tillwise.models.pooled import PooledForecaster, walk_forward
 from tillwise.models.small_trees import SmallTrees, fit_bundle
+from tillwise.models.training import SALES_BOOSTING
+from tillwise.models.versions import load_version
 from tillwise.operators import backtests, forecasts
 from tillwise.operators.features import drop_warmup, series_features
 from tillwise.plans.forecast_trials import TRIAL_BOOSTING
@@ -31,7 +35,7 @@ def error_ratios(predicted, side):
 def trained(spark, data_dir, tmp_path_factory):
     models = str(tmp_path_factory.mktemp("models"))
     result = forecasting.train_forecaster(spark, table_path(data_dir, "feature_store"), models, settings=TRIAL_BOOSTING)
-    return result.rows, PooledForecaster.load(models, "xgb_v1")
+    return result.rows, load_version(spark, models, "xgb_v1")
 
 
 def test_the_pooled_model_beats_the_weekly_mean_for_large_and_small_series(trained):
@@ -95,13 +99,32 @@ def test_walk_forward_models_know_only_the_days_up_to_their_cutoff(spark, tiny_d
     assert_same_rows(earliest, blind.predict(earliest.drop("yhat")))
 
 
-def test_each_series_gets_a_stored_model_of_its_own(spark, data_dir, folder):
+@pytest.fixture(scope="module")
+def trained_per_series(spark, data_dir, tmp_path_factory):
+    features, models = table_path(data_dir, "feature_store"), str(tmp_path_factory.mktemp("models"))
     settings = replace(SALES_BOOSTING, trees=100)
-    predicted = forecasting.train_per_series(spark, table_path(data_dir, "feature_store"), folder, settings).rows
+    result = forecasting.train_forecaster(spark, features, models, "own", "per_series", settings)
+    return result.rows, load_version(spark, models, "own")
+
+
+def test_per_series_recursion_equals_the_stepwise_loop(spark, data_dir, trained_per_series):
+    model = trained_per_series[1]
+    actuals = read_table(spark, data_dir, "feature_store").where("series_id != 'GLOBAL'")
+    starts = forecasts.recent_history(actuals).withColumn("days", future_dates("last_ds", 3))
+    in_task, stepwise = (
+        roll(model, starts, 3).selectExpr("series_id", "posexplode(predictions)").dropna().collect()
+        for roll in (PerSeriesForecaster.roll_forward, forecasts.Forecaster.roll_forward)
+    )
+    assert len(in_task) > 60
+    assert_same_rows(in_task, stepwise)
+
+
+def test_each_series_gets_a_stored_model_of_its_own(trained_per_series):
+    predicted, model = trained_per_series
     rows = predicted.withColumn("is_null", F.isnull("yhat")).toPandas()
     assert (error_ratios(rows, "train") < 1).all()
     assert (error_ratios(rows, "valid") < 1.25).mean() > 0.8
-    models = spark.read.parquet(folder).toPandas().set_index("series_id")
+    models = model.models.toPandas().set_index("series_id")
     assert (models.train_rows + models.valid_rows).sum() == len(rows)
     assert set(rows[rows.is_null].series_id) == set(models[models.train_rows == 0].index)
     assert np.isfinite(rows[~rows.is_null].yhat).all()

@@ -39,6 +39,14 @@ def test_ranks_equal_a_full_sort(spark, partitions):
     assert_same_rows(ranking.numbered("place").select("place", "id"), expected)
 
 
+def test_ranks_are_the_same_after_all_shuffle_output_is_lost(spark):
+    ranked = Ranking(frame(spark, SCHEMA, USERS).repartition(5), best_first("score", "id")).numbered("place")
+    before = ranked.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(ranked, before)
+
+
 def test_a_limit_keeps_exactly_the_first_rows(spark):
     ranking = Ranking(frame(spark, SCHEMA, USERS), best_first("score", "id"))
     for limit in (0, 1, 333, 600, 10_000):

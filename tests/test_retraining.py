@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import day, series
 from tillwise.jobs.retraining import RetrainingPolicy, latest_decision, retrain_if_due
 from tillwise.jobs.store import Store, import_tables
-from tillwise.models.pooled import SALES_BOOSTING
+from tillwise.models.training import SALES_BOOSTING
 from tillwise.operators.features import drop_warmup, series_features
 from tillwise.sources.stored import feature_table, forecast_log
 

@@ -1,12 +1,13 @@
 """Streams end up with the batch result, whatever the batch borders and wherever they were stopped."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, crash_before_commit, day, frame
+from tests.support import assert_same_rows, crash_before_commit, day, frame, write_text
 from tillwise.models.training import Forest
 from tillwise.models.uplift import UpliftModel
 from tillwise.operators import monitoring, purchases
@@ -14,9 +15,10 @@ from tillwise.operators.features import drop_warmup, series_features
 from tillwise.operators.sales import daily_sales
 from tillwise.plans.inputs import read_exposures
 from tillwise.sources import schemas
+from tillwise.sources.csv_files import LATIN_1
 from tillwise.sources.tables import read_table
 from tillwise.streaming import customers, sales
-from tillwise.streaming.arrivals import Pace
+from tillwise.streaming.arrivals import Arrivals
 
 
 @pytest.fixture
@@ -46,7 +48,7 @@ def order_lines(spark, *sold):
 def test_late_refunds_cancel_exactly_and_unusable_batches_change_nothing(spark, inbox, store):
     for sold in ([(0, "junk")], [(0, "0.1"), (0, "0.2"), (90, "5")]):
         deliver(order_lines(spark, *sold), inbox)
-    sales.follow_daily_sales(spark, inbox, store, Pace(files_per_batch=1)).awaitTermination()
+    sales.follow_daily_sales(spark, inbox, store, Arrivals(files_per_batch=1)).awaitTermination()
     assert_same_rows(sales.current_daily_sales(spark, store), [("A", day(0), 0.3, 2), ("A", day(90), 5.0, 1)])
 
     deliver(order_lines(spark, (0, "-0.3")), inbox)
@@ -55,6 +57,21 @@ def test_late_refunds_cancel_exactly_and_unusable_batches_change_nothing(spark,
     assert sorted(sales.current_daily_sales(spark, store).collect()) == [("A", day(0), 0.0, 3), ("A", day(90), 5.0, 1)]
 
 
+def test_a_running_stream_picks_up_csv_files(spark, inbox, store):
+    header = "invoice,stock_code,description,quantity,invoice_date,price,customer_id,country\n"
+    write_text(inbox, "one.csv", header + 'é1,,"two\nlines",2,2024-01-01 10:00:00,1.5,7,\n', "latin-1")
+    query = customers.follow_rfm(spark, inbox, store, Arrivals("csv", LATIN_1, every="0 seconds"))
+    try:
+        query.processAllAvailable()
+        assert customers.current_rfm(spark, store).collect() == [(7, 1, 1, 3.0)]
+        hidden = write_text(inbox, "_two.csv", header + "è1,,,1,,1.0,7,\n2,,,1,2024-01-09 10:00:00,1.0,8,\n", "latin-1")
+        Path(hidden).rename(Path(inbox, "two.csv"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(customers.current_rfm(spark, store), [(7, 9, 2, 4.0), (8, 1, 1, 1.0)])
+
+
 def test_a_late_day_restates_features_even_if_its_batch_dies_half_way(spark, inbox, store):
     deliver(order_lines(spark, *[(n, str(n * n)) for n in range(45) if n != 2]), inbox)
     sales.follow_features(spark, inbox, store).awaitTermination()
@@ -95,7 +112,7 @@ def test_an_invoice_across_batches_counts_once_and_absent_customers_age(spark, t
     crash_in("invoices", lambda: customers.follow_rfm(spark, inbox, store))
     for number in (1, 2):
         deliver(lines.where(part == number), inbox)
-    customers.follow_rfm(spark, inbox, store, Pace(files_per_batch=1)).awaitTermination()
+    customers.follow_rfm(spark, inbox, store, Arrivals(files_per_batch=1)).awaitTermination()
     assert_same_rows(customers.current_rfm(spark, store), purchases.rfm(purchases.clean_purchases(lines)))
 
 

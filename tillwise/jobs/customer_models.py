@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.accuracy import mae
 from tillwise.jobs.runs import JobResult, finished, store_output
-from tillwise.models.churn import CHURN_BOOSTING, churn_trainer, load_churn_model
-from tillwise.models.lifetime_value import VALUE_FOREST, ValueModel, with_value_label
-from tillwise.models.training import Boosting, Forest
-from tillwise.models.uplift import CONVERSION_FOREST, UpliftModel
+from tillwise.models.churn import churn_trainer, load_churn_model
+from tillwise.models.lifetime_value import ValueModel, with_value_label
+from tillwise.models.training import CHURN_BOOSTING, CONVERSION_FOREST, VALUE_FOREST, Boosting, Forest
+from tillwise.models.uplift import UpliftModel
 from tillwise.operators.evaluation import evaluate_classifiers
 from tillwise.operators.experiment import EXPOSURE_KEY, OUTCOMES
 from tillwise.operators.ranking import Ranking

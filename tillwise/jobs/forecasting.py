@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from tillwise.jobs.runs import JobResult, Run, RunJournal, Steps, finished, named_steps, store_output
 from tillwise.jobs.sales import ingest_daily_sales, refresh_features
 from tillwise.jobs.store import Store
-from tillwise.models.per_series import fit_per_series, predict_per_series
-from tillwise.models.pooled import SALES_BOOSTING, PooledForecaster
-from tillwise.models.training import Boosting
+from tillwise.models.training import SALES_BOOSTING, Boosting
+from tillwise.models.versions import POOLED, forecaster_class, load_version, save_version
 from tillwise.operators import backtests, forecasts, metric_views, monitoring
-from tillwise.operators.features import FEATURE_NAMES
 from tillwise.operators.forecasts import BASELINE_VERSION, HORIZON, LEARNED_VERSION
 from tillwise.operators.merging import union_all
 from tillwise.operators.profiling import describe_approximately
@@ -26,7 +24,7 @@ from tillwise.scratch import materialize
 from tillwise.session import concurrently
 from tillwise.sources import files
 from tillwise.sources.stored import feature_table, forecast_log, metric_log
-from tillwise.sources.tables import write_json_records, write_table
+from tillwise.sources.tables import write_json_records
 
 
 def backtest_baseline(
@@ -56,25 +54,21 @@ def train_forecaster(
     features_path: str,
     models_path: str,
     version: str = LEARNED_VERSION,
+    kind: str = POOLED,
     settings: Boosting = SALES_BOOSTING,
 ) -> JobResult:
-    """Fit and save the pooled model on the earliest part of every series; predict all rows as saved."""
-    rows = backtests.time_split(feature_table(spark, features_path).read())
-    is_train = F.col("split") == TRAIN
-    sizes = rows.agg(F.count_if(is_train).alias("train_rows"), F.count_if(~is_train).alias("valid_rows")).first()
-    PooledForecaster.fit(rows.where(is_train), settings, sizes.train_rows).save(models_path, version)
-    record = {"model_version": version, "features": FEATURE_NAMES, "settings": asdict(settings), **sizes.asDict()}
-    files.write_record(spark, f"{models_path}/{version}/model.json", record)
-    return finished("train_forecaster", PooledForecaster.load(models_path, version).predict(rows), **record)
-
+    """Fit and save a ``pooled`` or ``per_series`` forecaster on the earliest part of every series.
 
-def train_per_series(
-    spark: SparkSession, features_path: str, models_path: str, settings: Boosting = SALES_BOOSTING
-) -> JobResult:
-    """Fit a model for each series and store them as one table; return all rows predicted from that table."""
+    Returns all rows with their side of the split, predicted by the model as reloaded.
+    """
     rows = backtests.time_split(feature_table(spark, features_path).read().drop("updated_at"))
-    models = write_table(fit_per_series(rows, settings), models_path)
-    return finished("train_per_series", predict_per_series(rows, models), series=models.count())
+    is_train = F.col("split") == TRAIN
+    model, sizes = concurrently(
+        lambda: forecaster_class(kind).fit(rows, settings),
+        rows.agg(F.count_if(is_train).alias("train_rows"), F.count_if(~is_train).alias("valid_rows")).first,
+    )
+    record = save_version(spark, model, models_path, version, settings=asdict(settings), **sizes.asDict())
+    return finished("train_forecaster", load_version(spark, models_path, version).predict(rows), **record)
 
 
 def backtest_forecaster(
@@ -88,7 +82,7 @@ def backtest_forecaster(
 ) -> JobResult:
     """Log a saved model's error on every fold, and report how those errors are spread."""
     run = run or Run()
-    model = PooledForecaster.load(models_path, version)
+    model = load_version(spark, models_path, version)
     errors = backtests.model_fold_errors(feature_table(spark, features_path).read(), model, horizon)
     folds = run.stamp(materialize(errors.drop("horizon")), version)
     logged, spread = concurrently(
@@ -113,8 +107,9 @@ def publish_forecasts(
     actuals = feature_table(spark, features_path).read()
     made = [run.stamp(forecasts.baseline_forecast(actuals, horizon), BASELINE_VERSION)]
     if models_path:
-        model = PooledForecaster.load(models_path, version)
-        made.append(run.stamp(forecasts.recursive_forecast(actuals, model, horizon).drop("step"), version))
+        model = load_version(spark, models_path, version)
+        learned = forecasts.recursive_forecast(actuals, model, horizon).where("yhat IS NOT NULL")
+        made.append(run.stamp(learned.drop("step"), version))
     log, batch = forecast_log(spark, forecasts_path), run.batch("forecast")
     logged = log.append(union_all(made), batch)
     return finished("publish_forecasts", log.read_batch(batch), run_id=run.run_id, logged_forecasts=logged)
@@ -173,6 +168,7 @@ def run_forecasting(
     store_path: str,
     run_id: str | None = None,
     horizon: int = HORIZON,
+    kind: str = POOLED,
     settings: Boosting = SALES_BOOSTING,
     rename: Mapping[str, str] | None = None,
 ) -> JobResult:
@@ -186,7 +182,7 @@ def run_forecasting(
         partial(ingest_daily_sales, spark, sales_csv, daily, export, rename=rename),
         partial(refresh_features, spark, sales_csv, features, store.staging, rename=rename, run=run),
         partial(backtest_baseline, spark, features, metrics, models, horizon=horizon, run=run),
-        partial(train_forecaster, spark, features, models, settings=settings),
+        partial(train_forecaster, spark, features, models, kind=kind, settings=settings),
         partial(backtest_forecaster, spark, features, metrics, models, horizon=horizon, run=run),
         partial(publish_forecasts, spark, features, store.forecasts, models, horizon=horizon, run=run),
         partial(monitor_drift, spark, features, store.forecasts, metrics, run=run),

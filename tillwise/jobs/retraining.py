@@ -14,8 +14,9 @@ from tillwise.functions.accuracy import mae, mape
 from tillwise.jobs.forecasting import monitor_drift, publish_forecasts
 from tillwise.jobs.runs import JobResult, Run, finished
 from tillwise.jobs.store import Store
-from tillwise.models.pooled import SALES_BOOSTING, PooledForecaster
-from tillwise.models.training import Boosting
+from tillwise.models.pooled import PooledForecaster
+from tillwise.models.training import SALES_BOOSTING, Boosting
+from tillwise.models.versions import load_version, save_version
 from tillwise.operators.forecasts import HORIZON
 from tillwise.operators.merging import union_all
 from tillwise.scratch import materialize
@@ -91,12 +92,13 @@ def _decide(
         return Decision(str(last_day), previous.last_trained_for, trigger, previous.serving_version)
 
     features = feature_table(spark, store.features).read()
-    is_held_out = F.col("ds") > last_day - timedelta(days=policy.holdout_days)
+    cutoff = last_day - timedelta(days=policy.holdout_days)
+    is_held_out = F.col("ds") > cutoff
     candidate = f"xgb_{last_day:%Y%m%d}"
     models = {candidate: PooledForecaster.fit(features.where(~is_held_out), settings)}
-    models[candidate].save(store.models, candidate)
+    save_version(spark, models[candidate], store.models, candidate, settings=asdict(settings), trained_until=cutoff)
     if previous:
-        models[previous.serving_version] = PooledForecaster.load(store.models, previous.serving_version)
+        models[previous.serving_version] = load_version(spark, store.models, previous.serving_version)
     errors = _compare(features.where(is_held_out), models, store, run)
 
     promoted = Decision(str(last_day), str(last_day), trigger, candidate, candidate, errors[candidate])

@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.jobs import customer_data, customer_models
 from tillwise.jobs.runs import JobResult, RunJournal, finished, named_steps
-from tillwise.models.churn import CHURN_BOOSTING
-from tillwise.models.lifetime_value import VALUE_FOREST
-from tillwise.models.training import Boosting, Forest
-from tillwise.models.uplift import CONVERSION_FOREST
+from tillwise.models.training import CHURN_BOOSTING, CONVERSION_FOREST, VALUE_FOREST, Boosting, Forest
 from tillwise.operators import campaigns, customers
 from tillwise.operators.campaigns import TOP_PERCENT
 from tillwise.operators.customers import USER_KEY

@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.models.encoding import Encoder
-from tillwise.models.training import Boosting, training_set
+from tillwise.models.training import CHURN_BOOSTING, Boosting, training_set
 from tillwise.operators.subscribers import CUSTOMER_KEY, class_weights
 from tillwise.session import concurrently
 from tillwise.sources import files
 
-CHURN_BOOSTING = Boosting(trees=300, depth=5, rate=0.05, row_sampling=0.8, feature_sampling=0.8)
 LOGISTIC_ITERATIONS = 1_000
 
 _NO_VARIANCE = 1e-13

@@ -7,9 +7,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.models.training import Forest, feature_vector, training_set
-
-VALUE_FOREST = Forest(trees=300, depth=6, bins=64)
+from tillwise.models.training import VALUE_FOREST, Forest, feature_vector, training_set
 
 
 def with_value_label(rfm: DataFrame, value: str = "monetary") -> DataFrame:

@@ -2,19 +2,21 @@
 
 import json
 import math
-from dataclasses import asdict
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import WEEKEND_DAYS
 from tillwise.models import small_trees
-from tillwise.models.pooled import SALES_BOOSTING
 from tillwise.models.small_trees import SmallTrees, fit_bundle
-from tillwise.models.training import Boosting
-from tillwise.operators.features import FEATURE_NAMES
+from tillwise.models.training import SALES_BOOSTING, Boosting
+from tillwise.operators.features import FEATURE_NAMES, LAGS, ROLLING_SIZES
+from tillwise.operators.forecasts import Forecaster
 from tillwise.operators.sampling import TRAIN
 
 MODELS = "series_id string, train_rows bigint, valid_rows bigint, settings string, model binary"
@@ -26,43 +28,81 @@ _MAX_TASKS = 50_000
 cloudpickle.register_pickle_by_value(small_trees)
 
 
-def fit_per_series(features: DataFrame, settings: Boosting = SALES_BOOSTING) -> DataFrame:
-    """Fit each series on its rows whose ``split`` is ``train``. Without such rows its model is null."""
-    options = asdict(settings)
-    described = json.dumps({**options, "l2": small_trees.L2_PENALTY, "features": FEATURE_NAMES})
-
-    def fit(bundle: pd.DataFrame) -> pd.DataFrame:
-        train = bundle[bundle["split"] == TRAIN].sort_values("ds")
-        series = {
-            series_id: (rows[list(FEATURE_NAMES)].to_numpy(float), rows["y"].to_numpy())
-            for series_id, rows in train.groupby("series_id")
-        }
-        models = dict(zip(series, fit_bundle(list(series.values()), **options))) if series else {}
-        records = []
-        for series_id, sides in bundle.groupby("series_id")["split"]:
-            train_rows = (sides == TRAIN).sum()
-            model = models[series_id].to_bytes() if train_rows else None
-            records.append((series_id, train_rows, len(sides) - train_rows, described, model))
-        return pd.DataFrame(records)
-
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    bundles = cores * max(1, math.ceil(features.count() / BUNDLE_ROWS / cores))
-    bundled = features.select(
-        "series_id", "ds", "split", "y", *FEATURE_NAMES, F.pmod(F.hash("series_id"), bundles).alias("bundle")
-    )
-    # Few bytes hide much work here, so the task count is fixed rather than left to adaptive coalescing.
-    return bundled.repartitionById(min(bundles, _MAX_TASKS), "bundle").groupBy("bundle").applyInPandas(fit, MODELS)
-
-
-def predict_per_series(features: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``yhat`` from each row's own series' model; null where the series has none."""
-
-    def predict(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        if model.empty:
-            return rows.assign(yhat=np.nan)
-        trees = SmallTrees.from_bytes(model["model"].iloc[0])
-        return rows.assign(yhat=trees.predict(rows[list(FEATURE_NAMES)].to_numpy(float)))
-
-    fitted = models.where("model IS NOT NULL").select("series_id", "model")
-    schema = features.withColumn("yhat", F.lit(None).cast("double")).schema
-    return features.groupBy("series_id").cogroup(fitted.groupBy("series_id")).applyInPandas(predict, schema)
+@dataclass(frozen=True)
+class PerSeriesForecaster(Forecaster):
+    """One row per series with its trees, settings and row counts. A series without trees is predicted as null."""
+
+    models: DataFrame
+
+    @classmethod
+    def fit(cls, features: DataFrame, settings: Boosting = SALES_BOOSTING) -> "PerSeriesForecaster":
+        """Fit each series on its rows whose ``split`` is ``train``. The work is lazy: save, then load."""
+        options = asdict(settings)
+        described = json.dumps({**options, "l2": small_trees.L2_PENALTY})
+
+        def fit_all(bundle: pd.DataFrame) -> pd.DataFrame:
+            train = bundle[bundle["split"] == TRAIN].sort_values("ds")
+            series = {
+                series_id: (rows[list(FEATURE_NAMES)].to_numpy(float), rows["y"].to_numpy())
+                for series_id, rows in train.groupby("series_id")
+            }
+            models = dict(zip(series, fit_bundle(list(series.values()), **options))) if series else {}
+            records = []
+            for series_id, sides in bundle.groupby("series_id")["split"]:
+                train_rows = (sides == TRAIN).sum()
+                model = models[series_id].to_bytes() if train_rows else None
+                records.append((series_id, train_rows, len(sides) - train_rows, described, model))
+            return pd.DataFrame(records)
+
+        cores = features.sparkSession.sparkContext.defaultParallelism
+        bundles = cores * max(1, math.ceil(features.count() / BUNDLE_ROWS / cores))
+        bundle = F.pmod(F.hash("series_id"), bundles).alias("bundle")
+        bundled = features.select("series_id", "ds", "split", "y", *FEATURE_NAMES, bundle)
+        # Few bytes hide much work here, so the task count is fixed rather than left to adaptive coalescing.
+        spread = bundled.repartitionById(min(bundles, _MAX_TASKS), "bundle")
+        return cls(spread.groupBy("bundle").applyInPandas(fit_all, MODELS))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PerSeriesForecaster":
+        """Open the saved table of models."""
+        return cls(spark.read.schema(MODELS).parquet(f"{path}/trees"))
+
+    def save(self, path: str) -> None:
+        """Write the models as a Parquet table, replacing earlier ones."""
+        self.models.write.parquet(f"{path}/trees", mode="overwrite")
+
+    def predict(self, features: DataFrame) -> DataFrame:
+        def predict_rows(trees: SmallTrees, rows: pd.DataFrame) -> np.ndarray:
+            return trees.predict(rows[list(FEATURE_NAMES)].to_numpy(float))
+
+        return self._with_result(features, "yhat", "double", predict_rows)
+
+    def roll_forward(self, starts: DataFrame, steps: int) -> DataFrame:
+        """All steps run in the task that holds the series' trees, so the models are shuffled only once."""
+
+        def roll(trees: SmallTrees, history: list[float], days: np.ndarray) -> list[float]:
+            for day in days[:steps]:
+                lags = [history[-rows] if len(history) >= rows else np.mean(history) for rows in LAGS]
+                means = [np.mean(history[-size:]) for size in ROLLING_SIZES]
+                weekday = day.isoweekday() % 7 + 1
+                history.extend(trees.predict(np.array([[*lags, *means, weekday, weekday in WEEKEND_DAYS]])))
+            return history[-steps:]
+
+        def roll_rows(trees: SmallTrees, rows: pd.DataFrame) -> list[list[float]]:
+            return [roll(trees, list(history), days) for history, days in zip(rows["history"], rows["days"])]
+
+        return self._with_result(starts, "predictions", "array<double>", roll_rows)
+
+    def _with_result(
+        self, rows: DataFrame, name: str, kind: str, compute: Callable[[SmallTrees, pd.DataFrame], object]
+    ) -> DataFrame:
+        """Bring each series' rows together with its trees, and add what ``compute`` makes of them."""
+
+        def apply(own_rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+            if own_rows.empty or model.empty:
+                return own_rows.assign(**{name: None})
+            return own_rows.assign(**{name: compute(SmallTrees.from_bytes(model["model"].iloc[0]), own_rows)})
+
+        fitted = self.models.where("model IS NOT NULL").select("series_id", "model")
+        schema = rows.withColumn(name, F.lit(None).cast(kind)).schema
+        return rows.groupBy("series_id").cogroup(fitted.groupBy("series_id")).applyInPandas(apply, schema)

@@ -4,16 +4,14 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.models.training import Boosting, feature_vector, training_set
+from tillwise.models.training import SALES_BOOSTING, Boosting, feature_vector, training_set
 from tillwise.operators.forecasts import Forecaster
 from tillwise.operators.merging import union_all
+from tillwise.operators.sampling import TRAIN
 from tillwise.session import map_concurrently
-from tillwise.sources.files import plain_name
-
-SALES_BOOSTING = Boosting(trees=800, depth=6, rate=0.03, row_sampling=0.9, feature_sampling=0.9)
 
 _AMOUNTS = ("lag_1", "lag_7", "roll7_mean", "roll28_mean")
 # The size of a series around a day: its four-week mean, unless refunds have all but cancelled that.
@@ -33,11 +31,11 @@ class PooledForecaster(Forecaster):
     trees: GBTRegressionModel
 
     @classmethod
-    def fit(
-        cls, features: DataFrame, settings: Boosting = SALES_BOOSTING, row_count: int | None = None
-    ) -> "PooledForecaster":
-        """Learn ``y`` from all the given feature rows. Pass their ``row_count`` if it is known already."""
-        row_count = features.count() if row_count is None else row_count
+    def fit(cls, features: DataFrame, settings: Boosting = SALES_BOOSTING) -> "PooledForecaster":
+        """Learn ``y`` from the feature rows; if they have a ``split``, only from those that train."""
+        if "split" in features.columns:
+            features = features.where(F.col("split") == TRAIN)
+        row_count = features.count()
         if not row_count:
             raise ValueError("There are no feature rows to train the forecaster on")
         columns = {"features": _inputs(), "label": F.expr("y / _level")}
@@ -45,13 +43,13 @@ class PooledForecaster(Forecaster):
             return cls(GBTRegressor(lossType="squared", **settings.mllib_params()).fit(rows))
 
     @classmethod
-    def load(cls, models_path: str, version: str) -> "PooledForecaster":
-        """Load the model that was saved under a version."""
-        return cls(GBTRegressionModel.load(f"{models_path}/{plain_name(version)}/trees"))
+    def load(cls, spark: SparkSession, path: str) -> "PooledForecaster":
+        """Load a saved model."""
+        return cls(GBTRegressionModel.read().session(spark).load(f"{path}/trees"))
 
-    def save(self, models_path: str, version: str) -> None:
-        """Save the model under a version, replacing an earlier one of that name."""
-        self.trees.write().overwrite().save(f"{models_path}/{plain_name(version)}/trees")
+    def save(self, path: str) -> None:
+        """Save the model, replacing an earlier one."""
+        self.trees.write().overwrite().save(f"{path}/trees")
 
     def predict(self, features: DataFrame) -> DataFrame:
         scored = self.trees.transform(_with_level(features).withColumn("features", _inputs()))

@@ -65,6 +65,13 @@ class Forest:
         }
 
 
+# The default size of each model.
+SALES_BOOSTING = Boosting(trees=800, depth=6, rate=0.03, row_sampling=0.9, feature_sampling=0.9)
+CHURN_BOOSTING = Boosting(trees=300, depth=5, rate=0.05, row_sampling=0.8, feature_sampling=0.8)
+VALUE_FOREST = Forest(trees=300, depth=6, bins=64)
+CONVERSION_FOREST = Forest(trees=200, depth=6, bins=32, min_leaf_rows=5)
+
+
 def feature_vector(inputs: Iterable[ColumnOrName]) -> Column:
     """Numeric columns as the vector that MLlib expects."""
     return array_to_vector(F.array(*inputs).cast("array<double>"))

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.targeting import uplift_segment
 from tillwise.functions.values import quoted
-from tillwise.models.training import Forest, feature_vector, training_set
+from tillwise.models.training import CONVERSION_FOREST, Forest, feature_vector, training_set
 from tillwise.operators.columns import require_columns
 from tillwise.operators.experiment import ARMS, EXPOSURE_KEY, feature_names, in_arm
 from tillwise.session import map_concurrently
 from tillwise.sources import files
 
-CONVERSION_FOREST = Forest(trees=200, depth=6, bins=32, min_leaf_rows=5)
-
 
 @dataclass(frozen=True)
 class UpliftModel:

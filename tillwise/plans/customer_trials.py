@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.values import record
 from tillwise.jobs import customer_models, targeting
-from tillwise.models.churn import CHURN_BOOSTING, churn_trainer
+from tillwise.models.churn import churn_trainer
 from tillwise.models.encoding import Encoder
-from tillwise.models.lifetime_value import VALUE_FOREST, ValueModel, with_value_label
-from tillwise.models.training import Boosting, Forest
-from tillwise.models.uplift import CONVERSION_FOREST, UpliftModel
+from tillwise.models.lifetime_value import ValueModel, with_value_label
+from tillwise.models.training import CHURN_BOOSTING, CONVERSION_FOREST, VALUE_FOREST, Boosting, Forest
+from tillwise.models.uplift import UpliftModel
 from tillwise.operators import evaluation, experiment, purchases, sampling, subscribers
 from tillwise.operators.campaigns import TOP_PERCENT
 from tillwise.operators.experiment import EXPOSURE_KEY

@@ -10,12 +10,12 @@ from tillwise.functions.dates import wall_clock
 from tillwise.jobs import forecasting, retraining, sales
 from tillwise.jobs.runs import JobResult, RunJournal, StepFailed
 from tillwise.jobs.store import set_up_catalog
-from tillwise.models.pooled import SALES_BOOSTING, PooledForecaster, walk_forward
-from tillwise.models.training import Boosting
+from tillwise.models.pooled import PooledForecaster, walk_forward
+from tillwise.models.training import SALES_BOOSTING, Boosting
+from tillwise.models.versions import PER_SERIES
 from tillwise.operators import backtests
 from tillwise.operators.forecast_views import forecasts_side_by_side
 from tillwise.operators.forecasts import HORIZON, LEARNED_VERSION
-from tillwise.operators.sampling import TRAIN
 from tillwise.plans.inputs import STORED_TABLES, trial_store
 from tillwise.scratch import scratch_folder
 from tillwise.sources.tables import read_table, table_path
@@ -64,7 +64,8 @@ def forecaster_train(spark: SparkSession, data_dir: str, settings: Boosting = TR
 
 def per_series_forecaster(spark: SparkSession, data_dir: str, settings: Boosting = SALES_BOOSTING) -> DataFrame:
     """Train and save a forecaster for each series: its prediction for every row of that series."""
-    trained = forecasting.train_per_series(spark, _features(data_dir), scratch_folder(spark), settings)
+    models = scratch_folder(spark)
+    trained = forecasting.train_forecaster(spark, _features(data_dir), models, kind=PER_SERIES, settings=settings)
     return trained.rows.select(*_PREDICTED_ROWS)
 
 
@@ -81,7 +82,7 @@ def forecaster_fair_backtest(
 ) -> DataFrame:
     """The learned forecaster against the baseline on equal terms: unseen folds, and no peeking inside them."""
     features = read_table(spark, data_dir, "feature_store")
-    model = PooledForecaster.fit(backtests.time_split(features).where(F.col("split") == TRAIN), settings)
+    model = PooledForecaster.fit(backtests.time_split(features), settings)
     return backtests.fair_comparison(features, model, horizon)
 
 

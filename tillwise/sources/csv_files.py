@@ -17,7 +17,7 @@ UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
 # RFC 4180: a quote inside a field is doubled, a backslash means nothing and outer spaces are data.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "multiLine": True,
@@ -42,7 +42,7 @@ def read_csv(
     name, in whatever order they come. Other columns are text, or with ``infer`` get the type that all
     their values fit. A file whose header differs from the first one's fails the read.
     """
-    options = {**_DIALECT, "encoding": encoding}
+    options = {**DIALECT, "encoding": encoding}
     header = spark.read.csv(path, **options)
     names = [(rename or {}).get(name, name) for name in trim_headers(header).columns]
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
@@ -58,8 +58,8 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str, encoding: str = UTF_8) -> DataFrame:
     """Overwrite a folder with one CSV file per partition, in partition order, and read it back typed."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite", encoding=encoding)
-    return rows.sparkSession.read.csv(path, rows.schema, encoding=encoding, **_DIALECT)
+    rows.write.options(**DIALECT).csv(path, mode="overwrite", encoding=encoding)
+    return rows.sparkSession.read.csv(path, rows.schema, encoding=encoding, **DIALECT)
 
 
 def _with_inferred_types(rows: DataFrame, names: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from tillwise.operators.experiment import EXPOSURE_KEY, clean_exposures
 from tillwise.scratch import cached
 from tillwise.sources import schemas
 from tillwise.sources.stored import AppendLog, KeyedTable
-from tillwise.streaming.arrivals import CATCH_UP, Pace, arriving_files, for_each_batch, resumable
+from tillwise.streaming.arrivals import CATCH_UP, Arrivals
 
 _INVOICE_KEY = ["customer_id", "invoice"]
 _INVOICES = "customer_id bigint, invoice string"
@@ -21,7 +21,7 @@ _CUSTOMERS = (
 _SCORES = f"{EXPOSURE_KEY} bigint, uplift double, uplift_segment string"
 
 
-def follow_rfm(spark: SparkSession, inbox_path: str, store_path: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def follow_rfm(spark: SparkSession, inbox_path: str, store_path: str, arrivals: Arrivals = CATCH_UP) -> StreamingQuery:
     """Keep every customer's RFM measures current as invoice lines arrive.
 
     A log of the invoices seen so far makes an invoice that spans batches count once. A newer purchase
@@ -40,7 +40,7 @@ def follow_rfm(spark: SparkSession, inbox_path: str, store_path: str, pace: Pace
 
     for table in _rfm_tables(spark, store_path):
         table.create()
-    return for_each_batch(spark, inbox_path, schemas.INVOICE_LINES, store_path, pace, update)
+    return arrivals.follow(spark, inbox_path, schemas.INVOICE_LINES, store_path, update)
 
 
 def current_rfm(spark: SparkSession, store_path: str) -> DataFrame:
@@ -50,12 +50,12 @@ def current_rfm(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def follow_uplift(
-    spark: SparkSession, inbox_path: str, model_path: str, store_path: str, pace: Pace = CATCH_UP
+    spark: SparkSession, inbox_path: str, model_path: str, store_path: str, arrivals: Arrivals = CATCH_UP
 ) -> StreamingQuery:
     """Score arriving exposures with the saved forests. Spark's file sink appends each row exactly once."""
-    exposures = clean_exposures(arriving_files(spark, inbox_path, schemas.EXPOSURES, pace))
+    exposures = clean_exposures(arrivals.read(spark, inbox_path, schemas.EXPOSURES))
     scores = UpliftModel.load(spark, model_path).score(exposures).select(EXPOSURE_KEY, "uplift", "uplift_segment")
-    return resumable(scores, store_path, pace).start(f"{store_path}/scores", "parquet")
+    return arrivals.writer(scores, store_path).start(f"{store_path}/scores", "parquet")
 
 
 def current_uplift(spark: SparkSession, store_path: str) -> DataFrame:
