@@ -19,6 +19,7 @@ from tillwise.operators.experiment import EXPOSURE_KEY
 from tillwise.operators.subscribers import CUSTOMER_KEY
 from tillwise.plans.inputs import read_exposures, read_purchases, read_subscribers, stored
 from tillwise.scratch import materialize, scratch_folder
+from tillwise.session import use_all_cores
 from tillwise.sources.tables import table_path
 
 # Boosted trees grow one after another, each a chain of Spark jobs, so the 300 that the jobs grow by
@@ -89,7 +90,7 @@ def clv_future_spend(
     buyers = materialize(purchases.rfm_with_future_spend(read_purchases(spark, data_dir), days))
     split = sampling.random_split(with_value_label(buyers, "future_spend"), CUSTOMER_KEY)
     model = ValueModel.fit(split.train, split.sizes["train_rows"], settings)
-    return model.predict(split.rows).select(CUSTOMER_KEY, "future_spend", "split", "prediction")
+    return model.predict(use_all_cores(split.rows)).select(CUSTOMER_KEY, "future_spend", "split", "prediction")
 
 
 def uplift_train(spark: SparkSession, data_dir: str, settings: Forest = CONVERSION_FOREST) -> DataFrame:
@@ -111,7 +112,7 @@ def uplift_holdout_deciles(spark: SparkSession, data_dir: str, settings: Forest
     """The lift observed on held-out exposures, per decile of the uplift that the forests predicted."""
     usable = read_exposures(spark, data_dir).where(experiment.in_arm("treated") | experiment.in_arm("control"))
     split = sampling.stratified_split(usable, EXPOSURE_KEY, "conversion", experiment.OUTCOMES)
-    scored = UpliftModel.fit(split.train, settings).score(split.test)
+    scored = UpliftModel.fit(split.train, settings).score(use_all_cores(split.test))
     return experiment.lift_by_quantile(materialize(scored.select(EXPOSURE_KEY, "treatment", "conversion", "uplift")))
 
 

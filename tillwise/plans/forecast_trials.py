@@ -152,7 +152,9 @@ def forecast_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scheduled_retraining(spark: SparkSession, data_dir: str, settings: Boosting = TRIAL_BOOSTING) -> DataFrame:
+def scheduled_retraining(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, settings: Boosting = TRIAL_BOOSTING
+) -> DataFrame:
     """Two turns of the retraining schedule, before and after the order lines reach the feature table.
 
     One row per turn and series: the decision, and the sales that the version in service then forecast.
@@ -160,7 +162,7 @@ def scheduled_retraining(spark: SparkSession, data_dir: str, settings: Boosting
     store = trial_store(spark, data_dir, *STORED_TABLES)
 
     def turn() -> DataFrame:
-        result = retraining.retrain_if_due(spark, store.root, settings=settings)
+        result = retraining.retrain_if_due(spark, store.root, horizon, settings=settings)
         totals = result.rows.where(F.col("model_version") == result.report["serving_version"]).groupBy("series_id")
         decision = [F.lit(value).alias(name) for name, value in result.report.items()]
         return totals.agg(F.sum("yhat").alias("forecast_sales")).select(*decision, "*")

@@ -53,7 +53,9 @@ def follow_uplift(
     spark: SparkSession, inbox_path: str, model_path: str, store_path: str, arrivals: Arrivals = CATCH_UP
 ) -> StreamingQuery:
     """Score arriving exposures with the saved forests. Spark's file sink appends each row exactly once."""
-    exposures = clean_exposures(arrivals.read(spark, inbox_path, schemas.EXPOSURES))
+    # Walking hundreds of trees costs far more than a shuffle, and a batch may be a single file.
+    spread = arrivals.read(spark, inbox_path, schemas.EXPOSURES).repartition(spark.sparkContext.defaultParallelism)
+    exposures = clean_exposures(spread)
     scores = UpliftModel.load(spark, model_path).score(exposures).select(EXPOSURE_KEY, "uplift", "uplift_segment")
     return arrivals.writer(scores, store_path).start(f"{store_path}/scores", "parquet")
 
