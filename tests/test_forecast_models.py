@@ -77,6 +77,13 @@ def test_series_of_zeros_and_refunds_get_finite_predictions(spark, trained):
     assert np.isfinite(trained[1].predict(features).toPandas().yhat).all()
 
 
+def test_a_reopening_store_does_not_distort_the_others(spark):
+    daily = series(spark, steady=[100] * 1_000, reopening=[0.01] * 30 + [5_000])
+    features = drop_warmup(series_features(daily))
+    single_leaf = PooledForecaster.fit(features, replace(SALES_BOOSTING, trees=1, depth=0, row_sampling=1))
+    assert single_leaf.predict(features).where("series_id = 'steady'").first().yhat == pytest.approx(100, rel=0.05)
+
+
 def test_validation_rows_and_row_order_do_not_influence_the_model(spark, tiny_dir, folder):
     original = table_path(tiny_dir, "feature_store")
     tampered = backtests.time_split(spark.read.parquet(original)).withColumn("y", F.expr("if(split = 'valid', 1e9, y)"))

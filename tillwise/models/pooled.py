@@ -18,6 +18,8 @@ _AMOUNTS = ("lag_1", "lag_7", "roll7_mean", "roll28_mean")
 _LEVEL = """coalesce(
     nullifzero(greatest(abs(roll28_mean), abs(roll7_mean) / 4, abs(lag_1) / 28, abs(lag_7) / 28)), 1D
 )"""
+# A dormant store that reopens jumps to any multiple of its level, which must not drown out all other series.
+MAX_MULTIPLE = 30
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class PooledForecaster(Forecaster):
         row_count = features.count()
         if not row_count:
             raise ValueError("There are no feature rows to train the forecaster on")
-        columns = {"features": _inputs(), "label": F.expr("y / _level")}
+        multiple = F.expr(f"least(greatest(y / _level, -{MAX_MULTIPLE}), {MAX_MULTIPLE})")
+        columns = {"features": _inputs(), "label": multiple}
         with training_set(_with_level(features), ["series_id", "ds"], row_count, **columns) as rows:
             return cls(GBTRegressor(lossType="squared", **settings.mllib_params()).fit(rows))
 

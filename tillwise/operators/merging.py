@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack frames by column name, keeping repeated rows. With ``fill_missing``, absent columns are null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=fill_missing), frames)
 
 
 def upsert_rows(stored: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:

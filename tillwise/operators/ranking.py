@@ -57,12 +57,11 @@ class KeyRanges:
     def sampled(cls, rows: DataFrame, order: Order) -> "KeyRanges":
         """Ranges of about equal size, estimated from a sample. The sample affects balance, never results."""
         whole, row_count = cls._undivided(rows, order), rows.count()
-        sample_size = _range_count(rows, row_count) * SAMPLES_PER_RANGE
-        if sample_size <= SAMPLES_PER_RANGE:
-            return whole
-        sample = rows.sample(min(1.0, sample_size / row_count), seed=0).select(whole.key.alias("key"))
-        keys = sample.limit(2 * sample_size).sortWithinPartitions("key").select(F.to_json("key", _EXACT_JSON)).collect()
-        return replace(whole, boundaries=[key for (key,) in keys[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]])
+        count = _range_count(rows, row_count)
+        size = count * SAMPLES_PER_RANGE
+        sample = rows.sample(size / max(size, row_count), seed=0).select(whole.key.alias("key")).limit(2 * size)
+        keys = [key for (key,) in sample.sortWithinPartitions("key").select(F.to_json("key", _EXACT_JSON)).collect()]
+        return replace(whole, boundaries=[keys[len(keys) * number // count] for number in range(1, count) if keys])
 
     @classmethod
     def hashed(cls, rows: DataFrame, order: Order) -> "KeyRanges":
@@ -231,7 +230,7 @@ def _as_ranges(rows: DataFrame, order: Order | KeyRanges) -> KeyRanges:
 def _range_count(rows: DataFrame, row_count: int) -> int:
     """Enough ranges to keep all cores busy and every sort small, but no tiny ones."""
     wanted = max(RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, row_count // TARGET_RANGE_ROWS)
-    return min(wanted, row_count // MIN_RANGE_ROWS, MAX_RANGES)
+    return max(2, min(wanted, row_count // MIN_RANGE_ROWS, MAX_RANGES))
 
 
 def _range_starts(rows: DataFrame, ranges: KeyRanges, groups: Sequence[Column]) -> list[list[int]]:

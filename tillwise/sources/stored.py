@@ -64,6 +64,8 @@ class StoredTable(ABC):
         files.write_record(self.spark, f"{self._folder(commit)}/{_MARKER}", {})
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select().limit(0).to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _conform(self, rows: DataFrame) -> DataFrame:

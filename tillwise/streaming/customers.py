@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.models.uplift import UpliftModel
 from tillwise.operators import purchases
 from tillwise.operators.experiment import EXPOSURE_KEY, clean_exposures
+from tillwise.operators.merging import union_all
 from tillwise.scratch import cached
 from tillwise.sources import schemas
 from tillwise.sources.stored import AppendLog, KeyedTable
@@ -30,10 +31,12 @@ def follow_rfm(spark: SparkSession, inbox_path: str, store_path: str, arrivals:
 
     def update(lines: DataFrame, batch: str) -> None:
         seen, customers = _rfm_tables(lines.sparkSession, store_path)
-        with cached(purchases.invoice_totals(purchases.clean_purchases(lines))) as arrived:
-            known = seen.read().join(arrived, _INVOICE_KEY, "left_semi")
+        with (
+            cached(purchases.invoice_totals(purchases.clean_purchases(lines))) as arrived,
+            cached(seen.read().join(arrived, _INVOICE_KEY, "left_semi")) as known,
+        ):
             counted_before = known.select("customer_id", F.lit(-1).alias("frequency"))
-            activity = customers.read().unionByName(arrived, True).unionByName(counted_before, True)
+            activity = union_all([customers.read(), arrived, counted_before], fill_missing=True)
             # The log is written last, so that a replayed batch never takes its own invoices for old ones.
             customers.replace(purchases.with_recency(purchases.add_activity(activity)), batch)
             seen.append(arrived.where("invoice IS NOT NULL").join(known, _INVOICE_KEY, "left_anti"), batch)
