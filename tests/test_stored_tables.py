@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Crash, assert_same_rows, crash_before_commit, frame
-from tillwise.operators.merging import explain_upsert
+from tillwise.operators.merging import with_merge_action
 from tillwise.sources.stored import AppendLog, KeyedTable
 
 SCHEMA = "id int, value int"
@@ -33,7 +33,8 @@ def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_slices(spark, tab
 
 
 def test_merge_actions(spark):
-    explained = explain_upsert(frame(spark, SCHEMA, FIRST), frame(spark, SCHEMA, STAGED), ["id"])
+    after, before = frame(spark, SCHEMA, MERGED), frame(spark, SCHEMA, FIRST)
+    explained = with_merge_action(after, before, ["id"], was_staged=F.col("id") > 10)
     assert_same_rows(explained, [(1, 1, "kept"), (11, None, "updated"), (12, 3, "inserted")])
 
 

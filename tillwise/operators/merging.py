@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,13 +17,8 @@ def upsert_rows(stored: DataFrame, staged: DataFrame, keys: Sequence[str]) -> Da
     return stored.join(staged, list(keys), "left_anti").unionByName(staged)
 
 
-def explain_upsert(stored: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The result of ``upsert_rows`` with a ``merge_action``: ``kept``, ``updated`` or ``inserted``."""
-    values = F.struct(*[name for name in stored.columns if name not in keys])
-    paired = stored.select(*keys, values.alias("old")).join(
-        staged.select(*keys, values.alias("new")), list(keys), "full"
-    )
-    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    return paired.withColumn("merged", F.coalesce("new", "old")).select(
-        *keys, "merged.*", action.alias("merge_action")
-    )
+def with_merge_action(after: DataFrame, before: DataFrame, keys: Sequence[str], was_staged: Column) -> DataFrame:
+    """Tell for each row of a table whether an upsert ``kept``, ``updated`` or ``inserted`` it."""
+    known = before.select(*keys, F.lit(True).alias("_existed"))
+    action = F.when(~was_staged, "kept").when(F.col("_existed"), "updated").otherwise("inserted")
+    return after.join(known, list(keys), "left").withColumn("merge_action", action).drop("_existed")
