@@ -27,6 +27,21 @@ def test_a_query_takes_options_and_writes_its_rows(spark, tiny_dir, folder):
     assert {row.horizon for row in spark.read.parquet(f"{folder}/out").collect()} == {5, 9}
 
 
+def test_a_model_can_be_supplied_and_the_rows_filtered(tiny_dir, capsys):
+    model = ["--model-weights", '{"lag_1": 0}', "--model-intercept", "12.5"]
+    assert cli.main(["recursive-forecast-linear", tiny_dir, *model, "--where", "series_id = 'GLOBAL'"]) == 0
+    assert capsys.readouterr().out.count("12.5") == 14
+
+
+def test_repeating_a_run_id_appends_nothing(tiny_dir, folder, capsys):
+    command = ["publish-forecasts", f"{tiny_dir}/feature_store.parquet", folder, "--run-id", "monday"]
+    logged = []
+    for _ in range(2):
+        assert cli.main(command) == 0
+        logged.append(json.loads(capsys.readouterr().out)["logged_forecasts"])
+    assert logged[0] > logged[1] == 0
+
+
 def test_training_commands_default_to_full_size_models():
     parser = cli.build_parser()
     sizes = {"train-forecaster": 800, "train-churn": 300, "train-lifetime-value": 300, "train-uplift": 200}

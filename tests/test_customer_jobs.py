@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same_rows, run_sql, write_text
 from tillwise.jobs import customer_data, targeting
@@ -40,7 +41,9 @@ def test_a_subscriber_file_of_another_layout_is_typed_by_its_values(spark, folde
     path = write_text(folder, "in.csv", "customer_id,seats,tier,churn\nA-1,3,gold,No\nB-2,,,Yes\n")
     roles = customer_data.inspect_subscribers(spark, path).rows.orderBy("column_no").collect()
     assert [row.column_role for row in roles] == ["id", "numeric", "categorical", "label"]
-    clean = customer_data.store_clean_subscribers(spark, path, f"{folder}/clean", schema="churn string")
+    with pytest.raises(SparkRuntimeException, match="customer_id is missing or not of type bigint"):
+        customer_data.store_clean_subscribers(spark, path, f"{folder}/clean")
+    clean = customer_data.store_clean_subscribers(spark, path, f"{folder}/clean", id_type="string")
     assert_same_rows(clean.rows, [("A-1", 3, "gold", "No"), ("B-2", None, None, "Yes")])
 
 

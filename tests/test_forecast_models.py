@@ -84,6 +84,12 @@ def test_a_reopening_store_does_not_distort_the_others(spark):
     assert single_leaf.predict(features).where("series_id = 'steady'").first().yhat == pytest.approx(100, rel=0.05)
 
 
+def test_training_needs_a_training_row(spark):
+    only_validation = backtests.time_split(drop_warmup(series_features(series(spark, A=range(8)))))
+    with pytest.raises(ValueError, match="no feature rows"):
+        PooledForecaster.fit(only_validation, STUMPS)
+
+
 def test_validation_rows_and_row_order_do_not_influence_the_model(spark, tiny_dir, folder):
     original = table_path(tiny_dir, "feature_store")
     tampered = backtests.time_split(spark.read.parquet(original)).withColumn("y", F.expr("if(split = 'valid', 1e9, y)"))

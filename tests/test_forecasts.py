@@ -36,7 +36,9 @@ def test_the_baseline_is_frozen_for_a_whole_fold(spark):
 
 
 def test_the_time_split_truncates(spark):
-    sides = backtests.time_split(series(spark, A=ramp(1218), B=[5])).groupBy("series_id", "split").count()
+    rows = series(spark, A=ramp(1218), B=[5])
+    assert backtests.time_split_sizes(rows).collect() == [(974, 245)]
+    sides = backtests.time_split(rows).groupBy("series_id", "split").count()
     assert_same_rows(sides, [("A", "train", 974), ("A", "valid", 244), ("B", "valid", 1)])
 
 

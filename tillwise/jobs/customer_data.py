@@ -1,4 +1,8 @@
-"""Jobs that clean the three raw customer files. ``rename`` maps a file's header names to the library's."""
+"""Jobs that clean the three raw customer files.
+
+``rename`` maps a file's header names to the library's. ``id_type`` is the type of ``customer_id``: pass
+``string`` where ids are not whole numbers.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,6 +15,7 @@ from tillwise.operators.experiment import EXPOSURE_KEY, clean_exposures, summari
 from tillwise.operators.merging import union_all
 from tillwise.operators.ranking import find_cuts
 from tillwise.operators.sampling import with_row_ids
+from tillwise.operators.subscribers import CUSTOMER_KEY
 from tillwise.scratch import materialize
 from tillwise.session import concurrently
 from tillwise.sources import schemas
@@ -18,6 +23,7 @@ from tillwise.sources.csv_files import LATIN_1, read_csv
 from tillwise.sources.tables import write_table
 
 EXTRACT_ROWS = 8_000_000
+ID_TYPE = "bigint"
 
 
 def inspect_subscribers(
@@ -32,29 +38,39 @@ def store_clean_subscribers(
     spark: SparkSession,
     subscribers_csv: str,
     clean_path: str,
-    schema: str = schemas.SUBSCRIBERS,
-    null_words: Sequence[str] = (),
     rename: Mapping[str, str] | None = None,
+    id_type: str = ID_TYPE,
+    null_words: Sequence[str] = (),
 ) -> JobResult:
-    """Clean the account list for churn modelling. Columns that ``schema`` lacks get an inferred type."""
+    """Clean the account list for churn modelling. Columns beyond the declared ones get an inferred type."""
+    schema = _with_id_type(schemas.SUBSCRIBERS, id_type)
     raw = read_csv(spark, subscribers_csv, schema, rename=rename, infer=True, null_words=null_words)
-    return store_output("store_clean_subscribers", subscribers.clean_subscribers(raw), clean_path)
+    clean = _keyed(subscribers.clean_subscribers(raw), CUSTOMER_KEY)
+    return store_output("store_clean_subscribers", clean, clean_path)
 
 
 def store_clean_purchases(
-    spark: SparkSession, invoices_csv: str, clean_path: str, rename: Mapping[str, str] | None = None
+    spark: SparkSession,
+    invoices_csv: str,
+    clean_path: str,
+    rename: Mapping[str, str] | None = None,
+    id_type: str = ID_TYPE,
 ) -> JobResult:
     """Keep the valid purchases of Latin-1 invoice files, and report how many have no readable date."""
-    clean, undated = _read_purchases(spark, invoices_csv, rename), F.count_if(F.isnull("invoice_time"))
+    clean, undated = _read_purchases(spark, invoices_csv, rename, id_type), F.count_if(F.isnull("invoice_time"))
     return store_output("store_clean_purchases", clean, clean_path, unreadable_dates=undated)
 
 
 def store_rfm(
-    spark: SparkSession, invoices_csv: str, rfm_path: str, rename: Mapping[str, str] | None = None
+    spark: SparkSession,
+    invoices_csv: str,
+    rfm_path: str,
+    rename: Mapping[str, str] | None = None,
+    id_type: str = ID_TYPE,
 ) -> JobResult:
     """Store each buyer's recency, frequency and monetary value from Latin-1 invoice files."""
-    activity = purchases.customer_activity(_read_purchases(spark, invoices_csv, rename))
-    rfm = purchases.with_recency(activity).select("customer_id", *purchases.RFM_MEASURES)
+    activity = purchases.customer_activity(_read_purchases(spark, invoices_csv, rename, id_type))
+    rfm = purchases.with_recency(activity).select(CUSTOMER_KEY, *purchases.RFM_MEASURES)
     stored, counts = concurrently(
         lambda: write_table(rfm, rfm_path),
         activity.selectExpr("count(*) AS row_count", "zeroifnull(sum(undated_lines)) AS unreadable_dates").first,
@@ -66,11 +82,12 @@ def store_clean_exposures(
     spark: SparkSession,
     exposures_csv: str,
     clean_path: str,
-    keys: Sequence[str] = (EXPOSURE_KEY,),
     rename: Mapping[str, str] | None = None,
+    id_type: str = ID_TYPE,
+    keys: Sequence[str] = (EXPOSURE_KEY,),
 ) -> JobResult:
     """Clean the whole experiment log into its keys, numeric features, treatment and conversion."""
-    clean = clean_exposures(_read_exposures(spark, exposures_csv, rename), keys)
+    clean = clean_exposures(_read_exposures(spark, exposures_csv, rename, id_type), keys)
     return store_output("store_clean_exposures", clean, clean_path)
 
 
@@ -86,7 +103,7 @@ def extract_first_exposures(
     The cuts are found on the ids alone, and each smaller extract is taken from the next larger one.
     Returns a summary of each extract as read back.
     """
-    log = _read_exposures(spark, exposures_csv, rename)
+    log = _read_exposures(spark, exposures_csv, rename, ID_TYPE)
     caps = sorted(set(row_caps), reverse=True)
     cuts = find_cuts(materialize(log.select(EXPOSURE_KEY)), [EXPOSURE_KEY], [F.lit(True)] * len(caps), lambda _: caps)
     source, summaries = clean_exposures(log), []
@@ -97,11 +114,22 @@ def extract_first_exposures(
     return finished("extract_first_exposures", union_all(summaries), log_rows=cuts[0].total, extract_rows=sizes)
 
 
-def _read_exposures(spark: SparkSession, exposures_csv: str, rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Read the raw experiment log. A log without ids is numbered as it is read."""
-    log = read_csv(spark, exposures_csv, schemas.EXPOSURES, rename=rename)
-    return log if EXPOSURE_KEY in log.columns else with_row_ids(log, EXPOSURE_KEY)
+def _read_exposures(spark: SparkSession, path: str, rename: Mapping[str, str] | None, id_type: str) -> DataFrame:
+    return _keyed(read_csv(spark, path, _with_id_type(schemas.EXPOSURES, id_type), rename=rename), EXPOSURE_KEY)
+
+
+def _read_purchases(spark: SparkSession, path: str, rename: Mapping[str, str] | None, id_type: str) -> DataFrame:
+    lines = read_csv(spark, path, _with_id_type(schemas.INVOICE_LINES, id_type), LATIN_1, rename)
+    return purchases.clean_purchases(lines)
+
+
+def _with_id_type(schema: str, id_type: str) -> str:
+    return schema.replace(f"{CUSTOMER_KEY} {ID_TYPE}", f"{CUSTOMER_KEY} {id_type}")
 
 
-def _read_purchases(spark: SparkSession, invoices_csv: str, rename: Mapping[str, str] | None) -> DataFrame:
-    return purchases.clean_purchases(read_csv(spark, invoices_csv, schemas.INVOICE_LINES, LATIN_1, rename))
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
+    """Splits and joins rest on the key: number a file that has none, and refuse a row whose key is unreadable."""
+    if key not in rows.columns:
+        return with_row_ids(rows, key)
+    problem = f"A row's {key} is missing or not of type {rows.schema[key].dataType.simpleString()}"
+    return rows.withColumn(key, F.coalesce(key, F.raise_error(problem)))

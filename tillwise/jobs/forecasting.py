@@ -19,7 +19,6 @@ from tillwise.operators import backtests, forecasts, metric_views, monitoring
 from tillwise.operators.forecasts import BASELINE_VERSION, HORIZON, LEARNED_VERSION
 from tillwise.operators.merging import union_all
 from tillwise.operators.profiling import describe_approximately
-from tillwise.operators.sampling import TRAIN
 from tillwise.scratch import materialize
 from tillwise.session import concurrently
 from tillwise.sources import files
@@ -61,11 +60,10 @@ def train_forecaster(
 
     Returns all rows with their side of the split, predicted by the model as reloaded.
     """
-    rows = backtests.time_split(feature_table(spark, features_path).read().drop("updated_at"))
-    is_train = F.col("split") == TRAIN
+    features = feature_table(spark, features_path).read().drop("updated_at")
+    rows = backtests.time_split(features)
     model, sizes = concurrently(
-        lambda: forecaster_class(kind).fit(rows, settings),
-        rows.agg(F.count_if(is_train).alias("train_rows"), F.count_if(~is_train).alias("valid_rows")).first,
+        lambda: forecaster_class(kind).fit(rows, settings), backtests.time_split_sizes(features).first
     )
     record = save_version(spark, model, models_path, version, settings=asdict(settings), **sizes.asDict())
     return finished("train_forecaster", load_version(spark, models_path, version).predict(rows), **record)

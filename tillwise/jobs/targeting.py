@@ -97,6 +97,7 @@ def run_targeting(
     value: Forest = VALUE_FOREST,
     uplift: Forest = CONVERSION_FOREST,
     rename: Mapping[str, str] | None = None,
+    id_type: str = customer_data.ID_TYPE,
 ) -> JobResult:
     """Clean, train, score and rank, from the three raw files. Pass the id of a stopped run to resume it.
 
@@ -109,17 +110,17 @@ def run_targeting(
     both_keys = (EXPOSURE_KEY, CUSTOMER_KEY)
     branches = [
         named_steps(
-            partial(customer_data.store_clean_subscribers, spark, subscribers_csv, subscribers, rename=rename),
+            partial(customer_data.store_clean_subscribers, spark, subscribers_csv, subscribers, rename, id_type),
             partial(customer_models.train_churn, spark, subscribers, models["churn"], settings=churn),
             partial(customer_models.score_churn, spark, subscribers, models["churn"], scores["churn"]),
         ),
         named_steps(
-            partial(customer_data.store_rfm, spark, invoices_csv, rfm, rename=rename),
+            partial(customer_data.store_rfm, spark, invoices_csv, rfm, rename, id_type),
             partial(customer_models.train_lifetime_value, spark, rfm, models["clv"], settings=value),
             partial(customer_models.score_lifetime_value, spark, rfm, models["clv"], scores["clv"]),
         ),
         named_steps(
-            partial(customer_data.store_clean_exposures, spark, exposures_csv, exposures, both_keys, rename),
+            partial(customer_data.store_clean_exposures, spark, exposures_csv, exposures, rename, id_type, both_keys),
             partial(customer_models.train_uplift, spark, exposures, models["uplift"], settings=uplift),
             partial(customer_models.score_uplift, spark, exposures, models["uplift"], scores["uplift"]),
         ),

@@ -35,14 +35,14 @@ class PooledForecaster(Forecaster):
     @classmethod
     def fit(cls, features: DataFrame, settings: Boosting = SALES_BOOSTING) -> "PooledForecaster":
         """Learn ``y`` from the feature rows; if they have a ``split``, only from those that train."""
+        row_count = features.count()
         if "split" in features.columns:
             features = features.where(F.col("split") == TRAIN)
-        row_count = features.count()
-        if not row_count:
-            raise ValueError("There are no feature rows to train the forecaster on")
         multiple = F.expr(f"least(greatest(y / _level, -{MAX_MULTIPLE}), {MAX_MULTIPLE})")
         columns = {"features": _inputs(), "label": multiple}
         with training_set(_with_level(features), ["series_id", "ds"], row_count, **columns) as rows:
+            if not rows.count():
+                raise ValueError("There are no feature rows to train the forecaster on")
             return cls(GBTRegressor(lossType="squared", **settings.mllib_params()).fit(rows))
 
     @classmethod

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.accuracy import mae, mape
+from tillwise.functions.values import sum_or_zero
 from tillwise.operators.features import LOOKBACK, by_date
 from tillwise.operators.forecasts import BASELINE_ROWS, HORIZON, Forecaster
 from tillwise.operators.sampling import TRAIN
@@ -29,6 +30,14 @@ def time_split(rows: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataF
     return rows.withColumn("split", F.when(position < F.floor(length * train_fraction), TRAIN).otherwise(VALID))
 
 
+def time_split_sizes(rows: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """One row with the sizes of both sides of ``time_split``, from the series' lengths alone."""
+    length = F.col("count")
+    train = F.floor(length * train_fraction)
+    lengths = rows.groupBy("series_id").count()
+    return lengths.agg(sum_or_zero(train).alias("train_rows"), sum_or_zero(length - train).alias("valid_rows"))
+
+
 def with_folds(rows: DataFrame, horizons: Sequence[int] = (HORIZON,)) -> DataFrame:
     """Repeat the rows for each ``horizon`` and cut each series into folds of that many rows.
 
