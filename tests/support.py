@@ -107,10 +107,10 @@ def crash_before_commit(table: str = "") -> Iterator[None]:
     """Let writes to the table whose path ends in ``table`` store their files and then die uncommitted."""
     commit = stored.StoredTable._mark_committed
 
-    def commit_or_crash(self, name: str) -> None:
+    def commit_or_crash(self, name: str, **contents) -> None:
         if self.path.endswith(table):
             raise Crash
-        commit(self, name)
+        commit(self, name, **contents)
 
     with patch.object(stored.StoredTable, "_mark_committed", commit_or_crash):
         yield

@@ -60,6 +60,15 @@ def test_a_named_batch_is_applied_once_whatever_came_between(spark, table):
     assert_same_rows(table.read(), MERGED)
 
 
+def test_the_newest_of_many_commits_is_read_and_superseded_ones_may_vanish(spark, table):
+    for value in range(11):
+        table.replace(frame(spark, SCHEMA, [(11, value)]), batch=str(99 - value))
+    for folder in table.superseded_folders():
+        for file in Path(folder.removeprefix("file:")).glob("*.parquet"):
+            file.write_bytes(b"")
+    assert_same_rows(table.read(), [(1, 1), (11, 10)])
+
+
 def test_loading_into_a_filled_table_loses_nothing(spark, table):
     table.load(frame(spark, SCHEMA, [(2, 5)]), "imported")
     assert_same_rows(table.read(), [*FIRST, (2, 5)])

@@ -52,8 +52,8 @@ DEFAULT_POLICY = RetrainingPolicy()
 
 def latest_decision(spark: SparkSession, store_path: str) -> Decision | None:
     """The newest decision, which names the version in service."""
-    paths = files.glob(spark, f"{Store.at(store_path).models}/decisions/*.json")
-    return Decision(**files.read_record(spark, paths[-1])) if paths else None
+    path = files.last_match(spark, f"{Store.at(store_path).models}/decisions/*.json")
+    return Decision(**files.read_record(spark, path)) if path else None
 
 
 def retrain_if_due(

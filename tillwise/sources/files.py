@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,12 +30,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
+def names_in(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, a file's own name, or nothing if the path is absent."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    return (status.getPath().getName() for status in statuses)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -43,6 +43,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path of ``glob``, without fetching the others from the JVM. Hadoop returns them sorted."""
+    file_system, location = _locate(spark, pattern)
+    statuses = file_system.globStatus(location)
+    return statuses[-1].getPath().toString() if statuses else None
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write one JSON record as a file of its own. Dates and times become ISO text."""
     content = json.dumps(record, indent=2, default=lambda value: value.isoformat()).encode()

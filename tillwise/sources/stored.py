@@ -7,6 +7,7 @@ committed already, which makes it safe to replay.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +56,14 @@ class StoredTable(ABC):
         return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
 
     def _holds_ordinary_files(self) -> bool:
-        return any(not name.startswith((_COMMIT, "_", ".")) for name in files.names_in(self.spark, self.path))
+        visible = (name for name in files.names_in(self.spark, self.path) if not name.startswith(("_", ".")))
+        return not next(visible, _COMMIT).startswith(_COMMIT)
 
     def _folder(self, commit: str) -> str:
         return f"{self.path}/{_COMMIT}{files.plain_name(commit)}"
 
-    def _mark_committed(self, commit: str) -> None:
-        files.write_record(self.spark, f"{self._folder(commit)}/{_MARKER}", {})
+    def _mark_committed(self, commit: str, **contents: Any) -> None:
+        files.publish_record(self.spark, f"{self._folder(commit)}/{_MARKER}", contents)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -98,8 +100,8 @@ class AppendLog(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per key, cut into slices so that a change rewrites only the slices it touches.
 
-    ``slice_by`` derives a date or a small number from the key. Commits are numbered, and each slice is
-    read from the newest one that holds it. The table expects one writer at a time.
+    ``slice_by`` derives a date or a small number from the key. Commits are numbered, and the newest
+    marker tells which commit holds each slice. The table expects one writer at a time.
     """
 
     def __init__(
@@ -129,14 +131,17 @@ class KeyedTable(StoredTable):
         if self.has_batch(batch):
             return
         self.create()
-        commit = f"{self._next_version():0{_VERSION_DIGITS}d}" + (f".{batch}" if batch else "")
+        newest = self._newest_marker()
+        version = newest["version"] + 1
+        commit = f"{version:0{_VERSION_DIGITS}d}" + (f".{batch}" if batch else "")
         sliced = self._conform(rows).withColumn(_SLICE, self._slice)
         if self._is_sliced:
             # Gathers each slice into few files, while a large slice is still split over many tasks.
             sliced = sliced.hint("rebalance", _SLICE)
         writer = sliced.sortWithinPartitions(_SLICE, *self.keys).write.partitionBy(_SLICE)
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(commit), mode="overwrite")
-        self._mark_committed(commit)
+        written = map(_slice_name, files.glob(self.spark, f"{self._folder(commit)}/{_SLICE}=*"))
+        self._mark_committed(commit, version=version, slices=newest["slices"] | dict.fromkeys(written, commit))
 
     def load(self, rows: DataFrame, batch: str) -> None:
         (self.upsert if self._live_folders() else self.replace)(rows, batch)
@@ -147,11 +152,14 @@ class KeyedTable(StoredTable):
 
     def superseded_folders(self) -> list[str]:
         """Slice folders that new readers no longer use, for a retention policy to expire."""
-        return sorted(set(self._slice_folders()) - set(self._live_folders()))
+        committed = set(self._committed_folders())
+        folders = files.glob(self.spark, f"{self.path}/{_COMMIT}*/{_SLICE}=*")
+        live = tuple(folder.removeprefix(self.path) for folder in self._live_folders())
+        return [folder for folder in folders if folder.rpartition("/")[0] in committed and not folder.endswith(live)]
 
-    def _next_version(self) -> int:
-        names = [folder.rpartition(f"/{_COMMIT}")[2] for folder in self._committed_folders()]
-        return int(names[-1][:_VERSION_DIGITS]) + 1 if names else 0
+    def _newest_marker(self) -> dict[str, Any]:
+        marker = files.last_match(self.spark, f"{self.path}/{_COMMIT}*/{_MARKER}")
+        return files.read_record(self.spark, marker) if marker else {"version": -1, "slices": {}}
 
     def _touched_slices(self, staged: DataFrame) -> Collection[str]:
         """One pass finds the slices to rewrite and refuses keys that are missing or staged twice."""
@@ -168,13 +176,8 @@ class KeyedTable(StoredTable):
         return {row[_SLICE] for row in slices}
 
     def _live_folders(self) -> list[str]:
-        return list({_slice_name(folder): folder for folder in self._slice_folders()}.values())
-
-    def _slice_folders(self) -> list[str]:
-        """All committed slice folders, oldest commit first."""
-        committed = set(self._committed_folders())
-        folders = files.glob(self.spark, f"{self.path}/{_COMMIT}*/{_SLICE}=*")
-        return [folder for folder in folders if folder.rpartition("/")[0] in committed]
+        slices = self._newest_marker()["slices"]
+        return [f"{self._folder(commit)}/{_SLICE}={name}" for name, commit in slices.items()]
 
 
 def daily_table(spark: SparkSession, path: str, schema: str, *further_keys: str) -> KeyedTable:
