@@ -41,4 +41,4 @@ def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
     """The labels that result from applying two tables of labels in turn."""
-    return relabelled(first, "label", second).unionByName(second.join(first.select("node"), "node", "left_anti"))
+    return second.join(first.select("node"), "node", "left_anti").unionByName(relabelled(first, "label", second))

@@ -43,7 +43,7 @@ class MinHasher:
 
     def similarity(self, left: Column, right: Column) -> Column:
         """The estimated Jaccard similarity, 0 to 1, of the texts behind two fingerprints; null if one is null."""
-        lowest_bits = sum(1 << bit for bit in range(0, 64, self.bits))
+        lowest_bits = sum(1 << bit for bit in range(0, 64, self.bits)) if self.bits > 1 else -1
 
         def differing_bins(difference: Column) -> Column:
             folded = _union(F.shiftrightunsigned(difference, bit) for bit in range(self.bits))
