@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: labels say which documents offend, and the model finds the sentences.
 
 A sentence offends with a logistic probability of its distinct words and their character n-grams, and a document offends
-if any sentence does (noisy-or). The likelihood of the document labels is maximised directly. Weights are sparse and
-never negative, so harmless words can neither add up to a verdict nor hide an insult.
+if any sentence does (noisy-or). The likelihood of the document labels is maximised directly. Only features that abound
+in offending documents get a weight, and never a negative one, so harmless words can neither add up to a verdict nor
+hide an insult.
 """
 
 import re
@@ -26,14 +27,17 @@ _CLOSING_TOKEN = r"""[.!?。！？]["'”»)\]]*$"""
 _LOCATED = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
 _RESULT = "score double, sentences array<struct<start:bigint,end:bigint,score:double>>"
 # The log odds of a sentence without any weighted feature. Such sentences add nothing to a document's score.
-_HARMLESS_LOGIT = -7.0
+_HARMLESS_LOGIT = -6.0
 _HARMLESS_HAZARD = np.logaddexp(0, _HARMLESS_LOGIT)
+# A feature is a suspect if it is more than this many times as frequent in offending texts.
+_LEAST_EXCESS = 3
+_PENALTY = 20
 _STEPS = 300
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature hashes with their weights, and the hazard of offending for reasons that no sentence shows."""
+    """Feature hashes with their weights, and the hazard of offending for reasons that no sentence shows."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -56,11 +60,9 @@ class ToxicityModel:
         return cls.fit_texts(*labelled_sample(docs, labels, label_col, bound, id_col, text_col))
 
     @classmethod
-    def fit_texts(
-        cls, texts: pa.Array, labels: np.ndarray, max_features: int = 4_000, sparsity: float = 0.5
-    ) -> "ToxicityModel":
-        """Weigh the ``max_features`` features most tied to label 1, under an L1 penalty of ``sparsity``."""
-        features = _suspect_features(texts, labels, max_features)
+    def fit_texts(cls, texts: pa.Array, labels: np.ndarray, max_features: int = 4_000) -> "ToxicityModel":
+        """Weigh the ``max_features`` features most tied to label 1. The looser the tie, the stiffer the L2 penalty."""
+        features, surprise = _suspect_features(texts, labels, max_features)
         evidence = _Evidence.stacked([_Evidence.of(texts[rows], features) for rows in _slices(texts)])
         step = count(1)
 
@@ -69,7 +71,7 @@ class ToxicityModel:
             hazards = leak + evidence.hazards(logits)
             by_hazard = 1 + labels / np.expm1(-hazards)
             # The penalty sets in slowly, since a weight near 0 has too little effect to withstand it.
-            penalty = sparsity * min(1, 2 * next(step) / _STEPS) ** 3
+            penalty = _PENALTY * weights * (min(1, 2 * next(step) / _STEPS) / surprise) ** 3
             return [evidence.by_feature(by_hazard[evidence.docs] * sigmoid(logits)) + penalty, by_hazard.sum() * leak]
 
         weights, log_leak = descend([np.zeros(len(features)), np.full(1, 3.0)], gradients, _STEPS, rate=0.15, floor=0)
@@ -193,8 +195,8 @@ def _feature_uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, spread[owners]
 
 
-def _suspect_features(texts: pa.Array, labels: np.ndarray, limit: int) -> np.ndarray:
-    """The sorted features whose excess in offending texts is least likely to be chance, by the likelihood ratio."""
+def _suspect_features(texts: pa.Array, labels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that most surely abound in offending texts, and the log likelihood ratio of that."""
     sides = [texts.filter(pa.array(chosen)) for chosen in (labels >= 0.5, labels < 0.5)]
     features = np.zeros(0, np.uint64)
     for rows in _slices(sides[0]):
@@ -207,8 +209,9 @@ def _suspect_features(texts: pa.Array, labels: np.ndarray, limit: int) -> np.nda
             counts[side] += np.bincount(numbers, uses[found], len(features))
             totals[side] += uses.sum()
     if not totals.all():
-        return features[:0]
+        return features[:0], np.zeros(0)
+    totals[0] *= _LEAST_EXCESS
     expected = counts.sum(axis=0) * totals / totals.sum()
     surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0) * (counts[0] > np.maximum(1, expected[0]))
-    best = np.argsort(-surprise, kind="stable")[:limit]
-    return np.sort(features[best[surprise[best] > 0]])
+    best = np.argsort(-surprise, kind="stable")[: min(limit, np.count_nonzero(surprise > 0.01))]
+    return features[best], surprise[best]
