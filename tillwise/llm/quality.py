@@ -14,13 +14,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm import chunks
 from tillwise.llm.chunks import Tokens
 from tillwise.llm.frames import whole_text
 from tillwise.llm.training import SampleBound, descend, labelled_sample, sigmoid
+from tillwise.operators.sampling import SEED
 
 # The runs of characters that a word's shape reduces to one symbol. Punctuation stays as it is.
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "0"))
@@ -82,14 +83,17 @@ class Network:
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, inputs: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 400, seed: int = 42) -> "Network":
-        """Train on the first four fifths of rows that are in random order, and calibrate on the rest."""
+    def fit(cls, inputs: np.ndarray, labels: np.ndarray, hidden: int = 32, steps: int = 300) -> "Network":
+        """Train on the first four fifths of pooled rows that are in random order, and calibrate on the rest."""
         width = inputs.shape[1]
         if len(set(labels)) < 2:
-            prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-            return cls(np.zeros(width), np.ones(width), [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.array([prior])])
+            prior = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
+            return cls(np.zeros(width), np.ones(width), [np.zeros((width, 1)), np.zeros(1), np.zeros(1), prior])
         cut = len(labels) - int(len(labels) * _CALIBRATION_SHARE)
-        centre, scale = inputs.mean(axis=0), inputs.std(axis=0) + 1e-3
+        # The three poolings get the same total variance, or the many axes of the mean would drown the other two.
+        variances = inputs.var(axis=0)
+        variances[:-2] = variances[:-2].sum()
+        centre, scale = inputs.mean(axis=0), np.sqrt(variances / width) + 1e-4
         rows, targets = (inputs[:cut] - centre) / scale, labels[:cut]
 
         def gradients(first, first_bias, second, second_bias):
@@ -98,8 +102,8 @@ class Network:
             back = np.outer(errors, second) * (units > 0)
             return [rows.T @ back + first, back.sum(axis=0), units.T @ errors + second, errors.sum(keepdims=True)]
 
-        random = np.random.default_rng(seed)
-        start = [random.normal(0, width**-0.5, (width, hidden)), np.zeros(hidden), random.normal(0, 0.1, hidden), np.zeros(1)]
+        draw = np.random.default_rng(SEED).normal
+        start = [draw(0, width**-0.5, (width, hidden)), np.zeros(hidden), draw(0, 0.1, hidden), np.zeros(1)]
         layers = descend(start, gradients, steps, rate=0.02)
         logits = cls(centre, scale, layers).logits(inputs[cut:])
         return cls(centre, scale, layers, fitted_temperature(logits, labels[cut:]))
@@ -166,7 +170,7 @@ class QualityModel:
         """The scores of a chunk of texts."""
         return pa.array(sigmoid(self.network.logits(self.vectors.pooled(texts))).round(9))
 
-    def _probability(self, text_col: str):
+    def _probability(self, text_col: str) -> Column:
         return chunks.by_chunk(QualityModel.probabilities, self, whole_text(text_col), "double")
 
 
