@@ -28,7 +28,7 @@ def test_rejected_lines_are_quarantined_with_their_text(spark, folder):
     # Made up for the test: deliberately corrupted order lines.
     text = 'order_date,sales_amount,product_name\n01-01-2024,-0,a\nsoon,x," say ""hi"" "\n01-01-2024,"7,95",b\n'
     result = sales.take_in_order_lines(spark, write_text(folder, "in.csv", text), f"{folder}/out")
-    assert result.report == {"ok": 1, "bad_date": 1, "bad_amount": 1}
+    assert result.report == {"delivered": 3, "accepted": 1, "rejected": 2, "ok": 1, "bad_date": 1, "bad_amount": 1}
     assert spark.read.parquet(f"{folder}/out/outcome=accepted").select("ds", "amount").collect() == [(day(0), 0.0)]
     assert_same_rows(
         spark.read.parquet(f"{folder}/out/outcome=quarantine").select("line_status", "raw_line"),

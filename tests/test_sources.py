@@ -25,7 +25,9 @@ def test_columns_are_matched_by_trimmed_and_renamed_header(spark, folder):
     path = write_text(folder, "in.csv", "extra, Unit.Price ,quantity\n£é,1.5,oops\n,,3\n", "latin-1")
     rows = read_csv(spark, path, "quantity bigint, price double, absent int", LATIN_1, {"Unit.Price": "price"})
     assert rows.dtypes == [("extra", "string"), ("price", "double"), ("quantity", "bigint")]
-    assert rows.collect() == [("£é", 1.5, None), (None, None, 3)]
+    assert rows.drop("quantity").collect() == [("£é", 1.5), (None, None)]
+    with pytest.raises(Exception, match="quantity is missing or not of type bigint: oops"):
+        rows.collect()
 
 
 def test_undeclared_columns_can_be_inferred(spark, folder):

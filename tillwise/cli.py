@@ -133,6 +133,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
         form = {"type": json.loads, "metavar": "JSON"}
     elif get_origin(annotation) is Sequence:
         form = {"type": get_args(annotation)[0], "nargs": "*"}
+    elif annotation is bool:
+        form = {"action": argparse.BooleanOptionalAction}
     else:
         form = {"type": annotation}
     parser.add_argument(f"--{_dashed(name)}", default=default, help="default: %(default)s", **form)

@@ -24,6 +24,8 @@ BOOLEAN_TEXT = r"(?i)\A(?:true|false)\z"
 _FOREIGN_CHARACTER = "[^0-9+.eE -]"
 # Expanding a long exponent into digits could stall a task, so those amounts never reach the decimal cast.
 _SHORT_EXPONENT_TEXT = rf"\A *{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,2}})? *\z"
+_POINT_ZERO_TEXT = r"\A *[+-]?[0-9]+\.0* *\z"
+_DECIMAL_PARTS = r"\A *([+-]?)([0-9]*)\.?([0-9]*)[eE]?([+-]?[0-9]*)"
 MONEY_TYPE = "decimal(30,15)"
 
 
@@ -36,6 +38,19 @@ def parse_number(value: ColumnOrName, default: float | None = None) -> Column:
     return finite if default is None else F.coalesce(finite, F.lit(default))
 
 
+def parse_whole_number(text: ColumnOrName) -> Column:
+    """The text as a 64-bit integer if it is exactly one, however written: ``13085.0``, `` 2`` and ``1.5e3`` are."""
+    text = column(text)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, group) for group in range(1, 5))
+    digits = F.regexp_replace(F.concat(whole, fraction), r"(?<!0)0++\z", "")
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int").cast("long"))
+    zeros = power + F.length(whole) - F.length(digits)
+    padded = F.concat(sign, digits, F.repeat(F.lit("0"), zeros))
+    spelled_out = F.when(digits == "", "0").when(zeros.between(0, 18), padded)
+    plain = F.when(text.rlike(INTEGER_TEXT), text).when(text.rlike(_POINT_ZERO_TEXT), F.substring_index(text, ".", 1))
+    return plain.when(text.rlike(DECIMAL_TEXT), spelled_out).try_cast("bigint")
+
+
 def parse_money(value: ColumnOrName) -> Column:
     """The value as a fixed-point decimal, which sums exactly; null if unreadable or too large to fit."""
     text = column(value).cast("string")

@@ -1,7 +1,9 @@
 """Jobs that clean the three raw customer files.
 
 ``rename`` maps a file's header names to the library's. ``id_type`` is the type of ``customer_id``: pass
-``string`` where ids are not whole numbers.
+``string`` where ids are not whole numbers. ``one_line_records`` promises that no field holds a line break, which lets
+a single large file be read in parallel. A ragged line or an unreadable number fails a job, except for
+``take_in_invoice_lines``, which sets such lines aside.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,21 +11,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.jobs.runs import JobResult, finished, store_output
+from tillwise.jobs.runs import JobResult, finished, sort_lines, store_output
 from tillwise.operators import purchases, subscribers
+from tillwise.operators.columns import require_columns
 from tillwise.operators.experiment import EXPOSURE_KEY, clean_exposures, summarize_extract
 from tillwise.operators.merging import union_all
 from tillwise.operators.ranking import find_cuts
 from tillwise.operators.sampling import with_row_ids
 from tillwise.operators.subscribers import CUSTOMER_KEY
-from tillwise.scratch import materialize
+from tillwise.scratch import materialize, scratch_folder
 from tillwise.session import concurrently
 from tillwise.sources import schemas
-from tillwise.sources.csv_files import LATIN_1, read_csv
+from tillwise.sources.csv_files import (
+    LATIN_1,
+    UTF_8,
+    check_fields,
+    numbered_records,
+    read_csv,
+    read_fields,
+    strictly_typed,
+)
 from tillwise.sources.tables import write_table
 
 EXTRACT_ROWS = 8_000_000
 ID_TYPE = "bigint"
+RECORD_KEY = "record_no"
 
 
 def inspect_subscribers(
@@ -49,6 +61,26 @@ def store_clean_subscribers(
     return store_output("store_clean_subscribers", clean, clean_path)
 
 
+def take_in_invoice_lines(
+    spark: SparkSession,
+    invoices_csv: str,
+    output_path: str,
+    rename: Mapping[str, str] | None = None,
+    id_type: str = ID_TYPE,
+) -> JobResult:
+    """Type a loosely written Latin-1 invoice export and account for every line of it.
+
+    Under ``output_path``, ``outcome=accepted`` holds the sound lines and ``outcome=quarantine`` the others, with their
+    raw text and the reason. Both keep the fields as ``delivered``. A rejected line has no numbers.
+    """
+    fields = read_fields(spark, invoices_csv, LATIN_1, rename)
+    lines = check_fields(fields, _with_id_type(schemas.INVOICE_LINES, id_type))
+    numbers = ("quantity", "price", CUSTOMER_KEY)
+    if_sound = {name: F.expr(f"if(line_status = 'ok', {name}, NULL)") for name in numbers}
+    lines = require_columns(lines, numbers, "invoice lines").withColumns(if_sound)
+    return sort_lines("take_in_invoice_lines", lines, output_path)
+
+
 def store_clean_purchases(
     spark: SparkSession,
     invoices_csv: str,
@@ -85,28 +117,43 @@ def store_clean_exposures(
     rename: Mapping[str, str] | None = None,
     id_type: str = ID_TYPE,
     keys: Sequence[str] = (EXPOSURE_KEY,),
+    one_line_records: bool = False,
 ) -> JobResult:
     """Clean the whole experiment log into its keys, numeric features, treatment and conversion."""
-    clean = clean_exposures(_read_exposures(spark, exposures_csv, rename, id_type), keys)
+    clean = clean_exposures(_read_exposures(spark, exposures_csv, rename, id_type, one_line_records), keys)
     return store_output("store_clean_exposures", clean, clean_path)
 
 
+def import_experiment_log(
+    spark: SparkSession,
+    exposures_csv: str,
+    clean_path: str,
+    rename: Mapping[str, str] | None = None,
+    one_line_records: bool = False,
+) -> JobResult:
+    """Clean an experiment log that has no ids, keying each record by ``record_no``, its position from 1."""
+    fields = numbered_records(read_fields(spark, exposures_csv, UTF_8, rename, one_line_records), RECORD_KEY)
+    clean = clean_exposures(strictly_typed(fields, schemas.EXPOSURES), [RECORD_KEY])
+    return store_output("import_experiment_log", clean, clean_path)
+
+
 def extract_first_exposures(
     spark: SparkSession,
     exposures_csv: str,
     extracts_path: str,
     row_caps: Sequence[int] = (EXTRACT_ROWS,),
     rename: Mapping[str, str] | None = None,
+    one_line_records: bool = False,
 ) -> JobResult:
     """Store exactly the first rows of the log, cleaned, in a folder ``row_cap=<n>`` for each cap.
 
-    The cuts are found on the ids alone, and each smaller extract is taken from the next larger one.
-    Returns a summary of each extract as read back.
+    The files are parsed once, into Parquet. The cuts are found on the ids alone, and each smaller extract is
+    taken from the next larger one. Returns a summary of each extract as read back.
     """
-    log = _read_exposures(spark, exposures_csv, rename, ID_TYPE)
+    log = _read_exposures(spark, exposures_csv, rename, ID_TYPE, one_line_records)
+    source, summaries = write_table(clean_exposures(log), scratch_folder(spark)), []
     caps = sorted(set(row_caps), reverse=True)
-    cuts = find_cuts(materialize(log.select(EXPOSURE_KEY)), [EXPOSURE_KEY], [F.lit(True)] * len(caps), lambda _: caps)
-    source, summaries = clean_exposures(log), []
+    cuts = find_cuts(source.select(EXPOSURE_KEY), [EXPOSURE_KEY], [F.lit(True)] * len(caps), lambda _: caps)
     for cap, cut in zip(caps, cuts):
         source = write_table(source.where(cut.selected), f"{extracts_path}/row_cap={cap}")
         summaries.append(summarize_extract(source).select(F.lit(cap).cast("bigint").alias("row_cap"), "*"))
@@ -114,8 +161,11 @@ def extract_first_exposures(
     return finished("extract_first_exposures", union_all(summaries), log_rows=cuts[0].total, extract_rows=sizes)
 
 
-def _read_exposures(spark: SparkSession, path: str, rename: Mapping[str, str] | None, id_type: str) -> DataFrame:
-    return _keyed(read_csv(spark, path, _with_id_type(schemas.EXPOSURES, id_type), rename=rename), EXPOSURE_KEY)
+def _read_exposures(
+    spark: SparkSession, path: str, rename: Mapping[str, str] | None, id_type: str, one_line_records: bool
+) -> DataFrame:
+    schema = _with_id_type(schemas.EXPOSURES, id_type)
+    return _keyed(read_csv(spark, path, schema, rename=rename, one_line_records=one_line_records), EXPOSURE_KEY)
 
 
 def _read_purchases(spark: SparkSession, path: str, rename: Mapping[str, str] | None, id_type: str) -> DataFrame:

@@ -70,6 +70,20 @@ def store_output(job: str, rows: DataFrame, path: str, **figures: Column) -> Job
     return finished(job, stored, **measured.first().asDict())
 
 
+def sort_lines(job: str, lines: DataFrame, path: str) -> JobResult:
+    """Finish a job by writing checked lines, in one pass, to ``outcome=accepted`` and ``outcome=quarantine``.
+
+    Only rejected lines keep their ``raw_line``. The report counts the lines by outcome and by ``line_status``.
+    """
+    outcome = F.expr("if(line_status = 'ok', 'accepted', 'quarantine')")
+    lines = lines.withColumns({"raw_line": F.expr("if(line_status = 'ok', NULL, raw_line)"), "outcome": outcome})
+    lines.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="outcome")
+    stored = lines.sparkSession.read.schema(lines.schema).parquet(path)
+    counts = dict(stored.groupBy("line_status").count().collect())
+    delivered, accepted = sum(counts.values()), counts.get("ok", 0)
+    return finished(job, stored, delivered=delivered, accepted=accepted, rejected=delivered - accepted, **counts)
+
+
 class StepFailed(RuntimeError):
     """A step of a run raised an error; later steps did not start."""
 

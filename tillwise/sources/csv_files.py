@@ -1,29 +1,33 @@
 """CSV deliveries and exports that keep every field as it was written.
 
-Fields may hold line breaks, so Spark reads one file per task: deliver large extracts as many files.
+Every field is read as text and typed afterwards, so nothing is lost unnoticed: ``read_csv`` fails on a damaged line,
+and ``check_fields`` says what is wrong with it. Fields may hold line breaks, so Spark reads one file per task. A caller
+who knows that they hold none passes ``one_line_records``, and a file of any size is then read in parallel.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructField, StructType
 
+from tillwise.functions.parsing import parse_number, parse_whole_number
 from tillwise.functions.values import quoted
 from tillwise.operators.columns import trim_headers
 from tillwise.operators.profiling import column_kinds
+from tillwise.scratch import materialize
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
 # RFC 4180: a quote inside a field is doubled, a backslash means nothing and outer spaces are data.
-DIALECT = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {**_QUOTING, "header": True, "multiLine": True}
+# The text of a line that has more or fewer fields than its header; otherwise null.
+RAGGED_LINE = "_ragged_line"
+
 _TYPE_OF_KIND = {"integer": "bigint", "decimal": "double", "boolean": "boolean", "text": "string"}
 
 
@@ -35,33 +39,129 @@ def read_csv(
     rename: Mapping[str, str] | None = None,
     infer: bool = False,
     null_words: Sequence[str] = (),
+    one_line_records: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header. Empty fields are null; words such as ``NA`` only if in ``null_words``.
 
-    Header names are trimmed, then mapped through ``rename``, and take their type from ``schema`` by
-    name, in whatever order they come. Other columns are text, or with ``infer`` get the type that all
-    their values fit. A file whose header differs from the first one's fails the read.
+    Columns take their type from ``schema`` by name, in whatever order they come. Others are text, or with
+    ``infer`` get the type that all their values fit. See ``read_fields`` and ``strictly_typed`` for what fails.
     """
-    options = {**DIALECT, "encoding": encoding}
-    header = spark.read.csv(path, **options)
-    names = [(rename or {}).get(name, name) for name in trim_headers(header).columns]
-    declared = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
-    layout = StructType(
-        [StructField(raw, declared.get(name, StringType())) for raw, name in zip(header.columns, names)]
-    )
-    rows = spark.read.csv(path, layout, enforceSchema=False, **options).toDF(*names)
+    fields = read_fields(spark, path, encoding, rename, one_line_records)
     if null_words:
-        rows = rows.replace(list(null_words), None)
-    undeclared = [name for name in names if name not in declared]
+        fields = fields.replace(list(null_words), None, [quoted(name) for name in _field_names(fields)])
+    rows = strictly_typed(fields, schema)
+    declared = _declared(schema)
+    undeclared = [name for name in rows.columns if name not in declared]
     return _with_inferred_types(rows, undeclared) if infer and undeclared else rows
 
 
+def read_fields(
+    spark: SparkSession,
+    path: str,
+    encoding: str = UTF_8,
+    rename: Mapping[str, str] | None = None,
+    one_line_records: bool = False,
+) -> DataFrame:
+    """Every field as text, and ``RAGGED_LINE``. Header names are trimmed and then mapped through ``rename``.
+
+    A file whose header differs from the first one's fails the read.
+    """
+    header = spark.read.csv(path, encoding=encoding, **DIALECT | {"multiLine": not one_line_records})
+    names = [(rename or {}).get(name, name) for name in trim_headers(header).columns]
+    reader = spark.read.options(**field_options(encoding, one_line_records), enforceSchema=False)
+    return reader.csv(path, field_layout(header.columns)).toDF(*names, RAGGED_LINE)
+
+
+def field_layout(names: Sequence[str]) -> StructType:
+    """The schema with which to read fields of these names."""
+    return StructType([StructField(name, StringType()) for name in (*names, RAGGED_LINE)])
+
+
+def field_options(encoding: str, one_line_records: bool = False) -> dict:
+    """Reader options for ``field_layout``. The parser must see all fields to count them, whichever are used."""
+    shape = {"multiLine": not one_line_records, "columnPruning": False, "columnNameOfCorruptRecord": RAGGED_LINE}
+    return {**DIALECT, **shape, "encoding": encoding}
+
+
+def strictly_typed(fields: DataFrame, schema: str | None) -> DataFrame:
+    """Type the fields. Using a ragged line fails the job, as does using a value that does not fit its type.
+
+    Blanks and ``NaN`` in a typed column mean that the value is missing.
+    """
+    types, ragged = _typed_columns(fields, schema), F.col(RAGGED_LINE)
+    wrong_shape = F.raise_error(F.concat(F.lit("A line has the wrong number of fields: "), ragged))
+
+    def typed(name: str) -> Column:
+        value = text = F.col(quoted(name))
+        if name in types:
+            problem = F.concat(F.lit(f"A row's {name} is missing or not of type {types[name].simpleString()}: "), text)
+            is_filled = ~F.trim(text).isin("", "NaN")
+            value = F.coalesce(_parsed(text, types[name]), F.when(is_filled, F.raise_error(problem)))
+        return F.when(ragged.isNull(), value).otherwise(wrong_shape).alias(name)
+
+    return fields.select(*map(typed, _field_names(fields)))
+
+
+def check_fields(fields: DataFrame, schema: str) -> DataFrame:
+    """Type the fields where possible, and add ``line_status`` and the ``raw_line`` with every field as delivered.
+
+    The status is ``bad_shape`` for a ragged line, ``bad_number`` or ``bad_value`` if a filled field does not fit its
+    numeric or other type, and else ``ok``. The struct ``delivered`` keeps each field as text.
+    """
+    types, delivered = _typed_columns(fields, schema), F.struct(*map(quoted, _field_names(fields)))
+    rows = fields.withColumn("delivered", delivered)
+    rows = rows.withColumns({name: _parsed(F.col(quoted(name)), kind) for name, kind in types.items()})
+
+    def any_lost(is_numeric: bool) -> Column:
+        names = [name for name, kind in types.items() if isinstance(kind, IntegralType | DoubleType) == is_numeric]
+        lost = [F.isnull(quoted(name)) & F.col("delivered")[name].isNotNull() for name in names]
+        return reduce(or_, lost, F.lit(False))
+
+    status = F.when(F.isnotnull(RAGGED_LINE), "bad_shape")
+    status = status.when(any_lost(is_numeric=True), "bad_number").when(any_lost(is_numeric=False), "bad_value")
+    raw_line = F.coalesce(RAGGED_LINE, F.to_csv("delivered", _QUOTING))
+    return rows.withColumns({"line_status": status.otherwise("ok"), "raw_line": raw_line}).drop(RAGGED_LINE)
+
+
+def numbered_records(fields: DataFrame, name: str) -> DataFrame:
+    """Number the records of ``read_fields`` from 1 in the order of their files, however those are split.
+
+    The files are parsed once and the records are never shuffled: each split needs only the sizes of those before it,
+    which come from a table with one row per split.
+    """
+    source = fields.metadataColumn("_metadata")
+    split = {"_file": source["file_path"], "_start": source["file_block_start"]}
+    records = materialize(fields.withColumns({**split, "_place": F.monotonically_increasing_id()}))
+    sizes = records.groupBy(*split).agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+    shift = F.sum("size").over(Window.orderBy(*split)) - F.col("size") - F.col("first") + 1
+    shifted = records.join(F.broadcast(sizes.select(*split, shift.alias("_shift"))), list(split))
+    return shifted.select(F.expr("_place + _shift").alias(name), *map(quoted, fields.columns))
+
+
 def write_csv(rows: DataFrame, path: str, encoding: str = UTF_8) -> DataFrame:
     """Overwrite a folder with one CSV file per partition, in partition order, and read it back typed."""
     rows.write.options(**DIALECT).csv(path, mode="overwrite", encoding=encoding)
     return rows.sparkSession.read.csv(path, rows.schema, encoding=encoding, **DIALECT)
 
 
+def _field_names(fields: DataFrame) -> list[str]:
+    return [name for name in fields.columns if name != RAGGED_LINE]
+
+
+def _declared(schema: str | None) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
+
+
+def _typed_columns(fields: DataFrame, schema: str | None) -> dict[str, DataType]:
+    return {name: kind for name, kind in _declared(schema).items() if name in fields.columns and kind != StringType()}
+
+
+def _parsed(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, IntegralType):
+        return parse_whole_number(text).try_cast(kind)
+    return parse_number(text) if isinstance(kind, DoubleType) else text.try_cast(kind)
+
+
 def _with_inferred_types(rows: DataFrame, names: list[str]) -> DataFrame:
     kinds = column_kinds(rows.select(*map(quoted, names))).select("column_name", "kind").collect()
     return rows.withColumns({name: F.col(quoted(name)).cast(_TYPE_OF_KIND[kind]) for name, kind in kinds})

@@ -4,6 +4,8 @@ ORDER_LINES = (
     "row_id bigint, order_id bigint, order_date string, store_code string, sales_region string, "
     "category string, product_name string, sales_amount string, loaded_at timestamp_ntz"
 )
+# In files, an order id is any label, such as CA-2016-1.
+ORDER_LINE_FILES = ORDER_LINES.replace("order_id bigint", "order_id string")
 SUBSCRIBERS = (
     "customer_id bigint, tenure bigint, support_calls bigint, monthly_charges double, total_charges string, "
     "plan_type string, internet_service string, payment_method string, paperless boolean, churn string"
