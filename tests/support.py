@@ -121,6 +121,15 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def records_moved(spark: SparkSession, job_group: str) -> tuple[int, int]:
+    """How many rows the jobs of a group read from files and wrote to files, by Spark's own task metrics."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    numbers = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
 def _is_close(got, wanted) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(map(_is_close, got, wanted))

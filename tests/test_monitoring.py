@@ -6,9 +6,11 @@ from statistics import mean
 import pytest
 
 from tests.support import assert_same_rows, day, frame, series
-from tillwise.operators import monitoring
+from tillwise.operators import monitoring, running_drift
+from tillwise.scratch import materialize
 
 LOG = "series_id string, ds date, created_at int, yhat double"
+ERRORS = "series_id string, model_version string, ds date, abs_error double"
 ACTUAL = 10.0
 
 
@@ -43,7 +45,20 @@ def test_the_history_divides_its_pairs_from_the_28th_on(spark):
     *_, before, last = monitoring.drift_history(errors).orderBy("ds").collect()
     assert before[2:] == pytest.approx((27, 53 / 27, 53 / 27, 1))
     assert last[2:] == pytest.approx((28, 3, 1, 3))
-    assert monitoring.current_drift(errors, ["series_id"]).collect() == [last]
+
+
+def test_running_states_equal_the_history_after_late_days_and_corrections(spark):
+    draw, truth, states = random.Random(5), {}, frame(spark, running_drift.STATES, [])
+    for size in (10, 25, 3, 30):
+        arrived = {(name, "m", day(n)): draw.random() for name in "AB" for n in draw.sample(range(50), size)}
+        rows = [(*key, error, truth.get(key)) for key, error in arrived.items()]
+        changes = frame(spark, f"{ERRORS}, old_error double", rows)
+        states, truth = materialize(running_drift.updated_states(states, changes)), truth | arrived
+    errors = frame(spark, ERRORS, [(*key, error) for key, error in truth.items()])
+    history = monitoring.drift_history(errors, running_drift.KEYS)
+    last_rows = {row.series_id: row for row in history.orderBy("ds").collect()}
+    figures = running_drift.figures(states).withColumnRenamed("window_end", "ds")
+    assert_same_rows(figures.select(history.columns), last_rows.values())
 
 
 def test_models_are_compared_on_shared_days_only_and_a_tie_keeps_the_baseline(spark):

@@ -96,3 +96,34 @@ def test_ordinary_parquet_is_readable_but_never_written_to(spark, folder):
 def test_a_mistyped_path_is_not_an_empty_table(spark, folder):
     with pytest.raises(FileNotFoundError):
         AppendLog(spark, f"{folder}/absent", SCHEMA).read()
+
+
+def test_many_small_appends_are_folded_into_few_folders(spark, folder, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.stored._FOLD_AT", 5)
+    log = AppendLog(spark, folder, SCHEMA)
+    for number in range(12):
+        log.append(frame(spark, SCHEMA, [(number, 1)]), f"batch{number}")
+    assert len({file.rpartition("/")[0] for file in log.read().inputFiles()}) < 6
+    assert_same_rows(log.read(), [(number, 1) for number in range(12)])
+    assert log.read_batch("batch2").collect() == [(2, 1)]
+    assert log.append(frame(spark, SCHEMA, FIRST), "batch2") == 0
+
+
+def test_an_append_that_is_overtaken_takes_the_next_marker(spark, folder):
+    class Overtaken(AppendLog):
+        def _mark_committed(self, commit, **contents):
+            AppendLog(spark, folder, SCHEMA).append(frame(spark, SCHEMA, STAGED), "rival")
+            super()._mark_committed(commit, **contents)
+
+    assert Overtaken(spark, folder, SCHEMA).append(frame(spark, SCHEMA, FIRST), "mine") == 2
+    assert_same_rows(AppendLog(spark, folder, SCHEMA).read(), FIRST + STAGED)
+
+
+def test_the_newest_added_row_counts_before_and_after_folding(spark, table, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.stored._FOLD_AT", 5)
+    for number in range(5):
+        table.add(frame(spark, SCHEMA, [(11, number), (13, number)]), f"batch{number}")
+    table.add(frame(spark, SCHEMA, STAGED), "last")
+    assert table.superseded_folders()
+    assert_same_rows(table.read(), [*MERGED, (13, 4)])
+    assert_same_rows(table.read(slices=[0, 7]), FIRST[:1])

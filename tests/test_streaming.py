@@ -109,7 +109,7 @@ def test_an_invoice_across_batches_counts_once_and_absent_customers_age(spark, t
     lines = read_table(spark, tiny_dir, "invoice_lines")
     part = F.pmod(F.hash("stock_code"), 3)
     deliver(lines.where(part == 0), inbox)
-    crash_in("invoices", lambda: customers.follow_rfm(spark, inbox, store))
+    crash_in("customers", lambda: customers.follow_rfm(spark, inbox, store))
     for number in (1, 2):
         deliver(lines.where(part == number), inbox)
     customers.follow_rfm(spark, inbox, store, Arrivals(files_per_batch=1)).awaitTermination()

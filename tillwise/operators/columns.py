@@ -49,6 +49,12 @@ def select_features(rows: DataFrame, exclude: Collection[str]) -> tuple[list[str
     )
 
 
+def among_values_of(rows: DataFrame, name: str, few: int = 200) -> Column:
+    """A filter that every value of the column passes. If they are few it lists them, so that scans skip the rest."""
+    values = [value for (value,) in rows.select(name).distinct().take(few + 1)]
+    return F.col(name).isin(values) if len(values) <= few else F.lit(True)
+
+
 def in_list(name: str, values: Sequence) -> Column:
     """A filter for a multiple choice, in which choosing nothing means choosing everything."""
     return F.col(name).isin(*values) if values else F.lit(True)

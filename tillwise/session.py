@@ -1,7 +1,8 @@
 """Start a Spark session and keep its cores busy."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -27,6 +28,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. A stream started in it keeps them."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan over all cores before costly per-row work. A large one is split enough and stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if absent."""
     file_system, location = _locate(spark, path)
@@ -62,12 +68,12 @@ def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None
 
 
 def publish_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Write a new JSON record so that it appears whole or not at all."""
+    """Write a new JSON record so that it appears whole or not at all. One that is there already stays."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_record(spark, draft, record)
     file_system, location = _locate(spark, path)
-    if not file_system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"Could not publish {path}")
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise (FileExistsError if file_system.exists(location) else OSError)(f"Could not publish {path}")
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:

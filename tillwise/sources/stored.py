@@ -1,26 +1,34 @@
 """Parquet tables that a stopped job cannot damage and a repeated job cannot double.
 
-Every write goes to a folder of its own and counts only once its marker file exists. Committed files
-never change, so readers need no lock. A write that names its ``batch`` is skipped if that batch is
-committed already, which makes it safe to replay.
+Every write goes to a folder of its own and counts only once its numbered marker exists. The newest marker lists the
+folders that make up each slice of the table, oldest first. Committed files never change, so readers need no lock. A
+write that names its ``batch`` is skipped if that batch is committed already, which makes it safe to replay.
+
+Small writes only add a folder. Once several of similar size have gathered they are folded into one, so the number of
+folders to read and the number of times that a row is rewritten both grow with the logarithm of the table's size.
 """
 
 from abc import ABC, abstractmethod
+from bisect import bisect
 from collections.abc import Callable, Collection, Sequence
+from itertools import count, zip_longest
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators.merging import upsert_rows
+from tillwise.operators.merging import union_all, upsert_rows
 from tillwise.sources import files, schemas
-from tillwise.sources.tables import write_table
 
 _COMMIT = "commit-"
-_MARKER = "_COMMITTED"
+_MARKERS = "_markers"
 _SLICE = "slice"
-_VERSION_DIGITS = 10
+_WHOLE = "all"
+_FOLD_AT = 8
+
+# For each slice, the (commit, bytes) of its folders.
+Slices = dict[str, list]
 
 
 class StoredTable(ABC):
@@ -35,35 +43,105 @@ class StoredTable(ABC):
         """Start an empty table unless there is one already."""
         if self._holds_ordinary_files():
             raise ValueError(f"{self.path} holds ordinary files; import them into a new location first")
-        files.make_folder(self.spark, self.path)
+        files.make_folder(self.spark, f"{self.path}/{_MARKERS}")
 
-    def read(self) -> DataFrame:
-        """The rows committed so far. Later commits do not change the returned frame."""
+    def read(self, slices: Collection | None = None) -> DataFrame:
+        """The rows committed so far, or at least those of the given slices. Later commits do not change the frame."""
         if not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"No table at {self.path}")
-        return self._scan([self.path] if self._holds_ordinary_files() else self._live_folders())
+        if self._holds_ordinary_files():
+            return self._scan([self.path])
+        live = self._newest_marker()["slices"]
+        return self._rows_of(live if slices is None else {name: live[name] for name in live.keys() & map(str, slices)})
 
     @abstractmethod
     def load(self, rows: DataFrame, batch: str) -> None:
         """Take over the rows of an existing table of the same kind."""
 
+    def has_batch(self, batch: str | None) -> bool:
+        """Whether a batch of that name is committed."""
+        return self._commit_of(batch) is not None
+
+    def superseded_folders(self) -> list[str]:
+        """Slice folders that new readers no longer use, for a retention policy to expire."""
+        newest = self._newest_marker()
+        markers = map(self._marker, range(newest["version"]))
+        earlier = {folder for marker in markers for folder in self._folders(marker["slices"])}
+        return sorted(path for path in earlier - set(self._folders(newest["slices"])) if files.exists(self.spark, path))
+
     @abstractmethod
-    def _live_folders(self) -> list[str]:
-        """The folders that make up the table now."""
+    def _rows_of(self, slices: Slices) -> DataFrame:
+        """The rows that the given folders stand for together."""
 
-    def _committed_folders(self, pattern: str = "*") -> list[str]:
-        markers = files.glob(self.spark, f"{self.path}/{_COMMIT}{pattern}/{_MARKER}")
-        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+    @abstractmethod
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Overwrite a commit's folder with one subfolder per slice."""
 
-    def _holds_ordinary_files(self) -> bool:
-        visible = (name for name in files.names_in(self.spark, self.path) if not name.startswith(("_", ".")))
-        return not next(visible, _COMMIT).startswith(_COMMIT)
+    def _add(self, rows: DataFrame, batch: str) -> None:
+        self._store(rows, batch, batch, lambda _, old, new: [*old, new])
+        due = {name: run for name, parts in self._newest_marker()["slices"].items() if (run := _due_for_folding(parts))}
 
-    def _folder(self, commit: str) -> str:
-        return f"{self.path}/{_COMMIT}{files.plain_name(commit)}"
+        def in_place_of_run(name: str, old: list, new: list) -> list:
+            first = old.index(due[name][0]) if due[name][0] in old else 0
+            last = first + len(due[name])
+            return [*old[:first], new, *old[last:]] if old[first:last] == due[name] else old
+
+        if due:
+            self._store(self._rows_of(due), f"{batch}.folded", None, in_place_of_run)
+
+    def _store(self, rows: DataFrame, label: str, batch: str | None, place: Callable[[str, list, list], list]) -> None:
+        """Write rows, and commit ``place(slice, its folders, the new one)`` for each slice that they fall in."""
+        self.create()
+        commit = f"{self._newest_marker()['version'] + 1:010d}.{files.plain_name(label)}"
+        folder = f"{self.path}/{_COMMIT}{commit}"
+        self._write(self._conform(rows), folder)
+        written = files.glob(self.spark, f"{folder}/{_SLICE}=*")
+        sizes = {path.rpartition("=")[2]: files.size_of(self.spark, path) for path in written}
+        while True:
+            newest = self._newest_marker()
+            live = newest["slices"]
+            live |= {name: place(name, live.get(name, []), [commit, size]) for name, size in sizes.items()}
+            try:
+                return self._mark_committed(commit, version=newest["version"] + 1, batch=batch, slices=live)
+            except FileExistsError:
+                continue
 
     def _mark_committed(self, commit: str, **contents: Any) -> None:
-        files.publish_record(self.spark, f"{self._folder(commit)}/{_MARKER}", contents)
+        if contents["batch"]:
+            files.write_record(self.spark, f"{self._claims(contents['batch'])}/{contents['version']}", {})
+        files.publish_record(self.spark, self._marker_path(contents["version"]), {"commit": commit, **contents})
+
+    def _commit_of(self, batch: str | None) -> str | None:
+        """A batch notes each marker that it tries for. It is committed if one of those names it."""
+        claimed = filter(str.isdigit, files.names_in(self.spark, self._claims(batch))) if batch else ()
+        markers = (self._marker(int(number)) for number in claimed if self._has_marker(int(number)))
+        return next((marker["commit"] for marker in markers if marker["batch"] == batch), None)
+
+    def _newest_marker(self) -> dict[str, Any]:
+        """Markers are numbered without gaps, so bisection finds the last without listing them."""
+        absent = next(2**power for power in count() if not self._has_marker(2**power - 1))
+        version = bisect(range(absent), False, absent // 2, key=lambda number: not self._has_marker(number)) - 1
+        return self._marker(version) if version >= 0 else {"version": -1, "slices": {}}
+
+    def _marker(self, version: int) -> dict[str, Any]:
+        return files.read_record(self.spark, self._marker_path(version))
+
+    def _has_marker(self, version: int) -> bool:
+        return files.exists(self.spark, self._marker_path(version))
+
+    def _marker_path(self, version: int) -> str:
+        return f"{self.path}/{_MARKERS}/{version:010d}.json"
+
+    def _claims(self, batch: str) -> str:
+        return f"{self.path}/{_MARKERS}/batches/{files.plain_name(batch)}"
+
+    def _holds_ordinary_files(self) -> bool:
+        if files.exists(self.spark, f"{self.path}/{_MARKERS}"):
+            return False
+        return any(not name.startswith(("_", ".")) for name in files.names_in(self.spark, self.path))
+
+    def _folders(self, slices: Slices) -> list[str]:
+        return [f"{self.path}/{_COMMIT}{commit}/{_SLICE}={name}" for name in slices for commit, _ in slices[name]]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -75,91 +153,89 @@ class StoredTable(ABC):
 
 
 class AppendLog(StoredTable):
-    """A table that only grows, by one folder per batch."""
+    """A table that only grows. Several jobs may append to it at once."""
 
     def append(self, rows: DataFrame, batch: str) -> int:
         """Store a batch and return how many rows were added: 0 if it was stored before."""
-        if self._committed_folders(files.plain_name(batch)):
+        if self.has_batch(batch):
             return 0
-        self.create()
-        written = write_table(self._conform(rows), self._folder(batch))
-        self._mark_committed(batch)
-        return written.count()
+        self._add(rows, batch)
+        return self.read_batch(batch).count()
 
     def load(self, rows: DataFrame, batch: str) -> None:
         self.append(rows, batch)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch; none if it is not committed."""
-        return self._scan(self._committed_folders(files.plain_name(batch)))
+        commit = self._commit_of(batch)
+        return self._rows_of({_WHOLE: [(commit, 0)]} if commit else {})
 
-    def _live_folders(self) -> list[str]:
-        return self._committed_folders()
+    def _rows_of(self, slices: Slices) -> DataFrame:
+        return self._scan(self._folders(slices))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(f"{folder}/{_SLICE}={_WHOLE}", mode="overwrite")
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, cut into slices so that a change rewrites only the slices it touches.
+    """A table with one row per key, cut into slices that are read and rewritten on their own.
 
-    ``slice_by`` derives a date or a small number from the key. Commits are numbered, and the newest
-    marker tells which commit holds each slice. The table expects one writer at a time.
+    ``slice_by`` derives a date or a small number from the key. Rows that were added under the same key are merged by
+    ``combine`` on reading; without it the newest counts. The table expects one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], slice_by: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        slice_by: Column | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._is_sliced = slice_by is not None
-        self._slice = slice_by.cast("string") if self._is_sliced else F.lit("all")
+        self._slice = slice_by.cast("string") if self._is_sliced else F.lit(_WHOLE)
+        self._combine = combine or self._newest_rows
 
-    def upsert(self, staged: DataFrame, batch: str | None = None) -> None:
-        """Replace the rows whose keys are staged and add the new ones. Nothing is deleted."""
-        self.merge(staged, lambda stored, rows: upsert_rows(stored, self._conform(rows), self.keys), batch)
+    def add(self, rows: DataFrame, batch: str) -> None:
+        """Store rows with distinct keys without reading any stored ones, so that a small batch costs little."""
+        if not self.has_batch(batch):
+            self._add(rows, batch)
 
-    def merge(
-        self, staged: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None
-    ) -> None:
-        """Rewrite the slices that ``staged`` touches as ``combine(their rows, staged)``; new ones as staged."""
-        if self.has_batch(batch):
-            return
-        touched = self._touched_slices(staged)
-        folders = [folder for folder in self._live_folders() if _slice_name(folder) in touched]
-        self.replace(combine(self._scan(folders), staged) if folders else staged, batch)
+    def upsert(self, staged: DataFrame, batch: str | None = None) -> None:
+        """Rewrite the slices that ``staged`` touches: its rows replace those of the same key. Nothing is deleted."""
+        if not self.has_batch(batch):
+            self.create()
+            self.replace(upsert_rows(self.read(self._touched_slices(staged)), self._conform(staged), self.keys), batch)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole content of the slices that they fall in."""
-        if self.has_batch(batch):
-            return
-        self.create()
-        newest = self._newest_marker()
-        version = newest["version"] + 1
-        commit = f"{version:0{_VERSION_DIGITS}d}" + (f".{batch}" if batch else "")
-        sliced = self._conform(rows).withColumn(_SLICE, self._slice)
-        if self._is_sliced:
-            # Gathers each slice into few files, while a large slice is still split over many tasks.
-            sliced = sliced.hint("rebalance", _SLICE)
-        writer = sliced.sortWithinPartitions(_SLICE, *self.keys).write.partitionBy(_SLICE)
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(commit), mode="overwrite")
-        written = map(_slice_name, files.glob(self.spark, f"{self._folder(commit)}/{_SLICE}=*"))
-        self._mark_committed(commit, version=version, slices=newest["slices"] | dict.fromkeys(written, commit))
+        if not self.has_batch(batch):
+            self._store(rows, batch or "rows", batch, lambda _, old, new: [new])
 
     def load(self, rows: DataFrame, batch: str) -> None:
-        (self.upsert if self._live_folders() else self.replace)(rows, batch)
+        (self.upsert if self._newest_marker()["slices"] else self.replace)(rows, batch)
 
-    def has_batch(self, batch: str | None) -> bool:
-        """Whether a batch of that name is committed."""
-        return bool(batch and self._committed_folders(f"{'?' * _VERSION_DIGITS}.{files.plain_name(batch)}"))
+    def _rows_of(self, slices: Slices) -> DataFrame:
+        """Only slices of several folders need their keys merged."""
+        settled = self._scan(self._folders({name: parts for name, parts in slices.items() if len(parts) == 1}))
+        layers = zip_longest(*[self._folders({name: parts}) for name, parts in slices.items() if len(parts) > 1])
+        scans = [self._scan([*filter(None, layer)]).withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
+        return settled.union(self._conform(self._combine(union_all(scans)))) if scans else settled
 
-    def superseded_folders(self) -> list[str]:
-        """Slice folders that new readers no longer use, for a retention policy to expire."""
-        committed = set(self._committed_folders())
-        folders = files.glob(self.spark, f"{self.path}/{_COMMIT}*/{_SLICE}=*")
-        live = tuple(folder.removeprefix(self.path) for folder in self._live_folders())
-        return [folder for folder in folders if folder.rpartition("/")[0] in committed and not folder.endswith(live)]
+    def _newest_rows(self, layers: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self.keys]
+        return layers.groupBy(*self.keys).agg(*[F.max_by(name, "_layer").alias(name) for name in values])
 
-    def _newest_marker(self) -> dict[str, Any]:
-        marker = files.last_match(self.spark, f"{self.path}/{_COMMIT}*/{_MARKER}")
-        return files.read_record(self.spark, marker) if marker else {"version": -1, "slices": {}}
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        sliced = rows.withColumn(_SLICE, self._slice)
+        if self._is_sliced:
+            # Gathers each slice into few files, while a large slice is still split over many tasks.
+            sliced = sliced.hint("rebalance", _SLICE)
+        writer = sliced.sortWithinPartitions(_SLICE, *self.keys).write.partitionBy(_SLICE)
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
 
     def _touched_slices(self, staged: DataFrame) -> Collection[str]:
         """One pass finds the slices to rewrite and refuses keys that are missing or staged twice."""
@@ -175,14 +251,12 @@ class KeyedTable(StoredTable):
             raise ValueError(f"{faulty} staged value(s) of the key {self.keys} are repeated or null")
         return {row[_SLICE] for row in slices}
 
-    def _live_folders(self) -> list[str]:
-        slices = self._newest_marker()["slices"]
-        return [f"{self._folder(commit)}/{_SLICE}={name}" for name, commit in slices.items()]
-
 
-def daily_table(spark: SparkSession, path: str, schema: str, *further_keys: str) -> KeyedTable:
+def daily_table(
+    spark: SparkSession, path: str, schema: str, *further_keys: str, combine: Callable | None = None
+) -> KeyedTable:
     """A table keyed by series and day, sliced by month: new sales touch only the latest few."""
-    return KeyedTable(spark, path, schema, ["series_id", "ds", *further_keys], F.trunc("ds", "month"))
+    return KeyedTable(spark, path, schema, ["series_id", "ds", *further_keys], F.trunc("ds", "month"), combine)
 
 
 def feature_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -200,5 +274,7 @@ def metric_log(spark: SparkSession, path: str) -> AppendLog:
     return AppendLog(spark, path, schemas.METRICS)
 
 
-def _slice_name(folder: str) -> str:
-    return folder.rpartition(f"/{_SLICE}=")[2]
+def _due_for_folding(parts: list) -> list:
+    """The longest run of enough newest folders in which the oldest holds at most a quarter of the bytes."""
+    runs = (parts[first:] for first in range(len(parts) - _FOLD_AT + 1))
+    return next((run for run in runs if 4 * run[0][1] <= sum(size for _, size in run)), [])

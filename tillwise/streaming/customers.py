@@ -1,55 +1,60 @@
 """Purchase measures and uplift scores that follow arriving invoice lines and exposures."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.models.uplift import UpliftModel
 from tillwise.operators import purchases
 from tillwise.operators.experiment import EXPOSURE_KEY, clean_exposures
 from tillwise.operators.merging import union_all
-from tillwise.scratch import cached
+from tillwise.scratch import materialize
+from tillwise.session import settings_applied
 from tillwise.sources import schemas
-from tillwise.sources.stored import AppendLog, KeyedTable
+from tillwise.sources.stored import KeyedTable
 from tillwise.streaming.arrivals import CATCH_UP, Arrivals
 
-_INVOICE_KEY = ["customer_id", "invoice"]
-_INVOICES = "customer_id bigint, invoice string"
-_CUSTOMERS = (
-    "customer_id bigint, recency bigint, frequency bigint, monetary double, last_purchase timestamp_ntz, "
-    "undated_lines bigint"
-)
+_CUSTOMERS = "customer_id bigint, frequency bigint, monetary double, last_purchase timestamp_ntz, undated_lines bigint"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _SCORES = f"{EXPOSURE_KEY} bigint, uplift double, uplift_segment string"
 
 
 def follow_rfm(spark: SparkSession, inbox_path: str, store_path: str, arrivals: Arrivals = CATCH_UP) -> StreamingQuery:
     """Keep every customer's RFM measures current as invoice lines arrive.
 
-    A log of the invoices seen so far makes an invoice that spans batches count once. A newer purchase
-    ages every customer, so each batch writes the customer table anew.
+    Each batch adds what it changes to the stored sums of its own customers. Spark's state store remembers the
+    invoices, so that one that spans batches counts once. A newer purchase ages every customer, so recency is worked
+    out on reading.
     """
 
-    def update(lines: DataFrame, batch: str) -> None:
-        seen, customers = _rfm_tables(lines.sparkSession, store_path)
-        with (
-            cached(purchases.invoice_totals(purchases.clean_purchases(lines))) as arrived,
-            cached(seen.read().join(arrived, _INVOICE_KEY, "left_semi")) as known,
-        ):
-            counted_before = known.select("customer_id", F.lit(-1).alias("frequency"))
-            activity = union_all([customers.read(), arrived, counted_before], fill_missing=True)
-            # The log is written last, so that a replayed batch never takes its own invoices for old ones.
-            customers.replace(purchases.with_recency(purchases.add_activity(activity)), batch)
-            seen.append(arrived.where("invoice IS NOT NULL").join(known, _INVOICE_KEY, "left_anti"), batch)
-
-    for table in _rfm_tables(spark, store_path):
-        table.create()
-    return arrivals.follow(spark, inbox_path, schemas.INVOICE_LINES, store_path, update)
+    def add(activity: DataFrame, batch: str) -> None:
+        # Even a batch that is stored already must be computed, or its invoices would not enter the state store.
+        changes = materialize(purchases.add_activity(activity))
+        _customer_table(activity.sparkSession, store_path).add(changes, batch)
+
+    bought = purchases.clean_purchases(arrivals.read(spark, inbox_path, schemas.INVOICE_LINES))
+    lines = bought.selectExpr(
+        "customer_id",
+        "0L AS frequency",
+        "zeroifnull(total_price) AS monetary",
+        "invoice_time AS last_purchase",
+        "bigint(invoice_time IS NULL) AS undated_lines",
+    )
+    invoices = bought.select("customer_id", "invoice").dropna()
+    new_invoices = invoices.distinct().selectExpr("customer_id", "1L AS frequency")
+    _customer_table(spark, store_path).create()
+    with settings_applied(spark, _STATE_ON_DISK):
+        return arrivals.follow(union_all([lines, new_invoices], fill_missing=True), store_path, add)
 
 
 def current_rfm(spark: SparkSession, store_path: str) -> DataFrame:
     """The RFM table as of the last finished batch."""
-    _, customers = _rfm_tables(spark, store_path)
-    return customers.read().select("customer_id", *purchases.RFM_MEASURES)
+    customers = purchases.with_recency(_customer_table(spark, store_path).read())
+    return customers.select("customer_id", *purchases.RFM_MEASURES)
 
 
 def follow_uplift(
@@ -68,8 +73,5 @@ def current_uplift(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.schema(_SCORES).parquet(f"{store_path}/scores")
 
 
-def _rfm_tables(spark: SparkSession, store_path: str) -> tuple[AppendLog, KeyedTable]:
-    return (
-        AppendLog(spark, f"{store_path}/invoices", _INVOICES),
-        KeyedTable(spark, f"{store_path}/customers", _CUSTOMERS, ["customer_id"]),
-    )
+def _customer_table(spark: SparkSession, store_path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{store_path}/customers", _CUSTOMERS, ["customer_id"], combine=purchases.add_activity)
