@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -20,14 +21,20 @@ from tillwise.operators.forecasts import Forecaster
 from tillwise.operators.sampling import TRAIN
 
 MODELS = "series_id string, train_rows bigint, valid_rows bigint, settings string, model binary"
-# Series are hashed into bundles of about this many rows, which keeps a task's arrays in the CPU cache.
+# Series are hashed into bundles of at most about this many rows and series, which keeps a task's arrays small.
 BUNDLE_ROWS = 5_000
+BUNDLE_SERIES = 64
 _MAX_TASKS = 50_000
 
 # Tasks carry this code with them, so executors need only NumPy and pandas, not the library.
 cloudpickle.register_pickle_by_value(small_trees)
 
 
+def bundle_count(rows: int, series: int, cores: int) -> int:
+    """Enough bundles for both bounds, and the same number for every core. The models do not depend on it."""
+    return cores * max(1, math.ceil(max(rows / BUNDLE_ROWS, series / BUNDLE_SERIES) / cores))
+
+
 @dataclass(frozen=True)
 class PerSeriesForecaster(Forecaster):
     """One row per series with its trees, settings and row counts. A series without trees is predicted as null."""
@@ -46,7 +53,8 @@ class PerSeriesForecaster(Forecaster):
                 series_id: (rows[list(FEATURE_NAMES)].to_numpy(float), rows["y"].to_numpy())
                 for series_id, rows in train.groupby("series_id")
             }
-            models = dict(zip(series, fit_bundle(list(series.values()), **options))) if series else {}
+            fitted = (fit_bundle(list(part), **options) for part in batched(series.values(), 2 * BUNDLE_SERIES))
+            models = dict(zip(series, chain.from_iterable(fitted)))
             records = []
             for series_id, sides in bundle.groupby("series_id")["split"]:
                 train_rows = (sides == TRAIN).sum()
@@ -55,7 +63,7 @@ class PerSeriesForecaster(Forecaster):
             return pd.DataFrame(records)
 
         cores = features.sparkSession.sparkContext.defaultParallelism
-        bundles = cores * max(1, math.ceil(features.count() / BUNDLE_ROWS / cores))
+        bundles = bundle_count(*features.agg(F.count("*"), F.approx_count_distinct("series_id")).first(), cores)
         bundle = F.pmod(F.hash("series_id"), bundles).alias("bundle")
         bundled = features.select("series_id", "ds", "split", "y", *FEATURE_NAMES, bundle)
         # Few bytes hide much work here, so the task count is fixed rather than left to adaptive coalescing.

@@ -3,13 +3,15 @@
 An MLlib fit is a chain of cluster-wide jobs, which cannot be repeated for a million series. The series
 of a bundle share array operations for speed, but no value of one ever enters another's arithmetic.
 
-Each feature value is coded as ``feature * bins + bin``. A tree lists its split codes level by level, and a
-row goes right if its own code for that feature is greater.
+Each feature value is coded as ``feature * bins + bin``. A row goes right at a node if its own code for
+that feature is greater than the node's split code. A model lists only the nodes that exist, level by level across all
+its trees, so the children of its n-th split follow from n.
 """
 
 import io
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -29,7 +31,7 @@ class SmallTrees:
     def to_bytes(self) -> bytes:
         """The model as a NumPy archive."""
         archive = io.BytesIO()
-        np.savez(archive, **vars(self))
+        np.savez(archive, **asdict(self))
         return archive.getvalue()
 
     @classmethod
@@ -41,13 +43,19 @@ class SmallTrees:
         """Walk all rows down all trees at once."""
         codes = _encode(inputs, self.edges)
         bins = self.edges.shape[1] + 1
-        trees, inner_nodes = self.splits.shape
-        tree = np.arange(trees)
-        node = np.zeros((len(inputs), trees), dtype=np.intp)
-        for _ in range(inner_nodes.bit_length()):
-            split = self.splits[tree, node]
-            node = 2 * node + 1 + (np.take_along_axis(codes, split // bins, axis=1) > split)
-        return self.base + self.leaves[tree, node - inner_nodes].sum(axis=1, dtype=np.float64)
+        trees, left_child, values = self._links
+        node = np.tile(np.arange(trees), (len(inputs), 1))
+        while ((split := self.splits[node]) != bins - 1).any():
+            node = left_child[node] + (np.take_along_axis(codes, split // bins, axis=1) > split)
+        return self.base + values[node].sum(axis=1, dtype=np.float64)
+
+    @cached_property
+    def _links(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """The number of trees, and each node's left child and value. A leaf is its own child."""
+        is_leaf = self.splits == self.edges.shape[1]
+        trees, values = 2 * len(self.leaves) - len(self.splits), np.zeros(len(self.splits), np.float32)
+        values[is_leaf] = self.leaves
+        return trees, np.where(is_leaf, np.arange(len(values)), trees + 2 * (np.cumsum(~is_leaf) - 1)), values
 
 
 def fit_bundle(
@@ -77,9 +85,10 @@ def fit_bundle(
         features = np.sort(random.permutation(feature_count)[: max(1, int(feature_sampling * feature_count))])
         drawn = np.flatnonzero(random.random(max(lengths))[place] < row_sampling)
         drawn_bins, drawn_residual = (codes[drawn][:, features] % bins).T, residual[drawn]
-        node = owner
+        node, is_real = owner, np.ones(len(series), bool)
         for level in range(depth):
-            best = _best_splits(node[drawn], len(series) << level, drawn_bins, drawn_residual, features, bins)
+            best = _best_splits(node[drawn], is_real, drawn_bins, drawn_residual, features, bins)
+            is_real = np.repeat(best != bins - 1, 2)
             splits[:, tree, 2**level - 1 : 2 ** (level + 1) - 1] = best.reshape(len(series), -1)
             split = best[node]
             node = 2 * node + (codes[row, split // bins] > split)
@@ -87,7 +96,20 @@ def fit_bundle(
         step = (rate * sums / (counts + L2_PENALTY)).astype(np.float32)
         leaves[:, tree] = step.reshape(len(series), -1)
         residual -= step[node]
-    return [SmallTrees(*parts) for parts in zip(bases, edges, splits, leaves)]
+    return [SmallTrees(base, own, *_real_nodes(*full, bins)) for base, own, *full in zip(bases, edges, splits, leaves)]
+
+
+def _real_nodes(splits: np.ndarray, leaves: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The split codes and leaf values of full trees, without the nodes below one that does not split."""
+    depth = splits.shape[1].bit_length()
+    tree, place, codes, values = np.arange(len(splits)), np.zeros(len(splits), int), [], []
+    for level in range(depth + 1):
+        codes.append(splits[tree, 2**level - 1 + place] if level < depth else np.full(len(tree), bins - 1))
+        is_leaf = codes[-1] == bins - 1
+        values.append(leaves[tree[is_leaf], place[is_leaf] << depth - level])
+        tree, place = np.repeat(tree[~is_leaf], 2), (2 * place[~is_leaf, None] + [0, 1]).ravel()
+    codes = np.concatenate(codes)
+    return codes.astype(np.min_scalar_type(max(bins, codes.max()))), np.concatenate(values)
 
 
 def _encode(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -96,12 +118,12 @@ def _encode(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    node: np.ndarray, nodes: int, row_bins: np.ndarray, residual: np.ndarray, features: np.ndarray, bins: int
+    node: np.ndarray, is_real: np.ndarray, row_bins: np.ndarray, residual: np.ndarray, features: np.ndarray, bins: int
 ) -> np.ndarray:
     """The best split code of each node. Where no split gains, the code of a last bin keeps all rows left."""
-    is_open = np.bincount(node, minlength=nodes) > 1
+    is_open = is_real & (np.bincount(node, minlength=len(is_real)) > 1)
     slots = np.count_nonzero(is_open) + 1
-    # Nodes with a single row share slot 0, which is never looked at.
+    # Nodes that cannot split share slot 0, which is never looked at.
     slot = (np.cumsum(is_open) * is_open)[node]
     cell = ((row_bins * len(features) + np.arange(len(features))[:, None]) * slots + slot).ravel()
     shape = (bins, len(features), slots)
@@ -115,6 +137,6 @@ def _best_splits(
     best = candidates.argmax(axis=0)
     gains = candidates[best, np.arange(slots)] > unsplit * (1 + _MIN_RELATIVE_GAIN)
     best_bin, best_feature = np.divmod(best, len(features))
-    chosen = np.full(nodes, bins - 1)
+    chosen = np.full(len(is_real), bins - 1)
     chosen[is_open] = np.where(gains, features[best_feature] * bins + best_bin, bins - 1)[1:]
     return chosen
