@@ -5,21 +5,22 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, series
 from tillwise.functions.dates import future_dates
 from tillwise.jobs import forecasting
-from tillwise.models.per_series import PerSeriesForecaster
+from tillwise.models.per_series import BUNDLE_SERIES, PerSeriesForecaster
 from tillwise.models.pooled import PooledForecaster, walk_forward
 from tillwise.models.small_trees import SmallTrees, fit_bundle
 from tillwise.models.training import SALES_BOOSTING
 from tillwise.models.versions import load_version
 from tillwise.operators import backtests, forecasts
 from tillwise.operators.features import drop_warmup, series_features
-from tillwise.plans.forecast_trials import TRIAL_BOOSTING
 from tillwise.sources.tables import read_table, table_path
 
+FEW_TREES = replace(SALES_BOOSTING, trees=10, rate=0.3)
 STUMPS = replace(SALES_BOOSTING, trees=2, depth=2)
 
 
@@ -34,7 +35,7 @@ def error_ratios(predicted, side):
 @pytest.fixture(scope="module")
 def trained(spark, data_dir, tmp_path_factory):
     models = str(tmp_path_factory.mktemp("models"))
-    result = forecasting.train_forecaster(spark, table_path(data_dir, "feature_store"), models, settings=TRIAL_BOOSTING)
+    result = forecasting.train_forecaster(spark, table_path(data_dir, "feature_store"), models, settings=FEW_TREES)
     return result.rows, load_version(spark, models, "xgb_v1")
 
 
@@ -84,6 +85,23 @@ def test_a_reopening_store_does_not_distort_the_others(spark):
     assert single_leaf.predict(features).where("series_id = 'steady'").first().yhat == pytest.approx(100, rel=0.05)
 
 
+def test_a_target_far_above_its_level_is_learned_as_it_is(spark):
+    features = drop_warmup(series_features(series(spark, A=[10] * 40))).withColumn("y", F.lit(5_000.0))
+    assert PooledForecaster.fit(features, STUMPS).predict(features).first().yhat == pytest.approx(5_000)
+
+
+def test_the_model_is_the_same_on_any_number_of_cores(spark, monkeypatch, setting):
+    draw = np.random.default_rng(1)
+    features = drop_warmup(series_features(series(spark, **{f"s{n}": draw.gamma(2, 9, 300) for n in range(30)})))
+    predictions = []
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        setting("spark.sql.shuffle.partitions", cores)
+        model = PooledForecaster.fit(features.repartition(cores), STUMPS)
+        predictions.append(sorted(model.predict(features).collect()))
+    assert predictions[0] == predictions[1]
+
+
 def test_training_needs_a_training_row(spark):
     only_validation = backtests.time_split(drop_warmup(series_features(series(spark, A=range(8)))))
     with pytest.raises(ValueError, match="no feature rows"):
@@ -143,6 +161,23 @@ def test_each_series_gets_a_stored_model_of_its_own(trained_per_series):
     assert np.isfinite(rows[~rows.is_null].yhat).all()
 
 
+def test_very_many_short_series_get_small_bundles_and_small_models(spark):
+    daily = series(spark, **{f"s{n}": range(9) for n in range(2_000)})
+    features = drop_warmup(series_features(daily)).withColumn("split", F.lit("train"))
+    models = PerSeriesForecaster.fit(features, replace(SALES_BOOSTING, trees=20)).models
+    tasks = models.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.length("model"))).collect()
+    _, counts, sizes = zip(*tasks)
+    assert sum(counts) == 2_000
+    assert max(counts) < 2 * BUNDLE_SERIES
+    assert max(sizes) < 3_000
+
+
+def test_a_model_holds_only_the_nodes_that_exist():
+    (model,) = fit_bundle([noisy_series(1, 2)], **asdict(SALES_BOOSTING))
+    assert 800 < len(model.splits) <= 3 * 800
+    assert len(model.to_bytes()) < 12_000
+
+
 def noisy_series(seed, length):
     draw = np.random.default_rng(seed)
     inputs = draw.normal(size=(length, 3))

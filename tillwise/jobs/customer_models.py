@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.accuracy import mae
 from tillwise.jobs.runs import JobResult, finished, store_output
 from tillwise.models.churn import churn_trainer, load_churn_model
+from tillwise.models.encoding import MAX_INPUTS
 from tillwise.models.lifetime_value import ValueModel, with_value_label
 from tillwise.models.training import CHURN_BOOSTING, CONVERSION_FOREST, VALUE_FOREST, Boosting, Forest
 from tillwise.models.uplift import UpliftModel
@@ -19,14 +20,18 @@ from tillwise.session import concurrently, use_all_cores
 
 
 def train_churn(
-    spark: SparkSession, subscribers_path: str, model_path: str, settings: Boosting = CHURN_BOOSTING
+    spark: SparkSession,
+    subscribers_path: str,
+    model_path: str,
+    settings: Boosting = CHURN_BOOSTING,
+    max_inputs: int = MAX_INPUTS,
 ) -> JobResult:
     """Fit both churn learners and save the one with the higher held-out average precision, as it is.
 
     A tie goes to the simpler logistic model. Returns every labelled subscriber with both scores.
     """
     split = stratified_split(labelled(spark.read.parquet(subscribers_path)), CUSTOMER_KEY, "label")
-    with churn_trainer(split.train) as trainer:
+    with churn_trainer(split.train, max_inputs) as trainer:
         fitted = concurrently(trainer.fit_logistic, lambda: trainer.fit_boosted(settings))
     scores = {model.name: f"{model.name}_score" for model in fitted}
     scored = split.rows
@@ -74,10 +79,10 @@ def train_uplift(
     spark: SparkSession, exposures_path: str, model_path: str, settings: Forest = CONVERSION_FOREST
 ) -> JobResult:
     """Fit and save a conversion forest per arm; return the exposures with a usable outcome, scored."""
-    split = stratified_split(_read_for_forest(spark, exposures_path), EXPOSURE_KEY, "conversion", OUTCOMES)
+    split = stratified_split(spark.read.parquet(exposures_path), EXPOSURE_KEY, "conversion", OUTCOMES)
     model = UpliftModel.fit(split.train, settings)
     model.save(spark, model_path)
-    return finished("train_uplift", model.score(split.rows), **split.sizes)
+    return finished("train_uplift", model.score(use_all_cores(split.rows)), **split.sizes)
 
 
 def score_uplift(spark: SparkSession, exposures_path: str, model_path: str, scores_path: str) -> JobResult:

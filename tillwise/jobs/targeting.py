@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.jobs import customer_data, customer_models
 from tillwise.jobs.runs import JobResult, RunJournal, finished, named_steps
+from tillwise.models.encoding import MAX_INPUTS
 from tillwise.models.training import CHURN_BOOSTING, CONVERSION_FOREST, VALUE_FOREST, Boosting, Forest
 from tillwise.operators import campaigns, customers
 from tillwise.operators.campaigns import TOP_PERCENT
@@ -98,6 +99,8 @@ def run_targeting(
     uplift: Forest = CONVERSION_FOREST,
     rename: Mapping[str, str] | None = None,
     id_type: str = customer_data.ID_TYPE,
+    one_line_exposures: bool = False,
+    max_inputs: int = MAX_INPUTS,
 ) -> JobResult:
     """Clean, train, score and rank, from the three raw files. Pass the id of a stopped run to resume it.
 
@@ -107,11 +110,11 @@ def run_targeting(
     models = {name: f"{store_path}/models/{name}" for name in customers.FEED_SCORES}
     scores = {name: f"{store_path}/scores/{name}" for name in customers.FEED_SCORES}
     master = f"{store_path}/master"
-    both_keys = (EXPOSURE_KEY, CUSTOMER_KEY)
+    log_layout = {"keys": (EXPOSURE_KEY, CUSTOMER_KEY), "one_line_records": one_line_exposures}
     branches = [
         named_steps(
             partial(customer_data.store_clean_subscribers, spark, subscribers_csv, subscribers, rename, id_type),
-            partial(customer_models.train_churn, spark, subscribers, models["churn"], settings=churn),
+            partial(customer_models.train_churn, spark, subscribers, models["churn"], churn, max_inputs),
             partial(customer_models.score_churn, spark, subscribers, models["churn"], scores["churn"]),
         ),
         named_steps(
@@ -120,7 +123,9 @@ def run_targeting(
             partial(customer_models.score_lifetime_value, spark, rfm, models["clv"], scores["clv"]),
         ),
         named_steps(
-            partial(customer_data.store_clean_exposures, spark, exposures_csv, exposures, rename, id_type, both_keys),
+            partial(
+                customer_data.store_clean_exposures, spark, exposures_csv, exposures, rename, id_type, **log_layout
+            ),
             partial(customer_models.train_uplift, spark, exposures, models["uplift"], settings=uplift),
             partial(customer_models.score_uplift, spark, exposures, models["uplift"], scores["uplift"]),
         ),

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.models.encoding import Encoder
+from tillwise.models.encoding import MAX_INPUTS, Encoder
 from tillwise.models.training import CHURN_BOOSTING, Boosting, training_set
 from tillwise.operators.subscribers import CUSTOMER_KEY, class_weights
 from tillwise.session import concurrently
@@ -121,11 +121,11 @@ class ChurnTrainer:
 
 
 @contextmanager
-def churn_trainer(labelled: DataFrame) -> Iterator[ChurnTrainer]:
+def churn_trainer(labelled: DataFrame, max_inputs: int = MAX_INPUTS) -> Iterator[ChurnTrainer]:
     """Prepare labelled subscribers for training. All columns but the key and the label are features."""
     (negatives, positives), encoder = concurrently(
         labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first,
-        lambda: Encoder.fit(labelled, exclude=[CUSTOMER_KEY, "label"]),
+        lambda: Encoder.fit(labelled, [CUSTOMER_KEY, "label"], max_inputs),
     )
     if not (negatives and positives):
         raise ValueError(f"A churn model needs both labels, but {positives} rows churned and {negatives} stayed")

@@ -4,22 +4,22 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.models.training import SALES_BOOSTING, Boosting, feature_vector, training_set
+from tillwise.operators.features import by_date
 from tillwise.operators.forecasts import Forecaster
 from tillwise.operators.merging import union_all
 from tillwise.operators.sampling import TRAIN
 from tillwise.session import map_concurrently
+from tillwise.sources import files
 
 _AMOUNTS = ("lag_1", "lag_7", "roll7_mean", "roll28_mean")
 # The size of a series around a day: its four-week mean, unless refunds have all but cancelled that.
-_LEVEL = """coalesce(
-    nullifzero(greatest(abs(roll28_mean), abs(roll7_mean) / 4, abs(lag_1) / 28, abs(lag_7) / 28)), 1D
-)"""
-# A dormant store that reopens jumps to any multiple of its level, which must not drown out all other series.
-MAX_MULTIPLE = 30
+_LEVEL = "greatest(abs(roll28_mean), abs(roll7_mean) / 4, abs(lag_1) / 28, abs(lag_7) / 28)"
+# A series below this share of a typical day's sales is dormant.
+_DORMANT_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -28,34 +28,45 @@ class PooledForecaster(Forecaster):
 
     Trees cannot tell amounts apart beyond their last split. In money, the company total would share a
     leaf with the biggest stores; in relative terms, series of any size teach each other their pattern.
+
+    Rows are weighted so that the loss is the squared error of ``y`` itself, in units of its series' mean size. The
+    day on which a dormant store reopens therefore weighs like any other surprise of that amount. No level is taken
+    to be below ``least_level``, which is learned from the training rows and lets the trees tell dormant series apart.
     """
 
     trees: GBTRegressionModel
+    least_level: float
 
     @classmethod
     def fit(cls, features: DataFrame, settings: Boosting = SALES_BOOSTING) -> "PooledForecaster":
         """Learn ``y`` from the feature rows; if they have a ``split``, only from those that train."""
-        row_count = features.count()
         if "split" in features.columns:
             features = features.where(F.col("split") == TRAIN)
-        multiple = F.expr(f"least(greatest(y / _level, -{MAX_MULTIPLE}), {MAX_MULTIPLE})")
-        columns = {"features": _inputs(), "label": multiple}
-        with training_set(_with_level(features), ["series_id", "ds"], row_count, **columns) as rows:
-            if not rows.count():
-                raise ValueError("There are no feature rows to train the forecaster on")
-            return cls(GBTRegressor(lossType="squared", **settings.mllib_params()).fit(rows))
+        row_count, typical = features.selectExpr("count(*)", "exp(avg(ln(nullifzero(abs(y)))))").first()
+        if not row_count:
+            raise ValueError("There are no feature rows to train the forecaster on")
+        # Two digits, so that the order of summing cannot show in the model.
+        least_level = float(f"{_DORMANT_SHARE * (typical or 1):.2g}")
+        whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        size, level = F.avg(F.greatest(F.abs("y"), "_level")).over(whole_series), F.col("_level")
+        columns = {"features": _inputs(), "label": F.col("y") / level, "weight": (level / size) ** 2}
+        with training_set(_with_level(features, least_level), ["series_id", "ds"], row_count, **columns) as rows:
+            learner = GBTRegressor(lossType="squared", weightCol="weight", **settings.mllib_params())
+            return cls(learner.fit(rows), least_level)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PooledForecaster":
         """Load a saved model."""
-        return cls(GBTRegressionModel.read().session(spark).load(f"{path}/trees"))
+        trees = GBTRegressionModel.read().session(spark).load(f"{path}/trees")
+        return cls(trees, **files.read_record(spark, f"{path}/level.json"))
 
     def save(self, path: str) -> None:
         """Save the model, replacing an earlier one."""
         self.trees.write().overwrite().save(f"{path}/trees")
+        files.write_record(SparkSession.active(), f"{path}/level.json", {"least_level": self.least_level})
 
     def predict(self, features: DataFrame) -> DataFrame:
-        scored = self.trees.transform(_with_level(features).withColumn("features", _inputs()))
+        scored = self.trees.transform(_with_level(features, self.least_level).withColumn("features", _inputs()))
         return scored.selectExpr("* EXCEPT (_level, features, prediction)", "prediction * _level AS yhat")
 
 
@@ -78,8 +89,8 @@ def walk_forward(features: DataFrame, periods: int, horizon: int, settings: Boos
     return union_all(map_concurrently(predict_after, cutoffs))
 
 
-def _with_level(features: DataFrame) -> DataFrame:
-    return features.selectExpr("*", f"{_LEVEL} AS _level")
+def _with_level(features: DataFrame, least: float) -> DataFrame:
+    return features.withColumn("_level", F.greatest(F.expr(_LEVEL), F.lit(least)))
 
 
 def _inputs() -> Column:

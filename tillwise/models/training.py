@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.values import ColumnOrName
 from tillwise.operators.sampling import SEED
-from tillwise.scratch import cached, shared_folder
+from tillwise.scratch import cached, materialize
 
-_MIN_PARTITION_ROWS = 100
+# n partitions are used from n * n times this many rows.
+_SQUARE_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 200_000
 
 
@@ -82,11 +83,10 @@ def training_set(
 ) -> AbstractContextManager[DataFrame]:
     """Cache the given columns for the length of a fit, in partitions sized for about ``row_count`` rows.
 
-    Hashing and sorting by the unique ``keys`` evens out the tasks, and makes MLlib's seeded sampling
-    draw the same rows however the input files were laid out.
+    Hashing and sorting by the unique ``keys`` evens out the tasks. The number of partitions follows the rows alone,
+    so MLlib's seeded sampling draws the same rows on any cluster and from any layout of the files. A fit is thousands
+    of short jobs: the count grows slowly, and the lineage is cut so that no job has to ship the plan behind the rows.
     """
-    shared_folder(rows.sparkSession)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, row_count // _MIN_PARTITION_ROWS), math.ceil(row_count / _MAX_PARTITION_ROWS))
+    partitions = max(1, math.isqrt(row_count // _SQUARE_PARTITION_ROWS), math.ceil(row_count / _MAX_PARTITION_ROWS))
     prepared = rows.select(*keys, *[value.alias(name) for name, value in columns.items()])
-    return cached(prepared.repartition(partitions, *keys).sortWithinPartitions(*keys).select(*columns))
+    return cached(materialize(prepared.repartition(partitions, *keys).sortWithinPartitions(*keys).select(*columns)))

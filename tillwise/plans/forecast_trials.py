@@ -1,6 +1,5 @@
 """Try the forecasting jobs on copies of the stored tables, in a scratch folder."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +19,8 @@ from tillwise.plans.inputs import STORED_TABLES, trial_store
 from tillwise.scratch import scratch_folder
 from tillwise.sources.tables import read_table, table_path
 
-# MLlib runs one Spark job per tree level, one after another, so the 800 trees that the jobs grow by
-# default take minutes on any input. Trials take fewer, larger steps unless given other settings.
-TRIAL_BOOSTING = replace(SALES_BOOSTING, trees=10, rate=0.3)
-
 _PREDICTED_ROWS = ("series_id", "ds", "split", "y", "yhat")
+_DECISION = ("data_until", "trigger", "serving_version", "candidate_version", "candidate_error", "incumbent_error")
 
 
 class _StoppedOnPurpose(Exception):
@@ -56,7 +52,7 @@ def baseline_backtest(spark: SparkSession, data_dir: str, horizon: int = HORIZON
     return folds.rows.drop("created_at")
 
 
-def forecaster_train(spark: SparkSession, data_dir: str, settings: Boosting = TRIAL_BOOSTING) -> DataFrame:
+def forecaster_train(spark: SparkSession, data_dir: str, settings: Boosting = SALES_BOOSTING) -> DataFrame:
     """Train and save the pooled forecaster: its prediction for every training and validation row."""
     trained = forecasting.train_forecaster(spark, _features(data_dir), scratch_folder(spark), settings=settings)
     return trained.rows.select(*_PREDICTED_ROWS)
@@ -69,7 +65,7 @@ def per_series_forecaster(spark: SparkSession, data_dir: str, settings: Boosting
     return trained.rows.select(*_PREDICTED_ROWS)
 
 
-def forecaster_backtest(spark: SparkSession, data_dir: str, settings: Boosting = TRIAL_BOOSTING) -> DataFrame:
+def forecaster_backtest(spark: SparkSession, data_dir: str, settings: Boosting = SALES_BOOSTING) -> DataFrame:
     """The folds that a backtest of a newly trained and reloaded forecaster adds to the metric log."""
     store = trial_store(spark, data_dir, "metric_log")
     forecasting.train_forecaster(spark, _features(data_dir), store.models, settings=settings)
@@ -78,7 +74,7 @@ def forecaster_backtest(spark: SparkSession, data_dir: str, settings: Boosting =
 
 
 def forecaster_fair_backtest(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON, settings: Boosting = TRIAL_BOOSTING
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, settings: Boosting = SALES_BOOSTING
 ) -> DataFrame:
     """The learned forecaster against the baseline on equal terms: unseen folds, and no peeking inside them."""
     features = read_table(spark, data_dir, "feature_store")
@@ -91,7 +87,7 @@ def walk_forward_backtest(
     data_dir: str,
     periods: int = 3,
     horizon: int = HORIZON,
-    settings: Boosting = TRIAL_BOOSTING,
+    settings: Boosting = SALES_BOOSTING,
 ) -> DataFrame:
     """Predictions for each of the last periods, by a forecaster trained only on the days before it."""
     predictions = walk_forward(read_table(spark, data_dir, "feature_store"), periods, horizon, settings)
@@ -99,7 +95,7 @@ def walk_forward_backtest(
 
 
 def batch_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON, settings: Boosting = TRIAL_BOOSTING
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, settings: Boosting = SALES_BOOSTING
 ) -> DataFrame:
     """What the baseline and a newly trained forecaster add to the forecast log, side by side."""
     store = trial_store(spark, data_dir, "forecast_log")
@@ -153,7 +149,7 @@ def forecast_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_retraining(
-    spark: SparkSession, data_dir: str, horizon: int = HORIZON, settings: Boosting = TRIAL_BOOSTING
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON, settings: Boosting = SALES_BOOSTING
 ) -> DataFrame:
     """Two turns of the retraining schedule, before and after the order lines reach the feature table.
 
@@ -164,12 +160,12 @@ def scheduled_retraining(
     def turn() -> DataFrame:
         result = retraining.retrain_if_due(spark, store.root, horizon, settings=settings)
         totals = result.rows.where(F.col("model_version") == result.report["serving_version"]).groupBy("series_id")
-        decision = [F.lit(value).alias(name) for name, value in result.report.items()]
+        decision = [F.lit(value).alias(name) for name, value in result.report.items() if name in _DECISION]
         return totals.agg(F.sum("yhat").alias("forecast_sales")).select(*decision, "*")
 
     before = turn()
     sales.upsert_features(read_table(spark, data_dir, "order_lines"), store.features, store.staging)
-    return before.unionByName(turn()).drop("last_trained_for").withColumn("data_until", F.to_date("data_until"))
+    return before.unionByName(turn()).withColumn("data_until", F.to_date("data_until"))
 
 
 def _features(data_dir: str) -> str:
