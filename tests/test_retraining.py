@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from tests.support import day, series
+from tillwise.jobs import forecasting
 from tillwise.jobs.retraining import RetrainingPolicy, latest_decision, retrain_if_due
-from tillwise.jobs.store import Store, import_tables
+from tillwise.jobs.store import Store, import_tables, query_store, store_timeline
 from tillwise.models.training import SALES_BOOSTING
 from tillwise.operators.features import drop_warmup, series_features
 from tillwise.sources.stored import feature_table, forecast_log
@@ -18,8 +19,8 @@ WEAK = replace(SALES_BOOSTING, trees=1, depth=0)
 def test_models_are_retrained_when_due_and_served_only_if_better(spark, folder):
     store = Store.at(folder)
     import_tables(spark, folder)
-    # Weekends are the busy days until day 84; from then on Wednesdays are.
-    sales = [100 + 80 * (n % 7 > 4 if n < 84 else n % 7 == 2) + n % 3 for n in range(400)]
+    # Weekends are the busy days, and from day 84 on far more so.
+    sales = [100 + (80 if n < 84 else 300) * (n % 7 > 4) + n % 3 for n in range(400)]
     features = drop_warmup(series_features(series(spark, A=sales))).withColumn("updated_at", F.localtimestamp())
 
     def turn(last_day, policy, settings=SOUND, horizon=1):
@@ -40,3 +41,33 @@ def test_models_are_retrained_when_due_and_served_only_if_better(spark, folder):
     assert {row.model_version for row in repeated.rows.collect()} == {"baseline_v1", last}
     decision = latest_decision(spark, folder)
     assert decision.candidate_error < decision.incumbent_error
+
+
+def refresh_and_decide(spark, folder, sales):
+    features = drop_warmup(series_features(series(spark, A=sales))).withColumn("updated_at", F.localtimestamp())
+    feature_table(spark, Store.at(folder).features).upsert(features)
+    return retrain_if_due(spark, folder, horizon=2, settings=SOUND).report
+
+
+def test_by_default_drift_retrains_within_days_and_every_job_follows_the_served_version(spark, folder):
+    store, sales = Store.at(folder), [100 + 80 * (n % 7 > 4) + n % 3 for n in range(73)]
+    import_tables(spark, folder)
+    served = refresh_and_decide(spark, folder, sales[:70])["serving_version"]
+    assert store_timeline(spark, folder).where(f"yhat_{served} IS NOT NULL").count() == 2
+    assert query_store(spark, folder, "SELECT DISTINCT model_version FROM served_forecasts").collect() == [(served,)]
+    published = forecasting.publish_forecasts(spark, store.features, store.forecasts, store.models, horizon=1).report
+    assert (published["model_version"], published["series_without_model"]) == (served, 0)
+
+    assert refresh_and_decide(spark, folder, sales)["trigger"] == "none"
+    drift = forecasting.monitor_drift(spark, store.features, store.forecasts, store.metrics, models_path=store.models)
+    assert drift.rows.first().pair_count == 3
+    assert refresh_and_decide(spark, folder, [*sales, 400])["trigger"] == "drift"
+
+
+def test_by_default_late_sales_count_as_new_ones(spark, folder):
+    import_tables(spark, folder)
+    states = ([100 + late] * 20 + [100] * 50 for late in (0, 5, 60))
+    first, few_late, many_late = (refresh_and_decide(spark, folder, sales) for sales in states)
+    assert [turn["trigger"] for turn in (first, few_late, many_late)] == ["first_model", "none", "new_sales"]
+    assert many_late["data_until"] == first["data_until"]
+    assert many_late["candidate_version"] != first["candidate_version"]

@@ -1,8 +1,10 @@
 """Backtest, train, forecast and monitor, one step at a time or as a run that can be resumed.
 
-Tables that a job only reads may be stored tables or ordinary Parquet.
+Tables that a job only reads may be stored tables or ordinary Parquet. A job that uses a saved model
+takes the version in service, as chosen by the retraining schedule, unless it is given another.
 """
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import asdict
 from functools import partial
@@ -14,7 +16,7 @@ from tillwise.jobs.runs import JobResult, Run, RunJournal, Steps, finished, name
 from tillwise.jobs.sales import ingest_daily_sales, refresh_features
 from tillwise.jobs.store import Store
 from tillwise.models.training import SALES_BOOSTING, Boosting
-from tillwise.models.versions import POOLED, forecaster_class, load_version, save_version
+from tillwise.models.versions import POOLED, forecaster_class, load_version, save_version, serving_version
 from tillwise.operators import backtests, forecasts, metric_views, monitoring
 from tillwise.operators.forecasts import BASELINE_VERSION, HORIZON, LEARNED_VERSION
 from tillwise.operators.merging import union_all
@@ -74,12 +76,12 @@ def backtest_forecaster(
     features_path: str,
     metrics_path: str,
     models_path: str,
-    version: str = LEARNED_VERSION,
+    version: str | None = None,
     horizon: int = HORIZON,
     run: Run | None = None,
 ) -> JobResult:
     """Log a saved model's error on every fold, and report how those errors are spread."""
-    run = run or Run()
+    run, version = run or Run(), version or serving_version(spark, models_path)
     model = load_version(spark, models_path, version)
     errors = backtests.model_fold_errors(feature_table(spark, features_path).read(), model, horizon)
     folds = run.stamp(materialize(errors.drop("horizon")), version)
@@ -96,12 +98,15 @@ def publish_forecasts(
     features_path: str,
     forecasts_path: str,
     models_path: str | None = None,
-    version: str = LEARNED_VERSION,
+    version: str | None = None,
     horizon: int = HORIZON,
     run: Run | None = None,
 ) -> JobResult:
-    """Append every series' next days by the baseline and, given ``models_path``, by a saved model too."""
-    run = run or Run()
+    """Append every series' next days by the baseline and, given ``models_path``, by a saved model too.
+
+    A series that has no model of its own gets only the baseline, and is counted in the report.
+    """
+    run, version = run or Run(), version or serving_version(spark, models_path)
     actuals = feature_table(spark, features_path).read()
     made = [run.stamp(forecasts.baseline_forecast(actuals, horizon), BASELINE_VERSION)]
     if models_path:
@@ -110,7 +115,11 @@ def publish_forecasts(
         made.append(run.stamp(learned.drop("step"), version))
     log, batch = forecast_log(spark, forecasts_path), run.batch("forecast")
     logged = log.append(union_all(made), batch)
-    return finished("publish_forecasts", log.read_batch(batch), run_id=run.run_id, logged_forecasts=logged)
+    published, report = log.read_batch(batch), {}
+    if models_path:
+        rows = Counter(dict(published.groupBy("model_version").count().collect()))
+        report = {"model_version": version, "series_without_model": (rows[BASELINE_VERSION] - rows[version]) // horizon}
+    return finished("publish_forecasts", published, run_id=run.run_id, logged_forecasts=logged, **report)
 
 
 def monitor_drift(
@@ -118,11 +127,12 @@ def monitor_drift(
     features_path: str,
     forecasts_path: str,
     metrics_path: str,
-    version: str = LEARNED_VERSION,
+    version: str | None = None,
     run: Run | None = None,
+    models_path: str | None = None,
 ) -> JobResult:
     """Measure one model's drift, and log the recent window of each series whose forecasts meet actuals."""
-    run = run or Run()
+    run, version = run or Run(), version or serving_version(spark, models_path)
     monitored = forecast_log(spark, forecasts_path).read().where(F.col("model_version") == version)
     drift = materialize(monitoring.drift(feature_table(spark, features_path).read(), monitored))
     recent = drift.withColumnsRenamed({"recent_mae": "mae", "recent_mape": "mape"})
@@ -148,7 +158,7 @@ def baseline_steps(spark: SparkSession, features_path: str, store: Store, run: R
     return named_steps(
         partial(backtest_baseline, spark, features_path, store.metrics, store.models, run=run),
         partial(publish_forecasts, spark, features_path, store.forecasts, run=run),
-        partial(monitor_drift, spark, features_path, store.forecasts, store.metrics, run=run),
+        partial(monitor_drift, spark, features_path, store.forecasts, store.metrics, run=run, models_path=store.models),
     )
 
 
@@ -183,7 +193,7 @@ def run_forecasting(
         partial(train_forecaster, spark, features, models, kind=kind, settings=settings),
         partial(backtest_forecaster, spark, features, metrics, models, horizon=horizon, run=run),
         partial(publish_forecasts, spark, features, store.forecasts, models, horizon=horizon, run=run),
-        partial(monitor_drift, spark, features, store.forecasts, metrics, run=run),
+        partial(monitor_drift, spark, features, store.forecasts, metrics, run=run, models_path=models),
     )
     return _audited("run_forecasting", spark, features, store, run, journal.execute(steps))
 

@@ -1,47 +1,60 @@
 """Retrain the forecaster when new sales or drift call for it, and serve whichever version is better.
 
 Call ``retrain_if_due`` after every feature refresh, from any scheduler. Each state of the data gets one
-decision, kept as ``<store>/models/decisions/<last day>.json``; together they are the model's history.
+decision, kept as ``<store>/models/decisions/<number>.json``; together they are the model's history.
 """
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
+from functools import cached_property, partial, reduce
+from operator import xor
+from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.accuracy import mae, mape
+from tillwise.functions.accuracy import absolute_error, mae, mape
 from tillwise.jobs.forecasting import monitor_drift, publish_forecasts
 from tillwise.jobs.runs import JobResult, Run, finished
 from tillwise.jobs.store import Store
 from tillwise.models.pooled import PooledForecaster
 from tillwise.models.training import SALES_BOOSTING, Boosting
-from tillwise.models.versions import load_version, save_version
+from tillwise.models.versions import load_version, newest_decision, record_decision, save_version, version_record
 from tillwise.operators.forecasts import HORIZON
 from tillwise.operators.merging import union_all
 from tillwise.scratch import materialize
-from tillwise.sources import files
 from tillwise.sources.stored import feature_table, metric_log
 
+# Errors below this share of the sales are floating-point noise.
+_NO_ERROR = 1e-9
+
 
 @dataclass(frozen=True)
 class RetrainingPolicy:
-    """Retrain after ``new_days``, or sooner if ``drifting_share`` of the series exceed ``drift_ratio``."""
+    """Retrain after ``new_days`` of sales, or sooner if ``drifting_share`` of the series exceed ``drift_ratio``.
+
+    Late and corrected sales count as days too, by their amount. Drift is seen in the logged forecasts once a version
+    has enough of them. Before that, from ``min_live_days`` on, the served model's error on the days since the last
+    training is compared with its error on the days that were held out then.
+    """
 
     new_days: int = 7
     drift_ratio: float = 1.5
     drifting_share: float = 0.2
     holdout_days: int = 14
+    min_live_days: int = 3
 
 
 @dataclass(frozen=True)
 class Decision:
-    """What was decided for the data up to one day. Errors are shares of a series' sales, averaged."""
+    """What was decided for one state of the data. Errors are shares of a series' sales, averaged."""
 
+    number: int
     data_until: str
-    last_trained_for: str
+    data_checksum: int
     trigger: str
     serving_version: str
+    newest_version: str
     candidate_version: str | None = None
     candidate_error: float | None = None
     incumbent_error: float | None = None
@@ -52,8 +65,8 @@ DEFAULT_POLICY = RetrainingPolicy()
 
 def latest_decision(spark: SparkSession, store_path: str) -> Decision | None:
     """The newest decision, which names the version in service."""
-    path = files.last_match(spark, f"{Store.at(store_path).models}/decisions/*.json")
-    return Decision(**files.read_record(spark, path)) if path else None
+    record = newest_decision(spark, Store.at(store_path).models)
+    return Decision(**record) if record else None
 
 
 def retrain_if_due(
@@ -63,64 +76,90 @@ def retrain_if_due(
     policy: RetrainingPolicy = DEFAULT_POLICY,
     settings: Boosting = SALES_BOOSTING,
 ) -> JobResult:
-    """Decide on the current data and forecast with the winning version. Without new days nothing changes."""
+    """Decide on the current data and forecast with the winning version. If no sales changed, nothing does."""
     store = Store.at(store_path)
-    (last_day,) = feature_table(spark, store.features).read().agg(F.max("ds")).first()
-    if last_day is None:
+    features = feature_table(spark, store.features).read()
+    days = features.groupBy("ds").agg(F.expr("sum(abs(y))"), F.expr("bit_xor(xxhash64(series_id, ds, y))")).collect()
+    if not days:
         raise ValueError(f"There are no features in {store.features}")
-    run = Run(f"retraining-{last_day}")
+    turnover, checksum = {str(day): amount for day, amount, _ in days}, reduce(xor, [part for *_, part in days])
     decision = latest_decision(spark, store_path)
-    if decision is None or date.fromisoformat(decision.data_until) < last_day:
-        decision = _decide(spark, store, decision, last_day, policy, settings, run)
-        files.publish_record(spark, f"{store.models}/decisions/{last_day}.json", asdict(decision))
-    version = decision.serving_version
-    published = publish_forecasts(spark, store.features, store.forecasts, store.models, version, horizon, run)
+    if decision is None or decision.data_checksum != checksum:
+        decision = _Turn(store, features, turnover, policy, decision).decide(checksum, settings)
+        record_decision(spark, store.models, asdict(decision))
+    run = _run_of(decision.number)
+    published = publish_forecasts(spark, store.features, store.forecasts, store.models, horizon=horizon, run=run)
     return finished("retrain_if_due", published.rows, **asdict(decision))
 
 
-def _decide(
-    spark: SparkSession,
-    store: Store,
-    previous: Decision | None,
-    last_day: date,
-    policy: RetrainingPolicy,
-    settings: Boosting,
-    run: Run,
-) -> Decision:
-    trigger = _trigger(spark, store, previous, last_day, policy, run)
-    if trigger == "none":
-        return Decision(str(last_day), previous.last_trained_for, trigger, previous.serving_version)
-
-    features = feature_table(spark, store.features).read()
-    cutoff = last_day - timedelta(days=policy.holdout_days)
-    is_held_out = F.col("ds") > cutoff
-    candidate = f"xgb_{last_day:%Y%m%d}"
-    models = {candidate: PooledForecaster.fit(features.where(~is_held_out), settings)}
-    save_version(spark, models[candidate], store.models, candidate, settings=asdict(settings), trained_until=cutoff)
-    if previous:
-        models[previous.serving_version] = load_version(spark, store.models, previous.serving_version)
-    errors = _compare(features.where(is_held_out), models, store, run)
-
-    promoted = Decision(str(last_day), str(last_day), trigger, candidate, candidate, errors[candidate])
-    if previous is None:
-        return promoted
-    incumbent_error = errors[previous.serving_version]
-    winner = candidate if errors[candidate] < incumbent_error else previous.serving_version
-    return replace(promoted, serving_version=winner, incumbent_error=incumbent_error)
-
-
-def _trigger(
-    spark: SparkSession, store: Store, previous: Decision | None, last_day: date, policy: RetrainingPolicy, run: Run
-) -> str:
-    """Why to retrain now: ``first_model``, ``drift``, ``new_sales`` or ``none``."""
-    if previous is None:
-        return "first_model"
-    drift = monitor_drift(spark, store.features, store.forecasts, store.metrics, previous.serving_version, run)
-    (share,) = drift.rows.agg(F.avg((F.col("mae_drift_ratio") > policy.drift_ratio).cast("int"))).first()
-    if share is not None and share >= policy.drifting_share:
-        return "drift"
-    new_days = (last_day - date.fromisoformat(previous.last_trained_for)).days
-    return "new_sales" if new_days >= policy.new_days else "none"
+@dataclass(frozen=True)
+class _Turn:
+    """One look at changed data. ``turnover`` is the sum of all series' absolute sales by day."""
+
+    store: Store
+    features: DataFrame
+    turnover: dict[str, float]
+    policy: RetrainingPolicy
+    previous: Decision | None
+
+    def decide(self, checksum: int, settings: Boosting) -> Decision:
+        spark, previous, last_day = self.features.sparkSession, self.previous, date.fromisoformat(max(self.turnover))
+        number = previous.number + 1 if previous else 1
+        trigger = self._trigger(_run_of(number)) if previous else "first_model"
+        decided = partial(Decision, number, str(last_day), checksum, trigger)
+        if trigger == "none":
+            return decided(previous.serving_version, previous.newest_version)
+
+        cutoff = last_day - timedelta(days=self.policy.holdout_days)
+        is_held_out, candidate = F.col("ds") > cutoff, f"xgb_{last_day:%Y%m%d}"
+        if previous and previous.newest_version >= candidate:
+            candidate += f"_{number}"
+        models = {candidate: PooledForecaster.fit(self.features.where(~is_held_out), settings)}
+        details = {"settings": asdict(settings), "trained_until": cutoff, "turnover": self.turnover}
+        save_version(spark, models[candidate], self.store.models, candidate, **details)
+        incumbent = previous.serving_version if previous else None
+        if incumbent:
+            models[incumbent] = self._incumbent
+        errors = _compare(self.features.where(is_held_out), models, self.store, _run_of(number))
+        winner = incumbent if incumbent and errors[incumbent] <= errors[candidate] else candidate
+        return decided(winner, candidate, candidate, errors[candidate], errors.get(incumbent))
+
+    @cached_property
+    def _incumbent(self) -> PooledForecaster:
+        return load_version(self.features.sparkSession, self.store.models, self.previous.serving_version)
+
+    def _trigger(self, run: Run) -> str:
+        """Why to retrain now: ``drift``, ``new_sales`` or ``none``."""
+        spark, store, policy = self.features.sparkSession, self.store, self.policy
+        known = version_record(spark, store.models, self.previous.newest_version)["turnover"]
+        known_until, last_day = max(known), max(self.turnover)
+        serving = self.previous.serving_version
+        logged = monitor_drift(spark, store.features, store.forecasts, store.metrics, serving, run)
+        if self._is_common(logged.rows, F.col("mae_drift_ratio") > policy.drift_ratio) or self._errs_more(known_until):
+            return "drift"
+        restated = sum(abs(amount - known.get(day, 0)) for day, amount in self.turnover.items() if day <= known_until)
+        new_days = (date.fromisoformat(last_day) - date.fromisoformat(known_until)).days
+        return "new_sales" if new_days + restated / (fmean(known.values()) or 1) >= policy.new_days else "none"
+
+    def _errs_more(self, known_until: str) -> bool:
+        """A few days are noisy, so a series counts only if its rise also exceeds two standard errors."""
+        day, since = F.col("ds"), F.lit(known_until).cast("date")
+        unseen = self._incumbent.predict(self.features.where(day > F.date_sub(since, self.policy.holdout_days)))
+        live, held_out = F.when(day > since, absolute_error()), F.when(day <= since, absolute_error())
+        noise = F.stddev_samp(held_out) * F.sqrt(F.try_divide(F.count("*"), F.count(live) * F.count(held_out)))
+        rise = F.avg(live) - F.avg(held_out)
+        tolerated = (self.policy.drift_ratio - 1) * F.avg(held_out)
+        least_rise = F.greatest(tolerated, 2 * noise, _NO_ERROR * F.avg(F.abs("y")))
+        series = unseen.groupBy("series_id").agg(F.count(live).alias("days"), (rise > least_rise).alias("is_worse"))
+        return self._is_common(series.where(F.col("days") >= self.policy.min_live_days), F.col("is_worse"))
+
+    def _is_common(self, series: DataFrame, is_drifting: Column) -> bool:
+        (share,) = series.agg(F.avg(is_drifting.cast("int"))).first()
+        return share is not None and share >= self.policy.drifting_share
+
+
+def _run_of(decision_number: int) -> Run:
+    return Run(f"retraining-{decision_number}")
 
 
 def _compare(holdout: DataFrame, models: dict[str, PooledForecaster], store: Store, run: Run) -> dict[str, float]:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from tillwise.models.per_series import PerSeriesForecaster
 from tillwise.models.pooled import PooledForecaster
 from tillwise.operators.features import FEATURE_NAMES
+from tillwise.operators.forecasts import LEARNED_VERSION
 from tillwise.sources import files
 
 POOLED = "pooled"
@@ -38,5 +39,27 @@ def save_version(
 
 def load_version(spark: SparkSession, models_path: str, version: str) -> LearnedForecaster:
     """Load the model that was saved under a version, of whichever kind it is."""
-    path = f"{models_path}/{files.plain_name(version)}"
-    return forecaster_class(files.read_record(spark, f"{path}/model.json")["kind"]).load(spark, path)
+    kind = version_record(spark, models_path, version)["kind"]
+    return forecaster_class(kind).load(spark, f"{models_path}/{version}")
+
+
+def version_record(spark: SparkSession, models_path: str, version: str) -> dict[str, Any]:
+    """The record that a version was saved with."""
+    return files.read_record(spark, f"{models_path}/{files.plain_name(version)}/model.json")
+
+
+def record_decision(spark: SparkSession, models_path: str, decision: dict[str, Any]) -> None:
+    """Put a decision on record under its ``number``. Its ``serving_version`` is in service from then on."""
+    files.publish_record(spark, f"{models_path}/decisions/{decision['number']:08d}.json", decision)
+
+
+def newest_decision(spark: SparkSession, models_path: str) -> dict[str, Any] | None:
+    """The decision with the highest number, if there is any."""
+    path = files.last_match(spark, f"{models_path}/decisions/*.json")
+    return files.read_record(spark, path) if path else None
+
+
+def serving_version(spark: SparkSession, models_path: str | None) -> str:
+    """The version that jobs and views use unless given another: the standard one until a decision replaces it."""
+    decision = newest_decision(spark, models_path) if models_path else None
+    return decision["serving_version"] if decision else LEARNED_VERSION
