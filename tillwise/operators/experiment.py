@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.values import quoted
+from tillwise.functions.values import known_number, quoted
 from tillwise.operators.columns import coerce_numeric, require_columns
 from tillwise.operators.profiling import per_column
-from tillwise.operators.ranking import Ranking, best_first
+from tillwise.operators.ranking import Ranking, best_first, running_totals
+from tillwise.scratch import materialize
 
 EXPOSURE_KEY = "exposure_id"
 FEATURE_PREFIX = "f"
@@ -90,6 +91,37 @@ def lift_by_quantile(scored: DataFrame, parts: int = 10, name: str = "decile") -
     )
 
 
+def qini_curve(scored: DataFrame, uplift: str = "uplift") -> DataFrame:
+    """Rank exposures by any model's ``uplift`` and follow the conversions that the offer added down the ranks.
+
+    ``qini`` is the treated conversions so far, less the control conversions scaled to the size of the treated arm.
+    ``random_qini`` is what a random order would have reached. ``qini_score`` is the mean gap between the two per
+    exposure: the higher, the better the model ranks. Rows in neither arm are left out, and ties go to the lower id.
+    """
+    usable = scored.where(in_arm("treated") | in_arm("control"))
+    rows = usable.select(EXPOSURE_KEY, "treatment", "conversion", known_number(uplift).alias("uplift"))
+    order = ["_merit", *rows.columns]
+    rows = materialize(rows.withColumns({"_merit": best_first("uplift")[0], "_all": F.lit(0)}))
+    counts = {"n": "true", "treated": "treatment = 1", "control": "treatment = 0"}
+    counts |= {f"{arm}_hits": f"{counts[arm]} AND conversion = 1" for arm in ARMS}
+    totals = running_totals(rows, ["_all"], order, {name: F.count_if(F.expr(test)) for name, test in counts.items()})
+
+    def qini(at: str) -> str:
+        return f"treated_hits_{at} - zeroifnull(try_divide(double(control_hits_{at}) * treated_{at}, control_{at}))"
+
+    curve = materialize(
+        totals.selectExpr(
+            "n_upto AS uplift_rank",
+            *order[1:],
+            "treated_upto AS treated_rows",
+            "control_upto AS control_rows",
+            f"{qini('upto')} AS qini",
+            f"n_upto / n_total * ({qini('total')}) AS random_qini",
+        )
+    )
+    return curve.withColumn("qini_score", curve.selectExpr("try_divide(avg(qini - random_qini), count(*))").scalar())
+
+
 def exposure_history(exposures: DataFrame) -> DataFrame:
     """How often each known customer was exposed, got the offer and converted."""
     return (

@@ -60,7 +60,9 @@ def better_model(
 def bias(actuals: DataFrame, log: DataFrame) -> DataFrame:
     """Per series and model, whether the newest forecasts run high or low, which MAE and MAPE cannot tell.
 
-    ``tracking_signal`` is the summed error in units of the MAE; beyond about 4 either way, chance is unlikely.
+    ``bias_score`` is the mean error in units of its standard error. Beyond about 3 either way chance is unlikely,
+    provided that the errors are independent. ``tracking_signal`` is the summed error in units of the MAE; it grows
+    with the number of pairs even without a bias, so it has no fixed threshold.
     """
     pairs = pair_with_actuals(actuals, newest_forecasts(log))
     return pairs.groupBy("series_id", "model_version").agg(
@@ -68,6 +70,7 @@ def bias(actuals: DataFrame, log: DataFrame) -> DataFrame:
         F.expr("avg(yhat - y) AS mean_error"),
         F.expr("avg(int(yhat > y)) AS over_share"),
         F.expr("try_divide(sum(yhat - y), avg(abs_error)) AS tracking_signal"),
+        F.expr("try_divide(avg(yhat - y) * sqrt(count(*)), stddev_samp(yhat - y)) AS bias_score"),
     )
 
 
@@ -165,9 +168,3 @@ def drift_history(
     sides = [f"if(pair_count >= {2 * recent}, {s}_mae, overall_mae) AS {s}_mae" for s in ("recent", "older")]
     figures = running.selectExpr(*keys, "ds", "pair_count", *sides)
     return figures.withColumn("mae_drift_ratio", drift_ratio("recent_mae", "older_mae"))
-
-
-def current_drift(errors: DataFrame, keys: Sequence[str], recent: int = RECENT_PAIRS) -> DataFrame:
-    """The last row of each key's ``drift_history``, its day being the ``window_end``."""
-    history = drift_history(errors, keys, recent).withColumn("next_ds", F.lead("ds").over(by_date(keys)))
-    return history.where("next_ds IS NULL").drop("next_ds").withColumnRenamed("ds", "window_end")

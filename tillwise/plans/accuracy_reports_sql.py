@@ -41,7 +41,8 @@ DRIFT_MONITOR_BACKFILL = f"""
 
 FORECAST_BIAS = f"""
     SELECT series_id, model_version, count(*) AS pair_count, avg(yhat - y) AS mean_error,
-        count(*) FILTER (yhat > y) / count(*) AS over_share, sum(yhat - y) / nullif({MAE}, 0) AS tracking_signal
+        count(*) FILTER (yhat > y) / count(*) AS over_share, sum(yhat - y) / nullif({MAE}, 0) AS tracking_signal,
+        mean_error / nullif(stddev_samp(yhat - y) / sqrt(pair_count), 0) AS bias_score
     FROM {NEWEST_FORECASTS} JOIN feature_store USING (series_id, ds) GROUP BY 1, 2"""
 
 FORECAST_INTERVALS = f"""

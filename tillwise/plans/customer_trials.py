@@ -1,7 +1,6 @@
 """Try the customer models and the targeting jobs, with all outputs in a scratch folder."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +21,6 @@ from tillwise.scratch import materialize, scratch_folder
 from tillwise.session import use_all_cores
 from tillwise.sources.tables import table_path
 
-# Boosted trees grow one after another, each a chain of Spark jobs, so the 300 that the jobs grow by
-# default take minutes on any input. Trials take fewer, larger steps unless given other settings.
-TRIAL_BOOSTING = replace(CHURN_BOOSTING, trees=10, rate=0.3)
-
 _FEEDS = ("churn_feed", "clv_feed", "uplift_feed")
 
 
@@ -44,7 +39,7 @@ def churn_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
         return trainer.fit_logistic().score(labelled).select(CUSTOMER_KEY, "label", "p_churn")
 
 
-def churn_boosted(spark: SparkSession, data_dir: str, settings: Boosting = TRIAL_BOOSTING) -> DataFrame:
+def churn_boosted(spark: SparkSession, data_dir: str, settings: Boosting = CHURN_BOOSTING) -> DataFrame:
     """How much the boosted churn model relies on each attribute, next to its held-out ROC AUC."""
     split = sampling.stratified_split(subscribers.labelled(read_subscribers(spark, data_dir)), CUSTOMER_KEY, "label")
     with churn_trainer(split.train) as trainer:
@@ -56,13 +51,13 @@ def churn_boosted(spark: SparkSession, data_dir: str, settings: Boosting = TRIAL
     return areas.select(F.inline(F.array(*shares)), *sizes, "roc_auc")
 
 
-def churn_train_select(spark: SparkSession, data_dir: str, settings: Boosting = TRIAL_BOOSTING) -> DataFrame:
+def churn_train_select(spark: SparkSession, data_dir: str, settings: Boosting = CHURN_BOOSTING) -> DataFrame:
     """Both churn models' scores for every labelled subscriber, and the model that was chosen and saved."""
     clean = stored(read_subscribers(spark, data_dir))
     return customer_models.train_churn(spark, clean, scratch_folder(spark), settings).rows
 
 
-def churn_score(spark: SparkSession, data_dir: str, settings: Boosting = TRIAL_BOOSTING) -> DataFrame:
+def churn_score(spark: SparkSession, data_dir: str, settings: Boosting = CHURN_BOOSTING) -> DataFrame:
     """Every clean subscriber's stored churn probability, from the saved and reloaded winner."""
     clean, model = stored(read_subscribers(spark, data_dir)), scratch_folder(spark)
     customer_models.train_churn(spark, clean, model, settings)
@@ -110,10 +105,12 @@ def uplift_score(spark: SparkSession, data_dir: str, settings: Forest = CONVERSI
 
 def uplift_holdout_deciles(spark: SparkSession, data_dir: str, settings: Forest = CONVERSION_FOREST) -> DataFrame:
     """The lift observed on held-out exposures, per decile of the uplift that the forests predicted."""
-    usable = read_exposures(spark, data_dir).where(experiment.in_arm("treated") | experiment.in_arm("control"))
-    split = sampling.stratified_split(usable, EXPOSURE_KEY, "conversion", experiment.OUTCOMES)
-    scored = UpliftModel.fit(split.train, settings).score(use_all_cores(split.test))
-    return experiment.lift_by_quantile(materialize(scored.select(EXPOSURE_KEY, "treatment", "conversion", "uplift")))
+    return experiment.lift_by_quantile(materialize(_held_out_uplift(spark, data_dir, settings)))
+
+
+def uplift_qini_curve(spark: SparkSession, data_dir: str, settings: Forest = CONVERSION_FOREST) -> DataFrame:
+    """The conversions that the offer added over held-out exposures in order of predicted uplift, and their score."""
+    return experiment.qini_curve(_held_out_uplift(spark, data_dir, settings))
 
 
 def master_users_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +131,10 @@ def target_list_export(
     """The campaign's target list, as read back from the exported CSV files."""
     users, folder = table_path(data_dir, "scored_users"), scratch_folder(spark)
     return targeting.export_targets(spark, users, f"{folder}/list", f"{folder}/preview", top_pct, segments).rows
+
+
+def _held_out_uplift(spark: SparkSession, data_dir: str, settings: Forest) -> DataFrame:
+    usable = read_exposures(spark, data_dir).where(experiment.in_arm("treated") | experiment.in_arm("control"))
+    split = sampling.stratified_split(usable, EXPOSURE_KEY, "conversion", experiment.OUTCOMES)
+    scored = UpliftModel.fit(split.train, settings).score(use_all_cores(split.test))
+    return scored.select(EXPOSURE_KEY, "treatment", "conversion", "uplift")

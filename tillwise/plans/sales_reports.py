@@ -1,8 +1,12 @@
 """Reports computed straight from raw order lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.functions.dates import future_dates
 from tillwise.operators import backtests, features, forecasts, sales
+from tillwise.operators.reconciliation import reconcile
+from tillwise.scratch import materialize
 from tillwise.sources.tables import read_table
 
 
@@ -23,6 +27,15 @@ def region_category_forecast(spark: SparkSession, data_dir: str, horizon: int =
     return forecasts.baseline_forecast(daily, horizon, sales.GRAIN_KEYS)
 
 
+def region_category_reconciled(spark: SparkSession, data_dir: str, horizon: int = forecasts.HORIZON) -> DataFrame:
+    """The same forecasts, changed as little as possible to add up, for the days after the last sale of all."""
+    next_day = region_category_forecast(spark, data_dir, horizon=1)
+    base = materialize(next_day.selectExpr(*sales.GRAIN_KEYS, "date_sub(ds, 1) AS last_ds", "yhat AS base_yhat"))
+    levels = reconcile(base).withColumn("last_ds", base.agg(F.max("last_ds")).scalar())
+    days = F.explode(future_dates("last_ds", horizon)).alias("ds")
+    return levels.select(*sales.GRAIN_KEYS, days, "base_yhat", "yhat")
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each month's sales were after every number of days."""
     return sales.arrival_delays(read_table(spark, data_dir, "order_lines"))
