@@ -57,7 +57,8 @@ def test_odd_rows_through_spark(spark, both):
 def test_missing_and_unknown_ids_are_left_out(spark, both):
     codec, library = both
     lists = frame(spark, "token_ids array<int>", [(None,), ([500, None, -1, 10**6, 127],), ([600],)])
-    assert [row.decoded for row in codec.decode(lists).collect()] == ["", library.decode([500, 127]), library.decode([600])]
+    expected = ["", library.decode([500, 127]), library.decode([600])]
+    assert [row.decoded for row in codec.decode(lists).collect()] == expected
 
 
 def test_other_kinds_of_vocabulary_are_refused(tmp_path):

@@ -11,12 +11,13 @@ from tillwise.llm.fingerprints import MinHasher, as_hex
 
 
 def jaccard(one: str, other: str) -> float:
-    first, second = ({tuple(text.split()[n : n + 5]) for n in range(max(1, text.count(" ") - 3))} for text in (one, other))
+    first, second = (set(zip(*[text.split()[start:] for start in range(5)])) for text in (one, other))
     return len(first & second) / len(first | second)
 
 
 def estimates(spark, hasher: MinHasher, pairs: list[tuple]) -> list[float]:
-    rows = hasher.with_fingerprints(hasher.with_fingerprints(frame(spark, "a string, b string", pairs), "a", "a"), "b", "b")
+    rows = hasher.with_fingerprints(frame(spark, "a string, b string", pairs), "a", "a")
+    rows = hasher.with_fingerprints(rows, "b", "b")
     return [value for (value,) in rows.select(hasher.similarity(F.col("a"), F.col("b"))).collect()]
 
 

@@ -5,7 +5,6 @@ import re
 from itertools import combinations
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -85,7 +84,8 @@ def test_sketches_never_separate_linked_sets(common, only_one, only_other, perce
 def test_the_bounds_are_the_same_in_sql(spark):
     threshold = Threshold(75)
     cases = [(size, band) for size in [*range(1, 300), 2**29, 2**29 + 1] for band in threshold.bands(size)]
-    rows = frame(spark, "size long, band int", cases).select(threshold.allowance_column(), threshold.band_count_column())
+    sketches = frame(spark, "size long, band int", cases)
+    rows = sketches.select(threshold.allowance_column(), threshold.band_count_column())
     assert rows.collect() == [(threshold.allowance(*case), len(threshold.bands(case[0]))) for case in cases]
 
 

@@ -84,8 +84,9 @@ def test_a_model_that_saw_no_page_extracts_nothing(spark):
 
 def test_labels_from_markup(spark):
     declared = (
-        '<body class="has-sidebar"><header><h1>Site</h1></header><main><article><header><h1>A long headline</h1></header>'
-        '<p>One.<div class="ad">Buy</div><p>Two.</article><section id="comments"><article>Me too</article></section></main>'
+        '<body class="has-sidebar"><header><h1>Site</h1></header><main>'
+        '<article><header><h1>A long headline</h1></header><p>One.<div class="ad">Buy</div><p>Two.</article>'
+        '<section id="comments"><article>Me too</article></section></main>'
     )
     labelled = label_by_markup(frame(spark, "html string", [(declared,), ("<div>plain</div>",), (None,)]))
     assert [row.main_text for row in labelled.collect()] == ["A long headline\nOne.\nTwo.", None, None]

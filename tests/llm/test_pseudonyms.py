@@ -95,7 +95,7 @@ def test_what_fails_validation_stays(text):
 
 def test_odd_rows_and_a_round_trip_through_spark(spark):
     long = prose(1, 200_000) + " 078-05-1120"
-    rows = [(0, None), (1, ""), (2, "plain"), (None, "mail a@b.org"), (None, "mail a@b.org"), (3, long), (4, "7" * 10**5)]
+    rows = [(0, None), (1, ""), (2, "plain"), *[(None, "mail a@b.org")] * 2, (3, long), (4, "7" * 10**5)]
     docs = with_clashing_columns(spark, rows)
     rewritten = pseudonymize(docs, "key")
     result = rewritten.collect()
@@ -103,7 +103,7 @@ def test_odd_rows_and_a_round_trip_through_spark(spark):
     assert [len(row.pseudonyms) for row in result] == [0, 0, 0, 1, 1, 1, 0]
     assert [row.text == text for row, (_, text) in zip(result, rows)] == [True, True, True, False, False, False, True]
     assert result[3] == result[4]
-    assert [tuple(row) for row in restore(rewritten, "key").drop("pseudonyms").collect()] == [(*r, *CLASHING) for r in rows]
+    assert restore(rewritten, "key").drop("pseudonyms").collect() == [(*row, *CLASHING) for row in rows]
     assert pseudonymize(documents(spark, []), "key").collect() == []
     with pytest.raises(ValueError, match="must not be empty"):
         pseudonymize(docs, "")

@@ -24,7 +24,8 @@ def text(seed: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [(n, n % 2) for n in range(300)] + [(1, 1), (None, 0), (300, None)]
-    return QualityModel.fit(documents(spark, [*map(text, range(300)), None, *PHRASES * 9]), frame(spark, LABELS, labels))
+    docs = documents(spark, [*map(text, range(300)), None, *PHRASES * 9])
+    return QualityModel.fit(docs, frame(spark, LABELS, labels))
 
 
 def test_held_out_documents_are_told_apart(spark, model):
@@ -41,7 +42,8 @@ def test_pooling_in_pieces_equals_pooling_at_once(model):
     many = words(1, 10_000)
     vectors = model.vectors.of_words(pa.array(many)).astype(float)
     mean, likeness = vectors.mean(axis=0), (vectors[:-1] * vectors[1:]).sum(axis=1).mean()
-    assert model.vectors.pooled(pa.array([" ".join(many)]))[0] == pytest.approx([*mean, np.linalg.norm(mean), likeness], abs=1e-4)
+    (pooled,) = model.vectors.pooled(pa.array([" ".join(many)]))
+    assert pooled == pytest.approx([*mean, np.linalg.norm(mean), likeness], abs=1e-4)
 
 
 def test_the_temperature_undoes_overconfidence():
@@ -53,7 +55,7 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_odd_rows(spark, model):
     junk_after_a_fair_start = prose(1, 2_000) + " " + " | ".join(words(2, 100_000))
-    docs = with_clashing_columns(spark, [(0, None), (1, ""), (None, text(1)), (None, text(1)), (2, junk_after_a_fair_start)])
+    docs = with_clashing_columns(spark, [(0, None), (1, ""), *[(None, text(1))] * 2, (2, junk_after_a_fair_start)])
     null, empty, *others = model.score(docs).drop("text").collect()
     assert 0 <= null.score == empty.score <= 1
     assert [row.predicted for row in others] == [1, 1, 0]
@@ -70,6 +72,7 @@ def test_without_both_classes_the_score_is_the_smoothed_share(labels, share):
 def test_the_sample_keeps_its_bounds_and_does_not_depend_on_the_layout(spark):
     docs = documents(spark, [prose(n, 10) for n in range(50)] + [prose(1, 500)])
     labels, bound = frame(spark, LABELS, [(n, 1) for n in range(51)]), SampleBound(rows=20, text_bytes=600)
-    one, other = (labelled_sample(rows, labels, "quality", bound, "doc_id", "text")[0] for rows in (docs, docs.repartition(3)))
+    layouts = docs, docs.repartition(3)
+    one, other = (labelled_sample(rows, labels, "quality", bound, "doc_id", "text")[0] for rows in layouts)
     assert one == other
     assert 500 < len("".join(one.to_pylist())) <= 600

@@ -47,7 +47,8 @@ def test_document_secrets(spark, data_dir):
 def test_near_duplicate_components(spark, tiny_dir):
     ids, texts = zip(*column(tiny_dir, "documents", "text").items())
     firsts = [ids[number] for number in least_reachable(len(texts), all_links(texts))]
-    assert_same_rows(queries.near_duplicate_components(spark, tiny_dir), zip(ids, map(len, map(shingles, texts)), firsts))
+    sizes = [len(shingles(text)) for text in texts]
+    assert_same_rows(queries.near_duplicate_components(spark, tiny_dir), zip(ids, sizes, firsts))
 
 
 def test_benchmark_leaks(spark, data_dir):
@@ -63,13 +64,15 @@ def test_document_languages(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "fold", "folds"), [(queries.document_toxicity, "toxic", 2, 4), (queries.document_quality, "quality", 0, 5)]
+    ("query", "label", "fold", "folds"),
+    [(queries.document_toxicity, "toxic", 2, 4), (queries.document_quality, "quality", 0, 5)],
 )
 def test_classifiers_on_held_out_labels(spark, data_dir, query, label, fold, folds):
     rows, labels = query(spark, data_dir).collect(), column(data_dir, "labels", label)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    assert roc_auc(*zip(*[(labels[row.doc_id], row.score) for row in rows if row.held_out and row.doc_id in labels])) > 0.9
+    judged = [(labels[row.doc_id], row.score) for row in rows if row.held_out and row.doc_id in labels]
+    assert roc_auc(*zip(*judged)) > 0.9
 
 
 def test_pseudonyms_follow_the_key_of_the_session(spark, tiny_dir):

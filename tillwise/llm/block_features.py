@@ -113,7 +113,8 @@ class Layout:
         places = {root: Place(frozenset(), frozenset(), (), root.tag, root, root is story)}
         for element in others:
             outer, (words, parts) = places[element.parent], _named(element.tag, element.names)
-            if element in wrappers or self._n_blocks[element] == len(self.page.blocks) and element.tag in ("body", "form"):
+            holds_all = element.tag in ("body", "form") and self._n_blocks[element] == len(self.page.blocks)
+            if holds_all or element in wrappers:
                 parts &= {CONTENT}
             parts |= outer.parts
             if element is self._headline and CONTENT in parts:

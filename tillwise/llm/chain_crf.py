@@ -42,7 +42,8 @@ class ChainCrf:
             by_feature = np.bincount(columns, (marginals - labels)[rows], len(weights))
             return [by_feature + penalty * weights, expected - seen + penalty * transitions]
 
-        weights, transitions = descend([np.zeros(len(names.dictionary)), np.zeros((2, 2, 2))], gradients, steps, rate=0.2)
+        start = [np.zeros(len(names.dictionary)), np.zeros((2, 2, 2))]
+        weights, transitions = descend(start, gradients, steps, rate=0.2)
         return cls(dict(zip(names.dictionary.to_pylist(), weights.tolist())), transitions.tolist())
 
     def decode(self, features: Sequence[Sequence[str]], joined: Sequence[bool]) -> list[bool]:
@@ -50,10 +51,10 @@ class ChainCrf:
         lead, came_from = 0.0, []
         for step, (names, is_joined) in enumerate(zip(features, joined)):
             from_zero, from_one = self.transitions[is_joined] if step else ((0, 0), (0, 0))
-            came_from.append([lead + from_one[label] > from_zero[label] for label in (0, 1)])
+            came_from.append([bool(lead + from_one[label] > from_zero[label]) for label in (0, 1)])
             best = [max(from_zero[label], lead + from_one[label]) for label in (0, 1)]
             lead = best[1] - best[0] + sum(self.weights.get(name, 0.0) for name in names)
-        label, labels = lead > 0, []
+        label, labels = bool(lead > 0), []
         for choices in reversed(came_from):
             labels.append(label)
             label = choices[label]

@@ -99,8 +99,9 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values."""
-    values = (values ^ (values >> np.uint64(32))) * _ODD
-    return values ^ (values >> np.uint64(29))
+    values = values * _ODD
+    values ^= values >> np.uint64(32)
+    return values
 
 
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
@@ -109,16 +110,21 @@ def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     hashes = np.full(count, length, np.uint64)
     for step in range(length):
         hashes = scrambled(hashes) + values[step : step + count]
-    return scrambled(hashes)
-
-
-def character_ngrams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word number and the hash of every character n-gram, where each word stands between two spaces."""
-    padded = "".join([f" {word} " for word in as_list(words)])
-    hashes = run_hashes(np.frombuffer(padded.encode("utf-32-le"), np.uint32), length)
-    owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 2)
-    inside = owners[: len(hashes)] == owners[length - 1 :]
-    return owners[: len(hashes)][inside], hashes[inside]
+    return scrambled(scrambled(hashes))
+
+
+def character_ngrams(words: pa.Array, *lengths: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word number and the hash of every n-gram of the given lengths, where each word stands between two spaces."""
+    points = np.frombuffer(f" {'  '.join(as_list(words))} ".encode("utf-32-le"), np.uint32)
+    owners = np.repeat(np.arange(len(words), dtype=np.int32), pc.utf8_length(words).to_numpy() + 2)
+    hashes, found = np.ones(len(owners), np.uint64), []
+    for length in range(1, max(lengths) + 1):
+        count = max(0, len(owners) - length + 1)
+        hashes = scrambled(hashes[:count] + points[length - 1 : length - 1 + count])
+        if length in lengths:
+            inside = owners[:count] == owners[length - 1 :]
+            found.append((owners[:count][inside], hashes[inside]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def look_up(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

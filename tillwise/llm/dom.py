@@ -32,7 +32,8 @@ _SIBLINGS = {
     "th": (("td", "th"), ("table",)),
 }
 _MARKUP = re.compile(
-    r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""", re.DOTALL
+    r"""<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -122,7 +123,8 @@ class _Builder:
             return
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(written_attributes)}
         names = " ".join(filter(None, map(attributes.get, ("id", "class", "role"))))
-        hidden = tag in _UNSEEN_TAGS or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        is_styled_away = bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        hidden = tag in _UNSEEN_TAGS or "hidden" in attributes or is_styled_away
         parent = self._stack[-1]
         element = Element(tag, names, parent, len(self._stack), parent.unseen or hidden)
         self._depths[tag].append(element.depth)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.scratch import materialize
+from tillwise.session import settings_applied
+
 # At most this many narrow, fixed-width rows are broadcast: about 100 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
 
@@ -17,6 +20,11 @@ def text_digest(text_col: str) -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(text_col), 256), 1, 32))
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Just the ``id``, ``digest`` and ``text`` of each row."""
+    return docs.select(id_col, text_digest(text_col), whole_text(text_col)).toDF("id", "digest", "text")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -32,6 +40,12 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows, and let Spark drop the shuffle files behind them at once rather than some time later."""
+    with settings_applied(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows)
+
+
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark stored, narrow rows for a broadcast if they are few; more of them are joined by a shuffle."""
     return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows

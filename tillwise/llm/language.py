@@ -48,14 +48,14 @@ class LanguageModel:
         A language knows the features that make up ``min_share`` of their level, so at most ``1 / min_share`` of them
         however large the corpus. A model of more than ``max_cells`` features times languages is refused.
         """
-        labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")).dropna()
+        labelled = docs.select(F.col(lang_col).cast("string"), whole_text(text_col)).toDF("lang", "text").dropna()
         words = labelled.mapInArrow(_word_counts, "lang string, word string, n long")
         words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
         order = [_WORDS, *range(longest_ngram, 0, -1)]
         counts = words.mapInArrow(partial(_feature_counts, order), "lang string, level int, feature long, n long")
         counts = materialize(counts.groupBy("lang", "level", "feature").agg(F.sum("n").alias("n")))
         totals = materialize(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")))
-        shares = counts.join(broadcast_if_few(totals), ["lang", "level"]).withColumn("share", F.col("n") / F.col("total"))
+        shares = counts.join(broadcast_if_few(totals), ["lang", "level"]).withColumn("share", F.expr("n / total"))
         known = shares.where(F.col("share") >= min_share).select("lang", "level", "feature", "share")
         cells = known.select(F.count("*") * F.count_distinct("lang")).first()[0]
         if cells > max_cells:

@@ -80,7 +80,8 @@ def _declared_texts(sources: pa.Array) -> pa.Array:
 def _labelled_sequences(sources: pa.Array, main_texts: pa.Array) -> pa.Array:
     def sequence(source: str, main_text: str) -> tuple:
         layout = Layout(parse_page(source))
-        texts, lines = [block.text for block in layout.page.blocks], [" ".join(x.split()) for x in main_text.split("\n")]
+        texts = [block.text for block in layout.page.blocks]
+        lines = [" ".join(line.split()) for line in main_text.split("\n")]
         labels = [False] * len(texts)
         for start, _, length in SequenceMatcher(None, texts, lines).get_matching_blocks():
             labels[start : start + length] = [True] * length

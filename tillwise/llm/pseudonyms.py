@@ -188,7 +188,8 @@ def _date(permutation: Permutation, value: str) -> Replacement:
     def same_format(number: int) -> bool:
         return len(written(number)) == len(value) and _read_date(written(number))[0] == order
 
-    return "date", written(permutation.number((day - _FIRST_DAY).days, (_END_DAY - _FIRST_DAY).days, "date", same_format))
+    image = permutation.number((day - _FIRST_DAY).days, (_END_DAY - _FIRST_DAY).days, "date", same_format)
+    return "date", written(image)
 
 
 _REPLACERS = {"email": _email, "iban": _iban, "ip": _ip, "date": _date, "ssn": _ssn, "phone": _phone, "card": _card}

@@ -116,7 +116,7 @@ class Network:
 
 
 def fitted_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature of least log loss. Labels are softened by Platt's rule, so that a few right answers stay modest."""
+    """The temperature of least log loss. Platt's rule softens the labels, so that a few right answers prove little."""
     if not len(labels):
         return 1.0
     ones, zeros = labels.sum(), (1 - labels).sum()
@@ -154,7 +154,7 @@ class QualityModel:
         return cls(vectors, Network.fit(inputs, targets))
 
     def score(self, docs: DataFrame, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
-        """Add ``score``, the probability of label 1 from the whole text alone, and ``predicted``: 1 from ``threshold`` on.
+        """Add ``score``, the whole text's probability of label 1, and ``predicted``, which is 1 from ``threshold`` on.
 
         A null text scores as the empty one. Repeated rows stay and an empty table stays empty. Other columns pass
         through, nulls included; those named like a result are replaced.

@@ -48,7 +48,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     kinds = [shape.kind for shape in secret_scan.SHAPES]
     return secret_scan.with_secrets(_documents(spark, data_dir)).select(
@@ -90,7 +91,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier behind ``document_quality``."""
-    return QualityModel.fit(_documents(spark, data_dir), read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5)))
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
+    return QualityModel.fit(_documents(spark, data_dir), labels)
 
 
 def default_codec(folder: str | None = None) -> BpeCodec:

@@ -131,14 +131,16 @@ class _Evidence:
         owners, hashes = _features(words.vocabulary)
         found, numbers = chunks.look_up(features, hashes)
         telling = np.flatnonzero(np.isin(words.ids, owners[found], kind="table"))
-        uses = pa.table({"sentence": np.searchsorted(starts, telling, "right") - 1, "word": words.ids[telling].astype(int)})
+        sentence_of = np.searchsorted(starts, telling, "right") - 1
+        uses = pa.table({"sentence": sentence_of, "word": words.ids[telling].astype(int)})
         uses = uses.group_by(["sentence", "word"], use_threads=False).aggregate([])
         hits = uses.join(pa.table({"word": owners[found], "feature": numbers}), "word", use_threads=False)
 
         sentences, hit_sentences = np.unique(hits["sentence"].to_numpy(), return_inverse=True)
         token_docs = pc.list_parent_indices(lines).to_numpy()[tokens.owners]
         docs = token_docs[starts[sentences]]
-        ranges = np.column_stack([starts[sentences], starts[sentences + 1] - 1]) - np.searchsorted(token_docs, docs)[:, None]
+        doc_starts = np.searchsorted(token_docs, docs)
+        ranges = np.column_stack([starts[sentences] - doc_starts, starts[sentences + 1] - 1 - doc_starts])
         return cls(len(texts), len(features), docs, ranges, hit_sentences, hits["feature"].to_numpy())
 
     @classmethod
@@ -181,9 +183,8 @@ def _plain_words(tokens: Tokens) -> Tokens:
 
 def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word number and the hash of every feature."""
-    whole = np.arange(len(words)), chunks.string_hashes(words)
-    owners, hashes = zip(whole, *[chunks.character_ngrams(words, length) for length in _NGRAM_LENGTHS])
-    return np.concatenate(owners), np.concatenate(hashes)
+    owners, hashes = chunks.character_ngrams(words, *_NGRAM_LENGTHS)
+    return np.append(np.arange(len(words)), owners), np.append(chunks.string_hashes(words), hashes)
 
 
 def _feature_uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -212,6 +213,7 @@ def _suspect_features(texts: pa.Array, labels: np.ndarray, limit: int) -> tuple[
         return features[:0], np.zeros(0)
     totals[0] *= _LEAST_EXCESS
     expected = counts.sum(axis=0) * totals / totals.sum()
-    surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0) * (counts[0] > np.maximum(1, expected[0]))
+    abounds = counts[0] > np.maximum(1, expected[0])
+    surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0) * abounds
     best = np.argsort(-surprise, kind="stable")[: min(limit, np.count_nonzero(surprise > 0.01))]
     return features[best], surprise[best]

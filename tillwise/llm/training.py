@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.frames import text_digest, whole_text
+from tillwise.llm.frames import keyed_texts, text_digest, whole_text
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def labelled_sample(
     """
     label = F.col(label_col).cast("double")
     known = labels.where(label.isin(0, 1)).select(F.col(id_col).alias("id"), label.alias("label")).distinct()
-    texts = docs.select(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"), whole_text(text_col).alias("text"))
+    texts = keyed_texts(docs, id_col, text_col)
     offered = texts.select("id", "digest", F.octet_length("text").alias("bytes")).join(known, "id")
     chosen = bound.choose(offered.groupBy("digest", "bytes").agg(F.avg("label").alias("label")))
     sample = texts.join(chosen, "digest").select("digest", "text", "label").dropDuplicates(["digest"])
