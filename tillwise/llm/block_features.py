@@ -3,6 +3,7 @@
 import re
 from bisect import bisect
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,6 +25,8 @@ _PART_WORDS = {
     "byline": "author byline dateline meta",
 }
 _PART_OF = {word: part for part, words in _PART_WORDS.items() for word in words.split()}
+# Names that tell what an element has or is filed under, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 # The elements that gather paragraphs. Lists, quotes and figures belong to the one around them.
 _CONTAINER_TAGS = frozenset("article aside body div footer form header html main nav section td".split())
 _WORD_COUNTS, _LINK_SHARES, _TEXT_SHARES = (2, 4, 8, 16, 32, 64), (0.01, 0.3, 0.7, 0.99), (0.02, 0.1, 0.3, 0.6)
@@ -59,7 +62,7 @@ class Layout:
             self._prose[element.parent] += self._prose[element]
             self._n_blocks[element.parent] += self._n_blocks[element]
         headlines = [element for element in page.elements if element.tag == "h1" and self._n_blocks[element]]
-        self._headline = max(reversed(headlines), key=lambda element: self._prose[element], default=None)
+        self._headline = max(reversed(headlines), key=self._prominence, default=None)
         place_of = self._places()
         self.places = [place_of[block.element] for block in page.blocks]
         self._gathered = Counter()
@@ -73,6 +76,7 @@ class Layout:
     def features(self) -> list[list[str]]:
         """The names of the features that hold for each block."""
         described, total = [], max(1, self._gathered.total())
+        has_article = self.has_article()
         stage = "before" if self._headline else "unknown"
         for number, (block, place) in enumerate(zip(self.page.blocks, self.places)):
             if place.block_tag == "h1" and place.under_headline:
@@ -87,9 +91,10 @@ class Layout:
                     f"clutter={clutter},{CONTENT in place.parts}",
                     f"core={in_core},{place.under_headline},{stage},{clutter}",
                     f"headline={stage}",
+                    f"article={has_article},{'article' in place.tags and not clutter}",
                     f"gathered={bisect(_TEXT_SHARES, self._gathered[place.container] / total)}",
                     f"words={bisect(_WORD_COUNTS, block.text.count(' ') + 1)}",
-                    f"links={bisect(_LINK_SHARES, block.link_share)}",
+                    f"links={bisect(_LINK_SHARES, block.link_share)},{place.block_tag == 'h1'}",
                     f"sentence={block.text[-1] in '.!?'}",
                     f"copyright={'©' in block.text}",
                     f"title={block.text[:40] in self.page.title[:200]},{place.block_tag in ('h1', 'h2')}",
@@ -98,23 +103,31 @@ class Layout:
             )
         return described
 
+    def has_article(self) -> bool:
+        """Whether the markup declares an article outside all clutter."""
+        return any("article" in place.tags and not place.clutter for place in self.places)
+
     def joined(self) -> list[bool]:
         """For each block, whether it lies in the container of the block before it."""
         containers = [place.container for place in self.places]
         return [one is other for one, other in zip([None, *containers], containers)]
 
+    def _prominence(self, headline: Element) -> float:
+        """The name of a site is short and has little text around it."""
+        return self._prose[headline] * self._prose[headline.parent]
+
     def _places(self) -> dict[Element, Place]:
         root, *others = self.page.elements
         anchor = self._headline or next((element for element in others if element.tag in ("main", "article")), None)
         above = list(_lineage(anchor))
-        # A name such as "with-sidebar" on a wrapper around the article says nothing about the blocks inside.
+        # A name such as "sidebar-layout" on a wrapper around the article says nothing about the blocks inside.
         wrappers = {element for element in above if 2 * self._prose[element] > self._prose[root]}
         story = next((e for e in above if self._n_blocks[e] > 1 and "header" not in _named(e.tag, e.names)[1]), None)
         places = {root: Place(frozenset(), frozenset(), (), root.tag, root, root is story)}
         for element in others:
             outer, (words, parts) = places[element.parent], _named(element.tag, element.names)
-            holds_all = element.tag in ("body", "form") and self._n_blocks[element] == len(self.page.blocks)
-            if holds_all or element in wrappers:
+            holds_all = self._n_blocks[element] == len(self.page.blocks)
+            if (holds_all and element.tag in ("body", "div", "form")) or element in wrappers:
                 parts &= {CONTENT}
             parts |= outer.parts
             if element is self._headline and CONTENT in parts:
@@ -135,7 +148,7 @@ def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
-def _lineage(element: Element | None):
+def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
@@ -144,5 +157,5 @@ def _lineage(element: Element | None):
 @lru_cache(maxsize=10_000)
 def _named(tag: str, names: str) -> tuple[tuple[str, ...], frozenset[str]]:
     """The words in an element's names, and the parts of a page that they and its tag stand for."""
-    words = tuple(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names))
+    words = tuple(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", _QUALIFIER.sub("", names))))
     return words, frozenset(_PART_OF[word] for word in (tag, *words) if word in _PART_OF)

@@ -67,9 +67,11 @@ def _text(layout: Layout, labels: list[bool]) -> str:
 
 def _declared_texts(sources: pa.Array) -> pa.Array:
     def declared(layout: Layout) -> str | None:
-        has_article = any("article" in place.tags and not place.clutter for place in layout.places)
+        has_article = layout.has_article()
         labels = [
-            place.parts == {CONTENT} and block.link_share < 1 and ("article" in place.tags or not has_article)
+            place.parts == {CONTENT}
+            and (block.link_share < 1 or place.block_tag == "h1")
+            and ("article" in place.tags or not has_article)
             for block, place in zip(layout.page.blocks, layout.places)
         ]
         return _text(layout, labels) or None
