@@ -40,12 +40,13 @@ def test_all_fingerprints_within_the_radius_share_a_key(spark, radius):
 
 
 def test_items_of_every_length_are_found_at_every_offset(spark):
-    lengths = [2, 3, 6, 7, 14, 15, 30, 31, 62, 63, 127, 400]
+    lengths = [2, 3, 5, 6, 11, 12, 15, 23, 24, 30, 48, 62, 96, 400]
     items = {length: " ".join(f"q{length}w{n}" for n in range(length)) for length in lengths}
     planted = [(length, offset) for length in lengths for offset in range(9)]
     texts = [f"{prose(offset, offset)} {items[length]} {prose(length, offset % 3 * 20)}" for length, offset in planted]
     expected = [(n, length, 1.0, offset, offset + length) for n, (length, offset) in enumerate(planted)]
-    expected += [(len(texts), 30, 1.0, 0, 30), (len(texts) + 1, 62, 53 / 58, 0, 62), (len(texts) + 2, 15, 1.0, 50_000, 50_015)]
+    further = [(30, 1.0, 0, 30), (62, 53 / 58, 0, 62), (15, 1.0, 50_000, 50_015)]
+    expected += [(n, *match) for n, match in enumerate(further, len(texts))]
     texts += [items[30].upper().replace(" ", "!!\n"), edited(items[62], 40), f"{prose(1, 50_000)} {items[15]}"]
     reordered, half = " ".join(items[30].split()[::-1]), " ".join(items[62].split()[:40])
     texts += [reordered, f"{prose(2, 8)} {half} {prose(3, 40)}", prose(4, 500), "", None]

@@ -5,8 +5,9 @@ fingerprints are cut into four blocks. Two of them within the Hamming radius dif
 block, so an equi-join on the blocks finds them all (multi-index hashing, Norouzi, Punjani and Fleet 2012). Each
 candidate is then verified on the stretch of the text that lines up with the whole item and has just its length.
 
-The windows of a text move by a third of their size, and those of an item by one word, so a verbatim copy always
-meets one at distance 0. Words are runs of letters and digits, without regard to case.
+The windows of a text move by half their size, and those of an item by one word, so a verbatim copy always meets one
+at distance 0. What votes in a fingerprint are pairs of neighbouring words: single frequent words would outvote the rest
+and bring unrelated windows close. Words are runs of letters and digits, without regard to case.
 """
 
 from dataclasses import dataclass
@@ -27,14 +28,17 @@ class Decontaminator:
     """A passage matches if it holds at least ``threshold`` of the weight of an item's distinct shingles.
 
     A shingle weighs log(1 + items / items that have it), so that instructions shared by many items count for
-    little. An item with fewer words than a shingle is one shingle, and an item without words matches nothing.
+    little. An item with fewer words than a shingle is one shingle. An item of one word matches only a text of that
+    word, and an item without words nothing.
     """
 
     radius: int = 7
     shingle_words: int = 5
     threshold: float = 0.75
 
-    def matches(self, docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def matches(
+        self, docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
         """The best passage for each document and item it holds: id, item_id, similarity, start_word, end_word.
 
         ``benchmark`` has ``item_id`` and ``text``. Words count from 0, and of equally good passages the first is
@@ -73,8 +77,8 @@ class Decontaminator:
 
     def _candidates(self, texts: DataFrame, items: DataFrame) -> DataFrame:
         """Where in which text an item would start, by all pairs of windows within the radius."""
-        windows = items.select("*", F.explode(indices(F.col("n_words") - F.col("size") + 1)).alias("offset"))
-        known = simhash.simhash_at(F.col("words"), F.col("offset"), F.col("size")).alias("known")
+        windows = items.select("*", F.explode(indices(F.size("pairs") - F.col("size") + 1)).alias("offset"))
+        known = simhash.simhash_at(F.col("pairs"), F.col("offset"), F.col("size")).alias("known")
         windows = materialize(windows.select("item", "n_words", "size", "offset", known))
         counts = dict(windows.groupBy("size").count().collect())
         flips = simhash.block_flips(self.radius)
@@ -86,7 +90,7 @@ class Decontaminator:
         sizes = sorted(counts) or simhash.WINDOW_SIZES[:1]
         probes = (
             texts.select(F.xxhash64("text").alias("text_key"), "text")
-            .select("text_key", F.inline(simhash.strided_simhashes(_words(), sizes)))
+            .select("text_key", F.inline(simhash.strided_simhashes(shingle_hashes(_words(), 2), sizes)))
             .select("text_key", "size", "stride", F.posexplode("simhashes").alias("step", "seen"))
             .withColumn("key", F.explode(simhash.block_keys(F.col("seen"), F.col("size"))))
         )
@@ -124,6 +128,6 @@ def _weight(entries: Column) -> Column:
 def _distinct_items(benchmark: DataFrame) -> DataFrame:
     texts = benchmark.select(whole_text("text").alias("text")).distinct()
     items = texts.select(text_digest("text").alias("item_digest"), _words().alias("words")).where(F.size("words") > 0)
-    n_words = F.size("words")
-    numbered = {"item": F.monotonically_increasing_id(), "n_words": n_words, "size": simhash.fitting_size(n_words)}
-    return materialize(items.withColumns(numbered))
+    items = items.withColumns({"n_words": F.size("words"), "pairs": shingle_hashes(F.col("words"), 2)})
+    size = simhash.fitting_size(F.size("pairs"))
+    return materialize(items.withColumns({"item": F.monotonically_increasing_id(), "size": size}))

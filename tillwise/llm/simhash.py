@@ -1,8 +1,8 @@
-"""64-bit SimHash of sliding word windows, and the block keys that find all near fingerprints. JVM only.
+"""64-bit SimHash of windows over a sequence of features, and the block keys that find all near fingerprints. JVM only.
 
-A window is three segments of ``stride`` words and moves by one segment. The 64 vote counters of a segment are kept
-as the bytes of eight longs, so that eight additions count a word, and the segments of a stride are sums of those of a
-smaller one. Every word is therefore counted once, however many window sizes there are.
+A window is two segments of ``stride`` features and moves by one segment. The 64 vote counters of a segment are kept as
+the bytes of eight longs, so that eight additions count a feature, and the segments of a stride are sums of those of a
+smaller one. Every feature is therefore counted once, however many window sizes there are.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,10 +13,11 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.functions.values import record
 from tillwise.llm.expressions import indices, let
 
-# Words in a window. A counter holds up to 127 votes.
-WINDOW_SIZES = (1, 3, 6, 12, 24, 48, 96)
+# Features in a window. A counter holds up to 127 votes.
+WINDOW_SIZES = (1, 2, 4, 8, 16, 32, 64)
 BLOCKS = 4
 
 _BLOCK_BITS = 64 // BLOCKS
@@ -25,38 +26,38 @@ _LANES = range(8)
 
 
 def stride_of(size: int) -> int:
-    """How many words lie between the starts of consecutive windows."""
-    return max(1, size // 3)
+    """How many features lie between the starts of consecutive windows."""
+    return max(1, size // 2)
 
 
-def fitting_size(n_words: Column) -> Column:
+def fitting_size(n_features: Column) -> Column:
     """The largest window size of which a whole window lies inside a passage, wherever the passage starts."""
-    return F.greatest(*[F.when(n_words >= size + stride_of(size) - 1, size) for size in WINDOW_SIZES])
+    return F.greatest(*[F.when(n_features >= size + stride_of(size) - 1, size) for size in WINDOW_SIZES])
 
 
-def strided_simhashes(words: Column, sizes: Sequence[int]) -> Column:
-    """For each of the rising window sizes a struct (size, stride, simhashes), from an array of word hashes."""
+def strided_simhashes(features: Column, sizes: Sequence[int]) -> Column:
+    """For each of the rising window sizes a struct (size, stride, simhashes), from an array of hashes."""
 
-    def from_level(parts: Column, part_words: int, votes: Callable, remaining: Sequence[int]) -> Column:
+    def from_level(parts: Column, part_size: int, votes: Callable, remaining: Sequence[int]) -> Column:
         size, *larger = remaining
         stride = stride_of(size)
-        merged = stride // part_words
+        merged = stride // part_size
 
         def levels(segments: Column) -> Column:
             windows = _runs(segments, size // stride, 1, lambda run: _majority(_summed(run, _segment_votes), size))
-            level = F.array(F.struct(F.lit(size).alias("size"), F.lit(stride).alias("stride"), windows.alias("simhashes")))
+            level = F.array(record(size=F.lit(size), stride=F.lit(stride), simhashes=windows))
             return F.concat(level, from_level(segments, stride, _segment_votes, larger)) if larger else level
 
         return let(_runs(parts, merged, merged, lambda run: _segment(_summed(run, votes))), levels)
 
-    return let(words, lambda bound: from_level(bound, 1, _word_votes, sizes))
+    return let(features, lambda bound: from_level(bound, 1, _feature_votes, sizes))
 
 
-def simhash_at(words: Column, start: Column, size: Column) -> Column:
-    """The SimHash of one window. ``words`` must be a stored column or a bound variable."""
+def simhash_at(features: Column, start: Column, size: Column) -> Column:
+    """The SimHash of one window. ``features`` must be a stored column or a bound variable."""
 
     def count(total: Column, step: Column) -> Column:
-        return _segment([_segment_votes(total, lane) + _word_votes(words[start + step], lane) for lane in _LANES])
+        return _segment([_segment_votes(total, lane) + _feature_votes(features[start + step], lane) for lane in _LANES])
 
     def decide(total: Column) -> Column:
         return _majority([_segment_votes(total, lane) for lane in _LANES], size)
@@ -81,12 +82,12 @@ def _runs(parts: Column, length: int, step: int, combine: Callable[[list[Column]
     names = [f"part{offset}" for offset in range(length)]
     last_start = F.size(parts) - length
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(step))).otherwise(indices(F.lit(0)))
-    runs = F.transform(starts, lambda at: F.struct(*[parts[at + offset].alias(name) for offset, name in enumerate(names)]))
+    runs = F.transform(starts, lambda at: record(**{name: parts[at + offset] for offset, name in enumerate(names)}))
     return F.transform(runs, lambda run: combine([run[name] for name in names]))
 
 
-def _word_votes(word: Column, lane: int) -> Column:
-    return F.shiftright(word, lane).bitwiseAND(_EVERY_BYTE)
+def _feature_votes(feature: Column, lane: int) -> Column:
+    return F.shiftright(feature, lane).bitwiseAND(_EVERY_BYTE)
 
 
 def _segment_votes(segment: Column, lane: int) -> Column:
@@ -102,7 +103,7 @@ def _summed(parts: list[Column], votes: Callable[[Column, int], Column]) -> list
 
 
 def _majority(lanes: list[Column], size: Column | int) -> Column:
-    """The bits that more than half of ``size`` words voted for. The lift carries just those counters to 64."""
+    """The bits that more than half of ``size`` features voted for. The lift carries just those counters to 64."""
     lift = (63 - F.shiftright(F.lit(size), 1)) * F.lit(_EVERY_BYTE)
     won = [F.shiftleft(F.shiftright(votes + lift, 6).bitwiseAND(_EVERY_BYTE), lane) for lane, votes in enumerate(lanes)]
     return reduce(lambda one, other: one.bitwiseOR(other), won)
