@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import arrow_table, assert_same_rows, average_precision, day, roc_auc, series
 from tillwise.models.training import CHURN_BOOSTING, SALES_BOOSTING, Forest
 from tillwise.operators.features import drop_warmup, series_features
-from tillwise.plans import classifier_reports, customer_reports, customer_trials, forecast_trials
+from tillwise.plans import classifier_reports, customer_reports, customer_trials, forecast_trials, sales_reports
 from tillwise.sources import schemas
 
 ONE_TREE = replace(SALES_BOOSTING, trees=1, depth=3, feature_sampling=1)
@@ -148,6 +148,23 @@ def test_the_planted_uplift_is_recovered(spark, planted):
     assert_same_rows(scored, [(n, "Persuadable" if n // 2 % 2 else "Do-Not-Disturb") for n in range(201)])
 
 
+def test_the_qini_curve_peaks_where_the_keen_users_end(spark, planted):
+    curve = customer_trials.uplift_qini_curve(spark, planted, GROVE).orderBy("uplift_rank").toPandas()
+    keen = curve[curve.uplift > 0]
+    assert curve.uplift_rank.tolist() == list(range(1, 41))
+    assert curve.qini.max() == keen.qini.iloc[-1] == keen.conversion.sum()
+    assert curve.qini_score.unique() == pytest.approx([(curve.qini - curve.random_qini).mean() / 40])
+
+
+def test_reconciled_forecasts_add_up_on_one_shared_horizon(spark, tiny_dir):
+    rows = sales_reports.region_category_reconciled(spark, tiny_dir).toPandas()
+    base = sales_reports.region_category_forecast(spark, tiny_dir).toPandas()
+    sums = rows.groupby(["ds", "grain"]).yhat.sum()
+    assert sums.tolist() == pytest.approx([sums.iloc[0]] * 14 * 4)
+    assert set(rows.ds) == set(base[base.grain == "total"].ds)
+    assert sorted(rows.base_yhat) == pytest.approx(sorted(base.yhat))
+
+
 def test_aligned_users_are_ranked_by_their_drawn_scores(spark, planted):
     users = customer_trials.master_users_aligned(spark, planted).collect()
     in_order = sorted(users, key=lambda user: (-user.p_churn * user.clv * max(user.uplift, 0), user.user_id))

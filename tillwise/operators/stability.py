@@ -36,7 +36,7 @@ def population_stability(rows: DataFrame, is_labelled: Column, exclude: Collecti
         .groupBy("column_name", "bin")
         .agg(F.expr("count_if(_labelled) AS labelled"), F.expr("count_if(NOT _labelled) AS unlabelled"))
     )
-    sizes = counts.agg(*[F.zeroifnull(F.sum(side)).alias(side) for side in ("labelled", "unlabelled")]).first().asDict()
+    sizes = dict(zip(("labelled", "unlabelled"), rows.agg(F.count_if(is_labelled), F.count_if(~is_labelled)).first()))
     p, q = (F.greatest(F.col(side) / max(size, 1), F.lit(MIN_SHARE)) for side, size in sizes.items())
     return counts.groupBy("column_name").agg(
         *[F.sum(side).alias(f"{side}_rows") for side in sizes],

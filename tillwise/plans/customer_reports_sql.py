@@ -69,3 +69,34 @@ CHURN_PREPROCESSOR_FIT = f"""
     WITH fitted AS (FROM {CLEAN_SUBSCRIBERS} WHERE label IS NOT NULL)
     SELECT (row_number() OVER (ORDER BY position, category NULLS LAST) - 1)::INT AS slot, * EXCLUDE (position)
     FROM ({" UNION ALL ".join(_NUMERIC_INPUTS + _CATEGORICAL_INPUTS)})"""
+
+
+def _decile_bins(name: str) -> str:
+    cuts = f"""(SELECT list_transform(range(1, 10), lambda k: known[(k * len(known) + 9) // 10])
+        FROM (SELECT list({name} ORDER BY {name}) AS known FROM clean WHERE label + {name} IS NOT NULL))"""
+    return f"""SELECT '{name}' AS column_name, label,
+            CASE WHEN {name} IS NOT NULL THEN len(list_filter(cuts, lambda cut: cut < {name}))::VARCHAR END AS bin
+        FROM (SELECT *, {cuts} AS cuts FROM clean)"""
+
+
+_BINNED_INPUTS = [
+    *map(_decile_bins, ("tenure", "support_calls", "monthly_charges", "total_charges")),
+    *[
+        f"SELECT '{name}', label, nullif({name}::VARCHAR, '') FROM clean"
+        for name in ("plan_type", "internet_service", "payment_method", "paperless")
+    ],
+]
+
+CHURN_INPUT_DRIFT = f"""
+    WITH clean AS (FROM {CLEAN_SUBSCRIBERS}),
+    bins AS (
+        SELECT column_name, count(label) AS labelled, count(*) - count(label) AS unlabelled
+        FROM ({" UNION ALL ".join(_BINNED_INPUTS)}) GROUP BY column_name, bin),
+    shares AS (
+        SELECT *, greatest(labelled / sum(labelled) OVER w, 1e-4) AS p,
+            greatest(unlabelled / sum(unlabelled) OVER w, 1e-4) AS q
+        FROM bins WINDOW w AS (PARTITION BY column_name))
+    SELECT column_name, sum(labelled)::BIGINT AS labelled_rows, sum(unlabelled)::BIGINT AS unlabelled_rows,
+        sum(if(labelled = 0, unlabelled, 0))::BIGINT AS unseen_rows,
+        CASE WHEN labelled_rows > 0 AND unlabelled_rows > 0 THEN sum((q - p) * ln(q / p)) END AS psi
+    FROM shares GROUP BY column_name"""
