@@ -54,9 +54,9 @@ _MODULES = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Mapping[type, Sequence[ModuleType]] = _MODULES) -> int:
     """Run one command and return the exit status: 0, or 1 after a failed step or unusable input."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     command = arguments["command"]
@@ -76,12 +76,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[type, Sequence[ModuleType]] = _MODULES) -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tillwise", description="Sales forecasting and customer targeting.")
     parser.add_argument("--master", help="Spark master URL; by default the one that spark-submit names")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for result_type, modules in _MODULES.items():
+    for result_type, modules in commands.items():
         for command in (command for module in modules for command in _commands(module, result_type)):
             description = inspect.getdoc(command)
             summary = description.splitlines()[0].replace("%", "%%")
