@@ -37,6 +37,13 @@ def test_any_text_gets_the_same_ids(both, texts):
     assert codec.encode_chunk(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_every_latin_character_is_split_and_cased_alike(both):
+    codec, library = both
+    texts = [f"a{chr(point)}b 1{chr(point) * 2}! '{chr(point)}" for point in range(0x300)]
+    expected = [encoded.ids for encoded in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode_chunk(pa.array(texts)).to_pylist() == expected
+
+
 def test_forgetting_known_words_changes_nothing(both, monkeypatch):
     codec, texts = both[0], pa.array([prose(1, 200) + "<|endoftext|>"])
     remembered = codec.encode_chunk(texts)

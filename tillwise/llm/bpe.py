@@ -2,17 +2,15 @@
 
 The new words of a partition are laid out together, a chunk at a time, as one linked list of symbols. An index maps
 each mergeable pair to all its positions. The ranks that occur are applied in ascending order, each to all its positions
-at once, and only the lists of the neighbouring pairs are updated. The ``tokenizers`` package supplies just the
-normalisation and word splitting that the vocabulary file prescribes, so that its Unicode tables apply.
+at once, and only the lists of the neighbouring pairs are updated.
 """
 
 import heapq
 import json
-import re
 from array import array
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,17 +18,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillwise.llm.chunks import as_list, by_chunk
 from tillwise.llm.frames import whole_text
+from tillwise.llm.word_splitting import WordSplitter, special_word, token_bytes
 
-# No word reaches across a space that something visible follows, so the pieces between those are encoded on their own.
-_PIECE = re.compile(r".[^ ]*+(?: (?!\S)[^ ]*+)*+", re.DOTALL)
-# A worker forgets the pieces and words that it has encoded once they take about this much memory.
+# A worker forgets the words that it has encoded once they take about this much memory.
 _CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 130
 _GONE = -1
+_MODEL_VARIANTS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_LOOSE_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def merge_words(words: Sequence[Sequence[int]], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[list[int]]:
@@ -73,17 +71,16 @@ class BpeCodec:
 
     def __init__(self, path: str):
         layout = json.loads(Path(path).read_text(encoding="utf-8"))
-        model = layout["model"]
         _require_supported(layout)
-        self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._merges = _ranked_merges(model["merges"], self._ids)
+        model, ids = layout["model"], layout["model"]["vocab"]
+        letters, word_end = [token for token in ids if len(token) == 1], model.get("end_of_word_suffix") or ""
+        self._byte_ids = {token_bytes(letter)[0]: ids[letter] for letter in letters}
+        self._last_byte_ids = {token_bytes(letter)[0]: ids[letter + word_end] for letter in letters}
+        self._merges = _ranked_merges(model["merges"], ids)
         self._special_ids = {token["content"]: token["id"] for token in layout["added_tokens"]}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        no_model = {"added_tokens": [], "model": {**model, "vocab": {}, "merges": []}, "post_processor": None}
-        self._splitter = Tokenizer.from_str(json.dumps(layout | no_model))
+        self._splitter = WordSplitter(layout)
         self._joins_bytes = layout["decoder"] is not None
-        self._spellings = _spellings(self._ids, self._special_ids, self._joins_bytes)
+        self._spellings = _spellings(ids, self._special_ids, self._joins_bytes)
         self._forget()
 
     def encode(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -106,32 +103,25 @@ class BpeCodec:
         """The ids of a chunk of texts."""
         if self._cached_bytes > _CACHE_BYTES:
             self._forget()
-        split = [self._pieces_of(text) for text in as_list(texts)]
-        self._learn(set(chain.from_iterable(split)).difference(self._pieces))
-        packed = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
+        pieces = self._splitter.pieces(texts)
+        words = self._splitter.words(pieces.vocabulary)
+        packed = self._packed_ids(as_list(words.vocabulary.cast(pa.binary())))
+        for parts in (words, pieces):
+            packed = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, packed.take(parts.ids)), b"")
+        offsets = np.append(0, np.cumsum(pc.binary_length(packed))) // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(packed.buffers()[-1], np.int32, offsets[-1]))
 
     def _forget(self) -> None:
-        self._pieces = {token: _packed([number]) for token, number in self._special_ids.items()}
-        self._words, self._cached_bytes = {}, 0
-
-    def _pieces_of(self, text: str) -> list[str]:
-        pieces = []
-        for part in self._special.split(text):
-            pieces += [part] if part in self._special_ids else _PIECE.findall(part)
-        return pieces
-
-    def _learn(self, pieces: set[str]) -> None:
-        normalizer, split = self._splitter.normalizer, self._splitter.pre_tokenizer.pre_tokenize_str
-        normalize = normalizer.normalize_str if normalizer else str
-        words_of = {piece: [word for word, _ in split(normalize(piece))] for piece in pieces}
-        words = list(set(chain.from_iterable(words_of.values())).difference(self._words))
-        spelled = [(*word[:-1], word[-1] + self._word_end) for word in words]
-        symbols = [[self._ids[symbol] for symbol in word if symbol in self._ids] for word in spelled]
-        self._words.update(zip(words, map(_packed, merge_words(symbols, self._merges))))
-        self._pieces.update({piece: b"".join(map(self._words.get, parts)) for piece, parts in words_of.items()})
-        self._cached_bytes += sum(_ENTRY_BYTES + 3 * len(entry) for entry in chain(pieces, words))
+        self._known = {special_word(token).encode(): _packed([number]) for token, number in self._special_ids.items()}
+        self._known[b""], self._cached_bytes = b"", 0
+
+    def _packed_ids(self, words: list[bytes]) -> pa.Array:
+        known = list(map(self._known.get, words))
+        new = [word for word, ids in zip(words, known) if ids is None]
+        symbols = [[*map(self._byte_ids.__getitem__, word[:-1]), self._last_byte_ids[word[-1]]] for word in new]
+        self._known.update(zip(new, map(_packed, merge_words(symbols, self._merges))))
+        self._cached_bytes += sum(_ENTRY_BYTES + 3 * len(word) for word in new)
+        return pa.array([ids or self._known[word] for word, ids in zip(words, known)], pa.binary())
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -154,15 +144,14 @@ def _require_supported(layout: dict) -> None:
     *first_steps, last_step = splitter.get("pretokenizers", [splitter])
     drops_spaces = bool(model.get("end_of_word_suffix"))
     checks = {
-        "a plain BPE model": model["type"] == "BPE"
-        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"))),
+        "a plain BPE model": model["type"] == "BPE" and not any(map(model.get, _MODEL_VARIANTS)),
         "byte-level words without an added space": last_step.get("type") == "ByteLevel"
         and not last_step["add_prefix_space"],
         "the standard splitting, unless words have end marks": drops_spaces
         or (not first_steps and not layout["normalizer"] and last_step.get("use_regex", True)),
         "the byte-level decoder or none": (layout["decoder"] or {"type": "ByteLevel"})["type"] == "ByteLevel",
         "special tokens that match as written": not any(
-            token[flag] for token in layout["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized")
+            token[flag] for token in layout["added_tokens"] for flag in _LOOSE_MATCHING
         ),
     }
     if missing := [need for need, met in checks.items() if not met]:
@@ -181,9 +170,7 @@ def _ranked_merges(listed: list, ids: dict[str, int]) -> dict[tuple[int, int], t
 
 
 def _spellings(ids: dict[str, int], special_ids: dict[str, int], as_bytes: bool) -> pa.Array:
-    """What each id decodes to. Visible Latin-1 bytes are spelled as themselves, and the others from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    byte_of = dict(enumerate(sorted(set(range(256)).difference(visible)), 256))
-    by_id = {n: token.translate(byte_of).encode("latin-1") if as_bytes else token.encode() for token, n in ids.items()}
+    """What each id decodes to."""
+    by_id = {n: token_bytes(token) if as_bytes else token.encode() for token, n in ids.items()}
     by_id |= {n: token.encode() for token, n in special_ids.items()}
     return pa.array([by_id.get(n) for n in range(max(by_id) + 1)], pa.binary())
