@@ -60,7 +60,7 @@ def test_cleaning_keeps_odd_rows_and_texts_that_share_only_an_instruction(spark,
     benchmark = frame(spark, ITEMS, [(None, f"{instruction} {prose(seed, 8)}") for seed in range(10, 40)])
     gone = [(None, f"{prose(2, 9)} {instruction} {prose(10, 8)}")] * 2
     kept = [(1, f"{instruction} {prose(3, 8)}"), (None, None), (2, "twice"), (2, "twice")]
-    cleaned = Decontaminator().clean(with_clashing_columns(spark, gone + kept), benchmark)
+    cleaned = Decontaminator(index_rows=1_000).clean(with_clashing_columns(spark, gone + kept), benchmark)
     assert_same_rows(cleaned, [(*row, *CLASHING) for row in kept])
 
 

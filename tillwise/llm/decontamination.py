@@ -10,6 +10,7 @@ at distance 0. What votes in a fingerprint are pairs of neighbouring words: sing
 and bring unrelated windows close. Words are runs of letters and digits, without regard to case.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import simhash
 from tillwise.llm.expressions import indices, let, shingle_hashes, word_hashes
 from tillwise.llm.frames import broadcast_if_few, text_digest, unused_name, whole_text
+from tillwise.operators.merging import union_all
 from tillwise.scratch import materialize
 
 _SEPARATOR = r"[^\p{L}\p{N}]+"
@@ -30,11 +32,15 @@ class Decontaminator:
     A shingle weighs log(1 + items / items that have it), so that instructions shared by many items count for
     little. An item with fewer words than a shingle is one shingle. An item of one word matches only a text of that
     word, and an item without words nothing.
+
+    The windows of the texts are never shuffled. The items' index is broadcast in shards of about ``index_rows`` rows,
+    each good for some ten thousand short items, with one pass over the texts per shard.
     """
 
     radius: int = 7
     shingle_words: int = 5
     threshold: float = 0.75
+    index_rows: int = 1_000_000
 
     def matches(
         self, docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text"
@@ -61,7 +67,7 @@ class Decontaminator:
 
     def _passages(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = _distinct_items(benchmark)
-        spots = materialize(self._candidates(texts, items))
+        spots = self._candidates(texts, items)
         by_text = spots.groupBy("text_key").agg(F.collect_list(F.struct("item", "start", "n_words")).alias("spots"))
         suspects = texts.withColumn("text_key", F.xxhash64("text")).join(
             broadcast_if_few(by_text, spots.count()), "text_key"
@@ -81,26 +87,27 @@ class Decontaminator:
         known = simhash.simhash_at(F.col("pairs"), F.col("offset"), F.col("size")).alias("known")
         windows = materialize(windows.select("item", "n_words", "size", "offset", known))
         counts = dict(windows.groupBy("size").count().collect())
-        flips = simhash.block_flips(self.radius)
-        index = (
-            windows.withColumn("key", F.explode(simhash.block_keys(F.col("known"), F.col("size"))))
-            .withColumn("flip", F.explode(F.lit(flips)))
-            .select(F.col("key").bitwiseXOR(F.col("flip")).alias("key"), "known", "item", "n_words", "offset")
-        )
         sizes = sorted(counts) or simhash.WINDOW_SIZES[:1]
-        probes = (
+        seen = (
             texts.select(F.xxhash64("text").alias("text_key"), "text")
             .select("text_key", F.inline(simhash.strided_simhashes(shingle_hashes(_words(), 2), sizes)))
             .select("text_key", "size", "stride", F.posexplode("simhashes").alias("step", "seen"))
-            .withColumn("key", F.explode(simhash.block_keys(F.col("seen"), F.col("size"))))
-        )
-        start = (F.col("step") * F.col("stride") - F.col("offset")).alias("start")
-        return (
-            probes.join(broadcast_if_few(index, sum(counts.values()) * simhash.BLOCKS * len(flips)), "key")
-            .where(F.bit_count(F.col("seen").bitwiseXOR(F.col("known"))) <= self.radius)
-            .select("text_key", "item", start, "n_words")
-            .distinct()
         )
+        # Either side may list the blocks near its own. The index does while it fits, which saves lookups.
+        rows, flips = sum(counts.values()) * simhash.BLOCKS, simhash.block_flips(self.radius)
+        index_flips, probe_flips = (flips, None) if rows * len(flips) <= self.index_rows else (None, flips)
+        index, probes = _by_block(windows, "known", index_flips), _by_block(seen, "seen", probe_flips)
+        shards = max(1, math.ceil(rows / self.index_rows))
+
+        def found_by(shard: int) -> DataFrame:
+            return materialize(
+                probes.join(F.broadcast(index.where(F.pmod(F.xxhash64("item", "offset"), shards) == shard)), "key")
+                .where(F.bit_count(F.col("seen").bitwiseXOR(F.col("known"))) <= self.radius)
+                .selectExpr("text_key", "item", "step * stride - `offset` AS start", "n_words")
+                .distinct()
+            )
+
+        return union_all(map(found_by, range(shards)))
 
     def _passage(self, words: Column, spot: Column) -> Column:
         start, end = F.greatest(spot["start"], F.lit(0)), F.least(spot["start"] + spot["n_words"], F.size(words))
@@ -121,6 +128,11 @@ def _words() -> Column:
     return word_hashes(F.col("text"), _SEPARATOR)
 
 
+def _by_block(windows: DataFrame, fingerprint: str, flips: list[int] | None) -> DataFrame:
+    keyed = windows.withColumn("key", F.explode(simhash.block_keys(F.col(fingerprint), F.col("size")))).drop("size")
+    return keyed.withColumn("flip", F.explode(F.lit(flips))).withColumn("key", F.expr("key ^ flip")) if flips else keyed
+
+
 def _weight(entries: Column) -> Column:
     return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["weight"])
 
