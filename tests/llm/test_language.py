@@ -35,7 +35,7 @@ def test_words_come_first_and_then_the_longest_known_ngrams(model):
 
 def test_odd_rows(spark, model):
     mostly_at_the_end = prose(1, 20_000, SYLLABLES["aa"]) + " " + prose(2, 100_000, SYLLABLES["cc"])
-    rows = [(0, None), (1, ""), (2, "12 ?! ́"), (None, "qq"), (None, "qq"), (3, mostly_at_the_end), (4, "漢字")]
+    rows = [(0, None), (1, ""), (2, "12 ?! \u0301"), (None, "qq"), (None, "qq"), (3, mostly_at_the_end), (4, "漢字")]
     result = model.predict(with_clashing_columns(spark, rows)).collect()
     assert [row.lang_pred for row in result[:-1]] == ["und", "und", "und", "tie1", "tie1", "cc"]
     assert [row.score for row in result[:-1]] == pytest.approx([0, 0, 0, 0.5, 0.5, 1], abs=1e-3)

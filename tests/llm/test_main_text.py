@@ -38,7 +38,7 @@ def model(spark):
         ('<p hidden>a<p style="display: none">b<p>c<button>d</button><svg/>e</div></b>f', ["ce", "f"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><![bogus]>d<script>never closed", ["a", "b", "c", "d"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
-        ("&#" + "1" * 5_000 + ";", ["�"]),
+        ("&#" + "1" * 5_000 + ";", ["\ufffd"]),
     ],
     ids=range(7),
 )

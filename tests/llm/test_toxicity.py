@@ -36,10 +36,10 @@ def test_held_out_documents_are_classified_and_their_sentences_located(spark, mo
 
 def test_a_document_is_the_noisy_or_of_its_sentences(model):
     mild = ToxicityModel(model.features, model.weights * 0.6, model.leak)
-    (judged,) = mild.judge(pa.array([f"{insult(1)} Fine. {insult(2)}\n{insult(3)}"]), 0.01).to_pylist()
-    spared = math.prod(1 - sentence["score"] for sentence in judged["sentences"])
-    assert len(judged["sentences"]) == 3
-    assert judged["score"] == pytest.approx(1 - spared, abs=0.005)
+    (assessed,) = mild.assess(pa.array([f"{insult(1)} Fine. {insult(2)}\n{insult(3)}"]), 0.01).to_pylist()
+    spared = math.prod(1 - sentence["score"] for sentence in assessed["sentences"])
+    assert len(assessed["sentences"]) == 3
+    assert assessed["score"] == pytest.approx(1 - spared, abs=0.005)
 
 
 def test_odd_rows(spark, model):
@@ -55,4 +55,4 @@ def test_odd_rows(spark, model):
 @pytest.mark.parametrize("texts", [[], ["all is well", ""]])
 def test_without_offending_examples_nothing_offends(texts):
     blank = ToxicityModel.fit_texts(pa.array(texts, pa.string()), np.zeros(len(texts)))
-    assert blank.judge(pa.array([insult(1)]), 0.3)[0]["score"].as_py() < 0.05
+    assert blank.assess(pa.array([insult(1)]), 0.3)[0]["score"].as_py() < 0.05

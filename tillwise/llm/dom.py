@@ -72,7 +72,7 @@ class Page:
 def parse_page(source: str) -> Page:
     """Cut a page into blocks. One line break counts as a space, and two in a row end the block."""
     builder = _Builder()
-    for kind, name, content in _tokens(_OVERLONG_REFERENCE.sub("�", source.removeprefix("﻿"))):
+    for kind, name, content in _tokens(_OVERLONG_REFERENCE.sub("\ufffd", source.removeprefix("\ufeff"))):
         if kind == "text":
             builder.add_text(html.unescape(content))
         elif kind == "start":

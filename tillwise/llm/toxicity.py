@@ -89,7 +89,7 @@ class ToxicityModel:
         scored = with_fields(docs, chunks.by_chunk(_score_chunk, (self, threshold), whole_text(text_col), _RESULT))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
-    def judge(self, texts: pa.Array, threshold: float) -> pa.Array:
+    def assess(self, texts: pa.Array, threshold: float) -> pa.Array:
         """The (score, sentences) of a chunk of texts."""
         evidence = _Evidence.of(texts, self.features)
         logits = evidence.logits(self.weights)
@@ -169,7 +169,7 @@ class _Evidence:
 
 def _score_chunk(setup: tuple[ToxicityModel, float], texts: pa.Array) -> pa.Array:
     model, threshold = setup
-    return model.judge(texts, threshold)
+    return model.assess(texts, threshold)
 
 
 def _slices(texts: pa.Array) -> list[slice]:
