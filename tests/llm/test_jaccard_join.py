@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import CLASHING, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
+from tillwise.llm import tiles
 from tillwise.llm.components import connected_components
 from tillwise.llm.jaccard_join import JaccardJoin
 from tillwise.llm.parity import Threshold, bit_sketch
@@ -53,8 +54,20 @@ def test_components_equal_those_of_all_pairs_even_with_tiny_tiles_and_no_broadca
     assert_same_rows(JaccardJoin(tile_load=1_500).components(documents(spark, texts)), expected)
 
 
-def test_every_link_is_listed_once(spark):
-    assert_same_rows(JaccardJoin(tile_load=5_000).pairs(documents(spark, hard_texts())), all_links(hard_texts()))
+def test_every_link_is_listed_once_between_representatives(spark):
+    texts = [text for text in hard_texts() if text is not None]
+    twice = documents(spark, texts * 2)
+    assert_same_rows(JaccardJoin(tile_load=5_000).pairs(twice), all_links(texts))
+    assert_same_rows(JaccardJoin.representatives(twice), [(n, n % len(texts)) for n in range(2 * len(texts))])
+
+
+def test_unlinked_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    placements, cover = [], tiles.covering_tiles
+    monkeypatch.setattr(tiles, "covering_tiles", lambda *given: placements.append(cover(*given)) or placements[-1])
+    pages = documents(spark, [f"{prose(n + 1, 20)} {prose(0, 80)}" for n in range(300)])
+    assert_same_rows(JaccardJoin(tile_load=1_500).components(pages), [(n, 96, n) for n in range(300)])
+    # The pages fill 70 parts, so comparing them all would send each page to 69 tiles or more.
+    assert 0 < placements[0].count() < 7 * 300
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     between the order of the ids, which collapses a star around its least node at once, and a fresh random order,
     which shrinks any graph by a constant share (Bögeholz, Brand and Todor 2020).
     """
-    edges = materialize(edges.where(F.col("one") != F.col("other")))
+    edges = materialize(edges.select("one", "other").where(F.col("one") != F.col("other")))
     moves = []
     for step in count():
         if edges.isEmpty():

@@ -14,26 +14,24 @@ Joins on keys that may be hot have a stored table on their other side, which let
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm import tiles
 from tillwise.llm.chunks import chunk_slices, text_chunks
 from tillwise.llm.components import connected_components, followed_by, relabelled
-from tillwise.llm.frames import broadcast_if_few, text_digest, unused_name, whole_text
+from tillwise.llm.frames import broadcast_if_few, keyed_texts, stored, text_digest, unused_name
 from tillwise.llm.parity import Threshold, shingle_sets
-from tillwise.scratch import materialize
 
 _SCREEN_SPREAD = 1.15
-_JOIN_SPREAD = 6.0
-# A set adds its shingles and this much to the load of a tile, which also bounds the number of sets in it.
-_SET_LOAD = 250
+_JOIN_SPREAD = 2.5
 _SKETCHES = pa.schema({"node": pa.int64(), "size": pa.int64(), "band": pa.int32(), "keys": pa.list_(pa.int64())})
 _SKETCH_COLUMNS = "node long, size long, band int, keys array<long>"
 _LINKS = pa.schema({"one": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
+_LINK_COLUMNS = "one long, other long, similarity double"
 
 
 @dataclass(frozen=True)
@@ -59,17 +57,17 @@ class JaccardJoin:
         Every row is judged by its own text, also where ids or whole rows repeat. A null id is never the least unless
         its component has no other. An empty table gives an empty result, and other columns are not read.
         """
-        rows = _rows(docs, id_col, text_col)
+        rows = keyed_texts(docs, id_col, text_col)
         component = F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("first_id"))
         joined = rows.drop("text").join(self._grouped_texts(rows), "digest")
-        return joined.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), component.alias("component_id"))
+        return joined.select("id", "size", component).toDF(id_col, "n_shingles", "component_id")
 
     def keep_one(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Exactly one row of each component, with all its columns whatever their names.
 
         The row with the least id stays, and among equal ids that with the least digest. Rows without words all stay.
         """
-        texts = self._grouped_texts(_rows(docs, id_col, text_col)).where((F.col("size") > 0) & (F.col("members") > 1))
+        texts = self._grouped_texts(keyed_texts(docs, id_col, text_col)).where("size > 0 AND members > 1")
         digest, first_id = unused_name(docs, "digest"), unused_name(docs, "first_id")
         count = texts.count()
         grouped = broadcast_if_few(texts.select(F.col("digest").alias(digest)), count)
@@ -81,16 +79,23 @@ class JaccardJoin:
     def pairs(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Every link between different texts, once: ``left_id``, ``right_id`` and ``similarity``.
 
-        A text is named by the least id of its copies. This result grows with the square of a family of near copies,
+        A text is named as in ``representatives``. This result grows with the square of a family of near copies,
         which ``components`` avoids.
         """
-        texts, _, sets = self._screened(_rows(docs, id_col, text_col))
-        filed = self._rarest_blocks(sets).select("node", "size", F.col("node").alias("label"), F.inline("blocks"))
-        links = self._compared(self._open_tiles(filed), sets, spanning=False).distinct()
+        texts, _, sets = self._screened(keyed_texts(docs, id_col, text_col))
+        filed = self._rarest_blocks(sets).withColumn("label", F.col("node"))
+        links = self._compared(self._open_tiles(filed, sets), sets, spanning=False).distinct()
         names = sets.join(texts, "digest").select("node", "first_id")
         named = links.join(names.toDF("one", "a"), "one").join(names.toDF("other", "b"), "other")
         return named.select(F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"), "similarity")
 
+    @staticmethod
+    def representatives(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """Each row's id, and as ``representative_id`` the least id among the exact copies of its text."""
+        rows = keyed_texts(docs, id_col, text_col).drop("text")
+        firsts = stored(rows.groupBy("digest").agg(F.min("id").alias("representative_id")))
+        return rows.join(firsts, "digest").select(F.col("id").alias(id_col), "representative_id")
+
     @property
     def _threshold(self) -> Threshold:
         return Threshold(self.percent)
@@ -99,16 +104,16 @@ class JaccardJoin:
         """For each digest its ``size``, its component's ``first_id`` and rows, and whether it is the first text."""
         texts, cleared, sets = self._screened(rows)
         suspects = texts.join(sets.select("digest", "size", F.col("node").alias("label")), "digest")
-        suspects = materialize(relabelled(suspects, "label", self._labels(sets)))
+        suspects = stored(relabelled(suspects, "label", self._labels(sets)))
         first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest")).alias("first")
-        groups = materialize(suspects.groupBy("label").agg(first, F.sum("copies").alias("members")))
+        groups = stored(suspects.groupBy("label").agg(first, F.sum("copies").alias("members")))
         is_first = (F.col("digest") == F.col("first.digest")).alias("is_first")
         linked = suspects.join(groups, "label").select("digest", "size", "first.first_id", "members", is_first)
-        return materialize(linked.union(cleared.select("digest", "size", "first_id", "copies", F.lit(True))))
+        return stored(linked.union(cleared.select("digest", "size", "first_id", "copies", F.lit(True))))
 
     def _screened(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The texts that may have a partner, those that cannot, and the numbered shingle sets of the former."""
-        texts = materialize(rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
+        texts = stored(rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
         bodies = rows.select("digest", "text")
         repeated = broadcast_if_few(texts.where(F.col("copies") > 1).select("digest"))
         once = bodies.join(repeated, "digest", "left_anti").union(_one_of_each(bodies, repeated))
@@ -118,70 +123,63 @@ class JaccardJoin:
         own_blocks = _blocks(sketches).groupBy("key").agg(F.count("*").alias("holders"), *holder).where("holders = 1")
         clear_bands = own_blocks.groupBy("node", "size", "band").count()
         clear_bands = clear_bands.where(F.col("count") > self._threshold.allowance_column())
-        cleared = clear_bands.groupBy("node", "size").count().where(F.col("count") == self._threshold.band_count_column())
-        texts = materialize(texts.select("*", node).join(cleared, "node", "left").drop("node", "count"))
+        cleared = clear_bands.groupBy("node", "size").count()
+        cleared = cleared.where(F.col("count") == self._threshold.band_count_column())
+        texts = stored(texts.select("*", node).join(cleared, "node", "left").drop("node", "count"))
         suspects = texts.where(F.col("size").isNull()).drop("size")
         sets = _one_of_each(bodies, broadcast_if_few(suspects.select("digest")))
         sets = sets.mapInArrow(self._sets, "digest binary, size long, shingles binary")
-        sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+        sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
         return suspects, texts.where(F.col("size").isNotNull()), sets
 
     def _rarest_blocks(self, sets: DataFrame) -> DataFrame:
-        """For each sketch, the shared ones among its ``allowance + 1`` rarest blocks, each with its least holder."""
+        """For each sketch, the shared ones among its ``allowance + 1`` rarest blocks.
+
+        A block's leader is its least holder. Blocks with the same leader and as many holders mostly have the very same
+        holders, so they are filed under one key, which can only bring more sets together. A sketch's ``kin`` is the
+        leader of its median block, and is the same for most members of a family.
+        """
         sketches = sets.select("node", "shingles").mapInArrow(self._set_sketches, _SKETCH_COLUMNS)
-        spare = F.size("keys") - self._threshold.allowance_column() - 1
-        blocks = _blocks(sketches.withColumn("spare", spare))
+        blocks = _blocks(sketches.withColumn("spare", F.size("keys") - self._threshold.allowance_column() - 1))
         shared = blocks.groupBy("key").agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
-        filed = (
-            blocks.join(materialize(shared.where("holders > 1")), "key")
-            .groupBy("node", "size", "band", "spare")
-            .agg(F.collect_list(F.struct("holders", "key", "leader")).alias("blocks"), F.mode("leader", True).alias("kin"))
-        )
-        needed = (F.size("blocks") - F.col("spare")).cast("int")
-        rarest = F.slice(F.sort_array("blocks"), 1, needed).alias("blocks")
-        return materialize(filed.where(needed > 0).select("node", "size", "kin", rarest))
+        bundles = blocks.join(stored(shared.where("holders > 1")), "key")
+        bundles = bundles.groupBy("node", "size", "band", "spare", "holders", "leader").count()
+        common_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), F.desc("leader"))
+        whole_sketch = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        so_far, total = F.sum("count").over(common_first), F.sum("count").over(whole_sketch)
+        ranked = bundles.withColumns({"so_far": so_far, "total": total})
+        kin = F.first(F.when(F.expr("2 * so_far >= total"), F.col("leader")), True).over(whole_sketch)
+        filed = ranked.withColumn("kin", kin).where("so_far > spare")
+        return stored(filed.select("node", "size", "kin", F.xxhash64("holders", "leader").alias("key"), "leader"))
 
     def _labels(self, sets: DataFrame) -> DataFrame:
-        filed = self._rarest_blocks(sets)
-        families = connected_components(self._compared(self._family_tiles(filed), sets).select("one", "other"))
-        labelled = relabelled(filed.withColumn("label", F.col("node")), "label", families)
-        tiles = self._open_tiles(labelled.select("node", "size", "label", F.inline("blocks")))
-        return followed_by(families, connected_components(self._compared(tiles, sets).select("one", "other")))
-
-    def _family_tiles(self, filed: DataFrame) -> DataFrame:
-        """Group the sets by the leader of most of their blocks; one part of a group meets all its other parts."""
-        members = filed.select(F.col("kin").alias("leader"), "node", "size", F.col("node").alias("label"))
-        groups = members.groupBy("leader").agg(self._parts(F.sum(F.col("size") + _SET_LOAD)).alias("parts"))
-        members = members.join(materialize(groups), "leader").withColumn("parts", F.greatest("parts", F.lit(2)))
-        return _tiles(members, F.pmod(F.xxhash64("node"), "parts"), pivots=F.lit(1)).distinct()
-
-    def _open_tiles(self, filed: DataFrame) -> DataFrame:
-        """Tiles that cover all pairs with a common block and different labels.
-
-        Blocks with the same leader form a group. The sets of its heaviest label need not meet each other.
+        filed = self._rarest_blocks(sets).withColumn("label", F.col("node"))
+        kindred = filed.select(F.col("kin").alias("leader"), "node", "size", "label").distinct()
+        families = connected_components(self._compared(tiles.star_tiles(kindred, self.tile_load), sets))
+        remaining = self._open_tiles(relabelled(filed, "label", families), sets)
+        return followed_by(families, connected_components(self._compared(remaining, sets)))
+
+    def _open_tiles(self, filed: DataFrame, sets: DataFrame) -> DataFrame:
+        """Tiles that cover all pairs with a common key and different labels. Keys with one leader form a group.
+
+        A set is aloof if the shingles that it alone has exceed its half of a permitted difference. Two such sets never
+        link, which spares the pages of one template from all being compared with each other.
         """
-        mixed = filed.groupBy("key").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
-        members = materialize(filed.join(materialize(mixed), "key").select("leader", "node", "size", "label").distinct())
-        loads = members.groupBy("leader", "label").agg(F.sum(F.col("size") + _SET_LOAD).alias("load"))
-        groups = loads.groupBy("leader").agg(
-            F.max_by("label", "load").alias("heaviest"),
-            self._parts(F.max("load")).alias("settled"),
-            self._parts(F.sum("load") - F.max("load")).alias("pivots"),
-        )
-        members = members.join(materialize(groups), "leader").withColumn("parts", F.col("pivots") + F.col("settled"))
-        lot = F.xxhash64("node")
-        settled_part = F.when(F.col("label") == F.col("heaviest"), F.col("pivots") + F.pmod(lot, "settled"))
-        return _tiles(members, settled_part.otherwise(F.pmod(lot, "pivots")), F.col("pivots"))
-
-    def _parts(self, load: Column) -> Column:
-        return F.ceil(load / self.tile_load)
-
-    def _compared(self, tiles: DataFrame, sets: DataFrame, spanning: bool = True) -> DataFrame:
-        loaded = tiles.join(sets.select("node", "shingles"), "node").groupBy("leader", "low", "high")
-        compare = partial(self._tile_links, spanning)
-        return loaded.applyInArrow(lambda tile: compare(tile), "one long, other long, similarity double")
-
-    def _tile_links(self, spanning: bool, tile: pa.Table) -> pa.Table:
+        mixed = stored(filed.groupBy("key").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed"))
+        members = stored(filed.join(mixed, "key").select("leader", "node", "size", "label").distinct())
+        involved = sets.join(broadcast_if_few(members.select("node")), "node", "left_semi").select("node", "shingles")
+        shingles = _blocks(involved.mapInArrow(_unpacked, "node long, keys array<long>"))
+        held = shingles.groupBy("key").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        private = held.where("holders = 1").groupBy("node").count()
+        is_aloof = F.zeroifnull("count") * (100 + self.percent) > F.col("size") * (100 - self.percent)
+        members = stored(members.join(private, "node", "left").withColumn("is_aloof", is_aloof))
+        return tiles.covering_tiles(members, self.tile_load)
+
+    def _compared(self, placed: DataFrame, sets: DataFrame, spanning: bool = True) -> DataFrame:
+        loaded = placed.join(sets.select("node", "shingles"), "node").groupBy("leader", "low", "high")
+        return loaded.applyInArrow(lambda tile: self._tile_links(tile, spanning), _LINK_COLUMNS)
+
+    def _tile_links(self, tile: pa.Table, spanning: bool) -> pa.Table:
         """All links of a tile or, if ``spanning``, one edge from each label to the least that it is connected with."""
         tile = tile.sort_by("node")
         sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
@@ -217,10 +215,6 @@ class JaccardJoin:
         return _batch(sketches, _SKETCHES)
 
 
-def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"), whole_text(text_col).alias("text"))
-
-
 def _one_of_each(bodies: DataFrame, digests: DataFrame) -> DataFrame:
     return bodies.join(digests, "digest", "left_semi").dropDuplicates(["digest"])
 
@@ -229,13 +223,10 @@ def _blocks(sketches: DataFrame) -> DataFrame:
     return sketches.withColumn("key", F.explode("keys")).drop("keys")
 
 
-def _tiles(members: DataFrame, part: Column, pivots: Column) -> DataFrame:
-    """Send each member to its tiles. A tile is two parts of a group, of which one is among the first ``pivots``."""
-    members = members.withColumn("part", part)
-    reach = F.when(F.col("part") < pivots, F.col("parts")).otherwise(pivots)
-    paired = members.withColumn("mate", F.explode(F.array_remove(F.sequence(F.lit(0), reach - 1), F.col("part"))))
-    low, high = F.least("part", "mate").alias("low"), F.greatest("part", "mate").alias("high")
-    return paired.select("leader", low, high, "node", "label")
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["shingles"])):
+        sets = [np.frombuffer(packed, np.int64) for packed in chunk["shingles"].to_pylist()]
+        yield pa.record_batch({"node": chunk["node"], "keys": sets})
 
 
 def _batch(rows, schema: pa.Schema) -> pa.RecordBatch:
