@@ -26,9 +26,12 @@ def chunk_slices(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(values)])
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of a partition in chunks, by the size of their column ``text``."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
+def in_chunks(batches: Iterable, column: str | None = "text") -> Iterator:
+    """A partition in chunks: record batches by the size of one column, or without a column plain arrays."""
+    for batch in batches:
+        yield from (batch[rows] for rows in chunk_slices(batch[column] if column else batch))
+    # An idle worker would otherwise hold on to its peak.
+    pa.default_memory_pool().release_unused()
 
 
 def by_chunk(compute: Callable[[Any, pa.Array], pa.Array], model: Any, values: Column, returns: str) -> Column:
@@ -36,7 +39,7 @@ def by_chunk(compute: Callable[[Any, pa.Array], pa.Array], model: Any, values: C
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(shared.value, batch[rows]) for batch in batches for rows in chunk_slices(batch))
+        return (compute(shared.value, chunk) for chunk in in_chunks(batches, None))
 
     apply.__name__ = compute.__name__
     return F.arrow_udf(apply, returns)(values)

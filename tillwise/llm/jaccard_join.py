@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import tiles
-from tillwise.llm.chunks import chunk_slices, text_chunks
+from tillwise.llm.chunks import in_chunks
 from tillwise.llm.components import connected_components, followed_by, relabelled
 from tillwise.llm.frames import broadcast_if_few, keyed_texts, stored, text_digest, unused_name
 from tillwise.llm.parity import Threshold, shingle_sets
@@ -191,17 +191,17 @@ class JaccardJoin:
         return pa.Table.from_batches([_batch(links, _LINKS)])
 
     def _sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in in_chunks(batches):
             sets = list(shingle_sets(chunk["text"], self.shingle_words))
             packed = [shingles.tobytes() for shingles in sets]
             yield pa.record_batch({"digest": chunk["digest"], "size": list(map(len, sets)), "shingles": packed})
 
     def _text_sketches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in in_chunks(batches):
             yield self._sketches(chunk["node"], shingle_sets(chunk["text"], self.shingle_words), _SCREEN_SPREAD)
 
     def _set_sketches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["shingles"])):
+        for chunk in in_chunks(batches, "shingles"):
             sets = (np.frombuffer(packed, np.uint64) for packed in chunk["shingles"].to_pylist())
             yield self._sketches(chunk["node"], sets, _JOIN_SPREAD)
 
@@ -224,7 +224,7 @@ def _blocks(sketches: DataFrame) -> DataFrame:
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["shingles"])):
+    for chunk in in_chunks(batches, "shingles"):
         sets = [np.frombuffer(packed, np.int64) for packed in chunk["shingles"].to_pylist()]
         yield pa.record_batch({"node": chunk["node"], "keys": sets})
 

@@ -125,7 +125,7 @@ def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_language = (batch.filter(pc.equal(batch["lang"], lang)) for batch in batches for lang in batch["lang"].unique())
-    for chunk in chunks.text_chunks(by_language):
+    for chunk in chunks.in_chunks(by_language):
         tokens = Tokens.between_spaces(chunk["text"])
         words = _words_of(tokens.vocabulary)
         token_counts = np.bincount(tokens.ids, minlength=len(tokens.vocabulary))
@@ -135,7 +135,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _feature_counts(levels: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in (batch[rows] for batch in batches for rows in chunks.chunk_slices(batch["word"])):
+    for chunk in chunks.in_chunks(batches, "word"):
         for level in levels:
             owners, features = _features(chunk["word"], level)
             columns = chunk["lang"].take(owners), np.full(len(owners), level, np.int32), features.view(np.int64)

@@ -193,7 +193,7 @@ def _index_vectors(words: pa.Array, slots: int, dimensions: int) -> tuple[np.nda
 
 def _context_sums(slots: int, dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros((slots, dimensions), np.int64)
-    for chunk in chunks.text_chunks(batches):
+    for chunk in chunks.in_chunks(batches):
         tokens = Tokens.between_spaces(chunk["text"])
         slot, axes, signs = _index_vectors(tokens.vocabulary, slots, dimensions)
         adjacent = tokens.owners[:-1] == tokens.owners[1:]
