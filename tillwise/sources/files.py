@@ -58,7 +58,11 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write one JSON record as a file of its own. Dates and times become ISO text."""
-    content = json.dumps(record, indent=2, default=lambda value: value.isoformat()).encode()
+    write_bytes(spark, path, json.dumps(record, indent=2, default=lambda value: value.isoformat()).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
