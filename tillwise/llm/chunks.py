@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.shipping import ship_library
+
 # A task works on this much text at once, or on one longer text.
 CHUNK_BYTES = 2 << 20
 
@@ -36,7 +38,9 @@ def in_chunks(batches: Iterable, column: str | None = "text") -> Iterator:
 
 def by_chunk(compute: Callable[[Any, pa.Array], pa.Array], model: Any, values: Column, returns: str) -> Column:
     """``compute(model, chunk)`` as a column. The model is broadcast, so its size must be bounded."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    spark = SparkSession.active()
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (compute(shared.value, chunk) for chunk in in_chunks(batches, None))

@@ -25,6 +25,7 @@ from tillwise.llm.chunks import in_chunks
 from tillwise.llm.components import connected_components, followed_by, relabelled
 from tillwise.llm.frames import broadcast_if_few, keyed_texts, stored, text_digest, unused_name
 from tillwise.llm.parity import Threshold, shingle_sets
+from tillwise.llm.shipping import ship_library
 
 _SCREEN_SPREAD = 1.15
 _JOIN_SPREAD = 2.5
@@ -113,6 +114,7 @@ class JaccardJoin:
 
     def _screened(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The texts that may have a partner, those that cannot, and the numbered shingle sets of the former."""
+        ship_library(rows.sparkSession)
         texts = stored(rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")))
         bodies = rows.select("digest", "text")
         repeated = broadcast_if_few(texts.where(F.col("copies") > 1).select("digest"))

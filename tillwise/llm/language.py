@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import chunks
 from tillwise.llm.chunks import Tokens
 from tillwise.llm.frames import broadcast_if_few, whole_text, with_fields
+from tillwise.llm.shipping import ship_library
 from tillwise.scratch import materialize
 
 UNDETERMINED = "und"
@@ -48,6 +49,7 @@ class LanguageModel:
         A language knows the features that make up ``min_share`` of their level, so at most ``1 / min_share`` of them
         however large the corpus. A model of more than ``max_cells`` features times languages is refused.
         """
+        ship_library(docs.sparkSession)
         labelled = docs.select(F.col(lang_col).cast("string"), whole_text(text_col)).toDF("lang", "text").dropna()
         words = labelled.mapInArrow(_word_counts, "lang string, word string, n long")
         words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))

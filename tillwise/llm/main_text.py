@@ -13,6 +13,7 @@ from tillwise.llm.chain_crf import SEQUENCE, SEQUENCE_COLUMNS, ChainCrf
 from tillwise.llm.chunks import as_list, by_chunk
 from tillwise.llm.dom import parse_page
 from tillwise.llm.frames import whole_text
+from tillwise.llm.shipping import ship_library
 from tillwise.llm.training import SampleBound
 
 TRAINING_PAGES = SampleBound(rows=2_500, text_bytes=8 << 20)
@@ -32,6 +33,7 @@ class MainTextModel:
 
         Pages with a null label are ignored, and copies count once. A model that saw no page extracts nothing.
         """
+        ship_library(pages.sparkSession)
         labelled = pages.select(whole_text(html_col).alias("html"), F.col(label_col).alias("label")).dropna()
         sequence = F.arrow_udf(_labelled_sequences, SEQUENCE_COLUMNS)("html", "label").alias("sequence")
         sample = bound.take(labelled, "html").select("digest", sequence).select("digest", "sequence.*")
@@ -58,6 +60,7 @@ def label_by_markup(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     It is null for pages whose markup names no content.
     """
+    ship_library(pages.sparkSession)
     return pages.withColumn("main_text", F.arrow_udf(_declared_texts, "string")(whole_text(html_col)))
 
 

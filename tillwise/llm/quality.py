@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import chunks
 from tillwise.llm.chunks import Tokens
 from tillwise.llm.frames import whole_text
+from tillwise.llm.shipping import ship_library
 from tillwise.llm.training import SampleBound, descend, labelled_sample, sigmoid
 from tillwise.operators.sampling import SEED
 
@@ -39,6 +40,7 @@ class WordVectors:
     @classmethod
     def fit(cls, docs: DataFrame, text_col: str = "text", slots: int = 1 << 15, dimensions: int = 64) -> "WordVectors":
         """Sum the contexts over all whole texts; no labels are needed. Each task shuffles one row per slot at most."""
+        ship_library(docs.sparkSession)
         texts = docs.select(whole_text(text_col).alias("text"))
         partial_sums = texts.mapInArrow(partial(_context_sums, slots, dimensions), "slot long, sums array<long>")
         total = F.array(*[F.sum(F.col("sums")[axis]) for axis in range(dimensions)]).alias("sums")
