@@ -4,6 +4,7 @@ import json
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,8 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame
 from tillwise.llm.bpe import BpeCodec, merge_words
 
-PIECES = [" ", "  ", "\n", "\t", "\x1c", " ", "'s", "'", "aaa", "ΑΣ", "İ", "é", "12", "🎁", "<|endoftext|>", "<|", "!"]
+PIECES = [" ", "  ", "\n", "\t", "\x1c", "\xa0", "'s", "'", "aaa", "ΑΣ", "İ", "e\u0301", "12", "🎁"]
+PIECES += ["<|endoftext|>", "<|", "!"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=6), max_size=20).map("".join)
 
 
@@ -58,6 +60,8 @@ def test_odd_rows_through_spark(spark, both):
     result = codec.decode(codec.encode(docs)).select("token_ids", "decoded", "score").collect()
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert result == [(own, library.decode(own, skip_special_tokens=False), "score") for own in ids]
+    packed = codec.decode(codec.encode(docs, packed=True)).select("token_ids", "decoded", "score").collect()
+    assert [(np.frombuffer(own, "<u4").tolist(), *rest) for own, *rest in packed] == result
     assert codec.encode(documents(spark, [])).collect() == []
 
 

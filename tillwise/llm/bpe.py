@@ -7,6 +7,7 @@ at once, and only the lists of the neighbouring pairs are updated.
 
 import heapq
 import json
+import struct
 from array import array
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -83,24 +84,29 @@ class BpeCodec:
         self._spellings = _spellings(ids, self._special_ids, self._joins_bytes)
         self._forget()
 
-    def encode(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``token_ids`` for each whole text. Nothing is shuffled.
+    def encode(self, docs: DataFrame, text_col: str = "text", packed: bool = False) -> DataFrame:
+        """Add ``token_ids`` for each whole text: an array or, if ``packed``, the bytes of little-endian 32-bit ids.
 
         Null and empty texts have no ids. Where one pair overlaps itself, the leftmost merges first. Repeated rows stay
         and an empty table stays empty. Other columns pass through, nulls included; ``token_ids`` is replaced.
         """
-        return docs.withColumn("token_ids", by_chunk(BpeCodec.encode_chunk, self, whole_text(text_col), "array<int>"))
+        compute, returns = (BpeCodec.pack_chunk, "binary") if packed else (BpeCodec.encode_chunk, "array<int>")
+        return docs.withColumn("token_ids", by_chunk(compute, self, whole_text(text_col), returns))
 
     def decode(self, docs: DataFrame, ids_col: str = "token_ids") -> DataFrame:
-        """Add or replace ``decoded``. A null list is empty, and null and unknown ids are left out.
+        """Add or replace ``decoded``, from ids in either form. Null lists, null ids and unknown ids give nothing.
 
         A vocabulary that names no decoder gives its tokens as they are spelled, between single spaces.
         """
-        ids = F.coalesce(F.col(ids_col), F.array())
-        return docs.withColumn("decoded", by_chunk(_decode_chunk, (self._spellings, self._joins_bytes), ids, "string"))
+        vocabulary = self._spellings, self._joins_bytes
+        return docs.withColumn("decoded", by_chunk(_decode_chunk, vocabulary, F.col(ids_col), "string"))
 
     def encode_chunk(self, texts: pa.Array) -> pa.Array:
         """The ids of a chunk of texts."""
+        return _unpacked(self.pack_chunk(texts))
+
+    def pack_chunk(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of a chunk of texts."""
         if self._cached_bytes > _CACHE_BYTES:
             self._forget()
         pieces = self._splitter.pieces(texts)
@@ -108,8 +114,7 @@ class BpeCodec:
         packed = self._packed_ids(as_list(words.vocabulary.cast(pa.binary())))
         for parts in (words, pieces):
             packed = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, packed.take(parts.ids)), b"")
-        offsets = np.append(0, np.cumsum(pc.binary_length(packed))) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(packed.buffers()[-1], np.int32, offsets[-1]))
+        return packed
 
     def _forget(self) -> None:
         self._known = {special_word(token).encode(): _packed([number]) for token, number in self._special_ids.items()}
@@ -125,11 +130,17 @@ class BpeCodec:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
+def _unpacked(packed: pa.Array) -> pa.Array:
+    values = as_list(packed.fill_null(b""))
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)]) // 4, np.frombuffer(b"".join(values), "<i4"))
 
 
-def _decode_chunk(vocabulary: tuple[pa.Array, bool], lists: pa.Array) -> pa.Array:
+def _decode_chunk(vocabulary: tuple[pa.Array, bool], encoded: pa.Array) -> pa.Array:
     spellings, joins_bytes = vocabulary
+    lists = encoded.fill_null([]) if pa.types.is_list(encoded.type) else _unpacked(encoded)
     ids = lists.flatten().fill_null(-1).to_numpy()
     tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
     offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()

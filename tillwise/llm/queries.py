@@ -1,10 +1,8 @@
 """The corpus operators as named queries over a folder with ``documents``, ``labels`` and ``benchmark``."""
 
-import hashlib
 import os
 import warnings
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,10 +66,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document its number of tokens, and digests of the ids and of the text decoded from them."""
     codec = default_codec()
-    return codec.decode(codec.encode(_documents(spark, data_dir))).select(
+    return codec.decode(codec.encode(_documents(spark, data_dir), packed=True)).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -115,8 +113,3 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row is held out. A row without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
-
-
-def _id_digests(lists: pa.Array) -> pa.Array:
-    digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
-    return pa.array(digests, pa.string())
