@@ -104,8 +104,9 @@ class Layout:
         return described
 
     def has_article(self) -> bool:
-        """Whether the markup declares an article outside all clutter."""
-        return any("article" in place.tags and not place.clutter for place in self.places)
+        """Whether the markup declares an article that is no clutter and belongs to the headline, if there is one."""
+        declared = (place for place in self.places if "article" in place.tags and not place.clutter)
+        return any(place.under_headline or not self._headline for place in declared)
 
     def joined(self) -> list[bool]:
         """For each block, whether it lies in the container of the block before it."""
