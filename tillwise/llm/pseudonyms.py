@@ -11,7 +11,7 @@ can restore the text. Lengths, separators and letter case stay, and so do all po
 | card, account | 13 to 19 digits; a card passes the Luhn check | the Luhn remainder, so mistyped cards are hidden too |
 | ip | four octets up to 255 | the digits per octet |
 | date | a day from 1900 to 2099 | the order and widths of the fields |
-| ssn | a possible area, group and serial number | the same |
+| ssn | a possible area, group and serial number | that all three are possible |
 | phone | 7 to 15 digits after a plus, or North American groups | the country code, where it stands apart |
 """
 
