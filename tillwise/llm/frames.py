@@ -43,7 +43,8 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows, and let Spark drop the shuffle files behind them at once rather than some time later."""
     with settings_applied(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+        # A frame reads this setting when it is made.
+        return materialize(rows.select("*"))
 
 
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
