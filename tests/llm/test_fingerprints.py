@@ -9,6 +9,8 @@ from tests.llm.corpus import documents, prose, runs_python_or_shuffles, with_cla
 from tests.support import frame
 from tillwise.llm.fingerprints import MinHasher, as_hex
 
+pytestmark = pytest.mark.usefixtures("fully_optimized")
+
 
 def jaccard(one: str, other: str) -> float:
     first, second = (set(zip(*[text.split()[start:] for start in range(5)])) for text in (one, other))

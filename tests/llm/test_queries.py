@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import struct
 import zlib
 
@@ -34,8 +35,10 @@ def test_token_digests(spark, tiny_dir):
 
 
 def test_document_secrets(spark, data_dir):
-    texts = column(data_dir, "documents", "text")
-    for row in queries.document_secrets(spark, data_dir).collect():
+    texts, rows = column(data_dir, "documents", "text"), queries.document_secrets(spark, data_dir).collect()
+    has_long_tokens = any(re.search("[0-9a-f]{40}", text) for text in texts.values())
+    assert any("entropy" in row.spans for row in rows) or not has_long_tokens
+    for row in rows:
         spans = shaped_spans(texts.pop(row.doc_id))
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
