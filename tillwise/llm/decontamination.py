@@ -33,8 +33,8 @@ class Decontaminator:
     little. An item with fewer words than a shingle is one shingle. An item of one word matches only a text of that
     word, and an item without words nothing.
 
-    The windows of the texts are never shuffled. The items' index is broadcast in shards of about ``index_rows`` rows,
-    each good for some ten thousand short items, with one pass over the texts per shard.
+    The search shuffles candidate passages, never texts or their windows. The items' index is broadcast in shards of
+    about ``index_rows`` rows, each good for some ten thousand short items, with one pass over the texts per shard.
     """
 
     radius: int = 7
@@ -67,55 +67,47 @@ class Decontaminator:
 
     def _passages(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = _distinct_items(benchmark)
-        spots = self._candidates(texts, items)
-        by_text = spots.groupBy("text_key").agg(F.collect_list(F.struct("item", "start", "n_words")).alias("spots"))
-        suspects = texts.withColumn("text_key", F.xxhash64("text")).join(
-            broadcast_if_few(by_text, spots.count()), "text_key"
-        )
-        passages = let(_words(), lambda words: F.transform("spots", lambda spot: self._passage(words, spot)))
         held = F.filter("weights", lambda entry: F.array_contains("shingles", entry["shingle"]))
         return (
-            suspects.select("id", F.inline(passages))
+            self._candidates(texts, items)
+            .withColumn("shingles", shingle_hashes(F.col("passage"), self.shingle_words))
             .join(self._shingle_weights(items), "item")
             .withColumn("similarity", _weight(held) / _weight(F.col("weights")))
             .where(F.round("similarity", 9) >= self.threshold)
         )
 
     def _candidates(self, texts: DataFrame, items: DataFrame) -> DataFrame:
-        """Where in which text an item would start, by all pairs of windows within the radius."""
+        """The stretches of the texts that line up with an item, by all pairs of windows within the radius."""
         windows = items.select("*", F.explode(indices(F.size("pairs") - F.col("size") + 1)).alias("offset"))
         known = simhash.simhash_at(F.col("pairs"), F.col("offset"), F.col("size")).alias("known")
         windows = materialize(windows.select("item", "n_words", "size", "offset", known))
         counts = dict(windows.groupBy("size").count().collect())
         sizes = sorted(counts) or simhash.WINDOW_SIZES[:1]
+        # Generated code passes a text's words along by reference, and copies only what a candidate cuts out.
         seen = (
-            texts.select(F.xxhash64("text").alias("text_key"), "text")
-            .select("text_key", F.inline(simhash.strided_simhashes(shingle_hashes(_words(), 2), sizes)))
-            .select("text_key", "size", "stride", F.posexplode("simhashes").alias("step", "seen"))
+            texts.select("id", _words().alias("words"))
+            .select("id", "words", F.inline(simhash.strided_simhashes(shingle_hashes(F.col("words"), 2), sizes)))
+            .select("id", "words", "size", "stride", F.posexplode("simhashes").alias("step", "seen"))
         )
         # Either side may list the blocks near its own. The index does while it fits, which saves lookups.
         rows, flips = sum(counts.values()) * simhash.BLOCKS, simhash.block_flips(self.radius)
         index_flips, probe_flips = (flips, None) if rows * len(flips) <= self.index_rows else (None, flips)
         index, probes = _by_block(windows, "known", index_flips), _by_block(seen, "seen", probe_flips)
         shards = max(1, math.ceil(rows / self.index_rows))
+        aligned = F.col("step") * F.col("stride") - F.col("offset")
+        start, end = F.greatest(aligned, F.lit(0)), F.least(aligned + F.col("n_words"), F.size("words"))
+        passage = F.slice("words", start + 1, end - start).alias("passage")
 
         def found_by(shard: int) -> DataFrame:
             return materialize(
                 probes.join(F.broadcast(index.where(F.pmod(F.xxhash64("item", "offset"), shards) == shard)), "key")
                 .where(F.bit_count(F.col("seen").bitwiseXOR(F.col("known"))) <= self.radius)
-                .selectExpr("text_key", "item", "step * stride - `offset` AS start", "n_words")
+                .select("id", "item", start.alias("start_word"), end.alias("end_word"), passage)
                 .distinct()
             )
 
         return union_all(map(found_by, range(shards)))
 
-    def _passage(self, words: Column, spot: Column) -> Column:
-        start, end = F.greatest(spot["start"], F.lit(0)), F.least(spot["start"] + spot["n_words"], F.size(words))
-        shingles = shingle_hashes(F.transform(F.sequence(start, end - 1), lambda at: words[at]), self.shingle_words)
-        return F.struct(
-            spot["item"].alias("item"), start.alias("start_word"), end.alias("end_word"), shingles.alias("shingles")
-        )
-
     def _shingle_weights(self, items: DataFrame) -> DataFrame:
         distinct = F.array_distinct(shingle_hashes(F.col("words"), self.shingle_words))
         shingles = items.select("item", "item_digest", F.explode(distinct).alias("shingle"))
