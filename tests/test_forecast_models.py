@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, series
+from tests.support import assert_same_rows, physical_plan, series
 from tillwise.functions.dates import future_dates
 from tillwise.jobs import forecasting
 from tillwise.models.per_series import BUNDLE_SERIES, PerSeriesForecaster
@@ -161,6 +161,22 @@ def test_each_series_gets_a_stored_model_of_its_own(trained_per_series):
     assert np.isfinite(rows[~rows.is_null].yhat).all()
 
 
+def test_a_prediction_shuffles_the_rows_but_not_the_saved_models(spark, tmp_path):
+    daily = series(spark, **{f"s{n}": [n] * 12 for n in range(300)})
+    features = drop_warmup(series_features(daily)).withColumn("split", F.lit("train"))
+    features.write.parquet(str(tmp_path / "features"))
+    features, path = spark.read.parquet(str(tmp_path / "features")), tmp_path / "it's a model"
+    PerSeriesForecaster.fit(features.where("y < 3"), STUMPS).save(str(path))
+    PerSeriesForecaster.fit(features, STUMPS).save(str(path))
+    model = PerSeriesForecaster.load(spark, str(path))
+    predicted = model.predict(features)
+    assert physical_plan(predicted).count("Exchange") == 1
+    assert "Bucketed: true" in physical_plan(predicted)
+    assert_same_rows(predicted.select("series_id", "ds", "yhat"), features.select("series_id", "ds", "y"))
+    assert len(list(path.glob("trees/*.parquet"))) == model.buckets
+    assert not spark.catalog.listTables(pattern="tillwise_*")
+
+
 def test_very_many_short_series_get_small_bundles_and_small_models(spark):
     daily = series(spark, **{f"s{n}": range(9) for n in range(2_000)})
     features = drop_warmup(series_features(daily)).withColumn("split", F.lit("train"))

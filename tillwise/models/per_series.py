@@ -19,6 +19,7 @@ from tillwise.models.training import SALES_BOOSTING, Boosting
 from tillwise.operators.features import FEATURE_NAMES, LAGS, ROLLING_SIZES
 from tillwise.operators.forecasts import Forecaster
 from tillwise.operators.sampling import TRAIN
+from tillwise.sources.buckets import read_bucketed, write_bucketed
 
 MODELS = "series_id string, train_rows bigint, valid_rows bigint, settings string, model binary"
 # Series are hashed into bundles of at most about this many rows and series, which keeps a task's arrays small.
@@ -37,9 +38,13 @@ def bundle_count(rows: int, series: int, cores: int) -> int:
 
 @dataclass(frozen=True)
 class PerSeriesForecaster(Forecaster):
-    """One row per series with its trees, settings and row counts. A series without trees is predicted as null."""
+    """One row per series with its trees, settings and row counts. A series without trees is predicted as null.
+
+    Trees far outweigh the rows they predict. They are saved in ``buckets`` by series, so a prediction moves only rows.
+    """
 
     models: DataFrame
+    buckets: int
 
     @classmethod
     def fit(cls, features: DataFrame, settings: Boosting = SALES_BOOSTING) -> "PerSeriesForecaster":
@@ -64,20 +69,22 @@ class PerSeriesForecaster(Forecaster):
 
         cores = features.sparkSession.sparkContext.defaultParallelism
         bundles = bundle_count(*features.agg(F.count("*"), F.approx_count_distinct("series_id")).first(), cores)
-        bundle = F.pmod(F.hash("series_id"), bundles).alias("bundle")
+        tasks = min(bundles, _MAX_TASKS)
+        # With as many bundles for every task, a task fits just the series of one bucket and saves one file.
+        bundle = F.pmod(F.hash("series_id"), tasks * math.ceil(bundles / tasks)).alias("bundle")
         bundled = features.select("series_id", "ds", "split", "y", *FEATURE_NAMES, bundle)
         # Few bytes hide much work here, so the task count is fixed rather than left to adaptive coalescing.
-        spread = bundled.repartitionById(min(bundles, _MAX_TASKS), "bundle")
-        return cls(spread.groupBy("bundle").applyInPandas(fit_all, MODELS))
+        spread = bundled.repartitionById(tasks, "bundle")
+        return cls(spread.groupBy("bundle").applyInPandas(fit_all, MODELS), tasks)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PerSeriesForecaster":
         """Open the saved table of models."""
-        return cls(spark.read.schema(MODELS).parquet(f"{path}/trees"))
+        return cls(*read_bucketed(spark, f"{path}/trees", MODELS))
 
     def save(self, path: str) -> None:
         """Write the models as a Parquet table, replacing earlier ones."""
-        self.models.write.parquet(f"{path}/trees", mode="overwrite")
+        write_bucketed(self.models, f"{path}/trees", "series_id", self.buckets)
 
     def predict(self, features: DataFrame) -> DataFrame:
         def predict_rows(trees: SmallTrees, rows: pd.DataFrame) -> np.ndarray:
@@ -86,7 +93,7 @@ class PerSeriesForecaster(Forecaster):
         return self._with_result(features, "yhat", "double", predict_rows)
 
     def roll_forward(self, starts: DataFrame, steps: int) -> DataFrame:
-        """All steps run in the task that holds the series' trees, so the models are shuffled only once."""
+        """All steps run in the task that holds the series' trees, so the models are read only once."""
 
         def roll(trees: SmallTrees, history: list[float], days: np.ndarray) -> list[float]:
             for day in days[:steps]:

@@ -18,6 +18,12 @@ def plain_name(name: str) -> str:
     return name
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, with the scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
