@@ -56,6 +56,19 @@ def test_items_of_every_length_are_found_at_every_offset(spark):
     assert_same_rows(Decontaminator().matches(documents(spark, texts), benchmark), expected)
 
 
+def test_an_item_is_found_whichever_word_is_changed_added_or_left_out(spark):
+    items = {length: [f"q{length}w{n}" for n in range(length)] for length in (28, 48, 96)}
+    planted = [
+        (length, " ".join([prose(at, at % 17), *item[:at], *middle, *item[at + 1 :], prose(length, 20)]))
+        for length, item in items.items()
+        for at in range(length)
+        for middle in (["changed"], ["added", item[at]], [])
+    ]
+    benchmark = frame(spark, ITEMS, [(length, " ".join(item)) for length, item in items.items()])
+    found = Decontaminator().matches(documents(spark, [text for _, text in planted]), benchmark)
+    assert_same_rows(found.select("doc_id", "item_id"), enumerate(length for length, _ in planted))
+
+
 def test_cleaning_keeps_odd_rows_and_texts_that_share_only_an_instruction(spark, monkeypatch):
     monkeypatch.setattr("tillwise.llm.frames.BROADCAST_ROWS", 0)
     instruction = prose(1, 40)

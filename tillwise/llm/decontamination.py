@@ -6,8 +6,9 @@ block, so an equi-join on the blocks finds them all (multi-index hashing, Norouz
 candidate is then verified on the stretch of the text that lines up with the whole item and has just its length.
 
 The windows of a text move by half their size, and those of an item by one word, so a verbatim copy always meets one
-at distance 0. What votes in a fingerprint are pairs of neighbouring words: single frequent words would outvote the rest
-and bring unrelated windows close. Words are runs of letters and digits, without regard to case.
+at distance 0. Items of 24 words or more also enter the next shorter class, so the same holds for their copies with one
+word changed, added or left out. What votes in a fingerprint are pairs of neighbouring words: single frequent words
+would outvote the rest and bring unrelated windows close. Words are runs of letters and digits, without regard to case.
 """
 
 import math
@@ -78,7 +79,8 @@ class Decontaminator:
 
     def _candidates(self, texts: DataFrame, items: DataFrame) -> DataFrame:
         """The stretches of the texts that line up with an item, by all pairs of windows within the radius."""
-        windows = items.select("*", F.explode(indices(F.size("pairs") - F.col("size") + 1)).alias("offset"))
+        sized = items.withColumn("size", F.explode(simhash.with_half_size(F.col("size"))))
+        windows = sized.select("*", F.explode(indices(F.size("pairs") - F.col("size") + 1)).alias("offset"))
         known = simhash.simhash_at(F.col("pairs"), F.col("offset"), F.col("size")).alias("known")
         windows = materialize(windows.select("item", "n_words", "size", "offset", known))
         counts = dict(windows.groupBy("size").count().collect())

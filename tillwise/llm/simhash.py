@@ -20,6 +20,8 @@ from tillwise.llm.expressions import indices, let
 WINDOW_SIZES = (1, 2, 4, 8, 16, 32, 64)
 BLOCKS = 4
 
+# Shorter windows are often the same in unrelated texts.
+_LEAST_HALF_SIZE = 8
 _BLOCK_BITS = 64 // BLOCKS
 _EVERY_BYTE = 0x0101010101010101
 _LANES = range(8)
@@ -35,6 +37,12 @@ def fitting_size(n_features: Column) -> Column:
     return F.greatest(*[F.when(n_features >= size + stride_of(size) - 1, size) for size in WINDOW_SIZES])
 
 
+def with_half_size(size: Column) -> Column:
+    """A fitting size and, unless that is too short, its half, of which a whole window lies beside any one edit."""
+    half = F.shiftright(size, 1)
+    return F.when(half >= _LEAST_HALF_SIZE, F.array(size, half)).otherwise(F.array(size))
+
+
 def strided_simhashes(features: Column, sizes: Sequence[int]) -> Column:
     """For each of the rising window sizes a struct (size, stride, simhashes), from an array of hashes."""
 
