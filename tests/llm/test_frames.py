@@ -2,7 +2,8 @@
 
 from pathlib import Path
 
-from tillwise.llm.frames import stored
+from tests.support import assert_same_rows
+from tillwise.llm.frames import spread_scan, stored
 
 
 def test_a_stored_frame_leaves_no_shuffle_files_behind(spark):
@@ -17,3 +18,17 @@ def test_a_stored_frame_leaves_no_shuffle_files_behind(spark):
     assert shuffle_files() <= earlier
     rows.collect()
     assert shuffle_files() - earlier
+
+
+def test_only_a_table_with_too_few_row_groups_is_dealt_out(spark, folder, setting):
+    def table(name: str, files: int, **options: int):
+        spark.range(0, 20_000, 1, files).write.options(**options).parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    setting("spark.sql.files.maxPartitionBytes", "10000")
+    one_group = table("one_group", 1)
+    spread = spread_scan(one_group)
+    assert spread.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+    assert_same_rows(spread, one_group)
+    for split in (table("many_files", 4), table("many_groups", 1, **{"parquet.block.size": 10_000})):
+        assert spread_scan(split) is split

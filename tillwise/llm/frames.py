@@ -47,6 +47,14 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+def spread_scan(table: DataFrame) -> DataFrame:
+    """Deal out a table whose row groups would leave most cores idle. One with enough of them stays where it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(table.inputFiles()) >= cores or 2 * table.select(F.spark_partition_id()).distinct().count() >= cores:
+        return table
+    return table.repartition(cores)
+
+
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark stored, narrow rows for a broadcast if they are few; more of them are joined by a shuffle."""
     return F.broadcast(rows) if (rows.count() if count is None else count) <= BROADCAST_ROWS else rows

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import secret_scan
 from tillwise.llm.bpe import BpeCodec
 from tillwise.llm.decontamination import Decontaminator
+from tillwise.llm.frames import spread_scan
 from tillwise.llm.jaccard_join import JaccardJoin
 from tillwise.llm.language import LanguageModel
 from tillwise.llm.pseudonyms import pseudonymize
@@ -107,7 +108,7 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return spread_scan(read_table(spark, data_dir, "documents"))
 
 
 def _in_fold(fold: int, of: int) -> Column:
