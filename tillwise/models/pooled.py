@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import ClassVar
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.models.training import SALES_BOOSTING, Boosting, feature_vector, training_set
+from tillwise.models.boosting import boost
+from tillwise.models.ensembles import examples, input_list, load_trees, save_trees, score
+from tillwise.models.histograms import Ensemble
+from tillwise.models.training import SALES_BOOSTING, Boosting
 from tillwise.operators.features import by_date
 from tillwise.operators.forecasts import Forecaster
 from tillwise.operators.merging import union_all
@@ -34,7 +37,9 @@ class PooledForecaster(Forecaster):
     to be below ``least_level``, which is learned from the training rows and lets the trees tell dormant series apart.
     """
 
-    trees: GBTRegressionModel
+    # Every step that is chained in one plan would keep a Python worker of its own.
+    steps_per_checkpoint: ClassVar[int] = 1
+    trees: Ensemble
     least_level: float
 
     @classmethod
@@ -49,25 +54,24 @@ class PooledForecaster(Forecaster):
         least_level = float(f"{_DORMANT_SHARE * (typical or 1):.2g}")
         whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         size, level = F.avg(F.greatest(F.abs("y"), "_level")).over(whole_series), F.col("_level")
-        columns = {"features": _inputs(), "label": F.col("y") / level, "weight": (level / size) ** 2}
-        with training_set(_with_level(features, least_level), ["series_id", "ds"], row_count, **columns) as rows:
-            learner = GBTRegressor(lossType="squared", weightCol="weight", **settings.mllib_params())
-            return cls(learner.fit(rows), least_level)
+        columns = {"inputs": _inputs(), "label": F.col("y") / level, "weight": (level / size) ** 2}
+        rows = examples(_with_level(features, least_level), ["series_id", "ds"], **columns)
+        return cls(boost(rows, row_count, settings), least_level)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PooledForecaster":
         """Load a saved model."""
-        trees = GBTRegressionModel.read().session(spark).load(f"{path}/trees")
+        trees = load_trees(spark, f"{path}/trees.npz")
         return cls(trees, **files.read_record(spark, f"{path}/level.json"))
 
     def save(self, path: str) -> None:
         """Save the model, replacing an earlier one."""
-        self.trees.write().overwrite().save(f"{path}/trees")
+        save_trees(SparkSession.active(), self.trees, f"{path}/trees.npz")
         files.write_record(SparkSession.active(), f"{path}/level.json", {"least_level": self.least_level})
 
     def predict(self, features: DataFrame) -> DataFrame:
-        scored = self.trees.transform(_with_level(features, self.least_level).withColumn("features", _inputs()))
-        return scored.selectExpr("* EXCEPT (_level, features, prediction)", "prediction * _level AS yhat")
+        yhat = score(self.trees, _inputs()) * F.col("_level")
+        return _with_level(features, self.least_level).select("*", yhat.alias("yhat")).drop("_level")
 
 
 def walk_forward(features: DataFrame, periods: int, horizon: int, settings: Boosting = SALES_BOOSTING) -> DataFrame:
@@ -94,4 +98,4 @@ def _with_level(features: DataFrame, least: float) -> DataFrame:
 
 
 def _inputs() -> Column:
-    return feature_vector([*[F.expr(f"{name} / _level") for name in _AMOUNTS], "dow", F.expr("int(is_weekend)")])
+    return input_list([*[F.expr(f"{name} / _level") for name in _AMOUNTS], "dow", F.expr("int(is_weekend)")])

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ STANDARD_VERSIONS = (BASELINE_VERSION, LEARNED_VERSION)
 
 HORIZON = 14
 BASELINE_ROWS = 7
-_STEPS_PER_CHECKPOINT = 14
 
 
 class Forecaster(ABC):
     """A model that predicts one day from that day's lag, rolling and calendar features."""
 
+    steps_per_checkpoint: ClassVar[int] = 14
+
     @abstractmethod
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``yhat`` to every row."""
@@ -38,7 +40,7 @@ class Forecaster(ABC):
         others = [name for name in starts.columns if name != "history"]
         state = starts
         for step in range(steps):
-            if step and step % _STEPS_PER_CHECKPOINT == 0:
+            if step and step % self.steps_per_checkpoint == 0:
                 state = materialize(state)
             next_day = state.selectExpr("*", f"days[{step}] AS _day").withColumns(features)
             state = self.predict(next_day).select(*others, extended)
