@@ -87,6 +87,16 @@ def test_a_boosted_churn_model_survives_saving(spark, tiny_dir, folder):
     assert_same_rows(load_churn_model(spark, folder).score(labelled), model.score(labelled))
 
 
+def test_boosted_churn_reaches_the_class_balanced_odds_in_all_its_trees(spark):
+    columns = "id AS customer_id", "id % 2 AS calls", "int(id < 100 + id % 2 * 200) AS label"
+    labelled = spark.range(1_000).selectExpr(*columns)
+    with churn_trainer(labelled) as trainer:
+        model = trainer.fit_boosted(replace(CHURN_BOOSTING, trees=8, depth=1, rate=0.5, row_sampling=1))
+    assert len(model.trees.leaves) == 8
+    scores = dict(model.score(labelled).select("calls", "p_churn").distinct().collect())
+    assert scores == pytest.approx({0: 4 * 50 / (4 * 50 + 450), 1: 4 * 150 / (4 * 150 + 350)}, abs=1e-3)
+
+
 def test_importances_are_shares_of_the_source_columns(spark, data_dir):
     rows = customer_trials.churn_boosted(spark, data_dir, FEW_BOOSTED).toPandas()
     assert sorted(rows.column_name) == sorted(read_subscribers(spark, data_dir).drop("customer_id", "churn").columns)

@@ -6,13 +6,16 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.models.boosting import boost
 from tillwise.models.encoding import MAX_INPUTS, Encoder
+from tillwise.models.ensembles import examples, load_trees, save_trees, score
+from tillwise.models.histograms import Ensemble
 from tillwise.models.training import CHURN_BOOSTING, Boosting, training_set
 from tillwise.operators.subscribers import CUSTOMER_KEY, class_weights
 from tillwise.session import concurrently
@@ -50,24 +53,22 @@ class BoostedChurnModel:
 
     name: ClassVar[str] = "xgb"
     encoder: Encoder
-    trees: GBTClassificationModel
+    trees: Ensemble
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model with its preprocessing, replacing an earlier churn model."""
-        self.trees.write().overwrite().save(f"{path}/trees")
+        save_trees(spark, self.trees, f"{path}/trees.npz")
         self.encoder.save(spark, f"{path}/encoder.json")
         files.write_record(spark, f"{path}/model.json", {"name": self.name})
 
     def score(self, subscribers: DataFrame, name: str = "p_churn") -> DataFrame:
         """Add each subscriber's churn probability. No label is needed."""
-        scored = self.trees.transform(subscribers.withColumn("features", array_to_vector(self.encoder.encode())))
-        scored = scored.withColumn(name, vector_to_array(F.col("probability"))[1])
-        return scored.drop("features", "rawPrediction", "probability", "prediction")
+        return subscribers.withColumn(name, 1 / (1 + F.exp(-score(self.trees, self.encoder.encode()))))
 
     def importances(self) -> dict[str, float]:
         """Each source column's share of the total split gain, its categories added together."""
-        shares = {}
-        for entry, share in zip(self.encoder.inputs, self.trees.featureImportances.toArray(), strict=True):
+        shares, gains = {}, self.trees.gain_by_input
+        for entry, share in zip(self.encoder.inputs, gains / (gains.sum() or 1), strict=True):
             shares[entry.column_name] = shares.get(entry.column_name, 0.0) + float(share)
         return shares
 
@@ -80,7 +81,7 @@ def load_churn_model(spark: SparkSession, path: str) -> ChurnModel:
     record, encoder = files.read_record(spark, f"{path}/model.json"), Encoder.load(spark, f"{path}/encoder.json")
     if record["name"] == LogisticChurnModel.name:
         return LogisticChurnModel(encoder, record["coefficients"], record["intercept"])
-    return BoostedChurnModel(encoder, GBTClassificationModel.load(f"{path}/trees"))
+    return BoostedChurnModel(encoder, load_trees(spark, f"{path}/trees.npz"))
 
 
 @dataclass(frozen=True)
@@ -116,8 +117,9 @@ class ChurnTrainer:
 
     def fit_boosted(self, settings: Boosting = CHURN_BOOSTING) -> BoostedChurnModel:
         """Boost trees, the churners weighing as much in total as the others."""
-        learner = GBTClassifier(weightCol="boosted_weight", **settings.mllib_params())
-        return BoostedChurnModel(self.encoder, learner.fit(self.rows))
+        columns = vector_to_array(F.col("features")), F.col("label"), F.col("boosted_weight")
+        trees = boost(examples(self.rows, ["key"], *columns), self.row_count, settings, logistic=True)
+        return BoostedChurnModel(self.encoder, trees)
 
 
 @contextmanager
@@ -129,7 +131,7 @@ def churn_trainer(labelled: DataFrame, max_inputs: int = MAX_INPUTS) -> Iterator
     )
     if not (negatives and positives):
         raise ValueError(f"A churn model needs both labels, but {positives} rows churned and {negatives} stayed")
-    columns = {"features": array_to_vector(encoder.encode()), "label": F.col("label")}
+    columns = {"key": F.col(CUSTOMER_KEY), "features": array_to_vector(encoder.encode()), "label": F.col("label")}
     weights = class_weights(negatives, positives)
     with training_set(labelled, [CUSTOMER_KEY], negatives + positives, **columns, **weights) as rows:
         yield ChurnTrainer(encoder, rows, negatives + positives)

@@ -1,4 +1,4 @@
-"""Settings and plumbing that all MLlib models share."""
+"""Settings and plumbing that the models share."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -31,18 +31,6 @@ class Boosting:
     bins: int = 32
     seed: int = SEED
 
-    def mllib_params(self) -> dict[str, Any]:
-        """These settings under MLlib's names."""
-        return {
-            "maxIter": self.trees,
-            "maxDepth": self.depth,
-            "stepSize": self.rate,
-            "subsamplingRate": self.row_sampling,
-            "featureSubsetStrategy": str(float(self.feature_sampling)),
-            "maxBins": self.bins,
-            "seed": self.seed,
-        }
-
 
 @dataclass(frozen=True)
 class Forest:
