@@ -3,13 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.targeting import uplift_segment
 from tillwise.functions.values import quoted
-from tillwise.models.training import CONVERSION_FOREST, Forest, feature_vector, training_set
+from tillwise.models.ensembles import examples, input_list, load_trees, save_trees, score
+from tillwise.models.forests import grow_forest
+from tillwise.models.histograms import Ensemble
+from tillwise.models.training import CONVERSION_FOREST, Forest
 from tillwise.operators.columns import require_columns
 from tillwise.operators.experiment import ARMS, EXPOSURE_KEY, feature_names, in_arm
 from tillwise.session import map_concurrently
@@ -25,19 +27,17 @@ class UpliftModel:
     """
 
     features: Sequence[str]
-    forests: Mapping[str, RandomForestRegressionModel]
+    forests: Mapping[str, Ensemble]
 
     @classmethod
     def fit(cls, exposures: DataFrame, settings: Forest = CONVERSION_FOREST) -> "UpliftModel":
         """Learn conversion from clean exposures, separately for the treated and the control arm."""
         features = feature_names(exposures)
         sizes = _checked_arm_sizes(exposures)
-        columns = {"features": feature_vector(map(quoted, features)), "label": F.col("conversion")}
+        columns = {"inputs": input_list(map(quoted, features)), "label": F.col("conversion"), "weight": F.lit(1)}
 
-        def fit_arm(arm: str) -> RandomForestRegressionModel:
-            learner = RandomForestRegressor(featureSubsetStrategy="sqrt", **settings.mllib_params())
-            with training_set(exposures.where(in_arm(arm)), [EXPOSURE_KEY], sizes[arm], **columns) as rows:
-                return learner.fit(rows)
+        def fit_arm(arm: str) -> Ensemble:
+            return grow_forest(examples(exposures.where(in_arm(arm)), [EXPOSURE_KEY], **columns), sizes[arm], settings)
 
         return cls(features, dict(zip(ARMS, map_concurrently(fit_arm, ARMS))))
 
@@ -45,21 +45,20 @@ class UpliftModel:
     def load(cls, spark: SparkSession, path: str) -> "UpliftModel":
         """Load both saved forests."""
         features = files.read_record(spark, f"{path}/model.json")["features"]
-        forests = map_concurrently(lambda arm: RandomForestRegressionModel.load(f"{path}/{arm}"), ARMS)
-        return cls(features, dict(zip(ARMS, forests)))
+        return cls(features, {arm: load_trees(spark, f"{path}/{arm}/trees.npz") for arm in ARMS})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save both forests, replacing earlier ones."""
-        map_concurrently(lambda arm: self.forests[arm].write().overwrite().save(f"{path}/{arm}"), ARMS)
+        for arm, forest in self.forests.items():
+            save_trees(spark, forest, f"{path}/{arm}/trees.npz")
         files.write_record(spark, f"{path}/model.json", {"features": self.features})
 
     def score(self, exposures: DataFrame) -> DataFrame:
         """Add ``p_treated``, ``p_control``, ``uplift`` and ``uplift_segment``, to a table or a stream."""
         require_columns(exposures, self.features, "exposures")
-        scored = exposures.withColumn("features", feature_vector(map(quoted, self.features)))
-        for arm, forest in self.forests.items():
-            scored = forest.transform(scored).withColumnRenamed("prediction", f"p_{arm}")
-        scored = scored.drop("features").withColumn("uplift", F.expr("p_treated - p_control"))
+        inputs = input_list(map(quoted, self.features))
+        rates = {f"p_{arm}": score(forest, inputs) / len(forest.leaves) for arm, forest in self.forests.items()}
+        scored = exposures.withColumns(rates).withColumn("uplift", F.expr("p_treated - p_control"))
         return scored.withColumn("uplift_segment", uplift_segment())
 
 
