@@ -1,6 +1,7 @@
 """Column expressions on their edge cases."""
 
 import math
+import sys
 from datetime import date, datetime
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, physical_plan
 from tillwise.functions import accuracy, dates, parsing, targeting
 
 
@@ -25,6 +26,12 @@ def test_only_finite_decimal_text_is_a_number(spark):
     assert evaluate(spark, "string", parsing.parse_number("x"), cases) == cases
 
 
+def test_overflow_is_told_without_slow_arithmetic_on_infinity(spark):
+    cases = {repr(sys.float_info.max): sys.float_info.max, "-1.8e308": -1.0, "1.8e308": -1.0, "5e-324": 5e-324}
+    assert evaluate(spark, "string", parsing.parse_number("x", -1.0), cases) == cases
+    assert "% Infinity" not in physical_plan(spark.range(1).select(parsing.parse_number("id")))
+
+
 def test_dates_must_be_real_and_written_exactly(spark):
     readable = {" 08-11-2017  ": date(2017, 11, 8), "29-02-2024": date(2024, 2, 29)}
     unreadable = ["8-11-2017", "08/11/2017", "31-02-2017", "08-11-2017 00:00", "08-11-20177", "01-01-0000", "", None]
