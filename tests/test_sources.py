@@ -9,10 +9,17 @@ import pytest
 from tests.support import assert_same_rows, frame, write_text
 from tillwise import scratch
 from tillwise.sources import catalog, files, schemas
-from tillwise.sources.csv_files import LATIN_1, read_csv, write_csv
+from tillwise.sources.csv_files import FILE_ROWS, LATIN_1, read_csv, write_csv
 from tillwise.sources.tables import write_json_records
 
 
+def test_a_large_partition_is_written_as_files_of_a_bounded_size(spark, folder):
+    written = write_csv(spark.range(FILE_ROWS + 3, numPartitions=1), f"{folder}/out")
+    sizes = written.groupBy("_metadata.file_name").count().collect()
+    assert [size for _, size in sorted(sizes)] == [FILE_ROWS, 3]
+    assert read_csv(spark, f"{folder}/out").distinct().count() == FILE_ROWS + 3
+
+
 def test_awkward_text_survives_writing_and_reading(spark, folder):
     # Made up for the test: text that careless CSV handling would damage.
     texts = ["a\r\nb", "a\rb", "\n", " a ", " ", "a\\", 'a\\"', '""', 'a,"b"', "#x", "NA", "null", "🎁茶é", "x" * 30_000]
