@@ -3,23 +3,29 @@
 Trees grow staggered: every job starts a few new ones, adds a level to those under way, and finishes the oldest. A split
 is thus chosen on the errors of the trees finished by then, which change slowly at a small learning rate. Leaves come
 last, and fit what all earlier trees have left, those finished in the same job included.
+
+Rows in the same bins take the same path down every tree, so they are scored and tallied as one group. Each row still
+has its own error and its own random draws.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, spread
-from tillwise.models.histograms import Ensemble, add_to_tally, best_splits, descend, is_drawn, leaf_values
+from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, partition_count, splits_of, spread
+from tillwise.models.histograms import Ensemble, add_to_tally, best_splits, drawn_sums, leaf_values, walk
 from tillwise.models.small_trees import L2_PENALTY
 from tillwise.models.training import Boosting
 
 # The learning rates of the trees that start together add up to at most this, unless one alone is larger.
 _RATE_PER_JOB = 0.25
 _MAX_TREES_PER_JOB = 8
+# Between two updates of the cached scores, each job adds the trees that were finished since.
+_JOBS_PER_UPDATE = 10
 _JOBS_PER_CHECKPOINT = 40
 # The tallies of more partitions than this are first merged on the executors.
 _MERGED_AT_ONCE = 64
@@ -34,45 +40,51 @@ def boost(examples: DataFrame, row_count: int, settings: Boosting, logistic: boo
         sums = rows.selectExpr("sum(weight)", "sum(weight * label)", "sum(weight * label * label)").first()
         if not all(value is not None and math.isfinite(value) for value in sums):
             raise ValueError("Boosted trees need finite labels and weights")
-        blocks, edges = binned_blocks(rows, settings.bins)
+        blocks, edges = binned_blocks(rows, settings.bins, partition_count(rows, row_count))
     weight, total, squares = sums
     # Nine digits, so that the order of summing cannot show in the model.
     mean = float(f"{total / weight:.9g}")
     base = math.log(mean / (1 - mean)) if logistic else mean
     errors = _errors(logistic, math.sqrt(weight * squares), weight)
-    return assembled(_grow(blocks.map(lambda block: (block, base, {})), len(edges), errors, settings), edges, base)
+    state = blocks.map(lambda block: (block, np.full(block[0].shape[1], base)))
+    return assembled(_grow(state, len(edges), errors, settings), edges, base)
 
 
 def _grow(state: RDD, input_count: int, errors: Callable, settings: Boosting) -> list[GrowingTree]:
-    """``state`` holds each block of rows with its scores so far, and its nodes in the trees under way."""
+    """``state`` holds each block of rows with its groups' scores, which lack the ``pending`` trees."""
     at_once = max(1, int(_RATE_PER_JOB / max(settings.rate, _RATE_PER_JOB / _MAX_TREES_PER_JOB)))
     merge_depth = max(1, math.ceil(math.log(state.getNumPartitions(), _MERGED_AT_ONCE)))
     drawn_inputs = max(1, int(settings.feature_sampling * input_count))
-    trees, growing, finished, jobs = [], [], [], 0
+    trees, growing, pending, jobs = [], [], [], 0
+    kept = [state.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
         while growing or len(trees) < settings.trees:
             if not trees or trees[0].leaves is not None:
                 numbers = range(len(trees), settings.trees)[: at_once if trees else 1]
                 started = [GrowingTree.start(number, settings.seed) for number in numbers]
                 trees, growing = trees + started, growing + started
-            earlier, state = state, state.map(_advance(finished, growing)).persist(StorageLevel.MEMORY_AND_DISK)
-            if (jobs := jobs + 1) % _JOBS_PER_CHECKPOINT == 0:
+            scored = state.map(_advance(pending)) if pending else state
+            if (jobs := jobs + 1) % _JOBS_PER_UPDATE == 0 or jobs % _JOBS_PER_CHECKPOINT == 0:
+                state, pending = scored.mapPartitions(iter).persist(StorageLevel.MEMORY_AND_DISK), []
+                kept.append(scored := state)
+            if jobs % _JOBS_PER_CHECKPOINT == 0:
                 state.checkpoint()
             finished = [tree for tree in growing if len(tree.levels) == settings.depth]
             growing = growing[len(finished) :]
             candidates = [tree.draw_inputs(drawn_inputs, input_count) for tree in growing]
             tally = _tally(finished, growing, candidates, errors, settings)
-            try:
-                leaf_sums, overlaps, *tallies = state.mapPartitions(tally).treeReduce(
-                    lambda ones, others: list(map(np.add, ones, others)), merge_depth
-                )
-            finally:
-                earlier.unpersist()
+            leaf_sums, overlaps, *tallies = scored.mapPartitions(tally).treeReduce(
+                lambda ones, others: list(map(np.add, ones, others)), merge_depth
+            )
+            if len(kept) > 1:
+                kept.pop(0).unpersist()
             _fit_leaves(finished, leaf_sums, overlaps, settings.rate)
+            pending = pending + finished
             for tree, own, inputs in zip(growing, tallies, candidates):
                 tree.deepen(*best_splits(own, inputs, L2_PENALTY if tree.number else 0))
     finally:
-        state.unpersist()
+        for own in kept:
+            own.unpersist()
     return trees
 
 
@@ -91,18 +103,15 @@ def _errors(logistic: bool, error_bound: float, weight_bound: float) -> Callable
     return errors
 
 
-def _advance(finished: Sequence[GrowingTree], growing: Sequence[GrowingTree]) -> Callable:
-    """A function that adds finished trees to a block's scores, and moves its rows down the others' newest level."""
-    leaves = {tree.number: tree.leaves for tree in finished}
-    steps = {tree.number: (tree.levels[-1:], np.min_scalar_type(2 ** len(tree.levels) - 1)) for tree in growing}
+def _advance(finished: Sequence[GrowingTree]) -> Callable:
+    """A function that adds finished trees to a block's scores."""
+    splits, leaves = splits_of(finished), np.array([tree.leaves for tree in finished])
 
     def advance(entry: tuple) -> tuple:
-        block, scores, nodes = entry
-        codes, rows = block[0], np.arange(len(block[1]))
-        for number, values in leaves.items():
-            scores = scores + values.take(nodes[number])
-        moved = {n: descend(codes, rows, nodes.get(n, 0), level).astype(kind) for n, (level, kind) in steps.items()}
-        return block, scores, moved
+        block, scores = entry
+        for values, nodes in zip(leaves, walk(block[0], *splits)):
+            scores = scores + values.take(nodes)
+        return block, scores
 
     return advance
 
@@ -116,23 +125,25 @@ def _tally(
 ) -> Callable:
     """A function that sums a partition by leaf of each finished tree, by pair of those, and by bin for the others."""
     leaf_count, share = 2**settings.depth, settings.row_sampling
-    ending, going_on = ([(tree.number, tree.salt) for tree in trees] for trees in (finished, growing))
+    ending, going_on = ([tree.salt for tree in trees] for trees in (finished, growing))
+    by_depth = [splits_of(list(trees)) for _, trees in groupby([*finished, *growing], lambda tree: len(tree.levels))]
     shapes = [(len(inputs), 2 ** len(tree.levels), settings.bins) for tree, inputs in zip(growing, candidates)]
 
     def tally(entries: Iterator[tuple]) -> Iterator[list[np.ndarray]]:
         leaf_sums = np.zeros((len(ending), leaf_count), complex)
         overlaps = np.zeros((math.comb(len(ending), 2), leaf_count, leaf_count))
         tallies = [np.zeros(shape, complex) for shape in shapes]
-        for (codes, keys, labels, weights), scores, nodes in entries:
-            amounts = errors(scores, labels, weights)
-            for place, (number, salt) in enumerate(ending):
-                drawn = amounts * is_drawn(keys, salt, share)
-                np.add.at(leaf_sums[place], nodes[number].astype(np.intp), drawn)
+        for (codes, keys, labels, weights, groups), scores in entries:
+            groups = groups.astype(np.intp)
+            amounts = errors(scores.take(groups), labels, weights)
+            samples = drawn_sums(amounts, groups, keys, ending + going_on, share)
+            nodes = [own for splits in by_depth for own in walk(codes, *splits)]
+            for place, drawn in zip(range(len(ending)), samples):
+                np.add.at(leaf_sums[place], nodes[place].astype(np.intp), drawn)
                 if place:
-                    before = [nodes[other] for other, _ in ending[:place]]
-                    add_to_tally(overlaps[math.comb(place, 2) :][:place], before, nodes[number], drawn.imag)
-            for (number, salt), own, inputs in zip(going_on, tallies, candidates):
-                add_to_tally(own, codes[inputs[:, 0]], nodes[number], amounts * is_drawn(keys, salt, share))
+                    add_to_tally(overlaps[math.comb(place, 2) :][:place], nodes[:place], nodes[place], drawn.imag)
+            for own, inputs, reached, drawn in zip(tallies, candidates, nodes[len(ending) :], samples):
+                add_to_tally(own, codes[inputs[:, 0]], reached, drawn)
         yield [leaf_sums, overlaps, *tallies]
 
     return tally

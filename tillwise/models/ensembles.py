@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.values import ColumnOrName
 from tillwise.models import histograms
-from tillwise.models.histograms import Ensemble, Level, bin_edges, binned
+from tillwise.models.histograms import Ensemble, Level, bin_edges, coded, in_blocks
 from tillwise.scratch import cached, materialize
 from tillwise.sources import files
 
@@ -69,34 +69,51 @@ def examples(rows: DataFrame, keys: Sequence[str], inputs: Column, label: Column
     return rows.select(*columns).toDF("key", "inputs", "label", "weight")
 
 
-def spread(rows: DataFrame, row_count: int) -> AbstractContextManager[DataFrame]:
-    """Cache ``examples`` for the length of a block, in even partitions of a bounded size."""
+def partition_count(rows: DataFrame, row_count: int) -> int:
+    """Enough partitions to bound their size and give all cores as many, but no tiny ones."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(row_count / _MAX_PARTITION_ROWS / cores)
-    return cached(rows.repartition(min(cores * waves, math.ceil(row_count / _MIN_PARTITION_ROWS)), "key"))
+    return min(cores * waves, math.ceil(row_count / _MIN_PARTITION_ROWS))
+
+
+def spread(rows: DataFrame, row_count: int) -> AbstractContextManager[DataFrame]:
+    """Cache ``examples`` for the length of a block, in even partitions of a bounded size."""
+    return cached(rows.repartition(partition_count(rows, row_count), "key"))
+
 
+def binned_blocks(rows: DataFrame, bins: int, grouped_into: int | None = None) -> tuple[RDD, np.ndarray]:
+    """``examples`` stored as ``in_blocks`` makes them, and the edges of each input's bins.
 
-def binned_blocks(rows: DataFrame, bins: int) -> tuple[RDD, np.ndarray]:
-    """``examples`` as stored blocks of codes, keys, labels and weights, and the edges of each input's bins."""
+    Given a number of partitions, blocks are grouped. A large group spans several of them, so that they stay even.
+    """
     values = rows.orderBy("key", "inputs").limit(_EDGE_ROWS).select(F.posexplode("inputs"))
     by_input = values.groupBy("pos").agg(F.collect_list("col")).rdd.mapValues(lambda own: bin_edges(own, bins))
     edges = np.array([own for _, own in sorted(by_input.collect())])
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (coded(batch, edges) for batch in batches)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, labels, weights = (batch[name].to_numpy() for name in ("key", "label", "weight"))
-            block = binned(batch["inputs"], edges), keys.astype(np.uint32), labels, weights
+        for block in in_blocks(batches if grouped_into else encode(batches), edges, bool(grouped_into)):
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
+    if grouped_into:
+        rows = rows.mapInArrow(encode, "key bigint, label double, weight double, codes binary")
+        rows = rows.repartitionByRange(grouped_into, "codes", "key").sortWithinPartitions("codes")
     return materialize(rows.mapInArrow(pack, "block binary")).rdd.map(lambda row: pickle.loads(row.block)), edges
 
 
-def assembled(trees: Sequence[GrowingTree], edges: np.ndarray, base: float = 0.0) -> Ensemble:
-    """The model that finished trees make up."""
-    tested, cuts = (
+def splits_of(trees: Sequence[GrowingTree]) -> tuple[np.ndarray, np.ndarray]:
+    """The tested inputs and the cuts of equally deep trees, each tree's nodes level by level."""
+    return tuple(
         np.array([np.concatenate([np.empty(0, np.uint8), *(level[part] for level in tree.levels)]) for tree in trees])
         for part in range(2)
     )
+
+
+def assembled(trees: Sequence[GrowingTree], edges: np.ndarray, base: float = 0.0) -> Ensemble:
+    """The model that finished trees make up."""
+    tested, cuts = splits_of(trees)
     gains = np.bincount(tested.ravel(), np.ravel([tree.gains for tree in trees]), len(edges))
     return Ensemble(base, edges, tested, cuts, np.array([tree.leaves for tree in trees]), gains)
 

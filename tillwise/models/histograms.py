@@ -6,7 +6,7 @@ single scatter adds both. Trees are full: a node that does not split sends all i
 
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -16,6 +16,9 @@ import pyarrow as pa
 Level = tuple[np.ndarray, np.ndarray]
 
 _MIN_RELATIVE_GAIN = 1e-12
+# Blocks of rows, and the trees that walk them together, fit a core's cache yet outweigh the cost of a NumPy call.
+_BLOCK_BYTES = 2_000_000
+_WALKED_BITS = 2**23
 _DRAW_BITS = 12
 _POISSON_SHARES = np.cumsum([1 / math.e / math.factorial(count) for count in range(8)])
 _POISSON_COUNTS = np.searchsorted(_POISSON_SHARES, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
@@ -46,10 +49,8 @@ class Ensemble:
     def score(self, inputs: pa.Array) -> np.ndarray:
         """The score of each list of inputs."""
         codes, scores = binned(inputs, self.edges), np.full(len(inputs), self.base)
-        spans = [slice(2**level - 1, 2 ** (level + 1) - 1) for level in range(self.cuts.shape[1].bit_length())]
-        rows = np.arange(len(inputs))
-        for tested, cuts, leaves in zip(self.tested, self.cuts, self.leaves):
-            scores += leaves.take(descend(codes, rows, 0, [(tested[span], cuts[span]) for span in spans]))
+        for leaves, nodes in zip(self.leaves, walk(codes, self.tested, self.cuts)):
+            scores += leaves.take(nodes)
         return scores
 
 
@@ -70,11 +71,51 @@ def binned(inputs: pa.Array, edges: np.ndarray) -> np.ndarray:
     return np.array(list(map(np.searchsorted, edges, values.T)), np.min_scalar_type(edges.shape[1]))
 
 
+def coded(batch: pa.RecordBatch, edges: np.ndarray) -> pa.RecordBatch:
+    """Examples with their inputs replaced by ``codes``, a row's bins as bytes."""
+    codes = np.ascontiguousarray(binned(batch["inputs"], edges).T)
+    as_bytes = pa.Array.from_buffers(pa.binary(len(edges) * codes.itemsize), len(codes), [None, pa.py_buffer(codes)])
+    return batch.select(["key", "label", "weight"]).append_column("codes", as_bytes.cast(pa.binary()))
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch], edges: np.ndarray, grouped: bool) -> Iterator[tuple]:
+    """Join ``coded`` batches into blocks of codes, keys, labels and weights.
+
+    A ``grouped`` block holds the codes once for each group of rows in the same bins, and ends with each row's group.
+    """
+    kind = np.min_scalar_type(edges.shape[1])
+    for first in batches:
+        parts, size = [first], first.nbytes
+        while size < _BLOCK_BYTES and (batch := next(batches, None)) is not None:
+            parts.append(batch)
+            size += batch.nbytes
+        keys, labels, weights, codes = map(pa.concat_arrays, zip(*(part.columns for part in parts)))
+        rows = [keys.to_numpy().astype(np.uint32), labels.to_numpy(), weights.to_numpy()]
+        if grouped:
+            groups = codes.dictionary_encode()
+            codes = groups.dictionary
+            rows.append(groups.indices.to_numpy().astype(np.min_scalar_type(len(codes))))
+        content = codes.cast(pa.binary(len(edges) * kind.itemsize)).buffers()[1]
+        yield np.frombuffer(content, kind, len(codes) * len(edges)).reshape(-1, len(edges)).T.copy(), *rows
+
+
 def is_drawn(keys: np.ndarray, salt: np.uint32, share: float) -> np.ndarray:
     """Whether each row is among a random share of all. That depends only on its hashed key and an odd salt."""
     return keys * salt < int(share * 2**32)
 
 
+def drawn_sums(
+    amounts: np.ndarray, groups: np.ndarray, keys: np.ndarray, salts: Iterable[np.uint32], share: float
+) -> Iterator[np.ndarray]:
+    """For each salt, every group's sum over its drawn rows. Few are left out, so those are taken off the whole."""
+    whole = np.zeros(groups.max() + 1, complex)
+    np.add.at(whole, groups, amounts)
+    for salt in salts:
+        sums, left_out = whole.copy(), np.flatnonzero(~is_drawn(keys, salt, share))
+        np.subtract.at(sums, groups.take(left_out), amounts.take(left_out))
+        yield sums
+
+
 def times_drawn(keys: np.ndarray, salt: np.uint32) -> np.ndarray:
     """Like ``is_drawn``, how often each row is in a bootstrap sample."""
     return _POISSON_COUNTS.take(keys * salt >> 32 - _DRAW_BITS)
@@ -90,6 +131,30 @@ def descend(codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray | int, levels
     return np.broadcast_to(nodes, rows.shape) if not nodes.ndim else nodes
 
 
+def walk(codes: np.ndarray, tested: np.ndarray, cuts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of some equally deep trees, the node that every row reaches, numbered within the last level.
+
+    Sets of rows are bits. A test is made once however many nodes share it, and no row looks up a node of its own.
+    """
+    row_count, depth = codes.shape[1], cuts.shape[1].bit_length()
+    tests, used = np.unique(tested.astype(np.int64) << 32 | cuts, return_inverse=True)
+    passing = np.empty((len(tests), math.ceil(row_count / 8)), np.uint8)
+    for rows, test in zip(passing, tests.tolist()):
+        rows[:] = np.packbits(codes[test >> 32] > test % 2**32)
+    together = max(1, (_WALKED_BITS >> depth) // max(1, row_count))
+    for first in range(0, len(cuts), together):
+        own = used.reshape(cuts.shape)[first : first + together]
+        members, nodes = np.uint8(255), np.zeros((len(own), row_count), np.min_scalar_type(cuts.shape[1]))
+        for level in range(depth):
+            right = passing.take(own[:, 2**level - 1 : 2 ** (level + 1) - 1], axis=0)
+            right &= members
+            nodes += nodes
+            nodes += np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=row_count)
+            if level + 1 < depth:
+                members = np.stack([members ^ right, right], axis=2).reshape(len(own), 2 << level, -1)
+        yield from nodes
+
+
 def add_to_tally(tally: np.ndarray, codes: Iterable[np.ndarray], nodes: np.ndarray, amounts: np.ndarray) -> None:
     """Add rows to a tally by candidate input, node and bin, given their bins for each candidate."""
     starts = nodes.astype(np.intp) * tally.shape[2]
