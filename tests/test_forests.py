@@ -1,9 +1,13 @@
 """Forests against a plain search over each tree's bootstrap sample."""
 
+from dataclasses import replace
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tillwise.models import forests
 from tillwise.models.ensembles import GrowingTree
 from tillwise.models.forests import grow_forest
 from tillwise.models.histograms import times_drawn
@@ -27,3 +31,18 @@ def test_each_stump_is_the_best_one_for_its_bootstrap_sample(spark, monkeypatch)
         return min(stumps, key=lambda predicted: counts @ (label - predicted) ** 2)
 
     assert forest.score(rows["inputs"].combine_chunks()) == pytest.approx(sum(map(best_stump, range(5))))
+
+
+@pytest.mark.parametrize(("depth", "passes"), [(0, 1), (3, 3)])
+def test_leaves_are_their_samples_means_without_a_pass_of_their_own(spark, monkeypatch, depth, passes):
+    monkeypatch.setattr(forests, "_tallies", tallies := Mock(wraps=forests._tallies))
+    draw = np.random.default_rng(1)
+    keys, inputs = draw.integers(2**32, size=600), draw.normal(size=(600, 5))
+    label = (draw.normal(size=600) < inputs[:, 0] * inputs[:, 3]).astype(float)
+    rows = pa.table({"key": keys, "inputs": inputs.tolist(), "label": label, "weight": np.ones(600)})
+    forest = grow_forest(spark.createDataFrame(rows), 600, Forest(1, depth, bins=32, min_leaf_rows=60, seed=7))
+    listed, counts = rows["inputs"].combine_chunks(), times_drawn(keys.astype(np.uint32), GrowingTree.start(0, 7).salt)
+    leaf = replace(forest, leaves=[np.arange(2**depth)]).score(listed).astype(int)
+    total, size = (np.bincount(leaf, amounts)[leaf] for amounts in (counts * label, counts))
+    assert forest.score(listed) == pytest.approx(total / size)
+    assert tallies.call_count == passes

@@ -11,8 +11,8 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, spread
-from tillwise.models.histograms import Ensemble, add_to_tally, best_splits, descend, leaf_values, times_drawn
+from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, splits_of, spread
+from tillwise.models.histograms import Ensemble, add_to_tally, best_splits, leaf_values, times_drawn, walk
 from tillwise.models.training import Forest
 
 # Deep trees grow in several groups, so that a task's tallies stay within this many cells of 16 bytes.
@@ -34,10 +34,11 @@ def grow_forest(examples: DataFrame, row_count: int, settings: Forest) -> Ensemb
             for level in range(settings.depth):
                 candidates = [tree.draw_inputs(drawn_inputs, len(edges), 2**level) for tree in group]
                 _deepen(blocks, group, candidates, settings.bins, settings.min_leaf_rows)
-            # Any one input's bins add up to the whole of a leaf.
-            tallies = _tallies(blocks, group, [np.zeros((1, 2**settings.depth), int)] * len(group), settings.bins)
-            for place, means in tallies.mapValues(lambda tally: leaf_values(tally[0].sum(axis=1))).collect():
-                group[place].leaves = means
+            if not settings.depth:
+                # Any one input's bins add up to the whole of a root.
+                tallies = _tallies(blocks, group, [np.zeros((1, 1), int)] * len(group), settings.bins)
+                for place, means in tallies.mapValues(lambda tally: leaf_values(tally[0].sum(axis=1))).collect():
+                    group[place].leaves = means
     finally:
         blocks.unpersist()
     return assembled(trees, edges)
@@ -46,26 +47,33 @@ def grow_forest(examples: DataFrame, row_count: int, settings: Forest) -> Ensemb
 def _deepen(
     blocks: RDD, trees: Sequence[GrowingTree], candidates: Sequence[np.ndarray], bins: int, least_rows: int
 ) -> None:
+    """Add a level to each tree. The tallies that choose its splits also give the leaves below them."""
+
     def split(entry: tuple[int, np.ndarray]) -> tuple:
         place, tally = entry
-        return place, best_splits(tally, candidates[place], least_weight=least_rows)
+        (tested, cuts), gains = best_splits(tally, candidates[place], least_weight=least_rows)
+        chosen = tally[(candidates[place] == tested).argmax(axis=0), np.arange(len(cuts))]
+        goes_right = np.arange(bins) > cuts[:, None]
+        children = np.stack([chosen.sum(axis=1, where=side) for side in (~goes_right, goes_right)], axis=1)
+        return place, (tested, cuts), gains, leaf_values(children.ravel())
 
-    for place, splits in _tallies(blocks, trees, candidates, bins).map(split).collect():
-        trees[place].deepen(*splits)
+    for place, level, gains, leaves in _tallies(blocks, trees, candidates, bins).map(split).collect():
+        trees[place].deepen(level, gains)
+        trees[place].leaves = leaves
 
 
 def _tallies(blocks: RDD, trees: Sequence[GrowingTree], candidates: Sequence[np.ndarray], bins: int) -> RDD:
     """Each tree's place, with the labels and weights of its sample by candidate input, deepest node and bin."""
-    grown = [(tree.salt, tree.levels) for tree in trees]
+    salts, splits = [tree.salt for tree in trees], splits_of(trees)
 
     def tally(own_blocks: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
         tallies = [np.zeros((*inputs.shape, bins), complex) for inputs in candidates]
         for codes, keys, labels, weights in own_blocks:
             amounts = weights * (labels + 1j)
-            for (salt, levels), inputs, own in zip(grown, candidates, tallies):
+            for salt, reached, inputs, own in zip(salts, walk(codes, *splits), candidates, tallies):
                 counts = times_drawn(keys, salt)
                 rows = np.flatnonzero(counts > 0)
-                nodes = descend(codes, rows, 0, levels)
+                nodes = reached.take(rows).astype(np.intp)
                 row_bins = (codes.take(starts.take(nodes) + rows) for starts in inputs * len(keys))
                 add_to_tally(own, row_bins, nodes, amounts.take(rows) * counts.take(rows))
         return enumerate(tallies)

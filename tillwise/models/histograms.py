@@ -121,16 +121,6 @@ def times_drawn(keys: np.ndarray, salt: np.uint32) -> np.ndarray:
     return _POISSON_COUNTS.take(keys * salt >> 32 - _DRAW_BITS)
 
 
-def descend(codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray | int, levels: Iterable[Level]) -> np.ndarray:
-    """The nodes that rows reach through further levels, numbered within the last of them."""
-    nodes = np.asarray(nodes, np.intp)
-    for tested, cuts in levels:
-        starts = tested.astype(np.intp) * codes.shape[1]
-        goes_right = codes.take(starts.take(nodes) + rows) > cuts.take(nodes)
-        nodes = nodes + nodes + goes_right
-    return np.broadcast_to(nodes, rows.shape) if not nodes.ndim else nodes
-
-
 def walk(codes: np.ndarray, tested: np.ndarray, cuts: np.ndarray) -> Iterator[np.ndarray]:
     """For each of some equally deep trees, the node that every row reaches, numbered within the last level.
 
