@@ -1,5 +1,6 @@
 """The learned forecasters beat simple ones on unseen days, and never see what they must not."""
 
+import tracemalloc
 from dataclasses import asdict, replace
 from datetime import timedelta
 
@@ -219,3 +220,35 @@ def test_a_single_stump_equals_the_best_of_all_possible_ones():
     best = max((column <= value for column in inputs.T for value in column), key=penalised_fit)
     leaves = [residual[side].sum() / (side.sum() + 1) for side in (best, ~best)]
     assert model.predict(inputs) == pytest.approx(target.mean() + np.where(best, *leaves), abs=1e-5)
+
+
+def test_every_node_of_a_deep_tree_takes_the_best_of_all_possible_splits():
+    inputs, target = noisy_series(5, 40)
+    settings = {"rate": 1, "row_sampling": 1, "feature_sampling": 1, "bins": 128, "seed": 0}
+    _, model = fit_bundle([noisy_series(6, 90), (inputs, target)], 2, 4, **settings)
+
+    def leaves(residual, own, depth):
+        def fit(sides):
+            return sum(residual[side].sum() ** 2 / (side.sum() + 1) for side in sides)
+
+        best = max(((own & (column <= cut), own & (column > cut)) for column in inputs.T for cut in column), key=fit)
+        if depth and fit(best) > fit([own]):
+            return sum(leaves(residual, side, depth - 1) for side in best)
+        return own * residual[own].sum() / (own.sum() + 1)
+
+    predicted = target.mean()
+    for _ in range(2):
+        predicted = predicted + leaves(target - predicted, np.ones(40, bool), 4)
+    assert model.predict(inputs) == pytest.approx(predicted, abs=1e-5)
+
+
+def test_predicting_a_long_series_holds_less_than_a_byte_per_row_and_tree():
+    (model,) = fit_bundle([noisy_series(1, 4)], **asdict(SALES_BOOSTING))
+    inputs, _ = noisy_series(2, 4_000)
+    tracemalloc.start()
+    try:
+        predicted, (_, peak) = model.predict(inputs), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4_000 * 800
+    assert predicted[::333].tolist() == [model.predict(row[None])[0] for row in inputs[::333]]

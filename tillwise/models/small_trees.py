@@ -12,11 +12,14 @@ import io
 import math
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
 L2_PENALTY = 1.0
 _MIN_RELATIVE_GAIN = 1e-6
+# So few rows keep their nodes in all trees within a core's cache.
+_WALKED_ROWS = 16
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,26 @@ class SmallTrees:
         return cls(**np.load(io.BytesIO(archive)))
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """Walk all rows down all trees at once."""
+        """Walk a few rows at a time down all trees at once."""
         codes = _encode(inputs, self.edges)
         bins = self.edges.shape[1] + 1
         trees, left_child, values = self._links
-        node = np.tile(np.arange(trees), (len(inputs), 1))
-        while ((split := self.splits[node]) != bins - 1).any():
-            node = left_child[node] + (np.take_along_axis(codes, split // bins, axis=1) > split)
-        return self.base + values[node].sum(axis=1, dtype=np.float64)
+        depth, last = 0, trees
+        while last < len(self.splits):
+            depth, last = depth + 1, trees + 2 * np.count_nonzero(self.splits[:last] != bins - 1)
+        # A node's step holds its left child, its feature, and what a code must exceed to carry over into the child.
+        splits, width = self.splits.astype(np.int64), (codes.shape[1] * bins).bit_length()
+        steps = ((left_child + 1 << width) - 1 - splits << width) + splits // bins
+        sums = np.empty(len(inputs))
+        for first in range(0, len(inputs), _WALKED_ROWS):
+            own = codes[first : first + _WALKED_ROWS] << width
+            starts, node = np.arange(len(own))[:, None] * own.shape[1], np.tile(np.arange(trees), (len(own), 1))
+            for _ in range(depth):
+                node = steps.take(node)
+                node += own.take((node & 2**width - 1) + starts)
+                node >>= 2 * width
+            sums[first : first + _WALKED_ROWS] = values.take(node).sum(axis=1, dtype=np.float64)
+        return self.base + sums
 
     @cached_property
     def _links(self) -> tuple[int, np.ndarray, np.ndarray]:
@@ -76,26 +91,32 @@ def fit_bundle(
     lengths = [len(target) for _, target in series]
     owner = np.repeat(np.arange(len(series)), lengths)
     place = np.concatenate([np.arange(length) for length in lengths])
-    row, feature_count = np.arange(len(codes)), codes.shape[1]
+    feature_count = codes.shape[1]
+    drawn_features = max(1, int(feature_sampling * feature_count))
+    starts, first_lanes = np.arange(len(codes)) * feature_count, np.ascontiguousarray(codes.T % bins * drawn_features)
+    search = _SplitSearch(bins, drawn_features, min(len(codes) // 2, len(series) << depth >> 1))
+    codes = codes.ravel()
 
     splits = np.empty((len(series), trees, 2**depth - 1), dtype=np.uint16)
     leaves = np.empty((len(series), trees, 2**depth), dtype=np.float32)
     for tree in range(trees):
         random = np.random.default_rng([seed, tree])
-        features = np.sort(random.permutation(feature_count)[: max(1, int(feature_sampling * feature_count))])
-        drawn = np.flatnonzero(random.random(max(lengths))[place] < row_sampling)
-        drawn_bins, drawn_residual = (codes[drawn][:, features] % bins).T, residual[drawn]
+        features = np.sort(random.permutation(feature_count)[:drawn_features])
+        drawn = np.flatnonzero((random.random(max(lengths)) < row_sampling).take(place))
+        lanes = first_lanes[features].take(drawn, axis=1) + np.arange(drawn_features)[:, None]
+        lane_codes, drawn_residual = (np.arange(bins)[:, None] + features * bins).ravel(), residual.take(drawn)
+        amounts = np.tile(drawn_residual + 1j, drawn_features)
         node, is_real = owner, np.ones(len(series), bool)
         for level in range(depth):
-            best = _best_splits(node[drawn], is_real, drawn_bins, drawn_residual, features, bins)
+            best = search.best_splits(node.take(drawn), is_real, lanes, amounts, lane_codes)
             is_real = np.repeat(best != bins - 1, 2)
             splits[:, tree, 2**level - 1 : 2 ** (level + 1) - 1] = best.reshape(len(series), -1)
-            split = best[node]
-            node = 2 * node + (codes[row, split // bins] > split)
-        sums, counts = (np.bincount(node[drawn], weights, len(series) << depth) for weights in (drawn_residual, None))
+            node = node + node + (codes.take((best // bins).take(node) + starts) > best.take(node))
+        drawn_leaves = node.take(drawn)
+        sums, counts = (np.bincount(drawn_leaves, weights, len(series) << depth) for weights in (drawn_residual, None))
         step = (rate * sums / (counts + L2_PENALTY)).astype(np.float32)
         leaves[:, tree] = step.reshape(len(series), -1)
-        residual -= step[node]
+        residual -= step.take(node)
     return [SmallTrees(base, own, *_real_nodes(*full, bins)) for base, own, *full in zip(bases, edges, splits, leaves)]
 
 
@@ -117,26 +138,49 @@ def _encode(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return (inputs[:, :, None] > edges).sum(axis=2) + np.arange(features) * bins
 
 
-def _best_splits(
-    node: np.ndarray, is_real: np.ndarray, row_bins: np.ndarray, residual: np.ndarray, features: np.ndarray, bins: int
-) -> np.ndarray:
-    """The best split code of each node. Where no split gains, the code of a last bin keeps all rows left."""
-    is_open = is_real & (np.bincount(node, minlength=len(is_real)) > 1)
-    slots = np.count_nonzero(is_open) + 1
-    # Nodes that cannot split share slot 0, which is never looked at.
-    slot = (np.cumsum(is_open) * is_open)[node]
-    cell = ((row_bins * len(features) + np.arange(len(features))[:, None]) * slots + slot).ravel()
-    shape = (bins, len(features), slots)
-    sums = np.bincount(cell, np.tile(residual, len(features)), math.prod(shape)).astype(np.float32).reshape(shape)
-    counts = np.bincount(cell, minlength=math.prod(shape)).astype(np.float32).reshape(shape)
-    for number in range(1, bins):
-        sums[number] += sums[number - 1]
-        counts[number] += counts[number - 1]
-    fit = sums**2 / (counts + L2_PENALTY) + (sums[-1] - sums) ** 2 / (counts[-1] + L2_PENALTY - counts)
-    unsplit, candidates = fit[-1].max(axis=0), fit.reshape(-1, slots)
-    best = candidates.argmax(axis=0)
-    gains = candidates[best, np.arange(slots)] > unsplit * (1 + _MIN_RELATIVE_GAIN)
-    best_bin, best_feature = np.divmod(best, len(features))
-    chosen = np.full(len(is_real), bins - 1)
-    chosen[is_open] = np.where(gains, features[best_feature] * bins + best_bin, bins - 1)[1:]
-    return chosen
+class _SplitSearch:
+    """Finds the splits of one level after another in the same memory, which is far cheaper than new arrays.
+
+    A lane is one bin of one drawn feature. A row's amount is complex: its residual, and 1 to count it.
+    """
+
+    def __init__(self, bins: int, features: int, most_nodes: int):
+        cells = bins * features * (most_nodes + 1)
+        self._bins, self._tally, self._work = bins, np.empty(cells, complex), np.empty(6 * cells, np.float32)
+        self._lanes_to_end = np.arange(bins * features)[::-1, None].astype(np.min_scalar_type(bins * features))
+
+    def best_splits(
+        self, node: np.ndarray, is_real: np.ndarray, lanes: np.ndarray, amounts: np.ndarray, lane_codes: np.ndarray
+    ) -> np.ndarray:
+        """The best split code of each node. Where no split gains, the code of a last bin keeps all rows left."""
+        is_open = is_real & (np.bincount(node, minlength=len(is_real)) > 1)
+        slots = np.count_nonzero(is_open) + 1
+        cell = lanes * slots
+        # Nodes that cannot split share slot 0, which is never looked at.
+        cell += (is_open.cumsum() * is_open).take(node)
+        fit = self._fits(cell.ravel(), amounts, len(lane_codes) * slots).reshape(-1, slots)
+        unsplit, most = fit[-len(lanes) :].max(axis=0), fit.max(axis=0)
+        best = lane_codes[::-1].take(((fit == most).view(np.uint8) * self._lanes_to_end).max(axis=0))
+        chosen = np.full(len(is_real), self._bins - 1)
+        chosen[is_open] = np.where(most > unsplit * (1 + _MIN_RELATIVE_GAIN), best, self._bins - 1)[1:]
+        return chosen
+
+    def _fits(self, cell: np.ndarray, amounts: np.ndarray, cells: int) -> np.ndarray:
+        """By bin, feature and node, how well the two sides of a cut after that bin fit their rows."""
+        tally, work = self._tally[:cells], self._work[: 6 * cells]
+        tally.view(np.uint8).fill(0)
+        np.add.at(tally, cell, amounts)
+        running = work[: 2 * cells].reshape(self._bins, -1)
+        running[:] = tally.view(float).reshape(running.shape)
+        for earlier, own in pairwise(running):
+            own += earlier
+        left, right, left_count, right_count = parts = work[2 * cells :].reshape(4, self._bins, -1)
+        left[:], left_count[:] = running[:, ::2], running[:, 1::2]
+        np.subtract(left[-1], left, out=right)
+        np.subtract(left_count[-1] + L2_PENALTY, left_count, out=right_count)
+        left_count += L2_PENALTY
+        sums, counts = parts[:2], parts[2:]
+        sums *= sums
+        sums /= counts
+        left += right
+        return left
