@@ -17,7 +17,16 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, partition_count, splits_of, spread
-from tillwise.models.histograms import Ensemble, add_to_tally, best_splits, drawn_sums, leaf_values, walk
+from tillwise.models.histograms import (
+    Ensemble,
+    add_packed,
+    add_to_tally,
+    best_splits,
+    drawn_sums,
+    leaf_values,
+    packed,
+    walk,
+)
 from tillwise.models.small_trees import L2_PENALTY
 from tillwise.models.training import Boosting
 
@@ -53,7 +62,6 @@ def boost(examples: DataFrame, row_count: int, settings: Boosting, logistic: boo
 def _grow(state: RDD, input_count: int, errors: Callable, settings: Boosting) -> list[GrowingTree]:
     """``state`` holds each block of rows with its groups' scores, which lack the ``pending`` trees."""
     at_once = max(1, int(_RATE_PER_JOB / max(settings.rate, _RATE_PER_JOB / _MAX_TREES_PER_JOB)))
-    merge_depth = max(1, math.ceil(math.log(state.getNumPartitions(), _MERGED_AT_ONCE)))
     drawn_inputs = max(1, int(settings.feature_sampling * input_count))
     trees, growing, pending, jobs = [], [], [], 0
     kept = [state.persist(StorageLevel.MEMORY_AND_DISK)]
@@ -72,10 +80,7 @@ def _grow(state: RDD, input_count: int, errors: Callable, settings: Boosting) ->
             finished = [tree for tree in growing if len(tree.levels) == settings.depth]
             growing = growing[len(finished) :]
             candidates = [tree.draw_inputs(drawn_inputs, input_count) for tree in growing]
-            tally = _tally(finished, growing, candidates, errors, settings)
-            leaf_sums, overlaps, *tallies = scored.mapPartitions(tally).treeReduce(
-                lambda ones, others: list(map(np.add, ones, others)), merge_depth
-            )
+            leaf_sums, overlaps, *tallies = _tallies(scored, finished, growing, candidates, errors, settings)
             if len(kept) > 1:
                 kept.pop(0).unpersist()
             _fit_leaves(finished, leaf_sums, overlaps, settings.rate)
@@ -116,23 +121,27 @@ def _advance(finished: Sequence[GrowingTree]) -> Callable:
     return advance
 
 
-def _tally(
+def _tallies(
+    state: RDD,
     finished: Sequence[GrowingTree],
     growing: Sequence[GrowingTree],
     candidates: Sequence[np.ndarray],
     errors: Callable,
     settings: Boosting,
-) -> Callable:
-    """A function that sums a partition by leaf of each finished tree, by pair of those, and by bin for the others."""
+) -> list[np.ndarray]:
+    """Sum all rows by leaf of each finished tree, by pair of those, and by bin for the others."""
     leaf_count, share = 2**settings.depth, settings.row_sampling
     ending, going_on = ([tree.salt for tree in trees] for trees in (finished, growing))
     by_depth = [splits_of(list(trees)) for _, trees in groupby([*finished, *growing], lambda tree: len(tree.levels))]
     shapes = [(len(inputs), 2 ** len(tree.levels), settings.bins) for tree, inputs in zip(growing, candidates)]
 
-    def tally(entries: Iterator[tuple]) -> Iterator[list[np.ndarray]]:
+    def empty() -> list[np.ndarray]:
         leaf_sums = np.zeros((len(ending), leaf_count), complex)
         overlaps = np.zeros((math.comb(len(ending), 2), leaf_count, leaf_count))
-        tallies = [np.zeros(shape, complex) for shape in shapes]
+        return [leaf_sums, overlaps, *(np.zeros(shape, complex) for shape in shapes)]
+
+    def tally(entries: Iterator[tuple]) -> Iterator[tuple]:
+        leaf_sums, overlaps, *tallies = empty()
         for (codes, keys, labels, weights, groups), scores in entries:
             groups = groups.astype(np.intp)
             amounts = errors(scores.take(groups), labels, weights)
@@ -144,9 +153,13 @@ def _tally(
                     add_to_tally(overlaps[math.comb(place, 2) :][:place], nodes[:place], nodes[place], drawn.imag)
             for own, inputs, reached, drawn in zip(tallies, candidates, nodes[len(ending) :], samples):
                 add_to_tally(own, codes[inputs[:, 0]], reached, drawn)
-        yield [leaf_sums, overlaps, *tallies]
+        yield packed([leaf_sums, overlaps, *tallies])
 
-    return tally
+    parts = state.mapPartitions(tally)
+    while (count := parts.getNumPartitions()) > _MERGED_AT_ONCE:
+        gathered = parts.repartition(math.ceil(count / _MERGED_AT_ONCE))
+        parts = gathered.mapPartitions(lambda own: [packed(add_packed(empty(), own))])
+    return add_packed(empty(), parts.collect())
 
 
 def _fit_leaves(trees: Sequence[GrowingTree], leaf_sums: np.ndarray, overlaps: np.ndarray, rate: float) -> None:

@@ -152,6 +152,23 @@ def add_to_tally(tally: np.ndarray, codes: Iterable[np.ndarray], nodes: np.ndarr
         np.add.at(cells, starts + bins, amounts)
 
 
+def packed(tallies: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for each number in some tallies that says whether it is filled, and the filled ones. Most are empty."""
+    numbers = np.concatenate([tally.ravel().view(float) for tally in tallies])
+    is_filled = numbers != 0
+    return np.packbits(is_filled), numbers.compress(is_filled)
+
+
+def add_packed(tallies: Sequence[np.ndarray], parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """The sums of some tallies and any number of ``packed`` ones of the same shapes."""
+    flat = [tally.ravel().view(float) for tally in tallies]
+    numbers = np.concatenate(flat)
+    for bits, filled in parts:
+        np.add.at(numbers, np.flatnonzero(np.unpackbits(bits).view(bool)), filled)
+    sums = np.split(numbers, np.cumsum([len(own) for own in flat]))
+    return [own.view(tally.dtype).reshape(tally.shape) for own, tally in zip(sums, tallies)]
+
+
 def best_splits(
     tally: np.ndarray, candidates: np.ndarray, penalty: float = 0, least_weight: float = 0
 ) -> tuple[Level, np.ndarray]:
