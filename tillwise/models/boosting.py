@@ -16,7 +16,7 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, partition_count, splits_of, spread
+from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, partition_count, splits_of
 from tillwise.models.histograms import (
     Ensemble,
     add_packed,
@@ -44,12 +44,12 @@ def boost(examples: DataFrame, row_count: int, settings: Boosting, logistic: boo
     """Minimise the weighted squared error, or the ``logistic`` loss of 0/1 labels, whose scores are then log odds.
 
     The first tree is the starting guess: it grows alone and counts in full. Later ones have an L2 penalty on leaves.
+    The examples are read several times before the trees grow, so cache them if they are costly to compute.
     """
-    with spread(examples, row_count) as rows:
-        sums = rows.selectExpr("sum(weight)", "sum(weight * label)", "sum(weight * label * label)").first()
-        if not all(value is not None and math.isfinite(value) for value in sums):
-            raise ValueError("Boosted trees need finite labels and weights")
-        blocks, edges = binned_blocks(rows, settings.bins, partition_count(rows, row_count))
+    sums = examples.selectExpr("sum(weight)", "sum(weight * label)", "sum(weight * label * label)").first()
+    if not all(value is not None and math.isfinite(value) for value in sums):
+        raise ValueError("Boosted trees need finite labels and weights")
+    blocks, edges = binned_blocks(examples, settings.bins, partition_count(examples, row_count), row_count)
     weight, total, squares = sums
     # Nine digits, so that the order of summing cannot show in the model.
     mean = float(f"{total / weight:.9g}")

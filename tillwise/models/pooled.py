@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.models.boosting import boost
-from tillwise.models.ensembles import examples, input_list, load_trees, save_trees, score
+from tillwise.models.ensembles import examples, input_list, load_trees, partition_count, save_trees, score
 from tillwise.models.histograms import Ensemble
 from tillwise.models.training import SALES_BOOSTING, Boosting
 from tillwise.operators.features import by_date
 from tillwise.operators.forecasts import Forecaster
 from tillwise.operators.merging import union_all
 from tillwise.operators.sampling import TRAIN
+from tillwise.scratch import cached
 from tillwise.session import map_concurrently
 from tillwise.sources import files
 
@@ -55,8 +56,8 @@ class PooledForecaster(Forecaster):
         whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         size, level = F.avg(F.greatest(F.abs("y"), "_level")).over(whole_series), F.col("_level")
         columns = {"inputs": _inputs(), "label": F.col("y") / level, "weight": (level / size) ** 2}
-        rows = examples(_with_level(features, least_level), ["series_id", "ds"], **columns)
-        return cls(boost(rows, row_count, settings), least_level)
+        with cached(examples(_with_level(features, least_level), ["series_id", "ds"], **columns)) as rows:
+            return cls(boost(rows.coalesce(partition_count(rows, row_count)), row_count, settings), least_level)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PooledForecaster":
