@@ -5,10 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +13,7 @@ from tillwise.models.boosting import boost
 from tillwise.models.encoding import MAX_INPUTS, Encoder
 from tillwise.models.ensembles import examples, load_trees, save_trees, score
 from tillwise.models.histograms import Ensemble
+from tillwise.models.rotation import principal_axes, rotated
 from tillwise.models.training import CHURN_BOOSTING, Boosting, training_set
 from tillwise.operators.subscribers import CUSTOMER_KEY, class_weights
 from tillwise.session import concurrently
@@ -23,8 +21,6 @@ from tillwise.sources import files
 
 LOGISTIC_ITERATIONS = 1_000
 
-_NO_VARIANCE = 1e-13
-
 
 @dataclass(frozen=True)
 class LogisticChurnModel:
@@ -99,25 +95,22 @@ class ChurnTrainer:
         needs about a tenth of that on the inputs' principal axes. A rotation leaves the penalty as it is
         and an axis without variance has no use, so the optimum is the same.
         """
-        rotation = PCA(k=len(self.encoder.inputs), inputCol="features", outputCol="rotated").fit(self.rows)
-        axes = max(1, np.count_nonzero(rotation.explainedVariance.toArray() > _NO_VARIANCE))
-        slicer = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(axes)))
+        axes = principal_axes(self.rows, len(self.encoder.inputs))
         # MLlib averages the loss over the rows, so the penalty is divided by their number to match.
         learner = LogisticRegression(
-            featuresCol="axes",
             weightCol="balanced_weight",
             regParam=1 / self.row_count,
             standardization=False,
             maxIter=LOGISTIC_ITERATIONS,
             tol=1e-9,
         )
-        fitted = learner.fit(slicer.transform(rotation.transform(self.rows)))
-        coefficients = rotation.pc.toArray()[:, :axes] @ fitted.coefficients.toArray()
+        fitted = learner.fit(rotated(self.rows.select("inputs", "label", "balanced_weight"), axes))
+        coefficients = axes @ fitted.coefficients.toArray()
         return LogisticChurnModel(self.encoder, coefficients.tolist(), fitted.intercept)
 
     def fit_boosted(self, settings: Boosting = CHURN_BOOSTING) -> BoostedChurnModel:
         """Boost trees, the churners weighing as much in total as the others."""
-        columns = vector_to_array(F.col("features")), F.col("label"), F.col("boosted_weight")
+        columns = F.col("inputs"), F.col("label"), F.col("boosted_weight")
         trees = boost(examples(self.rows, ["key"], *columns), self.row_count, settings, logistic=True)
         return BoostedChurnModel(self.encoder, trees)
 
@@ -131,7 +124,7 @@ def churn_trainer(labelled: DataFrame, max_inputs: int = MAX_INPUTS) -> Iterator
     )
     if not (negatives and positives):
         raise ValueError(f"A churn model needs both labels, but {positives} rows churned and {negatives} stayed")
-    columns = {"key": F.col(CUSTOMER_KEY), "features": array_to_vector(encoder.encode()), "label": F.col("label")}
+    columns = {"key": F.col(CUSTOMER_KEY), "inputs": encoder.encode(), "label": F.col("label")}
     weights = class_weights(negatives, positives)
     with training_set(labelled, [CUSTOMER_KEY], negatives + positives, **columns, **weights) as rows:
         yield ChurnTrainer(encoder, rows, negatives + positives)
