@@ -2,16 +2,20 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import ClassVar
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import calendar_features
+from tillwise.models import stepping
 from tillwise.models.boosting import boost
 from tillwise.models.ensembles import examples, input_list, load_trees, partition_count, save_trees, score
 from tillwise.models.histograms import Ensemble
+from tillwise.models.stepping import LEVEL_DIVISORS, predict_days
 from tillwise.models.training import SALES_BOOSTING, Boosting
-from tillwise.operators.features import by_date
+from tillwise.operators.features import LOOKBACK, by_date
 from tillwise.operators.forecasts import Forecaster
 from tillwise.operators.merging import union_all
 from tillwise.operators.sampling import TRAIN
@@ -19,12 +23,12 @@ from tillwise.scratch import cached
 from tillwise.session import map_concurrently
 from tillwise.sources import files
 
-_AMOUNTS = ("lag_1", "lag_7", "roll7_mean", "roll28_mean")
-# The size of a series around a day: its four-week mean, unless refunds have all but cancelled that.
-_LEVEL = "greatest(abs(roll28_mean), abs(roll7_mean) / 4, abs(lag_1) / 28, abs(lag_7) / 28)"
 # A series below this share of a typical day's sales is dormant.
 _DORMANT_SHARE = 0.005
 
+# Tasks carry this code with them, as they do that of the trees.
+cloudpickle.register_pickle_by_value(stepping)
+
 
 @dataclass(frozen=True)
 class PooledForecaster(Forecaster):
@@ -38,8 +42,6 @@ class PooledForecaster(Forecaster):
     to be below ``least_level``, which is learned from the training rows and lets the trees tell dormant series apart.
     """
 
-    # Every step that is chained in one plan would keep a Python worker of its own.
-    steps_per_checkpoint: ClassVar[int] = 1
     trees: Ensemble
     least_level: float
 
@@ -74,6 +76,21 @@ class PooledForecaster(Forecaster):
         yhat = score(self.trees, _inputs()) * F.col("_level")
         return _with_level(features, self.least_level).select("*", yhat.alias("yhat")).drop("_level")
 
+    def roll_forward(self, starts: DataFrame, steps: int) -> DataFrame:
+        """All steps run in one pass over the rows, so nothing is stored between them."""
+        trees, least_level = self.trees, self.least_level
+
+        def roll_batch(histories: pa.Array, calendars: pa.Array) -> pa.Array:
+            return predict_days(trees, least_level, histories, calendars, steps)
+
+        def calendar(step: Column) -> Column:
+            return input_list(value.cast("int") for value in calendar_features(F.col("days")[step]).values())
+
+        reached = F.least(F.size("history"), F.lit(LOOKBACK))
+        recent = F.slice("history", -reached, reached).cast("array<double>")
+        days = F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), calendar)
+        return starts.withColumn("predictions", F.arrow_udf(roll_batch, "array<double>")(recent, days))
+
 
 def walk_forward(features: DataFrame, periods: int, horizon: int, settings: Boosting = SALES_BOOSTING) -> DataFrame:
     """Predict the table's last ``periods`` spans of ``horizon`` days, each by a model fitted before it.
@@ -95,8 +112,9 @@ def walk_forward(features: DataFrame, periods: int, horizon: int, settings: Boos
 
 
 def _with_level(features: DataFrame, least: float) -> DataFrame:
-    return features.withColumn("_level", F.greatest(F.expr(_LEVEL), F.lit(least)))
+    sizes = [F.abs(name) / divisor for name, divisor in LEVEL_DIVISORS.items()]
+    return features.withColumn("_level", F.greatest(*sizes, F.lit(least)))
 
 
 def _inputs() -> Column:
-    return input_list([*[F.expr(f"{name} / _level") for name in _AMOUNTS], "dow", F.expr("int(is_weekend)")])
+    return input_list([*[F.expr(f"{name} / _level") for name in LEVEL_DIVISORS], "dow", F.expr("int(is_weekend)")])
