@@ -40,7 +40,9 @@ _JOBS_PER_CHECKPOINT = 40
 _MERGED_AT_ONCE = 64
 
 
-def boost(examples: DataFrame, row_count: int, settings: Boosting, logistic: bool = False) -> Ensemble:
+def boost(
+    examples: DataFrame, row_count: int, settings: Boosting, logistic: bool = False, fits_at_once: int = 1
+) -> Ensemble:
     """Minimise the weighted squared error, or the ``logistic`` loss of 0/1 labels, whose scores are then log odds.
 
     The first tree is the starting guess: it grows alone and counts in full. Later ones have an L2 penalty on leaves.
@@ -49,7 +51,8 @@ def boost(examples: DataFrame, row_count: int, settings: Boosting, logistic: boo
     sums = examples.selectExpr("sum(weight)", "sum(weight * label)", "sum(weight * label * label)").first()
     if not all(value is not None and math.isfinite(value) for value in sums):
         raise ValueError("Boosted trees need finite labels and weights")
-    blocks, edges = binned_blocks(examples, settings.bins, partition_count(examples, row_count), row_count)
+    partitions = partition_count(examples, row_count, fits_at_once)
+    blocks, edges = binned_blocks(examples, settings.bins, partitions, row_count)
     weight, total, squares = sums
     # Nine digits, so that the order of summing cannot show in the model.
     mean = float(f"{total / weight:.9g}")

@@ -69,9 +69,9 @@ def examples(rows: DataFrame, keys: Sequence[str], inputs: Column, label: Column
     return rows.select(*columns).toDF("key", "inputs", "label", "weight")
 
 
-def partition_count(rows: DataFrame, row_count: int) -> int:
-    """Enough partitions to bound their size and give all cores as many, but no tiny ones."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def partition_count(rows: DataFrame, row_count: int, fits_at_once: int = 1) -> int:
+    """Enough partitions to bound their size and give all cores of a fit's share as many, but no tiny ones."""
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
     waves = math.ceil(row_count / _MAX_PARTITION_ROWS / cores)
     return min(cores * waves, math.ceil(row_count / _MIN_PARTITION_ROWS))
 

@@ -46,8 +46,11 @@ class PooledForecaster(Forecaster):
     least_level: float
 
     @classmethod
-    def fit(cls, features: DataFrame, settings: Boosting = SALES_BOOSTING) -> "PooledForecaster":
-        """Learn ``y`` from the feature rows; if they have a ``split``, only from those that train."""
+    def fit(cls, features: DataFrame, settings: Boosting = SALES_BOOSTING, fits_at_once: int = 1) -> "PooledForecaster":
+        """Learn ``y`` from the feature rows; if they have a ``split``, only from those that train.
+
+        Each of several ``fits_at_once`` takes its share of the cores. That has no bearing on the model.
+        """
         if "split" in features.columns:
             features = features.where(F.col("split") == TRAIN)
         row_count, typical = features.selectExpr("count(*)", "exp(avg(ln(nullifzero(abs(y)))))").first()
@@ -59,7 +62,8 @@ class PooledForecaster(Forecaster):
         size, level = F.avg(F.greatest(F.abs("y"), "_level")).over(whole_series), F.col("_level")
         columns = {"inputs": _inputs(), "label": F.col("y") / level, "weight": (level / size) ** 2}
         with cached(examples(_with_level(features, least_level), ["series_id", "ds"], **columns)) as rows:
-            return cls(boost(rows.coalesce(partition_count(rows, row_count)), row_count, settings), least_level)
+            gathered = rows.coalesce(partition_count(rows, row_count, fits_at_once))
+            return cls(boost(gathered, row_count, settings, fits_at_once=fits_at_once), least_level)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PooledForecaster":
@@ -103,7 +107,7 @@ def walk_forward(features: DataFrame, periods: int, horizon: int, settings: Boos
     day = F.col("ds")
 
     def predict_after(cutoff: date) -> DataFrame:
-        model = PooledForecaster.fit(features.where(day <= cutoff), settings)
+        model = PooledForecaster.fit(features.where(day <= cutoff), settings, fits_at_once=periods)
         period = features.where((day > cutoff) & (day <= cutoff + timedelta(days=horizon)))
         return model.predict(period).withColumn("cutoff", F.lit(cutoff))
 
