@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, partition_count, splits_of
 from tillwise.models.histograms import (
     Ensemble,
+    add_bundled,
     add_packed,
     add_to_tally,
     best_splits,
     drawn_sums,
+    flag_bundles,
     leaf_values,
     packed,
     walk,
@@ -58,7 +60,7 @@ def boost(
     mean = float(f"{total / weight:.9g}")
     base = math.log(mean / (1 - mean)) if logistic else mean
     errors = _errors(logistic, math.sqrt(weight * squares), weight)
-    state = blocks.map(lambda block: (block, np.full(block[0].shape[1], base)))
+    state = blocks.map(lambda block: ((*block, flag_bundles(block[0])), np.full(block[0].shape[1], base)))
     return assembled(_grow(state, len(edges), errors, settings), edges, base)
 
 
@@ -145,7 +147,7 @@ def _tallies(
 
     def tally(entries: Iterator[tuple]) -> Iterator[tuple]:
         leaf_sums, overlaps, *tallies = empty()
-        for (codes, keys, labels, weights, groups), scores in entries:
+        for (codes, keys, labels, weights, groups, bundles), scores in entries:
             groups = groups.astype(np.intp)
             amounts = errors(scores.take(groups), labels, weights)
             samples = drawn_sums(amounts, groups, keys, ending + going_on, share)
@@ -155,7 +157,7 @@ def _tallies(
                 if place:
                     add_to_tally(overlaps[math.comb(place, 2) :][:place], nodes[:place], nodes[place], drawn.imag)
             for own, inputs, reached, drawn in zip(tallies, candidates, nodes[len(ending) :], samples):
-                add_to_tally(own, codes[inputs[:, 0]], reached, drawn)
+                add_bundled(own, inputs[:, 0], codes, bundles, reached, drawn)
         yield packed([leaf_sums, overlaps, *tallies])
 
     parts = state.mapPartitions(tally)

@@ -14,11 +14,15 @@ import pyarrow as pa
 
 # For every node of one level, the input that it tests and the last bin that goes left.
 Level = tuple[np.ndarray, np.ndarray]
+# Some inputs of two bins, their bins in each pattern that occurs, and every row's pattern.
+Bundle = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _MIN_RELATIVE_GAIN = 1e-12
 # Blocks of rows, and the trees that walk them together, fit a core's cache yet outweigh the cost of a NumPy call.
 _BLOCK_BYTES = 2_000_000
 _WALKED_BITS = 2**23
+_MIN_BUNDLED_FLAGS = 4
+_MAX_PATTERNS = 256
 _DRAW_BITS = 12
 _POISSON_SHARES = np.cumsum([1 / math.e / math.factorial(count) for count in range(8)])
 _POISSON_COUNTS = np.searchsorted(_POISSON_SHARES, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
@@ -145,11 +149,51 @@ def walk(codes: np.ndarray, tested: np.ndarray, cuts: np.ndarray) -> Iterator[np
         yield from nodes
 
 
-def add_to_tally(tally: np.ndarray, codes: Iterable[np.ndarray], nodes: np.ndarray, amounts: np.ndarray) -> None:
-    """Add rows to a tally by candidate input, node and bin, given their bins for each candidate."""
+def add_to_tally(tally: np.ndarray, codes: Iterable[np.ndarray | None], nodes: np.ndarray, amounts: np.ndarray) -> None:
+    """Add rows to a tally by candidate input, node and bin, for each candidate whose bins are given."""
     starts = nodes.astype(np.intp) * tally.shape[2]
     for cells, bins in zip(tally.reshape(len(tally), -1), codes):
-        np.add.at(cells, starts + bins, amounts)
+        if bins is not None:
+            np.add.at(cells, starts + bins, amounts)
+
+
+def flag_bundles(codes: np.ndarray) -> list[Bundle]:
+    """Gather inputs of two bins, such as one-hot categories. Even many of them show few patterns together."""
+    runs = [([], np.zeros(codes.shape[1], np.intp))]
+    for flag in np.flatnonzero(codes.max(axis=1) <= 1):
+        flags, patterns = runs[-1]
+        finer = 2 * patterns + codes[flag]
+        numbers = np.cumsum(np.bincount(finer) > 0) - 1
+        if numbers[-1] < _MAX_PATTERNS:
+            runs[-1] = [*flags, flag], numbers.take(finer)
+        else:
+            runs.append(([flag], codes[flag].astype(np.intp)))
+    return [
+        (np.array(flags), codes[flags][:, np.unique(patterns, return_index=True)[1]], patterns.astype(np.uint8))
+        for flags, patterns in runs
+        if len(flags) >= _MIN_BUNDLED_FLAGS
+    ]
+
+
+def add_bundled(
+    tally: np.ndarray,
+    candidates: np.ndarray,
+    codes: np.ndarray,
+    bundles: Sequence[Bundle],
+    nodes: np.ndarray,
+    amounts: np.ndarray,
+) -> None:
+    """Like ``add_to_tally``, but rows are added once for a whole bundle, by their pattern."""
+    places = np.full(len(codes), -1)
+    places[candidates] = np.arange(len(candidates))
+    for flags, bins, patterns in bundles:
+        by_pattern, is_candidate = np.zeros((1, tally.shape[1], bins.shape[1]), complex), places[flags] >= 0
+        add_to_tally(by_pattern, [patterns], nodes, amounts)
+        upper = bins[is_candidate] @ by_pattern[0].T
+        both = np.stack([by_pattern.sum(axis=2) - upper, upper], axis=2)
+        tally[places[flags[is_candidate]], :, :2] += both[:, :, : tally.shape[2]]
+        places[flags] = -1
+    add_to_tally(tally, (codes[own] if places[own] >= 0 else None for own in candidates), nodes, amounts)
 
 
 def packed(tallies: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
