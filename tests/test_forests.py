@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tillwise.models import forests
+from tests.support import physical_plan
+from tillwise.models import ensembles, forests
 from tillwise.models.ensembles import GrowingTree
 from tillwise.models.forests import grow_forest
 from tillwise.models.histograms import times_drawn
@@ -46,3 +47,12 @@ def test_leaves_are_their_samples_means_without_a_pass_of_their_own(spark, monke
     total, size = (np.bincount(leaf, amounts)[leaf] for amounts in (counts * label, counts))
     assert forest.score(listed) == pytest.approx(total / size)
     assert tallies.call_count == passes
+
+
+def test_rows_are_binned_before_they_are_shuffled_and_never_cached_unbinned(spark, monkeypatch):
+    monkeypatch.setattr(ensembles, "materialize", storing := Mock(wraps=ensembles.materialize))
+    columns = "xxhash64(id) AS key", "array(id / 7) AS inputs", "double(id % 2) AS label", "1D AS weight"
+    grow_forest(spark.range(100).selectExpr(*columns), 100, Forest(1, 1, bins=32))
+    plan = physical_plan(storing.call_args.args[0])
+    assert "MapInArrow" in plan.rpartition("Exchange")[2]
+    assert "InMemory" not in plan

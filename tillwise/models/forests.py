@@ -11,7 +11,7 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, splits_of, spread
+from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, splits_of
 from tillwise.models.histograms import Ensemble, add_to_tally, best_splits, leaf_values, times_drawn, walk
 from tillwise.models.training import Forest
 
@@ -24,8 +24,7 @@ def grow_forest(examples: DataFrame, row_count: int, settings: Forest) -> Ensemb
 
     A leaf holds its mean label, so the forest's prediction is its score divided by the number of trees.
     """
-    with spread(examples, row_count) as rows:
-        blocks, edges = binned_blocks(rows, settings.bins)
+    blocks, edges = binned_blocks(examples, settings.bins, row_count=row_count)
     trees = [GrowingTree.start(number, settings.seed) for number in range(settings.trees)]
     drawn_inputs = math.ceil(math.sqrt(len(edges)))
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
