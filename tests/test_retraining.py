@@ -1,6 +1,7 @@
 """The retraining schedule over a story of quiet days, a change in demand and a weak candidate."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
@@ -71,3 +72,18 @@ def test_by_default_late_sales_count_as_new_ones(spark, folder):
     assert [turn["trigger"] for turn in (first, few_late, many_late)] == ["first_model", "none", "new_sales"]
     assert many_late["data_until"] == first["data_until"]
     assert many_late["candidate_version"] != first["candidate_version"]
+
+
+def test_a_turn_stores_no_more_checkpoints_for_a_longer_horizon(spark, folder):
+    sales = series(spark, A=[100 + n % 7 for n in range(50)])
+    features = drop_warmup(series_features(sales)).withColumn("updated_at", F.localtimestamp())
+    frame = type(features)
+
+    def checkpoints(horizon):
+        store = Store.at(f"{folder}/{horizon}")
+        feature_table(spark, store.features).replace(features)
+        with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as storing:
+            assert retrain_if_due(spark, store.root, horizon, settings=WEAK).rows.count() == 2 * horizon
+        return storing.call_count
+
+    assert checkpoints(5) == checkpoints(1)
