@@ -1,16 +1,22 @@
 """The retraining schedule over a story of quiet days, a change in demand and a weak candidate."""
 
 from dataclasses import replace
-from unittest.mock import patch
+from threading import Barrier
+from unittest.mock import Mock, patch
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, series
+from tests.support import day, frame, series
 from tillwise.jobs import forecasting
 from tillwise.jobs.retraining import RetrainingPolicy, latest_decision, retrain_if_due
 from tillwise.jobs.store import Store, import_tables, query_store, store_timeline
+from tillwise.models.pooled import PooledForecaster
 from tillwise.models.training import SALES_BOOSTING
 from tillwise.operators.features import drop_warmup, series_features
+from tillwise.plans.forecast_trials import scheduled_retraining
+from tillwise.session import once
+from tillwise.sources import schemas
 from tillwise.sources.stored import feature_table, forecast_log
 
 SOUND = replace(SALES_BOOSTING, trees=1, depth=4)
@@ -87,3 +93,35 @@ def test_a_turn_stores_no_more_checkpoints_for_a_longer_horizon(spark, folder):
         return storing.call_count
 
     assert checkpoints(5) == checkpoints(1)
+
+
+def test_two_turns_train_at_once_and_each_forecasts_from_its_own_state(spark, folder):
+    features = drop_warmup(series_features(series(spark, A=[100] * 50)))
+    lines = [{"store_code": "B", "order_date": f"{day(n):%d-%m-%Y}", "sales_amount": "300"} for n in range(70)]
+    tables = {
+        "feature_store": features.withColumn("updated_at", F.localtimestamp()),
+        "order_lines": frame(spark, schemas.ORDER_LINES, lines),
+        "forecast_log": frame(spark, schemas.FORECASTS, []),
+        "metric_log": frame(spark, schemas.METRICS, []),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    both_started, fit = Barrier(2, timeout=120), PooledForecaster.fit
+
+    def fit_beside_the_other(*arguments):
+        both_started.wait()
+        return fit(*arguments)
+
+    with patch.object(PooledForecaster, "fit", side_effect=fit_beside_the_other) as fitting:
+        turns = scheduled_retraining(spark, folder, 2, WEAK).orderBy("data_until", "forecast_sales").collect()
+    assert fitting.call_count == 2
+    assert [(row.data_until, row.trigger) for row in turns] == [(day(49), "first_model")] + [(day(69), "new_sales")] * 3
+    assert [row.forecast_sales for row in turns] == pytest.approx([200, 200, 600, 600])
+
+
+def test_a_shared_step_that_fails_is_not_run_again_and_fails_for_all():
+    action = Mock(side_effect=ValueError("no rows"))
+    for shared in [once(action)] * 2:
+        with pytest.raises(ValueError, match="no rows"):
+            shared()
+    assert action.call_count == 1

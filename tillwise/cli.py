@@ -109,7 +109,9 @@ def _commands(module: ModuleType, result_type: type) -> list[Callable]:
 
 
 def _parameters(command: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(command).parameters.values())[1:]
+    """Keyword-only parameters take objects of a running session, so they are no options."""
+    parameters = list(inspect.signature(command).parameters.values())[1:]
+    return [parameter for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -2,6 +2,7 @@
 
 Tables that a job only reads may be stored tables or ordinary Parquet. A job that uses a saved model
 takes the version in service, as chosen by the retraining schedule, unless it is given another.
+A job that is given ``actuals``, an earlier read of the feature table, works on those instead of the newest rows.
 """
 
 from collections import Counter
@@ -9,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.jobs.runs import JobResult, Run, RunJournal, Steps, finished, named_steps, store_output
@@ -101,13 +102,15 @@ def publish_forecasts(
     version: str | None = None,
     horizon: int = HORIZON,
     run: Run | None = None,
+    *,
+    actuals: DataFrame | None = None,
 ) -> JobResult:
     """Append every series' next days by the baseline and, given ``models_path``, by a saved model too.
 
     A series that has no model of its own gets only the baseline, and is counted in the report.
     """
     run, version = run or Run(), version or serving_version(spark, models_path)
-    actuals = feature_table(spark, features_path).read()
+    actuals = feature_table(spark, features_path).read() if actuals is None else actuals
     made = [run.stamp(forecasts.baseline_forecast(actuals, horizon), BASELINE_VERSION)]
     if models_path:
         model = load_version(spark, models_path, version)
@@ -130,11 +133,14 @@ def monitor_drift(
     version: str | None = None,
     run: Run | None = None,
     models_path: str | None = None,
+    *,
+    actuals: DataFrame | None = None,
 ) -> JobResult:
     """Measure one model's drift, and log the recent window of each series whose forecasts meet actuals."""
     run, version = run or Run(), version or serving_version(spark, models_path)
     monitored = forecast_log(spark, forecasts_path).read().where(F.col("model_version") == version)
-    drift = materialize(monitoring.drift(feature_table(spark, features_path).read(), monitored))
+    actuals = feature_table(spark, features_path).read() if actuals is None else actuals
+    drift = materialize(monitoring.drift(actuals, monitored))
     recent = drift.withColumnsRenamed({"recent_mae": "mae", "recent_mape": "mape"})
     windows = run.stamp(recent, monitoring.MONITOR_VERSION)
     logged = metric_log(spark, metrics_path).append(windows, run.batch("monitor"))

@@ -4,7 +4,8 @@ Call ``retrain_if_due`` after every feature refresh, from any scheduler. Each st
 decision, kept as ``<store>/models/decisions/<number>.json``; together they are the model's history.
 """
 
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 from functools import cached_property, partial, reduce
 from operator import xor
@@ -23,6 +24,7 @@ from tillwise.models.versions import load_version, newest_decision, record_decis
 from tillwise.operators.forecasts import HORIZON
 from tillwise.operators.merging import union_all
 from tillwise.scratch import materialize
+from tillwise.session import once
 from tillwise.sources.stored import feature_table, metric_log
 
 # Errors below this share of the sales are floating-point noise.
@@ -63,6 +65,59 @@ class Decision:
 DEFAULT_POLICY = RetrainingPolicy()
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """One state of the features. ``turnover`` is the sum of all series' absolute sales by day.
+
+    Later refreshes do not change it, so neither they nor the next candidate's training need wait for its turn to end.
+    """
+
+    features: DataFrame
+    turnover: dict[str, float]
+    checksum: int
+    _fits: dict[tuple[date, Boosting], Callable[[], PooledForecaster]] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def take(cls, spark: SparkSession, store_path: str) -> "Snapshot":
+        """The features that are committed now."""
+        path = Store.at(store_path).features
+        features = feature_table(spark, path).read()
+        sums = F.expr("sum(abs(y))"), F.expr("bit_xor(xxhash64(series_id, ds, y))")
+        days = features.groupBy("ds").agg(*sums).collect()
+        if not days:
+            raise ValueError(f"There are no features in {path}")
+        return cls(features, {str(day): amount for day, amount, _ in days}, reduce(xor, [part for *_, part in days]))
+
+    @property
+    def last_day(self) -> date:
+        """The newest day of any series."""
+        return date.fromisoformat(max(self.turnover))
+
+    def cutoff(self, policy: RetrainingPolicy) -> date:
+        """The last day that a candidate learns from. Later ones are held out."""
+        return self.last_day - timedelta(days=policy.holdout_days)
+
+    def has_new_sales(self, known: dict[str, float], policy: RetrainingPolicy) -> bool:
+        """Whether enough sales came in or changed, against a ``known`` turnover, to retrain."""
+        known_until = max(known)
+        restated = sum(abs(amount - known.get(day, 0)) for day, amount in self.turnover.items() if day <= known_until)
+        new_days = (self.last_day - date.fromisoformat(known_until)).days
+        return new_days + restated / (fmean(known.values()) or 1) >= policy.new_days
+
+    def candidate(self, policy: RetrainingPolicy, settings: Boosting) -> PooledForecaster:
+        """The model of this state, trained once however many threads ask for it."""
+        cutoff = self.cutoff(policy)
+        fit = partial(PooledForecaster.fit, self.features.where(F.col("ds") <= cutoff), settings)
+        return self._fits.setdefault((cutoff, settings), once(fit))()
+
+    def train_ahead(
+        self, earlier: "Snapshot", policy: RetrainingPolicy = DEFAULT_POLICY, settings: Boosting = SALES_BOOSTING
+    ) -> None:
+        """Train the candidate before its turn, if the sales since an ``earlier`` state call for one."""
+        if self.has_new_sales(earlier.turnover, policy):
+            self.candidate(policy, settings)
+
+
 def latest_decision(spark: SparkSession, store_path: str) -> Decision | None:
     """The newest decision, which names the version in service."""
     record = newest_decision(spark, Store.at(store_path).models)
@@ -75,47 +130,50 @@ def retrain_if_due(
     horizon: int = HORIZON,
     policy: RetrainingPolicy = DEFAULT_POLICY,
     settings: Boosting = SALES_BOOSTING,
+    *,
+    snapshot: Snapshot | None = None,
 ) -> JobResult:
-    """Decide on the current data and forecast with the winning version. If no sales changed, nothing does."""
-    store = Store.at(store_path)
-    features = feature_table(spark, store.features).read()
-    days = features.groupBy("ds").agg(F.expr("sum(abs(y))"), F.expr("bit_xor(xxhash64(series_id, ds, y))")).collect()
-    if not days:
-        raise ValueError(f"There are no features in {store.features}")
-    turnover, checksum = {str(day): amount for day, amount, _ in days}, reduce(xor, [part for *_, part in days])
+    """Decide on the current data and forecast with the winning version. If no sales changed, nothing does.
+
+    Given a ``snapshot``, the turn is about that state. Turns must follow each other in the order of their states.
+    """
+    store, state = Store.at(store_path), snapshot or Snapshot.take(spark, store_path)
     decision = latest_decision(spark, store_path)
-    if decision is None or decision.data_checksum != checksum:
-        decision = _Turn(store, features, turnover, policy, decision).decide(checksum, settings)
+    if decision is None or decision.data_checksum != state.checksum:
+        decision = _Turn(store, state, policy, decision).decide(settings)
         record_decision(spark, store.models, asdict(decision))
-    run = _run_of(decision.number)
-    published = publish_forecasts(spark, store.features, store.forecasts, store.models, horizon=horizon, run=run)
+    paths, run = (store.features, store.forecasts, store.models), _run_of(decision.number)
+    published = publish_forecasts(spark, *paths, horizon=horizon, run=run, actuals=state.features)
     return finished("retrain_if_due", published.rows, **asdict(decision))
 
 
 @dataclass(frozen=True)
 class _Turn:
-    """One look at changed data. ``turnover`` is the sum of all series' absolute sales by day."""
+    """One look at changed data."""
 
     store: Store
-    features: DataFrame
-    turnover: dict[str, float]
+    state: Snapshot
     policy: RetrainingPolicy
     previous: Decision | None
 
-    def decide(self, checksum: int, settings: Boosting) -> Decision:
-        spark, previous, last_day = self.features.sparkSession, self.previous, date.fromisoformat(max(self.turnover))
+    @property
+    def features(self) -> DataFrame:
+        return self.state.features
+
+    def decide(self, settings: Boosting) -> Decision:
+        spark, previous, state = self.features.sparkSession, self.previous, self.state
         number = previous.number + 1 if previous else 1
         trigger = self._trigger(_run_of(number)) if previous else "first_model"
-        decided = partial(Decision, number, str(last_day), checksum, trigger)
+        decided = partial(Decision, number, str(state.last_day), state.checksum, trigger)
         if trigger == "none":
             return decided(previous.serving_version, previous.newest_version)
 
-        cutoff = last_day - timedelta(days=self.policy.holdout_days)
-        is_held_out, candidate = F.col("ds") > cutoff, f"xgb_{last_day:%Y%m%d}"
+        cutoff = state.cutoff(self.policy)
+        is_held_out, candidate = F.col("ds") > cutoff, f"xgb_{state.last_day:%Y%m%d}"
         if previous and previous.newest_version >= candidate:
             candidate += f"_{number}"
-        models = {candidate: PooledForecaster.fit(self.features.where(~is_held_out), settings)}
-        details = {"settings": asdict(settings), "trained_until": cutoff, "turnover": self.turnover}
+        models = {candidate: state.candidate(self.policy, settings)}
+        details = {"settings": asdict(settings), "trained_until": cutoff, "turnover": state.turnover}
         save_version(spark, models[candidate], self.store.models, candidate, **details)
         incumbent = previous.serving_version if previous else None
         if incumbent:
@@ -132,14 +190,11 @@ class _Turn:
         """Why to retrain now: ``drift``, ``new_sales`` or ``none``."""
         spark, store, policy = self.features.sparkSession, self.store, self.policy
         known = version_record(spark, store.models, self.previous.newest_version)["turnover"]
-        known_until, last_day = max(known), max(self.turnover)
-        serving = self.previous.serving_version
-        logged = monitor_drift(spark, store.features, store.forecasts, store.metrics, serving, run)
-        if self._is_common(logged.rows, F.col("mae_drift_ratio") > policy.drift_ratio) or self._errs_more(known_until):
+        paths, serving = (store.features, store.forecasts, store.metrics), self.previous.serving_version
+        logged = monitor_drift(spark, *paths, serving, run, actuals=self.features)
+        if self._is_common(logged.rows, F.col("mae_drift_ratio") > policy.drift_ratio) or self._errs_more(max(known)):
             return "drift"
-        restated = sum(abs(amount - known.get(day, 0)) for day, amount in self.turnover.items() if day <= known_until)
-        new_days = (date.fromisoformat(last_day) - date.fromisoformat(known_until)).days
-        return "new_sales" if new_days + restated / (fmean(known.values()) or 1) >= policy.new_days else "none"
+        return "new_sales" if self.state.has_new_sales(known, policy) else "none"
 
     def _errs_more(self, known_until: str) -> bool:
         """A few days are noisy, so a series counts only if its rise also exceeds two standard errors."""

@@ -10,13 +10,14 @@ has its own error and its own random draws.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, partition_count, splits_of
+from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, partition_count, pickled_once, splits_of
 from tillwise.models.histograms import (
     Ensemble,
     add_bundled,
@@ -25,8 +26,10 @@ from tillwise.models.histograms import (
     best_splits,
     drawn_sums,
     flag_bundles,
+    keep_freed_memory,
     leaf_values,
     packed,
+    prepare_worker,
     walk,
 )
 from tillwise.models.small_trees import L2_PENALTY
@@ -69,6 +72,8 @@ def _grow(state: RDD, input_count: int, errors: Callable, settings: Boosting) ->
     at_once = max(1, int(_RATE_PER_JOB / max(settings.rate, _RATE_PER_JOB / _MAX_TREES_PER_JOB)))
     drawn_inputs = max(1, int(settings.feature_sampling * input_count))
     trees, growing, pending, jobs = [], [], [], 0
+    advance, tally = pickled_once(_advancer()), pickled_once(_tallier(errors, settings.row_sampling))
+    keep_freed_memory()
     kept = [state.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
         while growing or len(trees) < settings.trees:
@@ -76,7 +81,8 @@ def _grow(state: RDD, input_count: int, errors: Callable, settings: Boosting) ->
                 numbers = range(len(trees), settings.trees)[: at_once if trees else 1]
                 started = [GrowingTree.start(number, settings.seed) for number in numbers]
                 trees, growing = trees + started, growing + started
-            scored = state.map(_advance(pending)) if pending else state
+            leaves = np.array([tree.leaves for tree in pending])
+            scored = state.map(partial(advance, splits_of(pending), leaves)) if pending else state
             if (jobs := jobs + 1) % _JOBS_PER_UPDATE == 0 or jobs % _JOBS_PER_CHECKPOINT == 0:
                 state, pending = scored.mapPartitions(iter).persist(StorageLevel.MEMORY_AND_DISK), []
                 kept.append(scored := state)
@@ -85,7 +91,7 @@ def _grow(state: RDD, input_count: int, errors: Callable, settings: Boosting) ->
             finished = [tree for tree in growing if len(tree.levels) == settings.depth]
             growing = growing[len(finished) :]
             candidates = [tree.draw_inputs(drawn_inputs, input_count) for tree in growing]
-            leaf_sums, overlaps, *tallies = _tallies(scored, finished, growing, candidates, errors, settings)
+            leaf_sums, overlaps, *tallies = _tallies(scored, finished, growing, candidates, tally, settings)
             if len(kept) > 1:
                 kept.pop(0).unpersist()
             _fit_leaves(finished, leaf_sums, overlaps, settings.rate)
@@ -113,11 +119,10 @@ def _errors(logistic: bool, error_bound: float, weight_bound: float) -> Callable
     return errors
 
 
-def _advance(finished: Sequence[GrowingTree]) -> Callable:
+def _advancer() -> Callable:
     """A function that adds finished trees to a block's scores."""
-    splits, leaves = splits_of(finished), np.array([tree.leaves for tree in finished])
 
-    def advance(entry: tuple) -> tuple:
+    def advance(splits: tuple, leaves: np.ndarray, entry: tuple) -> tuple:
         block, scores = entry
         for values, nodes in zip(leaves, walk(block[0], *splits)):
             scores = scores + values.take(nodes)
@@ -126,17 +131,40 @@ def _advance(finished: Sequence[GrowingTree]) -> Callable:
     return advance
 
 
+def _tallier(errors: Callable, share: float) -> Callable:
+    """A function that fills a task's ``empty`` tallies, for the trees with the salts ``ending`` and ``going_on``."""
+
+    def tally(empty: Callable, ending: list, going_on: list, by_depth: list, entries: Iterator) -> Iterator[tuple]:
+        prepare_worker()
+        leaf_sums, overlaps, *tallies = empty()
+        salts = [*ending, *(salt for salt, _ in going_on)]
+        for (codes, keys, labels, weights, groups, bundles), scores in entries:
+            groups = groups.astype(np.intp)
+            amounts = errors(scores.take(groups), labels, weights)
+            samples = drawn_sums(amounts, groups, keys, salts, share)
+            nodes = [own for splits in by_depth for own in walk(codes, *splits)]
+            for place, drawn in zip(range(len(ending)), samples):
+                np.add.at(leaf_sums[place], nodes[place].astype(np.intp), drawn)
+                if place:
+                    add_to_tally(overlaps[math.comb(place, 2) :][:place], nodes[:place], nodes[place], drawn.imag)
+            for own, (_, inputs), reached, drawn in zip(tallies, going_on, nodes[len(ending) :], samples):
+                add_bundled(own, inputs, codes, bundles, reached, drawn)
+        yield packed([leaf_sums, overlaps, *tallies])
+
+    return tally
+
+
 def _tallies(
     state: RDD,
     finished: Sequence[GrowingTree],
     growing: Sequence[GrowingTree],
     candidates: Sequence[np.ndarray],
-    errors: Callable,
+    tally: Callable,
     settings: Boosting,
 ) -> list[np.ndarray]:
     """Sum all rows by leaf of each finished tree, by pair of those, and by bin for the others."""
-    leaf_count, share = 2**settings.depth, settings.row_sampling
-    ending, going_on = ([tree.salt for tree in trees] for trees in (finished, growing))
+    leaf_count, ending = 2**settings.depth, [tree.salt for tree in finished]
+    going_on = [(tree.salt, inputs[:, 0]) for tree, inputs in zip(growing, candidates)]
     by_depth = [splits_of(list(trees)) for _, trees in groupby([*finished, *growing], lambda tree: len(tree.levels))]
     shapes = [(len(inputs), 2 ** len(tree.levels), settings.bins) for tree, inputs in zip(growing, candidates)]
 
@@ -145,22 +173,7 @@ def _tallies(
         overlaps = np.zeros((math.comb(len(ending), 2), leaf_count, leaf_count))
         return [leaf_sums, overlaps, *(np.zeros(shape, complex) for shape in shapes)]
 
-    def tally(entries: Iterator[tuple]) -> Iterator[tuple]:
-        leaf_sums, overlaps, *tallies = empty()
-        for (codes, keys, labels, weights, groups, bundles), scores in entries:
-            groups = groups.astype(np.intp)
-            amounts = errors(scores.take(groups), labels, weights)
-            samples = drawn_sums(amounts, groups, keys, ending + going_on, share)
-            nodes = [own for splits in by_depth for own in walk(codes, *splits)]
-            for place, drawn in zip(range(len(ending)), samples):
-                np.add.at(leaf_sums[place], nodes[place].astype(np.intp), drawn)
-                if place:
-                    add_to_tally(overlaps[math.comb(place, 2) :][:place], nodes[:place], nodes[place], drawn.imag)
-            for own, inputs, reached, drawn in zip(tallies, candidates, nodes[len(ending) :], samples):
-                add_bundled(own, inputs[:, 0], codes, bundles, reached, drawn)
-        yield packed([leaf_sums, overlaps, *tallies])
-
-    parts = state.mapPartitions(tally)
+    parts = state.mapPartitions(partial(tally, empty, ending, going_on, by_depth))
     while (count := parts.getNumPartitions()) > _MERGED_AT_ONCE:
         gathered = parts.repartition(math.ceil(count / _MERGED_AT_ONCE))
         parts = gathered.mapPartitions(lambda own: [packed(add_packed(empty(), own))])

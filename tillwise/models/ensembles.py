@@ -6,7 +6,7 @@ tallies and splits travel, whose size does not depend on the number of rows.
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -113,6 +113,12 @@ def binned_blocks(
         return stored(narrow.repartitionByRange(grouped_into, "codes", "key").sortWithinPartitions("codes")), edges
 
 
+def pickled_once(function: Callable) -> Callable:
+    """Stand in for a function that many jobs send to their tasks. Pickling code costs far more than pickling bytes."""
+    content = cloudpickle.dumps(function)
+    return lambda *arguments: pickle.loads(content)(*arguments)
+
+
 def splits_of(trees: Sequence[GrowingTree]) -> tuple[np.ndarray, np.ndarray]:
     """The tested inputs and the cuts of equally deep trees, each tree's nodes level by level."""
     return tuple(

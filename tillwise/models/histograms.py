@@ -4,6 +4,7 @@ A tally is complex. Its real part sums what the rows have left to learn and its
 single scatter adds both. Trees are full: a node that does not split sends all its rows to its left child.
 """
 
+import gc
 import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,14 +15,17 @@ import pyarrow as pa
 
 # For every node of one level, the input that it tests and the last bin that goes left.
 Level = tuple[np.ndarray, np.ndarray]
-# Some inputs of two bins, their bins in each pattern that occurs, and every row's pattern.
-Bundle = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Some inputs, their filled (input, bin) cells, the patterns that fall into each cell, and every row's pattern.
+Bundle = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 _MIN_RELATIVE_GAIN = 1e-12
 # Blocks of rows, and the trees that walk them together, fit a core's cache yet outweigh the cost of a NumPy call.
 _BLOCK_BYTES = 2_000_000
+_GROUPED_BLOCK_BYTES = 6_000_000
 _WALKED_BITS = 2**23
-_MIN_BUNDLED_FLAGS = 4
+_KEPT_BYTES = 30_000_000
+_MAX_LASTING_OBJECTS = 10_000
+_MIN_BUNDLED_INPUTS = 3
 _MAX_PATTERNS = 256
 _DRAW_BITS = 12
 _POISSON_SHARES = np.cumsum([1 / math.e / math.factorial(count) for count in range(8)])
@@ -58,6 +62,24 @@ class Ensemble:
         return scores
 
 
+def keep_freed_memory() -> None:
+    """Have this process reuse the memory of short-lived arrays. Fresh pages cost more than the sums made in them.
+
+    glibc returns free memory to the system only beyond twice the largest array freed so far, of up to 32 MB.
+    """
+    np.empty(_KEPT_BYTES, np.uint8)
+
+
+def prepare_worker() -> None:
+    """Ready a Python worker for many short tasks.
+
+    A worker collects its garbage after every task, and would search all objects of its imported modules each time.
+    """
+    keep_freed_memory()
+    if len(gc.get_objects()) > _MAX_LASTING_OBJECTS:
+        gc.freeze()
+
+
 def bin_edges(values: Sequence[float], bins: int) -> np.ndarray:
     """Edges midway between values, for bins of about equal size. Unused ones are infinite."""
     values = np.array(values, float)
@@ -87,18 +109,20 @@ def in_blocks(batches: Iterator[pa.RecordBatch], edges: np.ndarray, grouped: boo
 
     A ``grouped`` block holds the codes once for each group of rows in the same bins, and ends with each row's group.
     """
-    kind = np.min_scalar_type(edges.shape[1])
+    kind, full_size = np.min_scalar_type(edges.shape[1]), _GROUPED_BLOCK_BYTES if grouped else _BLOCK_BYTES
     for first in batches:
         parts, size = [first], first.nbytes
-        while size < _BLOCK_BYTES and (batch := next(batches, None)) is not None:
+        while size < full_size and (batch := next(batches, None)) is not None:
             parts.append(batch)
             size += batch.nbytes
         keys, labels, weights, codes = map(pa.concat_arrays, zip(*(part.columns for part in parts)))
         rows = [keys.to_numpy().astype(np.uint32), labels.to_numpy(), weights.to_numpy()]
         if grouped:
             groups = codes.dictionary_encode()
-            codes = groups.dictionary
-            rows.append(groups.indices.to_numpy().astype(np.min_scalar_type(len(codes))))
+            # Sorted neighbours would add to the same cell of a tally, each waiting for the one before.
+            mixed = np.random.default_rng(0).permutation(len(groups.dictionary))
+            codes = groups.dictionary.take(mixed.argsort())
+            rows.append(mixed.take(groups.indices.to_numpy()).astype(np.min_scalar_type(len(codes))))
         content = codes.cast(pa.binary(len(edges) * kind.itemsize)).buffers()[1]
         yield np.frombuffer(content, kind, len(codes) * len(edges)).reshape(-1, len(edges)).T.copy(), *rows
 
@@ -114,8 +138,12 @@ def drawn_sums(
     """For each salt, every group's sum over its drawn rows. Few are left out, so those are taken off the whole."""
     whole = np.zeros(groups.max() + 1, complex)
     np.add.at(whole, groups, amounts)
+    # NumPy lists marks much faster once more than a tenth are set, which the padding sees to.
+    padding = len(keys) // 8 + 1
+    marks = np.ones(len(keys) + padding, bool)
     for salt in salts:
-        sums, left_out = whole.copy(), np.flatnonzero(~is_drawn(keys, salt, share))
+        np.logical_not(is_drawn(keys, salt, share), out=marks[:-padding])
+        sums, left_out = whole.copy(), np.flatnonzero(marks)[:-padding]
         np.subtract.at(sums, groups.take(left_out), amounts.take(left_out))
         yield sums
 
@@ -158,21 +186,24 @@ def add_to_tally(tally: np.ndarray, codes: Iterable[np.ndarray | None], nodes: n
 
 
 def flag_bundles(codes: np.ndarray) -> list[Bundle]:
-    """Gather inputs of two bins, such as one-hot categories. Even many of them show few patterns together."""
+    """Gather inputs that show few patterns together, such as one-hot flags, or a weekday and its weekend flag."""
     runs = [([], np.zeros(codes.shape[1], np.intp))]
-    for flag in np.flatnonzero(codes.max(axis=1) <= 1):
-        flags, patterns = runs[-1]
-        finer = 2 * patterns + codes[flag]
+    filled_bins = [max(2, np.count_nonzero(np.bincount(bins))) for bins in codes]
+    for own in np.argsort(filled_bins, kind="stable"):
+        inputs, patterns = runs[-1]
+        finer = (int(codes[own].max()) + 1) * patterns + codes[own]
         numbers = np.cumsum(np.bincount(finer) > 0) - 1
         if numbers[-1] < _MAX_PATTERNS:
-            runs[-1] = [*flags, flag], numbers.take(finer)
-        else:
-            runs.append(([flag], codes[flag].astype(np.intp)))
-    return [
-        (np.array(flags), codes[flags][:, np.unique(patterns, return_index=True)[1]], patterns.astype(np.uint8))
-        for flags, patterns in runs
-        if len(flags) >= _MIN_BUNDLED_FLAGS
-    ]
+            runs[-1] = [*inputs, own], numbers.take(finer)
+        elif codes[own].max() < _MAX_PATTERNS:
+            runs.append(([own], codes[own].astype(np.intp)))
+    return [_bundle(codes, inputs, patterns) for inputs, patterns in runs if len(inputs) >= _MIN_BUNDLED_INPUTS]
+
+
+def _bundle(codes: np.ndarray, inputs: Sequence[int], patterns: np.ndarray) -> Bundle:
+    bins = codes[:, np.unique(patterns, return_index=True)[1]]
+    cells = np.array([(own, filled) for own in inputs for filled in np.unique(bins[own])])
+    return np.array(inputs), cells, bins[cells[:, 0]] == cells[:, 1:], patterns.astype(np.uint8)
 
 
 def add_bundled(
@@ -186,13 +217,12 @@ def add_bundled(
     """Like ``add_to_tally``, but rows are added once for a whole bundle, by their pattern."""
     places = np.full(len(codes), -1)
     places[candidates] = np.arange(len(candidates))
-    for flags, bins, patterns in bundles:
-        by_pattern, is_candidate = np.zeros((1, tally.shape[1], bins.shape[1]), complex), places[flags] >= 0
-        add_to_tally(by_pattern, [patterns], nodes, amounts)
-        upper = bins[is_candidate] @ by_pattern[0].T
-        both = np.stack([by_pattern.sum(axis=2) - upper, upper], axis=2)
-        tally[places[flags[is_candidate]], :, :2] += both[:, :, : tally.shape[2]]
-        places[flags] = -1
+    for inputs, cells, members, patterns in bundles:
+        by_pattern, is_candidate = np.zeros((1, members.shape[1], tally.shape[1]), complex), places[cells[:, 0]] >= 0
+        add_to_tally(by_pattern, [nodes], patterns, amounts)
+        tested, bins = cells[is_candidate].T
+        tally[places[tested], :, bins] += (members[is_candidate] @ by_pattern[0].view(float)).view(complex)
+        places[inputs] = -1
     add_to_tally(tally, (codes[own] if places[own] >= 0 else None for own in candidates), nodes, amounts)
 
 

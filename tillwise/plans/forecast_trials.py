@@ -17,6 +17,7 @@ from tillwise.operators.forecast_views import forecasts_side_by_side
 from tillwise.operators.forecasts import HORIZON, LEARNED_VERSION
 from tillwise.plans.inputs import STORED_TABLES, trial_store
 from tillwise.scratch import scratch_folder
+from tillwise.session import concurrently, once
 from tillwise.sources.tables import read_table, table_path
 
 _PREDICTED_ROWS = ("series_id", "ds", "split", "y", "yhat")
@@ -154,18 +155,27 @@ def scheduled_retraining(
     """Two turns of the retraining schedule, before and after the order lines reach the feature table.
 
     One row per turn and series: the decision, and the sales that the version in service then forecast.
+    The lines are taken in, and the candidate that they call for is trained, while the first turn is under way.
     """
     store = trial_store(spark, data_dir, *STORED_TABLES)
 
-    def turn() -> DataFrame:
-        result = retraining.retrain_if_due(spark, store.root, horizon, settings=settings)
+    def turn(snapshot: retraining.Snapshot) -> DataFrame:
+        result = retraining.retrain_if_due(spark, store.root, horizon, settings=settings, snapshot=snapshot)
         totals = result.rows.where(F.col("model_version") == result.report["serving_version"]).groupBy("series_id")
         decision = [F.lit(value).alias(name) for name, value in result.report.items() if name in _DECISION]
         return totals.agg(F.sum("yhat").alias("forecast_sales")).select(*decision, "*")
 
-    before = turn()
-    sales.upsert_features(read_table(spark, data_dir, "order_lines"), store.features, store.staging)
-    return before.unionByName(turn()).withColumn("data_until", F.to_date("data_until"))
+    before = retraining.Snapshot.take(spark, store.root)
+
+    @once
+    def after() -> retraining.Snapshot:
+        sales.upsert_features(read_table(spark, data_dir, "order_lines"), store.features, store.staging)
+        return retraining.Snapshot.take(spark, store.root)
+
+    turns, _ = concurrently(
+        lambda: turn(before).unionByName(turn(after())), lambda: after().train_ahead(before, settings=settings)
+    )
+    return turns.withColumn("data_until", F.to_date("data_until"))
 
 
 def _features(data_dir: str) -> str:
