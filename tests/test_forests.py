@@ -11,7 +11,7 @@ from tests.support import physical_plan
 from tillwise.models import ensembles, forests
 from tillwise.models.ensembles import GrowingTree
 from tillwise.models.forests import grow_forest
-from tillwise.models.histograms import times_drawn
+from tillwise.models.histograms import add_to_tally, best_splits, binned, times_drawn
 from tillwise.models.training import Forest
 
 
@@ -56,3 +56,42 @@ def test_rows_are_binned_before_they_are_shuffled_and_never_cached_unbinned(spar
     plan = physical_plan(storing.call_args.args[0])
     assert "MapInArrow" in plan.rpartition("Exchange")[2]
     assert "InMemory" not in plan
+
+
+def conversions(count: int) -> pa.Table:
+    draw = np.random.default_rng(1)
+    keys, inputs = draw.integers(2**32, size=count), draw.normal(size=(count, 5))
+    label = (draw.normal(size=count) < inputs[:, 0] + inputs[:, 3] * inputs[:, 4]).astype(float)
+    return pa.table({"key": keys, "inputs": inputs.tolist(), "label": label, "weight": np.ones(count)})
+
+
+def test_below_the_root_at_most_half_of_a_sample_is_tallied(spark, monkeypatch):
+    rows, tallied = conversions(600), spark.sparkContext.accumulator(0.0)
+
+    def counting(tally, codes, nodes, amounts):
+        tallied.add(float(amounts.imag.sum()))
+        add_to_tally(tally, codes, nodes, amounts)
+
+    monkeypatch.setattr(forests, "add_to_tally", counting)
+    grow_forest(spark.createDataFrame(rows), 600, Forest(1, depth=3, bins=32, seed=7))
+    sample = times_drawn(rows["key"].to_numpy().astype(np.uint32), GrowingTree.start(0, 7).salt).sum()
+    assert sample < tallied.value <= 2 * sample
+
+
+@pytest.mark.parametrize("bins", [16, 300])
+def test_every_split_is_that_of_tallying_all_rows_of_its_node(spark, monkeypatch, bins):
+    monkeypatch.setattr("tillwise.models.ensembles._MIN_PARTITION_ROWS", 300)
+    rows = conversions(600)
+    forest = grow_forest(spark.createDataFrame(rows), 600, Forest(3, 4, bins, min_leaf_rows=40, seed=7))
+    codes = binned(rows["inputs"].combine_chunks(), forest.edges)
+    for number in range(3):
+        tree, nodes = GrowingTree.start(number, 7), np.zeros(600, int)
+        amounts = times_drawn(rows["key"].to_numpy().astype(np.uint32), tree.salt) * (rows["label"].to_numpy() + 1j)
+        for count in (1, 2, 4, 8):
+            candidates, tally = tree.draw_inputs(3, 5, count), np.zeros((3, count, bins), complex)
+            for cells, inputs in zip(tally, candidates):
+                np.add.at(cells, (nodes, codes[inputs[nodes], range(600)]), amounts)
+            (tested, cuts), _ = best_splits(tally, candidates, least_weight=40)
+            level = slice(count - 1, 2 * count - 1)
+            assert np.array_equal([forest.tested[number, level], forest.cuts[number, level]], [tested, cuts])
+            nodes = 2 * nodes + (codes[tested[nodes], range(600)] > cuts[nodes])

@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, crash_before_commit, day, frame, wri
 from tillwise.models.training import Forest
 from tillwise.models.uplift import UpliftModel
 from tillwise.operators import monitoring, purchases
+from tillwise.operators.experiment import clean_exposures
 from tillwise.operators.features import drop_warmup, series_features
 from tillwise.operators.sales import daily_sales
 from tillwise.plans.inputs import read_exposures
@@ -125,3 +126,17 @@ def test_streamed_uplift_equals_batch_scoring(spark, tiny_dir, folder, inbox, st
         customers.follow_uplift(spark, inbox, f"{folder}/model", store).awaitTermination()
     streamed = customers.current_uplift(spark, store)
     assert_same_rows(streamed, model.score(clean).select(*streamed.columns))
+
+
+def test_arriving_exposures_are_parsed_once_and_scored_without_a_shuffle(spark, folder, inbox, store, capsys):
+    rows = [{"exposure_id": n, "f0": str(n), "treatment": n % 2, "conversion": n // 2 % 2} for n in range(40)]
+    raw = frame(spark, schemas.EXPOSURES, rows)
+    UpliftModel.fit(clean_exposures(raw), Forest(trees=1, depth=1, bins=4)).save(spark, f"{folder}/model")
+    deliver(raw, inbox)
+    query = customers.follow_uplift(spark, inbox, f"{folder}/model", store)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("try_cast(f0#") == 1
+    assert "Exchange" not in plan
+    assert customers.current_uplift(spark, store).count() == 40

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.values import ColumnOrName
 from tillwise.models import histograms
-from tillwise.models.histograms import Ensemble, Level, bin_edges, coded, in_blocks
+from tillwise.models.histograms import Ensemble, Level, bin_edges, coded, in_blocks, keep_freed_memory
 from tillwise.scratch import cached, materialize
 from tillwise.sources import files
 
@@ -138,6 +138,7 @@ def score(trees: Ensemble, inputs: Column) -> Column:
     """The trees' score for a list of inputs, computed for a batch of rows at a time."""
 
     def score_batch(batch: pa.Array) -> pa.Array:
+        keep_freed_memory()
         return pa.array(trees.score(batch))
 
     return F.arrow_udf(score_batch, "double")(inputs)

@@ -1,6 +1,7 @@
 """Random regression forests over rows of any number, all trees gaining a level in the same Spark job.
 
-A row's bootstrap counts and nodes are worked out anew in each job, so the cache does not grow with the trees.
+A row's bootstrap counts and nodes are worked out anew in each job, so the cache does not grow with the trees. Of two
+sibling nodes only the lighter is tallied: the other's tally is what that leaves of their parent's.
 """
 
 import math
@@ -12,11 +13,24 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from tillwise.models.ensembles import GrowingTree, assembled, binned_blocks, splits_of
-from tillwise.models.histograms import Ensemble, add_to_tally, best_splits, leaf_values, times_drawn, walk
+from tillwise.models.histograms import (
+    Ensemble,
+    add_to_tally,
+    best_splits,
+    in_bootstrap,
+    leaf_values,
+    paired,
+    prepare_worker,
+    times_drawn,
+    unpaired,
+    walk,
+)
 from tillwise.models.training import Forest
 
-# Deep trees grow in several groups, so that a task's tallies stay within this many cells of 16 bytes.
+# Deep trees grow in several groups, so that the tallies of a group stay within this many cells of 16 bytes.
 _MAX_CELLS = 4_000_000
+# With more bins than this, the joint tally of two inputs would outgrow a core's cache.
+_MAX_PAIRED_BINS = 32
 
 
 def grow_forest(examples: DataFrame, row_count: int, settings: Forest) -> Ensemble:
@@ -26,55 +40,69 @@ def grow_forest(examples: DataFrame, row_count: int, settings: Forest) -> Ensemb
     """
     blocks, edges = binned_blocks(examples, settings.bins, row_count=row_count)
     trees = [GrowingTree.start(number, settings.seed) for number in range(settings.trees)]
-    drawn_inputs = math.ceil(math.sqrt(len(edges)))
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for group in batched(trees, max(1, 2 * _MAX_CELLS // (drawn_inputs * settings.bins << settings.depth))):
-            for level in range(settings.depth):
-                candidates = [tree.draw_inputs(drawn_inputs, len(edges), 2**level) for tree in group]
-                _deepen(blocks, group, candidates, settings.bins, settings.min_leaf_rows)
-            if not settings.depth:
-                # Any one input's bins add up to the whole of a root.
-                tallies = _tallies(blocks, group, [np.zeros((1, 1), int)] * len(group), settings.bins)
-                for place, means in tallies.mapValues(lambda tally: leaf_values(tally[0].sum(axis=1))).collect():
-                    group[place].leaves = means
+        for group in batched(trees, max(1, 2 * _MAX_CELLS // (len(edges) * settings.bins << settings.depth))):
+            _grow(blocks, group, len(edges), settings)
     finally:
         blocks.unpersist()
     return assembled(trees, edges)
 
 
-def _deepen(
-    blocks: RDD, trees: Sequence[GrowingTree], candidates: Sequence[np.ndarray], bins: int, least_rows: int
-) -> None:
-    """Add a level to each tree. The tallies that choose its splits also give the leaves below them."""
-
-    def split(entry: tuple[int, np.ndarray]) -> tuple:
-        place, tally = entry
-        (tested, cuts), gains = best_splits(tally, candidates[place], least_weight=least_rows)
-        chosen = tally[(candidates[place] == tested).argmax(axis=0), np.arange(len(cuts))]
-        goes_right = np.arange(bins) > cuts[:, None]
-        children = np.stack([chosen.sum(axis=1, where=side) for side in (~goes_right, goes_right)], axis=1)
-        return place, (tested, cuts), gains, leaf_values(children.ravel())
-
-    for place, level, gains, leaves in _tallies(blocks, trees, candidates, bins).map(split).collect():
-        trees[place].deepen(level, gains)
-        trees[place].leaves = leaves
-
-
-def _tallies(blocks: RDD, trees: Sequence[GrowingTree], candidates: Sequence[np.ndarray], bins: int) -> RDD:
-    """Each tree's place, with the labels and weights of its sample by candidate input, deepest node and bin."""
+def _grow(blocks: RDD, trees: Sequence[GrowingTree], input_count: int, settings: Forest) -> None:
+    tallies = _tallies(blocks, trees, [np.ones(1, bool)] * len(trees), input_count, settings.bins)
+    for tree, root in zip(trees, tallies):
+        # Any one input's bins add up to the whole of a root.
+        tree.leaves = leaf_values(root[0].sum(axis=1))
+    for level in range(1, settings.depth + 1):
+        lighter = [_deepen(tree, tally, settings.min_leaf_rows) for tree, tally in zip(trees, tallies)]
+        if level < settings.depth:
+            of_lighter = _tallies(blocks, trees, lighter, input_count, settings.bins)
+            tallies = list(map(_with_siblings, of_lighter, lighter, tallies))
+
+
+def _deepen(tree: GrowingTree, tally: np.ndarray, least_rows: int) -> np.ndarray:
+    """Add a level and the leaves below it, and return which of those are the lighter of their pair."""
+    input_count, node_count, bins = tally.shape
+    candidates = tree.draw_inputs(math.ceil(math.sqrt(input_count)), input_count, node_count)
+    (tested, cuts), gains = best_splits(tally[candidates, np.arange(node_count)], candidates, least_weight=least_rows)
+    chosen, goes_right = tally[tested, np.arange(node_count)], np.arange(bins) > cuts[:, None]
+    children = np.stack([chosen.sum(axis=1, where=side) for side in (~goes_right, goes_right)], axis=1)
+    tree.deepen((tested, cuts), gains)
+    tree.leaves = leaf_values(children.ravel())
+    return (children.imag.argmin(axis=1, keepdims=True) == [0, 1]).ravel()
+
+
+def _with_siblings(tallied: np.ndarray, is_tallied: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """The tally of a whole level, from that of one child of each parent."""
+    level = (parents - tallied).repeat(2, axis=1)
+    level[:, is_tallied] = tallied
+    return level
+
+
+def _tallies(
+    blocks: RDD, trees: Sequence[GrowingTree], wanted: Sequence[np.ndarray], input_count: int, bins: int
+) -> list[np.ndarray]:
+    """For each tree the labels and weights of its sample by input, ``wanted`` deepest node (one per pair) and bin."""
     salts, splits = [tree.salt for tree in trees], splits_of(trees)
+    in_pairs = bins <= _MAX_PAIRED_BINS
+    tally_count, width = (math.ceil(input_count / 2), bins * bins) if in_pairs else (input_count, bins)
 
     def tally(own_blocks: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray]]:
-        tallies = [np.zeros((*inputs.shape, bins), complex) for inputs in candidates]
-        for codes, keys, labels, weights in own_blocks:
-            amounts = weights * (labels + 1j)
-            for salt, reached, inputs, own in zip(salts, walk(codes, *splits), candidates, tallies):
-                counts = times_drawn(keys, salt)
-                rows = np.flatnonzero(counts > 0)
-                nodes = reached.take(rows).astype(np.intp)
-                row_bins = (codes.take(starts.take(nodes) + rows) for starts in inputs * len(keys))
-                add_to_tally(own, row_bins, nodes, amounts.take(rows) * counts.take(rows))
-        return enumerate(tallies)
-
-    return blocks.mapPartitions(tally).reduceByKey(np.add, min(len(trees), blocks.getNumPartitions()))
+        prepare_worker()
+        # Partitions are of bounded size. Holding one lets each tree's tally be finished before the next is begun.
+        held = [
+            (walk(codes, *splits), paired(codes, bins) if in_pairs else codes, keys, weights * (labels + 1j))
+            for codes, keys, labels, weights in own_blocks
+        ]
+        for place, (salt, is_wanted) in enumerate(zip(salts, wanted)):
+            sums = np.zeros((tally_count, is_wanted.sum(), width), complex)
+            for walked, codes, keys, amounts in held:
+                reached = next(walked)
+                rows = np.flatnonzero(in_bootstrap(keys, salt) & is_wanted.take(reached))
+                drawn = amounts.take(rows) * times_drawn(keys.take(rows), salt)
+                add_to_tally(sums, codes.take(rows, axis=1), reached.take(rows) // 2, drawn)
+            yield place, unpaired(sums, input_count) if in_pairs else sums
+
+    merged = blocks.mapPartitions(tally).reduceByKey(np.add, min(len(trees), blocks.getNumPartitions())).collectAsMap()
+    return [merged[place] for place in range(len(trees))]

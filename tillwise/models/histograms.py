@@ -22,7 +22,7 @@ _MIN_RELATIVE_GAIN = 1e-12
 # Blocks of rows, and the trees that walk them together, fit a core's cache yet outweigh the cost of a NumPy call.
 _BLOCK_BYTES = 2_000_000
 _GROUPED_BLOCK_BYTES = 6_000_000
-_WALKED_BITS = 2**23
+_WALKED_BITS = 2**22
 _KEPT_BYTES = 30_000_000
 _MAX_LASTING_OBJECTS = 10_000
 _MIN_BUNDLED_INPUTS = 3
@@ -153,6 +153,11 @@ def times_drawn(keys: np.ndarray, salt: np.uint32) -> np.ndarray:
     return _POISSON_COUNTS.take(keys * salt >> 32 - _DRAW_BITS)
 
 
+def in_bootstrap(keys: np.ndarray, salt: np.uint32) -> np.ndarray:
+    """Whether ``times_drawn`` is above 0, at a fraction of its cost."""
+    return keys * salt >= int(_POISSON_COUNTS.searchsorted(np.uint8(1))) << 32 - _DRAW_BITS
+
+
 def walk(codes: np.ndarray, tested: np.ndarray, cuts: np.ndarray) -> Iterator[np.ndarray]:
     """For each of some equally deep trees, the node that every row reaches, numbered within the last level.
 
@@ -164,25 +169,45 @@ def walk(codes: np.ndarray, tested: np.ndarray, cuts: np.ndarray) -> Iterator[np
     for rows, test in zip(passing, tests.tolist()):
         rows[:] = np.packbits(codes[test >> 32] > test % 2**32)
     together = max(1, (_WALKED_BITS >> depth) // max(1, row_count))
+    # Each level's sets of rows lie in place of their parents': first all left children, then all right ones.
+    placed = [np.zeros(1, np.intp)]
+    for _ in range(1, depth):
+        placed.append(np.concatenate([2 * placed[-1] + 1, 2 * placed[-1] + 2]))
     for first in range(0, len(cuts), together):
         own = used.reshape(cuts.shape)[first : first + together]
-        members, nodes = np.uint8(255), np.zeros((len(own), row_count), np.min_scalar_type(cuts.shape[1]))
-        for level in range(depth):
-            right = passing.take(own[:, 2**level - 1 : 2 ** (level + 1) - 1], axis=0)
-            right &= members
+        members = np.empty((2**depth, len(own), passing.shape[1]), np.uint8)
+        members[0], nodes = 255, np.zeros((len(own), row_count), np.min_scalar_type(cuts.shape[1]))
+        for parents in placed[:depth]:
+            left, right = members[: len(parents)], members[len(parents) : 2 * len(parents)]
+            passing.take(own.T[parents], axis=0, out=right, mode="clip")
+            right &= left
             nodes += nodes
-            nodes += np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=row_count)
-            if level + 1 < depth:
-                members = np.stack([members ^ right, right], axis=2).reshape(len(own), 2 << level, -1)
+            nodes += np.unpackbits(np.bitwise_or.reduce(right), axis=1, count=row_count)
+            if parents is not placed[-1]:
+                left ^= right
         yield from nodes
 
 
 def add_to_tally(tally: np.ndarray, codes: Iterable[np.ndarray | None], nodes: np.ndarray, amounts: np.ndarray) -> None:
     """Add rows to a tally by candidate input, node and bin, for each candidate whose bins are given."""
-    starts = nodes.astype(np.intp) * tally.shape[2]
+    starts = nodes.astype(np.min_scalar_type(tally.shape[1] * tally.shape[2]), copy=False) * tally.shape[2]
     for cells, bins in zip(tally.reshape(len(tally), -1), codes):
         if bins is not None:
-            np.add.at(cells, starts + bins, amounts)
+            np.add.at(cells, (starts + bins).astype(np.intp), amounts)
+
+
+def paired(codes: np.ndarray, bins: int) -> np.ndarray:
+    """The bins of every two inputs as one number, so that a single scatter tallies both."""
+    pairs = codes[::2].astype(np.min_scalar_type(bins * bins)) * bins
+    pairs[: len(codes) // 2] += codes[1::2]
+    return pairs
+
+
+def unpaired(tally: np.ndarray, input_count: int) -> np.ndarray:
+    """The tally of each input, from that of ``paired`` ones."""
+    node_count, bins = tally.shape[1], math.isqrt(tally.shape[2])
+    joint = tally.reshape(len(tally), node_count, bins, bins)
+    return np.stack([joint.sum(axis=3), joint.sum(axis=2)], axis=1).reshape(-1, node_count, bins)[:input_count]
 
 
 def flag_bundles(codes: np.ndarray) -> list[Bundle]:
